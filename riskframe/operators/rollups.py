@@ -8,7 +8,7 @@ count beforehand and never meet in one task: their values are counted and ranked
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.sql import NAN, aggregate, constant, let, quote
+from riskframe.functions.sql import NAN, aggregate, constant, let, literal, quote
 from riskframe.functions.values import is_finite
 from riskframe.operators.encoding import OneHotEncoder
 from riskframe.operators.packed import PackedTable
@@ -25,20 +25,19 @@ MAX_GROUP_VALUES = 500_000
 # Up to this many large groups are told apart by a list of their keys, and more by a join.
 MAX_LISTED_KEYS = 200
 
-_NO_VALUES = f"array({NAN}, {NAN}, {NAN}, {NAN}, 0D)"
-
 
 def roll_up(
     table: PackedTable,
     key: str,
     encoder: OneHotEncoder | None = None,
+    empty_sum: float = 0.0,
     max_group_values: int = MAX_GROUP_VALUES,
 ) -> PackedTable:
     """One row per non-null key, with features named ``<feature>_<statistic>``.
 
-    Numeric features come first. Values that are not finite are skipped; without any, the sum is 0
-    and the rest is missing. Then each of the encoder's categories gives the group's row count, how
-    many of the rows have the category, and their share.
+    Numeric features come first. Values that are not finite are skipped; without any, the sum is
+    ``empty_sum`` and the rest is missing. Then each of the encoder's categories gives the group's
+    row count, how many of the rows have the category, and their share.
     """
     encoder = encoder or OneHotEncoder({})
     rows = table.frame.where(f"{quote(key)} IS NOT NULL").selectExpr(
@@ -46,9 +45,10 @@ def roll_up(
     )
     max_rows = max_group_values // max(table.width + len(encoder.categories), 1)
     ordinary, large = _split_by_group_size(rows, max_rows)
-    summary = _gather(ordinary, table.width, len(encoder.names))
+    blank = f"array({NAN}, {NAN}, {NAN}, {NAN}, {literal(empty_sum)})"
+    summary = _gather(ordinary, table.width, len(encoder.names), blank)
     if large is not None:
-        summary = summary.union(_rank(large, table.width, len(encoder.names)))
+        summary = summary.union(_rank(large, table.width, len(encoder.names), blank))
 
     shares = "transform(occurrences, n -> array(double(size), double(n), n / size))"
     frame = summary.selectExpr(
@@ -76,7 +76,7 @@ def _for_each(count: int, body: str) -> str:
     return f"transform({constant(list(range(count)), 'array<int>')}, at -> {body})"
 
 
-def _gather(rows: DataFrame, width: int, categories: int) -> DataFrame:
+def _gather(rows: DataFrame, width: int, categories: int, blank: str) -> DataFrame:
     # Lists do not shrink when combined early, so rows are shuffled as they are.
     groups = aggregate(
         rows.repartition("key"),
@@ -91,7 +91,7 @@ def _gather(rows: DataFrame, width: int, categories: int) -> DataFrame:
         "aggregate(s, 0D, (total, v) -> total + v, "
         f"total -> array(s[0], s[size(s) - 1], {median}, total / size(s), total))"
     )
-    described = let("s", ordered, f"IF(size(s) = 0, {_NO_VALUES}, {statistics})")
+    described = let("s", ordered, f"IF(size(s) = 0, {blank}, {statistics})")
     return groups.selectExpr(
         "key",
         "size(members) AS size",
@@ -100,7 +100,7 @@ def _gather(rows: DataFrame, width: int, categories: int) -> DataFrame:
     )
 
 
-def _rank(rows: DataFrame, width: int, categories: int) -> DataFrame:
+def _rank(rows: DataFrame, width: int, categories: int, blank: str) -> DataFrame:
     values = rows.selectExpr("key", "posexplode_outer(numbers) AS (at, value)")
     counts = aggregate(values.where(is_finite("value")), ["key", "at", "value"], "count(*) AS n")
     described = aggregate(
@@ -120,6 +120,6 @@ def _rank(rows: DataFrame, width: int, categories: int) -> DataFrame:
     return groups.selectExpr(
         "key",
         "seen[-1] AS size",
-        f"{_for_each(width, f'coalesce(described[at], {_NO_VALUES})')} AS statistics",
+        f"{_for_each(width, f'coalesce(described[at], {blank})')} AS statistics",
         f"{_for_each(categories, 'coalesce(seen[at], 0)')} AS occurrences",
     )

@@ -2,6 +2,6 @@
 
 A job takes a session and the folder that holds the input tables, and returns its result as a
 DataFrame. Jobs that store something also take ``output_dir``; without one they write to a new
-folder under ``spark.checkpoint.dir``. Where SQL can state a job's result, a DuckDB query of the
-same name lies beside it, and the tests compare the two.
+folder under ``spark.checkpoint.dir``. Where SQL can state a job's result, the module
+``duckdb_sql`` beside it holds that statement, and the tests compare the two.
 """

@@ -1,5 +1,6 @@
 """Which columns move together, and which of them cleaning would drop as redundant."""
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -84,7 +85,7 @@ def find_collinear_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     def summarise(source: LoanTable) -> PackedTable:
         table = PackedTable.of(source.read(spark, data_dir, [APPLICANT]))
         names = [f"{source.name}.{name}" for name in table.names]
-        return roll_up(PackedTable(table.frame, names), APPLICANT)
+        return roll_up(PackedTable(table.frame, names), APPLICANT, empty_sum=math.nan)
 
     summaries = run_together(spark, *(partial(summarise, source) for source in _PER_APPLICANT))
     features = side_by_side(summaries, APPLICANT)
