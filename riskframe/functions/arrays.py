@@ -1,7 +1,11 @@
-"""Conversions between Arrow columns of equally long arrays and NumPy matrices."""
+"""Working on a column of equally long arrays as a NumPy matrix, one batch of rows at a time."""
+
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def to_matrix(arrays: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -21,3 +25,16 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     rows, width = matrix.shape
     offsets = np.arange(rows + 1, dtype=np.int32) * width
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def of_numbers(function: Callable[..., pa.Array], data_type: str, *other_columns: str) -> Column:
+    """A column computed from each batch's matrix of ``numbers`` and any other columns' values."""
+
+    @F.arrow_udf(data_type)
+    def per_batch(numbers: pa.Array, widths: pa.Array, *others: pa.Array) -> pa.Array:
+        matrix = to_matrix(numbers, widths[0].as_py())
+        return function(matrix, *(column.to_numpy() for column in others))
+
+    # Naming the array twice keeps its definition out of the call, where Spark 4.1 cannot handle
+    # nested lambdas. Being non-deterministic keeps the call from being repeated in later filters.
+    return per_batch.asNondeterministic()("numbers", F.size("numbers"), *other_columns)

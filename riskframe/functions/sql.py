@@ -11,6 +11,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 NAN = "double('NaN')"
 INFINITY = "double('Infinity')"
@@ -72,8 +73,8 @@ def aggregate(frame: DataFrame, groups: Sequence[str], *expressions: str) -> Dat
     return frame.groupBy(*map(quote, groups)).agg(*map(F.expr, expressions))
 
 
-def small_table(spark: SparkSession, rows: Sequence[dict], fields: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[Sequence], fields: str) -> DataFrame:
     """A table of a few given rows that starts no Python worker; ``fields`` is 'name type, ...'."""
-    return spark.range(1, numPartitions=1).selectExpr(
-        f"inline({constant(rows, f'array<struct<{fields}>>')})"
-    )
+    names = StructType.fromDDL(fields).names
+    records = constant([dict(zip(names, row)) for row in rows], f"array<struct<{fields}>>")
+    return spark.range(1, numPartitions=1).selectExpr(f"inline({records})")

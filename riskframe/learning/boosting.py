@@ -42,8 +42,8 @@ class BoostedTrees:
     """
 
     n_estimators: int = 100
-    learning_rate: float = 0.1
-    max_depth: int = 30
+    learning_rate: float = 0.2
+    max_depth: int = 4
     num_leaves: int = 31
     min_leaf_rows: int = 20
     subsample: float = 1.0

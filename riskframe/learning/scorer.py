@@ -4,9 +4,8 @@ from dataclasses import asdict, dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from riskframe.functions.arrays import from_matrix, to_columns
+from riskframe.functions.arrays import from_matrix, of_numbers
 from riskframe.learning.linear import LinearModel
 from riskframe.learning.shapley import Explainer
 from riskframe.learning.trees import Node, TreeEnsemble
@@ -31,13 +30,9 @@ class Scorer:
 
     def score(self, table: PackedTable) -> DataFrame:
         """The table's plain columns with ``margin``, ``probability`` and the 0/1 ``prediction``."""
-        model, width = self.model, len(self.features)
-
-        @F.arrow_udf("double")
-        def margin(numbers: pa.Array) -> pa.Array:
-            return pa.array(model.margins(to_columns(numbers, width)))
-
-        scored = self._inputs(table).withColumn("margin", margin.asNondeterministic()("numbers"))
+        model = self.model
+        margin = of_numbers(lambda rows: pa.array(model.margins(rows.T.copy())), "double")
+        scored = self._inputs(table).withColumn("margin", margin)
         probability = model.probability("margin")
         return scored.selectExpr(
             "* EXCEPT (numbers)",
@@ -47,14 +42,10 @@ class Scorer:
 
     def explain(self, table: PackedTable) -> PackedTable:
         """Each feature's contribution to the log-odds; the raw values move to ``raw``."""
-        explainer, width = self.explainer, len(self.features)
-
-        @F.arrow_udf("array<double>")
-        def contributions(numbers: pa.Array) -> pa.Array:
-            return from_matrix(explainer.contributions(to_columns(numbers, width)).T)
-
-        # Marking it non-deterministic stops Spark from running it again inside a later filter.
-        explained = contributions.asNondeterministic()("numbers")
+        explainer = self.explainer
+        explained = of_numbers(
+            lambda rows: from_matrix(explainer.contributions(rows.T.copy()).T), "array<double>"
+        )
         raw = table.select(self.features)
         inputs = self._inputs(raw.with_frame(raw.frame.selectExpr("*", "numbers AS raw")))
         return PackedTable(inputs.withColumn("numbers", explained), self.features)

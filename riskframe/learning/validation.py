@@ -6,9 +6,8 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from riskframe.functions.arrays import from_matrix, to_columns
+from riskframe.functions.arrays import from_matrix, of_numbers
 from riskframe.functions.sql import aggregate
 from riskframe.learning.boosting import BoostedTrees, fit_trees
 from riskframe.learning.linear import ModifiedHuber, fit_linear
@@ -49,19 +48,17 @@ def predict_by_fold(table: PackedTable, candidates: Sequence[Sequence[Model]]) -
 
     Returns ``id``, ``label``, ``fold``, ``candidate`` (its position) and ``score``.
     """
-    width = table.width
 
-    @F.arrow_udf("array<double>")
-    def margins(numbers: pa.Array, folds: pa.Array) -> pa.Array:
-        columns, result = to_columns(numbers, width), np.empty((len(numbers), len(candidates)))
+    def margins(rows: np.ndarray, folds: np.ndarray) -> pa.Array:
+        result = np.empty((len(rows), len(candidates)))
         for fold, models in enumerate(zip(*candidates)):
-            rows = np.flatnonzero(folds.to_numpy() == fold)
-            own = columns.take(rows, axis=1)
-            result[rows] = np.column_stack([model.margins(own) for model in models])
+            columns = rows[folds == fold].T.copy()
+            result[folds == fold] = np.column_stack([model.margins(columns) for model in models])
         return from_matrix(result)
 
-    predicted = table.frame.withColumn("margins", margins("numbers", "fold")).selectExpr(
-        "id", "label", "fold", "posexplode_outer(margins) AS (candidate, margin)"
+    predicted = table.frame.withColumn("margins", of_numbers(margins, "array<double>", "fold"))
+    predicted = predicted.selectExpr(
+        "id", "label", "fold", "posexplode(margins) AS (candidate, margin)"
     )
     cases = (f"WHEN {at} THEN {m[0].probability('margin')}" for at, m in enumerate(candidates))
     score = f"CASE candidate {' '.join(cases)} END AS score"

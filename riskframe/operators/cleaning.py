@@ -3,13 +3,15 @@
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from riskframe.functions.values import is_finite
 from riskframe.operators import pruning
 from riskframe.operators.clipping import CLIP_SHARE, adaptive_bounds, adaptive_ranks
 from riskframe.operators.encoding import OneHotEncoder, count_values
 from riskframe.operators.histograms import coarse_histograms, refine
 from riskframe.operators.packed import PackedTable
-from riskframe.operators.rollups import roll_up
+from riskframe.operators.rollups import large_groups, roll_up
 from riskframe.operators.sparsity import MAX_COLUMN_MISSING, MAX_ROW_MISSING, SparsityFilter
 from riskframe.session import run_together
 
@@ -52,9 +54,12 @@ class Cleaner:
     def fit(cls, table: PackedTable, rules: CleaningRules = CleaningRules()) -> "Cleaner":
         """Learn from a table. It is scanned several times, so checkpoint it if it is costly."""
         sparsity = SparsityFilter.fit(table, rules.max_column_missing, rules.max_row_missing)
-        dense = sparsity.apply(table)
+        rows = sparsity.dense_rows(table)
+        texts = [name for name in table.texts if name in sparsity.plain_columns]
         numbers, encoder = run_together(
-            table.spark, partial(_fit_numbers, dense, rules), partial(_fit_texts, dense, rules)
+            table.spark,
+            partial(_fit_numbers, rows, sparsity.numbers, rules),
+            partial(_fit_texts, rows.frame, texts, rules),
         )
         return cls(sparsity, numbers, encoder)
 
@@ -63,15 +68,25 @@ class Cleaner:
 
         Sparse rows are dropped from training data, but never from rows that are to be scored.
         """
-        filled = self._fill_and_clip(self.sparsity.apply(table) if drop_sparse_rows else table)
+        filled = self.fill_and_clip(self.sparsity.dense_rows(table) if drop_sparse_rows else table)
         encoded = filled.with_numbers(
             f"concat(CAST({self.encoder.indicators()} AS array<double>), numbers)", self.names
         )
         return replace(encoded, frame=encoded.frame.drop(*table.texts), texts=[])
 
-    def roll_up(self, table: PackedTable, key: str) -> PackedTable:
-        """Summarise the cleaned dense rows per key, so statistics describe the cleaned values."""
-        return roll_up(self._fill_and_clip(self.sparsity.apply(table)), key, self.encoder)
+    def fill_and_clip(self, table: PackedTable) -> PackedTable:
+        """Only the numeric part of :meth:`clean`; text columns stay as they are."""
+
+        def cleaned(value: str, median: str, lower: str, upper: str) -> str:
+            return f"least(greatest(IF({is_finite(value)}, {value}, {median}), {lower}), {upper})"
+
+        return table.map_features(
+            [rule.name for rule in self.numbers],
+            cleaned,
+            [rule.median for rule in self.numbers],
+            [rule.lower_bound for rule in self.numbers],
+            [rule.upper_bound for rule in self.numbers],
+        )
 
     @property
     def names(self) -> list[str]:
@@ -88,35 +103,33 @@ class Cleaner:
         numbers = [NumberRule(**rule) for rule in state["numbers"]]
         return cls(SparsityFilter(**state["sparsity"]), numbers, OneHotEncoder(**state["encoder"]))
 
-    def _fill_and_clip(self, table: PackedTable) -> PackedTable:
-        def cleaned(value: str, median: str, lower: str, upper: str) -> str:
-            return f"least(greatest(IF({is_finite(value)}, {value}, {median}), {lower}), {upper})"
-
-        return table.map_features(
-            [rule.name for rule in self.numbers],
-            cleaned,
-            [rule.median for rule in self.numbers],
-            [rule.lower_bound for rule in self.numbers],
-            [rule.upper_bound for rule in self.numbers],
-        )
-
 
 def clean_and_roll_up(
     table: PackedTable, key: str, rules: CleaningRules = CleaningRules()
 ) -> PackedTable:
-    """Clean a child table by its own statistics, rows without a key included, and roll it up."""
-    return Cleaner.fit(table, rules).roll_up(table, key)
+    """Clean a child table by its own statistics, rows without a key included, and roll it up.
+
+    The summaries so describe the dense rows, after filling and clipping.
+    """
+    cleaner, large = run_together(
+        table.spark, partial(Cleaner.fit, table, rules), partial(large_groups, table, key)
+    )
+    cleaned = cleaner.fill_and_clip(cleaner.sparsity.dense_rows(table))
+    return roll_up(cleaned, key, cleaner.encoder, large=large)
 
 
-def _fit_numbers(table: PackedTable, rules: CleaningRules) -> list[NumberRule]:
+def _fit_numbers(table: PackedTable, names: list[str], rules: CleaningRules) -> list[NumberRule]:
+    # Measuring the sparse features along with the rest is cheaper than cutting them out.
     histograms, pairs = run_together(
         table.spark,
         partial(coarse_histograms, table.frame, table.width),
         partial(pruning.collinear_pairs, table, rules.max_correlation, rules.absolute_correlation),
     )
+    dense = table.positions(names)
+    pairs = filter(set(dense).issuperset, pairs)
     lost_to = pruning.defeats(pairs, [seen.missing for seen in histograms])
     # A column of nothing but infinities has no median to fill it with.
-    kept = [at for at, seen in enumerate(histograms) if seen.size and not lost_to[at]]
+    kept = [at for at in dense if histograms[at].size and not lost_to[at]]
     wanted = partial(adaptive_ranks, share=rules.clip_share, filled=True)
     histograms = refine(table.frame, histograms, dict.fromkeys(kept, wanted))
 
@@ -128,12 +141,12 @@ def _fit_numbers(table: PackedTable, rules: CleaningRules) -> list[NumberRule]:
     return [rule(at) for at in kept]
 
 
-def _fit_texts(table: PackedTable, rules: CleaningRules) -> OneHotEncoder:
+def _fit_texts(frame: DataFrame, texts: list[str], rules: CleaningRules) -> OneHotEncoder:
     counts, pairs = run_together(
-        table.spark,
-        partial(count_values, table.frame, table.texts),
-        partial(pruning.dependent_pairs, table.frame, table.texts, rules.significance),
+        frame.sparkSession,
+        partial(count_values, frame, texts),
+        partial(pruning.dependent_pairs, frame, texts, rules.significance),
     )
-    lost_to = pruning.defeats(pairs, [counts[name].get(None, 0) for name in table.texts])
-    kept = [name for name, winners in zip(table.texts, lost_to) if not winners]
+    lost_to = pruning.defeats(pairs, [counts[name].get(None, 0) for name in texts])
+    kept = [name for name, winners in zip(texts, lost_to) if not winners]
     return OneHotEncoder.of_values({name: counts[name] for name in kept})

@@ -16,18 +16,14 @@ RARE_CELL = 5
 _PAIR = ["a", "b"]
 
 
-def _pairs(columns: Sequence[str]) -> list[dict]:
-    return [{"a": a, "b": b} for a, b in combinations(range(len(columns)), 2)]
-
-
 def cross_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``row_count`` per pair of positions ``a < b`` and occurring ``value_a`` and ``value_b``.
 
     A row counts for a pair if it has a value in both columns.
     """
-    pairs = frame.selectExpr(
-        f"{array_of(map(quote, columns), 'string')} AS texts",
-    ).selectExpr("texts", f"inline({constant(_pairs(columns), 'array<struct<a int, b int>>')})")
+    positions = [{"a": a, "b": b} for a, b in combinations(range(len(columns)), 2)]
+    texts = frame.selectExpr(f"{array_of(map(quote, columns), 'string')} AS texts")
+    pairs = texts.selectExpr("*", f"inline({constant(positions, 'array<struct<a int, b int>>')})")
     cells = pairs.selectExpr("a", "b", "texts[a] AS value_a", "texts[b] AS value_b")
     counts = aggregate(cells, [*_PAIR, "value_a", "value_b"], "count(*) AS row_count")
     return counts.where("value_a IS NOT NULL AND value_b IS NOT NULL")
@@ -81,7 +77,7 @@ def chi_square_tests(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         return pa.array(tails, pa.float64())
 
     results = chi_square_statistics(frame, columns).withColumn("p_value", tail("statistic", "dof"))
-    pairs = small_table(frame.sparkSession, _pairs(columns), "a int, b int")
+    pairs = small_table(frame.sparkSession, combinations(range(len(columns)), 2), "a int, b int")
     return pairs.join(results, _PAIR, "left").selectExpr(
         *_PAIR, "dof IS NOT NULL AS tested", "dof", "statistic", "p_value"
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.sql import aggregate, bucket_of, constant, literal, name_at
 from riskframe.operators.ranking import running_totals
+from riskframe.session import checkpoint
 
 # A score strictly above the threshold predicts 1. Candidate thresholds are multiples of 1/40.
 THRESHOLD = 0.5
@@ -132,7 +133,7 @@ def brier_score(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
 def _curve(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     counts = aggregate(scored, [*groups, "score"], *_CLASS_COUNTS, "1L AS points")
-    return running_totals(counts, groups, "-score", ["positives", "negatives", "points"])
+    return running_totals(checkpoint(counts), groups, "-score", ["positives", "negatives", "points"])
 
 
 def precision_recall_curve(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:

@@ -16,6 +16,7 @@ from riskframe.functions.names import stored_names
 from riskframe.functions.sql import NAN, array_of, constant, let, literal, name_at, quote
 from riskframe.functions.values import known
 from riskframe.operators.roles import Roles
+from riskframe.session import checkpoint
 
 # Up to this many elements an array is spelled out, which Spark compiles; longer ones are looped.
 UNROLL_LIMIT = 16
@@ -81,6 +82,10 @@ class PackedTable:
         """The rows that meet a SQL condition."""
         return self.with_frame(self.frame.where(condition))
 
+    def checkpoint(self) -> "PackedTable":
+        """The table computed once into the shared folder."""
+        return self.with_frame(checkpoint(self.frame))
+
     def positions(self, names: Sequence[str]) -> list[int]:
         """Where the named features stand in the array."""
         position = {name: place for place, name in enumerate(self.names)}

@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from riskframe.functions.sql import aggregate, bucket_of, constant, quote
-from riskframe.session import checkpoint, parallelism
+from riskframe.session import parallelism
 
 _BUCKETS_PER_TASK = 4
 
@@ -41,9 +41,8 @@ def running_totals(
     """Add ``<measure>_before``, the sum over a group's earlier rows, and ``<measure>_total``.
 
     ``order`` is a numeric SQL expression that is filled and unique within a group, as it is after
-    grouping by it. NULL is a group like any other.
+    grouping by it. NULL is a group like any other. The input is read three times, so checkpoint it.
     """
-    frame = checkpoint(frame)
     bucket = bucket_of(order, _bucket_bounds(frame, order))
     group = f"struct({', '.join(map(quote, groups)) or '0'})"
     rows = frame.selectExpr("*", f"struct({group} AS owner, {bucket} AS bucket) AS _slice")

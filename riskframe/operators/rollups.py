@@ -6,13 +6,13 @@ count beforehand and never meet in one task: their values are counted and ranked
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskframe.functions.sql import NAN, aggregate, constant, let, literal, quote
 from riskframe.functions.values import is_finite
 from riskframe.operators.encoding import OneHotEncoder
 from riskframe.operators.packed import PackedTable
 from riskframe.operators.ranking import median_of_totals, running_totals
+from riskframe.operators.skew import LargeGroups
 from riskframe.session import checkpoint
 
 # What is computed per numeric feature and per category, in the order of the resulting features.
@@ -22,8 +22,11 @@ CATEGORY_STATISTICS = ("count", "sum", "mean")
 # The most values (rows times columns) of one group that are gathered in one place.
 MAX_GROUP_VALUES = 500_000
 
-# Up to this many large groups are told apart by a list of their keys, and more by a join.
-MAX_LISTED_KEYS = 200
+
+def large_groups(table: PackedTable, key: str) -> LargeGroups:
+    """The groups that :func:`roll_up` must not gather."""
+    columns = max(table.width + len(table.texts), 1)
+    return LargeGroups.find(table.frame, key, MAX_GROUP_VALUES // columns)
 
 
 def roll_up(
@@ -31,7 +34,7 @@ def roll_up(
     key: str,
     encoder: OneHotEncoder | None = None,
     empty_sum: float = 0.0,
-    max_group_values: int = MAX_GROUP_VALUES,
+    large: LargeGroups | None = None,
 ) -> PackedTable:
     """One row per non-null key, with features named ``<feature>_<statistic>``.
 
@@ -40,15 +43,13 @@ def roll_up(
     row count, how many of the rows have the category, and their share.
     """
     encoder = encoder or OneHotEncoder({})
-    rows = table.frame.where(f"{quote(key)} IS NOT NULL").selectExpr(
-        f"{quote(key)} AS key", "numbers", f"{encoder.set_positions()} AS categories"
-    )
-    max_rows = max_group_values // max(table.width + len(encoder.categories), 1)
-    ordinary, large = _split_by_group_size(rows, max_rows)
+    ordinary, crowded = (large or large_groups(table, key)).split(table.frame)
+    columns = (f"{quote(key)} AS key", "numbers", f"{encoder.set_positions()} AS categories")
     blank = f"array({NAN}, {NAN}, {NAN}, {NAN}, {literal(empty_sum)})"
-    summary = _gather(ordinary, table.width, len(encoder.names), blank)
-    if large is not None:
-        summary = summary.union(_rank(large, table.width, len(encoder.names), blank))
+    layout = (table.width, len(encoder.names), blank)
+    summary = _gather(ordinary.selectExpr(*columns), *layout)
+    if crowded is not None:
+        summary = summary.union(_rank(crowded.selectExpr(*columns), *layout))
 
     shares = "transform(occurrences, n -> array(double(size), double(n), n / size))"
     frame = summary.selectExpr(
@@ -59,19 +60,6 @@ def roll_up(
     return PackedTable(frame, names)
 
 
-def _split_by_group_size(rows: DataFrame, max_rows: int) -> tuple[DataFrame, DataFrame | None]:
-    large = rows.groupBy("key").count().where(f"count > {max_rows}").select("key")
-    keys = [row.key for row in large.take(MAX_LISTED_KEYS + 1)]
-    if not keys:
-        return rows, None
-    if len(keys) <= MAX_LISTED_KEYS:
-        listed = F.col("key").isin(keys)
-        return rows.where(~listed), rows.where(listed)
-    # A checkpoint ends each join's stage, which leaves Spark free to split its skewed partitions.
-    ordinary, crowded = (rows.join(large, "key", how) for how in ("left_anti", "left_semi"))
-    return checkpoint(ordinary), checkpoint(crowded)
-
-
 def _for_each(count: int, body: str) -> str:
     return f"transform({constant(list(range(count)), 'array<int>')}, at -> {body})"
 
@@ -101,21 +89,21 @@ def _gather(rows: DataFrame, width: int, categories: int, blank: str) -> DataFra
 
 
 def _rank(rows: DataFrame, width: int, categories: int, blank: str) -> DataFrame:
-    values = rows.selectExpr("key", "posexplode_outer(numbers) AS (at, value)")
-    counts = aggregate(values.where(is_finite("value")), ["key", "at", "value"], "count(*) AS n")
+    # Categories are counted as further values, and the -1 that every row gets counts the rows.
+    cells = "posexplode_outer(concat(numbers, categories, array(-1))) AS (at, value)"
+    values = rows.selectExpr("key", cells).where(is_finite("value"))
+    counts = checkpoint(aggregate(values, ["key", "at", "value"], "count(*) AS n"))
     described = aggregate(
-        running_totals(counts, ["key", "at"], "value", ["n"]),
+        running_totals(counts.where(f"at < {width}"), ["key", "at"], "value", ["n"]),
         ["key", "at"],
         f"""array(min(value), max(value), {median_of_totals("value", "n")},
                   sum(value * n) / sum(n), sum(value * n)) AS entry""",
     )
-    # Every row also gets the category -1, whose count is the size of the group.
-    seen = rows.selectExpr("key", "explode(array_append(categories, -1)) AS at")
-    occurring = aggregate(seen.where("at IS NOT NULL"), ["key", "at"], "count(*) AS entry")
+    occurring = counts.where(f"at >= {width}").selectExpr("key", "int(value) AS at", "n AS entry")
 
     by_position = "map_from_entries(collect_list(struct(at, entry)))"
     groups = aggregate(occurring, ["key"], f"{by_position} AS seen").join(
-        aggregate(described, ["key"], f"{by_position} AS described"), "key", "left"
+        aggregate(described, ["key"], f"{by_position} AS described").hint("merge"), "key", "left"
     )
     return groups.selectExpr(
         "key",

@@ -1,6 +1,6 @@
 """Dropping mostly empty columns, and then rows with too many gaps in the columns that remain."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType
@@ -56,15 +56,15 @@ class SparsityFilter:
         )
         return cls(numbers, plain, max_row_missing)
 
-    def apply(self, table: PackedTable) -> PackedTable:
-        """The dense rows and features. Carried columns stay even if they are sparse."""
-        dense = table.select(self.numbers)
-        tests = missing_tests(dense.frame)
-        gaps = [f"{dense.width} - size(array_remove(numbers, {NAN}))"]
+    def dense_rows(self, table: PackedTable) -> PackedTable:
+        """The rows with few gaps in the dense columns. No column is removed."""
+        sparse = sorted(set(range(table.width)) - set(table.positions(self.numbers)))
+        ignored = array_of((f"numbers[{position}]" for position in sparse), "double")
+        present = f"size(array_remove(numbers, {NAN})) - size(array_remove({ignored}, {NAN}))"
+        tests = missing_tests(table.frame)
+        gaps = [f"{len(self.numbers)} - ({present})"]
         gaps += [f"int({tests[name]})" for name in self.plain_columns]
-        sparse_texts = [name for name in table.texts if name not in self.plain_columns]
-        frame = dense.frame.where(self._is_dense(" + ".join(gaps))).drop(*sparse_texts)
-        return replace(dense, frame=frame, texts=[t for t in table.texts if t not in sparse_texts])
+        return table.where(self._is_dense(" + ".join(gaps)))
 
     def reduce(self, frame: DataFrame) -> DataFrame:
         """The dense rows and columns of an unpacked table, unchanged, plus ``missing_count``."""

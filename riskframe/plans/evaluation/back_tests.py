@@ -11,11 +11,11 @@ from riskframe.functions.sql import aggregate
 from riskframe.learning.scorer import Scorer
 from riskframe.operators import metrics
 from riskframe.operators.encoding import category_of
-from riskframe.operators.joins import join_salted
 from riskframe.operators.metrics import Payoffs
 from riskframe.operators.packed import PackedTable
 from riskframe.operators.ranking import median_of_totals, running_totals
 from riskframe.operators.roles import LABEL
+from riskframe.operators.skew import answer_per_key, join_salted
 from riskframe.plans.loans import APPLICANT, APPLICATIONS
 from riskframe.plans.serving.service import load_model
 from riskframe.session import checkpoint
@@ -70,10 +70,16 @@ def compare_with_cohort(
     cohort = f"struct({', '.join(COHORT_COLUMNS)}) AS cohort"
     applicants = checkpoint(scored.selectExpr(APPLICANT, cohort, "label", "score"))
     counts = aggregate(applicants, ["cohort", "score"], "count(*) AS n", "sum(label) AS defaults")
-    ranked = checkpoint(running_totals(counts, ["cohort"], "score", ["n", "defaults"]))
+    ranked = checkpoint(running_totals(checkpoint(counts), ["cohort"], "score", ["n", "defaults"]))
     medians = aggregate(ranked, ["cohort"], f"{median_of_totals('score', 'n')} AS median")
-    # Cohorts are few and large, so their medians are joined in under a salted key.
-    placed = join_salted(applicants.join(ranked, ["cohort", "score"]), medians, "cohort", APPLICANT)
+    place = "struct(cohort, score) AS place"
+    standings = join_salted(ranked, medians, "cohort").selectExpr(place, "*")
+    placed = answer_per_key(
+        applicants.selectExpr(APPLICANT, place),
+        "place",
+        APPLICANT,
+        lambda places: places.join(standings, "place"),
+    )
     return placed.selectExpr(
         APPLICANT,
         "score AS probability",

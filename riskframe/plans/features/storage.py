@@ -57,11 +57,12 @@ class FeatureStore:
         """The three wide tables."""
         return TrainingTables(self.spark, self.folder)
 
-    def read(self) -> PackedTable:
-        """The applicants with their label and features, under the features' full names."""
-        stored = list(self.columns.values())
+    def read(self, features: Sequence[str] | None = None) -> PackedTable:
+        """The applicants with their label and all or some features, under their full names."""
+        names = list(self.columns if features is None else features)
+        stored = [self.columns[name] for name in names]
         packed = PackedTable.of_columns(self.tables.whole(), stored, [APPLICANT, LABEL])
-        return PackedTable(packed.frame, list(self.columns))
+        return PackedTable(packed.frame, names)
 
 
 def replace_selection(table: DataFrame, columns: Sequence[str], output_dir: str) -> TrainingTables:

@@ -106,7 +106,7 @@ def _with_names(pairs: DataFrame, names: Sequence[str]) -> DataFrame:
 def _verdicts(spark: SparkSession, pairs: list[pruning.Pair], missing: dict[str, int]) -> DataFrame:
     names = list(missing)
     rows = [
-        {"column_name": name, "kept": not winners, "lost_to": [names[at] for at in winners]}
+        (name, not winners, [names[at] for at in winners])
         for name, winners in zip(names, pruning.defeats(pairs, list(missing.values())))
     ]
     return small_table(spark, rows, "column_name string, kept boolean, lost_to array<string>")

@@ -85,14 +85,7 @@ def name_encoded_features(spark: SparkSession, data_dir: str) -> DataFrame:
     names, positional = encoder.names + roles.numeric, encoder.positional_names + roles.numeric
     origins = [*encoder.origins, *((name, None) for name in roles.numeric)]
     rows = [
-        {
-            "feature_no": at,
-            "source_column": origins[at][0],
-            "category": origins[at][1],
-            "plain_name": plain_name(names[at]),
-            "positional_name": plain_name(positional[at]),
-            "stored_name": stored,
-        }
+        (at, *origins[at], plain_name(names[at]), plain_name(positional[at]), stored)
         for at, stored in enumerate(stored_names(names))
     ]
     fields = (
@@ -116,7 +109,7 @@ def adaptive_clip_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
         bounds = fit_adaptive_bounds(PackedTable.of(rows))
         return small_table(
             spark,
-            [{"column_name": name, **own._asdict()} for name, own in bounds.items()],
+            [(name, *own) for name, own in bounds.items()],
             "column_name string, value_count bigint, halvings int, "
             "lower_bound double, upper_bound double",
         )

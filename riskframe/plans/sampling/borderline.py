@@ -9,13 +9,13 @@ from riskframe.operators import oversampling
 from riskframe.operators.neighbours import APPROXIMATE_REACH, NeighbourIndex
 from riskframe.operators.sampling import SEED, ClassSizes
 from riskframe.plans.loans import APPLICANT, scaled_examples
-from riskframe.session import checkpoint, output_folder
+from riskframe.session import output_folder
 from riskframe.sources.folders import replace_table
 
 
 def borderline_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class each minority applicant as safe, in danger or noise by their ten nearest others."""
-    points = _points(spark, data_dir)
+    points = scaled_examples(spark, data_dir).checkpoint().frame
     minority = ClassSizes.of(points, "label").minority_label
     return oversampling.classify_minority(points, minority).withColumnRenamed("id", APPLICANT)
 
@@ -24,8 +24,8 @@ def borderline_oversample(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Make synthetic minority rows near the border, and store them with all original points."""
-    points = _points(spark, data_dir)
-    resampled = oversampling.with_originals(points, oversampling.synthesize(points, seed=seed))
+    table = scaled_examples(spark, data_dir).checkpoint()
+    resampled = oversampling.with_originals(table.frame, oversampling.synthesize(table, seed=seed))
     stored = replace_table(resampled, f"{output_folder(spark, output_dir)}/oversampled_points")
     return stored.where("synthetic_no IS NOT NULL").selectExpr(
         "synthetic_no", "base_id", "neighbour_id", "fraction", "numbers features", "label target"
@@ -36,12 +36,8 @@ def approx_minority_neighbours(
     spark: SparkSession, data_dir: str, reach: float = APPROXIMATE_REACH
 ) -> DataFrame:
     """Find nearly the ten nearest others of each minority applicant, in far fewer cells."""
-    points = _points(spark, data_dir)
+    points = scaled_examples(spark, data_dir).checkpoint().frame
     members = points.where(f"label = {ClassSizes.of(points, 'label').minority_label}")
     index = NeighbourIndex.build(points, oversampling.BORDER_NEIGHBOURS)
     renamed = {"id": APPLICANT, "neighbour_label": "neighbour_target"}
     return index.search(members, reach).withColumnsRenamed(renamed)
-
-
-def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checkpoint(scaled_examples(spark, data_dir).frame)

@@ -4,14 +4,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.functions.sql import literal, name_at, quote
-from riskframe.functions.values import known
+from riskframe.functions.sql import literal, name_at
 from riskframe.learning.scorer import Scorer
-from riskframe.operators.lookup import rows_matching, rows_named_by
+from riskframe.operators.lookup import rows_matching
 from riskframe.operators.packed import PackedTable
 from riskframe.operators.requests import RequestSchema
+from riskframe.operators.roles import LABEL
+from riskframe.operators.skew import answer_per_key
+from riskframe.plans.features.storage import FeatureStore
 from riskframe.plans.loans import APPLICANT, APPLICATIONS
-from riskframe.sources.models import load_scorer, read_model_tables
+from riskframe.sources.models import load_feature_dir, load_scorer, read_model_tables
 from riskframe.sources.tables import read_table
 
 REQUEST_LOG = "service_requests"
@@ -40,13 +42,10 @@ def logged_requests(spark: SparkSession, data_dir: str, route: str, column: str)
     return log.where(f"route = {literal(route)}").select("request_id", column).distinct()
 
 
-def request_schema(
-    applications: DataFrame, features: list[str], template: int = TEMPLATE_APPLICANT
-) -> RequestSchema:
-    """The features with the template applicant's values as defaults, where there are any."""
-    row = rows_matching(applications, {APPLICANT: template})
-    values = row.selectExpr(*(known(quote(name)) for name in features)).first()
-    return RequestSchema(dict(zip(features, values)) if values else dict.fromkeys(features))
+def request_schema(applicants: PackedTable, template: int = TEMPLATE_APPLICANT) -> RequestSchema:
+    """The table's features with the template applicant's values as defaults, where it has any."""
+    row = applicants.with_frame(rows_matching(applicants.frame, {APPLICANT: template}))
+    return RequestSchema({**dict.fromkeys(applicants.names), **dict(row.long().collect())})
 
 
 def reason_names(features: list[str], reasons: str) -> str:
@@ -56,23 +55,27 @@ def reason_names(features: list[str], reasons: str) -> str:
 
 @dataclass(frozen=True)
 class Service:
-    """A model, and the applications that it takes its template and its explanations from."""
+    """A model, and the decided applicants with its features, for templates and explanations."""
 
     scorer: Scorer
-    applications: DataFrame
+    applicants: PackedTable
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, model_dir: str | None = None) -> "Service":
-        """Load the model, and fail if the applications lack one of its features."""
+        """Load a model with the raw applications, or the built features it was trained on."""
         scorer = load_model(spark, data_dir, model_dir)
-        return cls(scorer, APPLICATIONS.read(spark, data_dir, scorer.features))
+        if model_dir and (feature_dir := load_feature_dir(spark, model_dir)):
+            return cls(scorer, FeatureStore(spark, feature_dir).read(scorer.features))
+        applications = APPLICATIONS.read(spark, data_dir, scorer.features)
+        carried = [APPLICANT, LABEL]
+        return cls(scorer, PackedTable.of_columns(applications, scorer.features, carried))
 
     def predict(self, requests: DataFrame) -> DataFrame:
         """Answer each ``body`` with a ``status`` and, if it is 'scored', a ``prediction``.
 
         Requests that are 'malformed' or 'invalid' keep their body and get a ``reason`` instead.
         """
-        conformed = request_schema(self.applications, self.scorer.features).conform(requests)
+        conformed = request_schema(self.applicants).conform(requests)
         return self.scorer.score(conformed).selectExpr(
             *(name for name in requests.columns if name != "body"),
             "coalesce(problem, 'scored') AS status",
@@ -86,7 +89,10 @@ class Service:
 
         Only applicants that are asked about are explained, and each of them once.
         """
-        known_rows = PackedTable.of_columns(self.applications, self.scorer.features, [APPLICANT])
-        asked = known_rows.with_frame(rows_named_by(known_rows.frame, requests, APPLICANT))
-        explained = self.scorer.explain(asked).frame.select(APPLICANT, "numbers")
-        return requests.join(explained.hint("merge"), APPLICANT, "left")
+
+        def explain_once(asked: DataFrame) -> DataFrame:
+            known = asked.join(self.applicants.frame.hint("merge"), APPLICANT)
+            explained = self.scorer.explain(self.applicants.with_frame(known))
+            return explained.frame.select(*asked.columns, "numbers")
+
+        return answer_per_key(requests, APPLICANT, "request_id", explain_once)

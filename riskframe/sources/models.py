@@ -16,15 +16,28 @@ MAX_MODEL_ROWS = 20_000
 
 
 def save_state(
-    spark: SparkSession, folder: str, scorer: Scorer | None = None, cleaner: Cleaner | None = None
+    spark: SparkSession,
+    folder: str,
+    scorer: Scorer | None = None,
+    cleaner: Cleaner | None = None,
+    feature_dir: str | None = None,
 ) -> None:
-    """Save a scorer, a cleaner or both together, in place of whatever was saved there before."""
+    """Save a scorer, a cleaner or both together, in place of whatever was saved there before.
+
+    ``feature_dir`` notes where the model's features are stored, if they are not raw columns.
+    """
     with replacing(spark, folder) as draft:
+        write_json(spark, f"{draft}/inputs.json", {"feature_dir": feature_dir})
         for name, part in (("scorer", scorer), ("cleaner", cleaner)):
             if part:
                 write_json(spark, f"{draft}/{name}.json", part.to_dict())
 
 
+def load_feature_dir(spark: SparkSession, folder: str) -> str | None:
+    """The ``feature_dir`` that :func:`save_state` last saved."""
+    return read_json(spark, f"{current_version(spark, folder)}/inputs.json")["feature_dir"]
+
+
 def load_scorer(spark: SparkSession, folder: str) -> Scorer:
     """The scorer that :func:`save_state` last saved. No training data is needed."""
     return Scorer.from_dict(read_json(spark, f"{current_version(spark, folder)}/scorer.json"))

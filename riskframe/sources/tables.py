@@ -1,4 +1,8 @@
-"""Input tables: one Parquet file or folder called ``<name>.parquet`` per table."""
+"""Input tables, by name.
+
+``data_dir`` is a folder with one Parquet file or folder ``<name>.parquet`` per table. Written as
+``catalog:<namespace>``, it means that namespace of a Spark catalog, which can be a JDBC database.
+"""
 
 from collections.abc import Iterable
 
@@ -7,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.errors import MissingInputError
 
+CATALOG_PREFIX = "catalog:"
+
+_NOT_THERE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "TABLE_OR_VIEW_NOT_FOUND")
+
 
 def require_columns(present: Iterable[str], needed: Iterable[str], table: str) -> None:
     """Fail with the names of all needed columns that the table lacks."""
@@ -21,9 +29,12 @@ def read_table(
 ) -> DataFrame:
     """Read a table by name, failing at once if it or one of the needed columns is missing."""
     try:
-        table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+        if data_dir.startswith(CATALOG_PREFIX):
+            table = spark.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}")
+        else:
+            table = spark.read.parquet(f"{data_dir}/{name}.parquet")
     except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if error.getCondition() in _NOT_THERE:
             raise MissingInputError(f"there is no table {name} in {data_dir}") from error
         raise
     require_columns(table.columns, needed, name)
@@ -33,7 +44,7 @@ def read_table(
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, schema: str, bytes_per_batch: int = 64 << 30
 ) -> DataFrame:
-    """Follow a table as a stream: files that are added to it arrive as new rows."""
+    """Follow a Parquet table as a stream: files that are added to it arrive as new rows."""
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     # A file stream wants a folder or a pattern; as a pattern, the path may also be one file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

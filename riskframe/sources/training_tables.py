@@ -23,6 +23,7 @@ class TrainingTables:
         The features table leaves out the label and the ``hidden`` columns. The companions are cut
         from the stored whole, so the input is computed once and the three cannot disagree.
         """
+        numbered = numbered.selectExpr(ROW_INDEX, f"* EXCEPT ({ROW_INDEX})")
         numbered.write.parquet(f"{self.folder}/whole")
         whole = self.spark.read.schema(numbered.schema).parquet(f"{self.folder}/whole")
         run_together(

@@ -10,7 +10,7 @@ import pytest
 
 from riskframe.errors import MissingInputError, TooLargeError
 from riskframe.operators import pruning
-from riskframe.operators.cleaning import Cleaner
+from riskframe.operators.cleaning import Cleaner, clean_and_roll_up
 from riskframe.operators.correlation import correlations
 from riskframe.operators.dependence import chi_square_tests
 from riskframe.operators.encoding import MAX_CATEGORIES, OneHotEncoder
@@ -47,7 +47,7 @@ def test_sparse_limits_are_strict(spark):
     table = PackedTable.of(rows)
     sparsity = SparsityFilter.fit(table)
     assert "four" in sparsity.numbers and "five" not in sparsity.numbers
-    assert unpacked(sparsity.apply(table), "sk_id").index.tolist() == list(range(1, 10))
+    assert unpacked(sparsity.dense_rows(table), "sk_id").index.tolist() == list(range(1, 10))
     assert sorted(row.sk_id for row in sparsity.reduce(rows).collect()) == list(range(1, 10))
 
 
@@ -125,9 +125,8 @@ def test_cleaner_matches_pandas_after_a_json_round_trip(spark, width):
 
 def test_an_empty_table_cleans_to_nothing(spark):
     table = PackedTable.of(frame_of(spark, sk_id=[1], a=[1.0], b=[2.0], text=["x"]).limit(0))
-    cleaner = Cleaner.fit(table)
-    assert cleaner.names == []
-    assert cleaner.roll_up(table, "sk_id").long("sk_id").count() == 0
+    assert Cleaner.fit(table).names == []
+    assert clean_and_roll_up(table, "sk_id").long("sk_id").count() == 0
     assert list(map(tuple, correlations(table).collect())) == [(0, 1, 0, None)]
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from riskframe.operators.neighbours import NeighbourIndex
 from riskframe.operators.oversampling import classify_minority, synthesize
+from riskframe.operators.packed import PackedTable
 from riskframe.plans.sampling import borderline
 from riskframe.sources.folders import read_current
 from tests import brute_force
@@ -97,4 +98,4 @@ def test_fewer_points_than_neighbours(spark):
 def test_nobody_in_danger_gives_no_synthetic_rows(spark):
     places = [[float(no)] for no in range(12)] + [[1000.0 + no] for no in range(40)]
     rows = frame_of(spark, id=range(52), label=[1] * 12 + [0] * 40, numbers=places)
-    assert synthesize(rows).count() == 0
+    assert synthesize(PackedTable(rows, ["place"])).count() == 0
