@@ -132,8 +132,8 @@ def brier_score(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
 
 def _curve(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
-    counts = aggregate(scored, [*groups, "score"], *_CLASS_COUNTS, "1L AS points")
-    return running_totals(checkpoint(counts), groups, "-score", ["positives", "negatives", "points"])
+    counts = checkpoint(aggregate(scored, [*groups, "score"], *_CLASS_COUNTS, "1L AS points"))
+    return running_totals(counts, groups, "-score", ["positives", "negatives", "points"])
 
 
 def precision_recall_curve(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:

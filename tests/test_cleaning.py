@@ -40,10 +40,8 @@ def test_sparse_limits_are_strict(spark):
         return [NAN] * count + [INF] * (10 - count)
 
     full = {f"full_{no}": with_gaps(0) for no in range(6)}
-    text = [None] + ["missing"] * 9
-    rows = frame_of(
-        spark, sk_id=range(10), four=with_gaps(4), five=with_gaps(5), two=with_gaps(2), text=text, **full
-    )
+    gappy = {"four": with_gaps(4), "five": with_gaps(5), "two": with_gaps(2)}
+    rows = frame_of(spark, sk_id=range(10), text=[None] + ["missing"] * 9, **gappy, **full)
     table = PackedTable.of(rows)
     sparsity = SparsityFilter.fit(table)
     assert "four" in sparsity.numbers and "five" not in sparsity.numbers
@@ -54,13 +52,14 @@ def test_sparse_limits_are_strict(spark):
 def test_correlation_is_pairwise_and_stable(spark):
     random = np.random.default_rng(2)
     base, present = random.normal(size=500), random.random(500) < 0.3
+    outliers = random.choice([0, 1e15], 500, p=[0.99, 0.01])
     rows = pd.DataFrame(
         {
             "base": base,
             "offset": 1e9 + base + random.normal(size=500),
             "partial": np.where(present, -base, NAN),
             "flat_where_partial": np.where(present, 0.1, random.normal(5, 1, 500)),
-            "outlying_elsewhere": np.where(present, base**2, random.choice([0, 1e15], 500, p=[0.99, 0.01])),
+            "outlying_elsewhere": np.where(present, base**2, outliers),
             "constant": np.where(present, INF, 0.7),
         }
     )
@@ -107,14 +106,16 @@ def test_chi_square_corrects_and_skips(spark, observed, statistic, p_value):
 @pytest.mark.parametrize("width", [3, 40])
 def test_cleaner_matches_pandas_after_a_json_round_trip(spark, width):
     random, rows = np.random.default_rng(3), 400
-    numbers = {f"n.{no}": random.choice([NAN, INF, *random.normal(size=30)], rows) for no in range(width)}
+    values = [NAN, INF, *random.normal(size=30)]
+    numbers = {f"n.{no}": random.choice(values, rows) for no in range(width)}
     text = random.choice(["Wed", "wed", "wed ", "", "missing", "`${x}'", None], rows)
     raw = pd.DataFrame({"sk_id": range(rows), **numbers, "endless": INF, "text": text})
     raw = raw.assign(twin=raw["n.0"] * 2, flag=raw["n.1"] > 0, mostly_empty=raw.text.head(9))
     new = raw.head(50).assign(text="never seen", **{"n.1": NAN, "n.2": 1e9})
 
     fitted = Cleaner.fit(PackedTable.of(frame_of(spark, **raw)))
-    cleaner, expected = Cleaner.from_dict(json.loads(json.dumps(fitted.to_dict()))), brute_force.Cleaning(raw)
+    cleaner = Cleaner.from_dict(json.loads(json.dumps(fitted.to_dict())))
+    expected = brute_force.Cleaning(raw)
     assert cleaner == fitted
     for source, kept, is_training in ((raw, expected.rows, True), (new, new, False)):
         cleaned = cleaner.clean(PackedTable.of(frame_of(spark, **source)), is_training)

@@ -93,7 +93,7 @@ def test_new_applicants_get_their_positive_contributions_in_order(results, score
         assert rows.feature.tolist() == reasons.index.tolist()
         assert rows.reason_rank.tolist() == list(range(1, len(rows) + 1))
         np.testing.assert_allclose(rows.contribution, reasons, atol=1e-12)
-        np.testing.assert_equal(rows.feature_value.tolist(), raw.loc[applicant, rows.feature].tolist())
+        np.testing.assert_equal(list(rows.feature_value), list(raw.loc[applicant, rows.feature]))
 
 
 def test_features_are_ranked_by_how_much_they_move_scores(results, exact):

@@ -156,5 +156,6 @@ def test_encoded_features_are_named_in_order(results, tables):
         plain = [re.sub(r"\W", "", name, flags=re.ASCII) for name in spellings]
         assert [row.plain_name, row.positional_name] == plain
         collides = (names.plain_name.str.lower() == row.plain_name.lower()).sum() > 1
-        assert row.stored_name.startswith(row.plain_name) if collides else row.stored_name == plain[0]
+        assert row.stored_name.startswith(row.plain_name)
+        assert collides or row.stored_name == row.plain_name
     assert names.stored_name.str.lower().is_unique

@@ -4,11 +4,13 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from riskframe.learning import blocks
 from riskframe.learning.boosting import TREES_PER_CHECKPOINT, BoostedTrees
 from riskframe.learning.experiment import Experiment, Recipe
 from riskframe.learning.linear import ModifiedHuber
+from riskframe.learning.mllib import evaluate_estimator
 from riskframe.learning.scorer import Scorer
 from riskframe.learning.selection import Scoreboard, select_features
 from riskframe.learning.trees import leaves_reached, sum_of_leaves
@@ -22,6 +24,7 @@ ROWS, TRAINING_ROWS = 6000, 4000
 TRAINING = f"id < {TRAINING_ROWS}"
 
 SMALL = BoostedTrees(n_estimators=12, learning_rate=0.3, max_depth=3)
+SLOW = BoostedTrees(n_estimators=30, learning_rate=0.01, max_depth=3)
 FITS = {
     "plain": (BoostedTrees(), TRAINING),
     "limited": (
@@ -38,8 +41,8 @@ FITS = {
         ),
         TRAINING,
     ),
-    "small steps": (replace(SMALL, n_estimators=30, learning_rate=0.01), TRAINING),
-    "merged steps": (replace(SMALL, n_estimators=30, learning_rate=0.01, steps_per_tree=7), TRAINING),
+    "small steps": (SLOW, TRAINING),
+    "merged steps": (replace(SLOW, steps_per_tree=7), TRAINING),
     "one class": (SMALL, "label = 0"),
     "no rows": (SMALL, "false"),
     "linear": (ModifiedHuber(), TRAINING),
@@ -138,6 +141,16 @@ def test_held_out_rows_never_influence_the_model(table):
     assert Experiment.prepare(table.with_frame(tampered)).fit(recipe) == experiment.fit(recipe)
 
 
+def test_an_mllib_estimator_goes_through_the_same_experiment(table):
+    estimator = LogisticRegression(maxIter=5)
+    model, evaluation = evaluate_estimator(Experiment.prepare(table), estimator, "under")
+    summary = evaluation.summary().first()
+    assert model.coefficients.toArray().argmax() == 0
+    assert (summary.classifier, summary.sampling) == ("LogisticRegression", "under")
+    assert summary.fit_negatives == summary.fit_positives * 100 // 66
+    assert summary.roc_auc > 0.7 and summary.cv_auc > 0.6
+
+
 def test_selection_keeps_the_signal_and_rejects_the_rest(table):
     verdicts = select_features(table, SMALL)
     assert [verdict.status for verdict in verdicts] == ["confirmed"] * 2 + ["rejected"] * 3

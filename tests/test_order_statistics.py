@@ -39,12 +39,13 @@ def test_quantiles_are_exact(spark, awkward):
     histograms = measure(table.frame, table.width, lambda seen: quantile_ranks(seen.size, *shares))
     for name, seen in zip(table.names, histograms):
         finite = awkward[name][np.isfinite(awkward[name])]
-        assert (seen.rows, seen.size, seen.missing) == (ROWS, len(finite), awkward[name].isna().sum())
+        assert (seen.rows, seen.size) == (ROWS, len(finite))
+        assert seen.missing == awkward[name].isna().sum()
         np.testing.assert_allclose(list(map(seen.quantile, shares)), finite.quantile(shares), 1e-9)
 
 
 def test_crowded_cells_are_split_until_the_rank_is_known(spark):
-    rows = spark.range(400_000).selectExpr("array(IF(id < 399999, 4611686018427387904 + id, -5)) numbers")
+    rows = spark.range(400_000).selectExpr(f"array(IF(id < 399999, {2**62} + id, -5)) AS numbers")
     (seen,) = measure(rows, 1, lambda _: [1, 123_457])
     assert (seen.value_at(1), seen.value_at(123_457)) == (-5, 2**62 + 123_455)
     assert len(seen.counts) < 70_000

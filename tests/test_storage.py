@@ -98,15 +98,16 @@ def test_rejected_requests_and_unreadable_batches_are_set_aside(spark, results,
 
 def test_scoring_names_a_feature_that_a_table_lacks(spark, tables, tmp_path):
     tables.link_into(tmp_path, "application_train", "model_features", "model_trees")
-    add_file(tmp_path, "application_test", tables.arrow("application_test").drop_columns("amt_credit"))
+    incomplete = tables.arrow("application_test").drop_columns("amt_credit")
+    add_file(tmp_path, "application_test", incomplete)
     with pytest.raises(MissingInputError, match="application_test lacks .* amt_credit"):
         scoring.score_applications(spark, str(tmp_path))
 
 
 def test_one_applicant_or_all_can_be_fetched(spark, data_dir, tables):
     applications = tables.application_train
-    wife = applications.query("code_gender == 'F' and name_family_status == 'Married'")
-    applicant = int(wife.sk_id_curr.iloc[0])
+    cohort = applications.query("code_gender == 'F' and name_family_status == 'Married'")
+    applicant = int(cohort.sk_id_curr.iloc[0])
     one = records.lookup_applicants(spark, data_dir, applicant)
     assert [row.sk_id_curr for row in one.collect()] == [applicant]
     assert f"EqualTo(sk_id_curr,{applicant})" in one._jdf.queryExecution().executedPlan().toString()

@@ -1,5 +1,6 @@
 """The training jobs: exact sizes, figures that follow from their rows, and held-out accuracy."""
 
+import json
 import math
 
 import numpy as np
@@ -7,10 +8,12 @@ import pandas as pd
 import pytest
 
 from riskframe.plans.serving.scoring import score_applications
+from riskframe.plans.serving.service import Service
 from riskframe.plans.training import end_to_end, models, search
 from riskframe.sources.folders import current_version
 from riskframe.sources.models import load_cleaner, load_scorer
 from tests import brute_force
+from tests.support import frame_of
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -142,10 +145,14 @@ def test_six_models_are_compared_on_one_split(results, outcomes):
     assert (table.tp + table.fp + table.tn + table.fn == math.ceil(len(outcomes) / 5)).all()
     positives, negatives = table.tp + table.fn, table.tn + table.fp
     assert (table.pr_auc > positives / (positives + negatives)).all()
-    np.testing.assert_allclose(table.gain, (10 * table.tp + table.tn) / (10 * positives + negatives))
+    np.testing.assert_allclose(table.gain * (10 * positives + negatives), 10 * table.tp + table.tn)
     assert table[["cv_auc", "cv_accuracy", "cv_gain", "brier"]].stack().between(0, 1).all()
     ones, zeros = outcomes.sum() - positives.iloc[0], (1 - outcomes).sum() - negatives.iloc[0]
-    sizes = {"none": (ones, zeros), "under": (ones, ones * 100 // 66), "over": (zeros * 66 // 100, zeros)}
+    sizes = {
+        "none": (ones, zeros),
+        "under": (ones, ones * 100 // 66),
+        "over": (zeros * 66 // 100, zeros),
+    }
     for (_, sampling), row in table.iterrows():
         assert (row.fit_positives, row.fit_negatives) == sizes[sampling]
 
@@ -201,7 +208,7 @@ def test_the_whole_training_run_saves_its_model_and_reports(spark, results, outc
     assert_sound_hold_out(scored, scored.held_out, outcomes)
     assert set(scored.threshold) == {scorer.threshold} == set(best.threshold)
     assert (scored.prediction == (scored.probability > scorer.threshold)).all()
-    assert scorer.features == stored(job, "selection").query("status == 'confirmed'").feature.tolist()
+    assert scorer.features == list(stored(job, "selection").query("status == 'confirmed'").feature)
     assert set(scorer.features) < set(load_cleaner(spark, model_dir).names)
     selected = stored(job, "selected_features", "/features")
     assert set(scored.selected_count) == {len(scorer.features)} == {selected.shape[1] - 1}
@@ -209,3 +216,17 @@ def test_the_whole_training_run_saves_its_model_and_reports(spark, results, outc
     assert len(stored(job, "selected_evaluation/summary")) == 1
     tested, final = scored[scored.held_out], stored(job, "final_evaluation/summary")
     assert final.gain.item() == pytest.approx(brute_force.gain(tested.target, tested.prediction))
+
+
+def test_the_trained_model_is_served_from_its_stored_features(spark, data_dir, results):
+    scored = results(end_to_end.train_default_model).set_index("sk_id_curr").probability
+    model_dir = f"{results.output_dir(end_to_end.train_default_model)}/model"
+    service, applicant = Service.load(spark, data_dir, model_dir), int(scored.index[0])
+
+    explained = service.explain(frame_of(spark, request_id=[1], sk_id_curr=[applicant])).first()
+    log_odds = service.scorer.explainer.base_value + sum(explained.numbers)
+    assert 1 / (1 + math.exp(-log_odds)) == pytest.approx(scored[applicant])
+
+    own_values = dict(service.applicants.where(f"sk_id_curr = {applicant}").long().collect())
+    answer = service.predict(frame_of(spark, body=[json.dumps(own_values)])).first()
+    assert answer.prediction == scored[applicant]
