@@ -35,7 +35,9 @@ class BoostedTrees:
 
     A split must gain ``noise_guard`` times what the best of all candidates would gain on pure
     noise. Fitting ends when no split does, or when a whole tree, before shrinking, would lower the
-    loss by less than ``tolerance`` of it. With both at 0, the limits are used up.
+    loss by less than ``tolerance`` of it. With both at 0, the limits are used up. The first
+    ``min_trees`` trees get at least one split regardless, since on a small table many weak splits
+    together still rank better than none.
 
     Very small steps hardly change the next tree. ``steps_per_tree`` takes that many successive
     steps with one tree shape, all counted against ``n_estimators``, for the price of one pass.
@@ -50,6 +52,7 @@ class BoostedTrees:
     reg_alpha: float = 0.0
     reg_lambda: float = 0.0
     balanced: bool = False
+    min_trees: int = 15
     noise_guard: float = 1.0
     tolerance: float = 0.01
     steps_per_tree: int = 1
@@ -133,6 +136,10 @@ def boost(blocks: RowBlocks, fits: Sequence[Fit]) -> list[TreeEnsemble]:
     return [grower.model() for grower in growers]
 
 
+# A split's gain, its feature, and the last bin that goes left.
+Split = tuple[float, int, int]
+
+
 class _Sapling(NamedTuple):
     """An unfinished tree, and the positions of its leaves that may still split."""
 
@@ -159,8 +166,9 @@ class _Report(NamedTuple):
     """What it gets back: sums for the closing tree, and each open leaf's best split."""
 
     loss: float
+    noise: float
     leaf_sums: np.ndarray
-    splits: list[tuple[float, int, int]]
+    splits: list[Split]
 
 
 class _Grower:
@@ -191,8 +199,11 @@ class _Grower:
         if not self.saplings[0].open and not self._close(self.saplings.pop(0).nodes, report):
             self.saplings = []
             return
-        splits = iter(report.splits)
-        deeper = [self._deepen(s, [next(splits) for _ in s.open]) for s in self.saplings]
+        splits, deeper = iter(report.splits), []
+        for number, sapling in enumerate(self.saplings, len(self.trees)):
+            exempt = number < self.settings.min_trees and len(sapling.nodes) == 1
+            min_gain = 1e-6 if exempt else self.settings.noise_guard * report.noise
+            deeper.append(self._deepen(sapling, [next(splits) for _ in sapling.open], min_gain))
         self.saplings = [sapling for sapling in deeper if len(sapling.nodes) > 1]
         planned = (len(self.trees) + len(self.saplings)) * self.settings.steps_per_tree
         if self.saplings and planned < self.settings.n_estimators:
@@ -206,13 +217,13 @@ class _Grower:
         ]
         return TreeEnsemble([with_prior, *rest])
 
-    def _deepen(self, sapling: _Sapling, splits: list[tuple[float, int, int]]) -> _Sapling:
+    def _deepen(self, sapling: _Sapling, splits: list[Split], min_gain: float) -> _Sapling:
         """Split the open leaves, the most gainful first, as far as the limits allow."""
         nodes, children = list(sapling.nodes), []
         spare_leaves = self.settings.num_leaves - (len(nodes) + 1) // 2
         ranked = sorted(zip(splits, sapling.open), reverse=True)[:spare_leaves]
         for (gain, feature, cut), position in ranked:
-            if gain > 0:
+            if gain > min_gain:
                 left, right = len(nodes), len(nodes) + 1
                 nodes[position] = Node(0, 0.0, feature, cut, False, left, right, gain)
                 nodes += [Node(), Node()]
@@ -235,7 +246,8 @@ class _Grower:
             else:
                 nodes[at] = node._replace(cover=nodes[node.left].cover + nodes[node.right].cover)
         self.trees.append(nodes)
-        return _loss_drop(gradient, hessian, settings).sum() >= settings.tolerance * report.loss
+        drop = _loss_drop(gradient, hessian, settings).sum()
+        return len(self.trees) < settings.min_trees or drop >= settings.tolerance * report.loss
 
 
 def _depth(tree: Tree, position: int = 0) -> int:
@@ -315,7 +327,7 @@ def _histograms(
 
 
 def _find_splits(orders: dict[int, _Order], at: int, sums: Sums) -> _Report:
-    """Reduce a model's histograms to the best split of each open leaf; a gain of 0 means none."""
+    """Reduce a model's histograms to the best split of each open leaf."""
     (loss, squared_gradients, all_hessians), leaf_sums, leaf_rows, histograms = sums
     settings, width = orders[at].fit.settings, histograms.shape[1]
     # On noise, twice the gain is chi-square distributed, and the best of n is about 2 ln n.
@@ -332,9 +344,8 @@ def _find_splits(orders: dict[int, _Order], at: int, sums: Sums) -> _Report:
         smaller = np.minimum(left[1], right[1])
         gain[(smaller <= 0) | (smaller * rows < settings.min_leaf_rows * whole[1])] = 0
         feature, cut = divmod(int(gain.argmax()), BINS)
-        best = float(gain[feature, cut])
-        splits.append((best if best > settings.noise_guard * noise else 0.0, feature, cut))
-    return _Report(float(loss), leaf_sums, splits)
+        splits.append((float(gain[feature, cut]), feature, cut))
+    return _Report(float(loss), float(noise), leaf_sums, splits)
 
 
 def _with_thresholds(model: TreeEnsemble, edges: Sequence[np.ndarray]) -> TreeEnsemble:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType
 
-from riskframe.functions.sql import NAN, array_of, literal, quote
+from riskframe.functions.sql import NAN, array_of, constant, let, literal, quote
 from riskframe.operators.packed import PackedTable
 from riskframe.operators.roles import columns_of_type
 
@@ -13,6 +13,9 @@ from riskframe.operators.roles import columns_of_type
 MAX_COLUMN_MISSING = 0.5
 MAX_ROW_MISSING = 0.3
 
+# Up to this many features are tested one by one, which Spark compiles; more are looped over.
+_UNROLL_LIMIT = 32
+
 
 def missing_tests(frame: DataFrame) -> dict[str, str]:
     """For each column, the SQL condition that it is NULL or NaN. Infinity counts as present."""
@@ -25,14 +28,30 @@ def missing_tests(frame: DataFrame) -> dict[str, str]:
 def count_missing(table: PackedTable) -> tuple[int, dict[str, int], dict[str, int]]:
     """The row count, and the missing counts of the packed features and of the plain columns."""
     plain, tests = table.plain_columns, missing_tests(table.frame)
-    # The last element is missing in every row, and so counts the rows.
-    markers = array_of([*(f"IF({tests[name]}, {NAN}, 0D)" for name in plain), NAN], "double")
-    gaps = table.frame.selectExpr(f"posexplode(concat(numbers, {markers}))").where("isnan(col)")
-    found = dict(gaps.groupBy("pos").count().collect())
-    *counts, rows = (found.get(at, 0) for at in range(table.width + len(plain) + 1))
+    # The last test holds in every row, and so counts the rows.
+    others = [*(tests[name] for name in plain), "true"]
+    if table.width <= _UNROLL_LIMIT:
+        own = (f"isnan(numbers[{at}])" for at in range(table.width))
+        counters = array_of((f"count_if({test})" for test in (*own, *others)), "bigint")
+        *counts, rows = table.frame.selectExpr(counters).first()[0]
+    else:
+        markers = array_of((f"IF({test}, {NAN}, 0D)" for test in others), "double")
+        cells = table.frame.selectExpr(f"posexplode(concat(numbers, {markers}))")
+        found = dict(cells.where("isnan(col)").groupBy("pos").count().collect())
+        *counts, rows = (found.get(at, 0) for at in range(table.width + len(others)))
     return rows, dict(zip(table.names, counts)), dict(zip(plain, counts[table.width :]))
 
 
+def _gaps_among(table: PackedTable, names: list[str]) -> str:
+    """SQL for how many of the named features a row is missing."""
+    positions = table.positions(names)
+    if len(positions) <= _UNROLL_LIMIT:
+        return " + ".join(["0", *(f"int(isnan(numbers[{at}]))" for at in positions)])
+    others = constant(sorted(set(range(table.width)) - set(positions)), "array<int>")
+    elsewhere = f"size(filter({others}, _at -> isnan(_all[_at])))"
+    return let("_all", "numbers", f"size(filter(_all, _value -> isnan(_value))) - {elsewhere}")
+
+
 @dataclass(frozen=True)
 class SparsityFilter:
     """The columns of a table that are dense enough. Ids and the label are judged like the rest."""
@@ -58,11 +77,8 @@ class SparsityFilter:
 
     def dense_rows(self, table: PackedTable) -> PackedTable:
         """The rows with few gaps in the dense columns. No column is removed."""
-        sparse = sorted(set(range(table.width)) - set(table.positions(self.numbers)))
-        ignored = array_of((f"numbers[{position}]" for position in sparse), "double")
-        present = f"size(array_remove(numbers, {NAN})) - size(array_remove({ignored}, {NAN}))"
         tests = missing_tests(table.frame)
-        gaps = [f"{len(self.numbers)} - ({present})"]
+        gaps = [_gaps_among(table, self.numbers)]
         gaps += [f"int({tests[name]})" for name in self.plain_columns]
         return table.where(self._is_dense(" + ".join(gaps)))
 
@@ -70,7 +86,7 @@ class SparsityFilter:
         """The dense rows and columns of an unpacked table, unchanged, plus ``missing_count``."""
         dense = {*self.numbers, *self.plain_columns}
         tests = {name: test for name, test in missing_tests(frame).items() if name in dense}
-        gaps = f"size(array_remove({array_of(tests.values(), 'boolean')}, false))"
+        gaps = f"size(filter({array_of(tests.values(), 'boolean')}, gap -> gap))"
         counted = frame.selectExpr(*map(quote, tests), f"{gaps} AS missing_count")
         return counted.where(self._is_dense("missing_count"))
 

@@ -43,6 +43,7 @@ FITS = {
     ),
     "small steps": (SLOW, TRAINING),
     "merged steps": (replace(SLOW, steps_per_tree=7), TRAINING),
+    "few rows": (BoostedTrees(noise_guard=100), "id < 150"),
     "one class": (SMALL, "label = 0"),
     "no rows": (SMALL, "false"),
     "linear": (ModifiedHuber(), TRAINING),
@@ -104,6 +105,11 @@ def test_merged_steps_give_nearly_the_model_of_separate_ones(models, sample):
     assert np.abs(merged - separate).mean() < 0.15 * separate.std()
 
 
+def test_weak_evidence_still_gives_a_ranking(models, sample):
+    columns, labels, _ = (part[..., TRAINING_ROWS:] for part in sample)
+    assert brute_force.roc_auc(labels, models["few rows"].margins(columns)) > 0.7
+
+
 def test_degenerate_training_sets_give_constant_models(models, sample):
     assert np.ptp(models["one class"].margins(sample[0])) == 0
     assert models["one class"].margins(sample[0])[0] < -5
