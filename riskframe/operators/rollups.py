@@ -19,14 +19,15 @@ from riskframe.session import checkpoint
 NUMERIC_STATISTICS = ("min", "max", "median", "mean", "sum")
 CATEGORY_STATISTICS = ("count", "sum", "mean")
 
-# The most values (rows times columns) of one group that are gathered in one place.
+# The most rows, and the most values over all columns, of one group that are gathered in one place.
+MAX_GROUP_ROWS = 50_000
 MAX_GROUP_VALUES = 500_000
 
 
 def large_groups(table: PackedTable, key: str) -> LargeGroups:
     """The groups that :func:`roll_up` must not gather."""
     columns = max(table.width + len(table.texts), 1)
-    return LargeGroups.find(table.frame, key, MAX_GROUP_VALUES // columns)
+    return LargeGroups.find(table.frame, key, min(MAX_GROUP_ROWS, MAX_GROUP_VALUES // columns))
 
 
 def roll_up(
