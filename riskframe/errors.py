@@ -5,5 +5,9 @@ class MissingInputError(ValueError):
     """A table, column or saved model that a job needs is not there."""
 
 
+class MissingTableError(MissingInputError):
+    """A whole input table is not there."""
+
+
 class TooLargeError(ValueError):
     """Something that has to fit in one process, such as a list of categories, does not."""

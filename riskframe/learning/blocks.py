@@ -11,7 +11,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from riskframe.functions.arrays import to_columns
 from riskframe.functions.sql import array_of
@@ -61,16 +60,19 @@ class RowBlocks:
         row_sets: Sequence[str],
         sizes: Sequence[ClassSizes],
         prepare: Callable[[Block], Block] = lambda block: block,
+        copies: int = 1,
     ):
         """Cache the rows that meet any of the conditions; ``members`` tells which ones they meet.
 
         Rows are dealt out by a hash of their id and sorted, so a lost block is rebuilt the same.
+        ``prepare`` is applied to each block once, and may make it ``copies`` times as wide.
         """
-        width, models, rows = table.width, len(row_sets), [sum(size) for size in sizes]
+        width, models = table.width, len(row_sets)
+        values = [sum(size) * width * copies for size in sizes]
         cores = table.spark.sparkContext.defaultParallelism
         self._partitions = max(
-            math.ceil(max(rows) * width / MAX_PARTITION_VALUES),
-            min(sum(rows) * width // MIN_TASK_WORK + 1, cores),
+            math.ceil(max(values) / MAX_PARTITION_VALUES),
+            min(2 + sum(values) // MIN_TASK_WORK, cores),
         )
 
         def pack(batches: Iterator[pa.RecordBatch]) -> partials.States:
@@ -87,7 +89,7 @@ class RowBlocks:
             "id", "numbers", "tinyint(label) AS label", f"{_memberships(row_sets)} AS members"
         ).where("array_contains(members, true)")
         dealt = used.repartition(self._partitions, "id").sortWithinPartitions("id", "numbers")
-        self._blocks = _map_states(dealt, pack).persist()
+        self._blocks = partials.map_states(dealt, pack).persist()
 
     def __enter__(self) -> "RowBlocks":
         return self
@@ -114,10 +116,10 @@ class RowBlocks:
             totals = partials.fold(partials.decode(batches), _add)
             return ((model, tuple(finish(model, sums))) for model, sums in totals.items())
 
-        sums = partials.partial_states(self._blocks, measure_all, _add)
+        sums = partials.partial_states(self._blocks, measure_all, _add, self._partitions)
         if sum_bytes * self._partitions <= MAX_COLLECTED_BYTES:
             return dict(finish_all(sums.toArrow().to_batches()))
-        results = _map_states(sums.repartition(self._partitions, "key"), finish_all)
+        results = partials.map_states(sums.repartition(self._partitions, "key"), finish_all)
         return dict(partials.decode(results.toArrow().to_batches()))
 
     def update(self, change: Callable[[Block], Block]) -> None:
@@ -126,7 +128,7 @@ class RowBlocks:
         def change_all(batches: Iterator[pa.RecordBatch]) -> partials.States:
             return ((0, tuple(change(Block(*block)))) for _, block in partials.decode(batches))
 
-        changed = checkpoint(_map_states(self._blocks, change_all))
+        changed = checkpoint(partials.map_states(self._blocks, change_all))
         self._blocks.unpersist()
         self._blocks = changed.persist()
 
@@ -139,12 +141,6 @@ def _add(left: Sums, right: Sums) -> Sums:
     return tuple(a + b for a, b in zip(left, right))
 
 
-def _map_states(
-    frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], partials.States]
-) -> DataFrame:
-    return frame.mapInArrow(lambda batches: partials.encode(function(batches)), partials.SCHEMA)
-
-
 def _regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     waiting: list[pa.RecordBatch] = []
     for batch in batches:

@@ -19,6 +19,9 @@ from riskframe.operators.packed import PackedTable
 # Squared deviations this small next to the sums they were computed from are rounding noise.
 _NOISE = 1e-12
 
+# A guess at how finely a table is partitioned, which only sets the number of merge stages.
+_PARTITIONS_PER_CORE = 8
+
 
 def correlations(table: PackedTable) -> DataFrame:
     """One row per pair of array positions ``a < b``, with ``pair_rows`` and ``r``.
@@ -44,7 +47,9 @@ def correlations(table: PackedTable) -> DataFrame:
 
     # A row without values counts for no pair, but makes an empty table report its pairs too.
     blank = table.spark.sql(f"SELECT array_repeat({NAN}, {width}) AS numbers")
-    states = partials.partial_states(table.frame.select("numbers").union(blank), measure, _merge)
+    rows = table.frame.select("numbers").union(blank)
+    tasks = _PARTITIONS_PER_CORE * table.spark.sparkContext.defaultParallelism
+    states = partials.partial_states(rows, measure, _merge, tasks)
     return states.repartition("key").mapInArrow(
         finish, "a bigint, b bigint, pair_rows bigint, r double"
     )

@@ -4,16 +4,21 @@ Each task folds its batches into one state per key, and the states of a key are
 after another. Memory depends on the size of the states, never on the number of rows or tasks.
 """
 
+import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 SCHEMA = StructType([StructField("key", LongType()), StructField("state", BinaryType())])
 
+# How many states of one key a task merges.
+FAN_IN = 128
+
 States = Iterable[tuple[int, Any]]
 Merge = Callable[[Any, Any], Any]
 
@@ -41,8 +46,27 @@ def fold(states: States, merge: Merge) -> dict[int, Any]:
     return merged
 
 
+def map_states(
+    frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], States]
+) -> DataFrame:
+    """The states that ``function`` yields for each partition, as rows of ``SCHEMA``."""
+    return frame.mapInArrow(lambda batches: encode(function(batches)), SCHEMA)
+
+
 def partial_states(
-    frame: DataFrame, measure: Callable[[Iterator[pa.RecordBatch]], States], merge: Merge
+    frame: DataFrame,
+    measure: Callable[[Iterator[pa.RecordBatch]], States],
+    merge: Merge,
+    partitions: int,
 ) -> DataFrame:
-    """One row of ``SCHEMA`` for each partition and each key that ``measure`` yields in it."""
-    return frame.mapInArrow(lambda batches: encode(fold(measure(batches), merge).items()), SCHEMA)
+    """What ``measure`` yields, merged until about ``FAN_IN`` states per key are left at most.
+
+    ``partitions`` is roughly the number that ``frame`` has. Many are merged in several stages, so
+    that the task which finishes a key does not have to read a state from each of them.
+    """
+    states = map_states(frame, lambda batches: fold(measure(batches), merge).items())
+    while partitions > FAN_IN:
+        partitions = math.ceil(partitions / FAN_IN)
+        shared = states.repartition("key", F.spark_partition_id() % partitions)
+        states = map_states(shared, lambda batches: fold(decode(batches), merge).items())
+    return states

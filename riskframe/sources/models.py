@@ -1,9 +1,8 @@
 """Saving and loading models and cleaning state. Nothing is pickled, so files are safe to share."""
 
-from functools import partial
-
 from pyspark.sql import Row, SparkSession
 
+from riskframe.errors import MissingTableError
 from riskframe.learning.scorer import Scorer
 from riskframe.learning.trees import Node, Tree, TreeEnsemble
 from riskframe.operators.cleaning import Cleaner
@@ -56,13 +55,23 @@ def read_model_features(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def read_model_tables(spark: SparkSession, data_dir: str, threshold: float) -> Scorer:
-    """An ensemble that is kept in the tables ``model_features`` and ``model_trees``."""
+    """An ensemble that is kept in the table ``model_trees``.
+
+    Its features are those of ``model_features``, or without that table those that it splits on.
+    """
 
     def read_trees() -> list[Row]:
         table = read_table(spark, data_dir, "model_trees", ["tree_id", "nodes"])
         return sorted(collect_bounded(table, MAX_MODEL_ROWS, "trees"), key=lambda row: row.tree_id)
 
-    features, trees = run_together(spark, partial(read_model_features, spark, data_dir), read_trees)
+    def read_features() -> list[str]:
+        try:
+            return read_model_features(spark, data_dir)
+        except MissingTableError:
+            return []
+
+    trees, listed = run_together(spark, read_trees, read_features)
+    features = listed or sorted({node.feature for row in trees for node in row.nodes} - {None})
     model = TreeEnsemble([_tree(row.nodes, features) for row in trees])
     return Scorer(features, model, threshold=threshold)
 

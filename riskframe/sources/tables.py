@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.errors import MissingInputError
+from riskframe.errors import MissingInputError, MissingTableError
 
 CATALOG_PREFIX = "catalog:"
 
@@ -35,7 +35,7 @@ def read_table(
             table = spark.read.parquet(f"{data_dir}/{name}.parquet")
     except AnalysisException as error:
         if error.getCondition() in _NOT_THERE:
-            raise MissingInputError(f"there is no table {name} in {data_dir}") from error
+            raise MissingTableError(f"there is no table {name} in {data_dir}") from error
         raise
     require_columns(table.columns, needed, name)
     return table

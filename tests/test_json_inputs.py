@@ -43,13 +43,13 @@ def test_requests_are_accepted_or_rejected_with_a_reason(spark):
 
 
 def test_each_field_shows_its_origin(spark):
-    schema = RequestSchema({"a": 1.0, "b": None, "c": 3.0, "d": 4.0})
+    schema = RequestSchema({"a": 1.0, "b": None, "c": 3.0, "A": 4.0})
     fields = schema.fields(frame_of(spark, no=[1, 2], body=['{"c": "x", "a": 9}', "{"]))
-    assert sorted(map(tuple, fields.collect())) == [
+    assert list(map(tuple, fields.collect())) == [
         (1, "a", 0, 9.0, "sent"),
         (1, "b", 1, None, "default"),
         (1, "c", 2, None, "invalid"),
-        (1, "d", 3, 4.0, "default"),
+        (1, "A", 3, 4.0, "default"),
     ]
 
 

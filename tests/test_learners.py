@@ -15,6 +15,7 @@ from riskframe.learning.scorer import Scorer
 from riskframe.learning.selection import Scoreboard, select_features
 from riskframe.learning.trees import leaves_reached, sum_of_leaves
 from riskframe.learning.validation import fit_all
+from riskframe.operators import partials
 from riskframe.operators.packed import PackedTable
 from riskframe.sources.models import load_scorer, save_state
 from tests import brute_force
@@ -119,12 +120,25 @@ def test_degenerate_training_sets_give_constant_models(models, sample):
 def test_models_do_not_depend_on_how_the_sums_are_gathered(table, models, sample, monkeypatch):
     monkeypatch.setattr(blocks, "MAX_PARTITION_VALUES", 4000)
     monkeypatch.setattr(blocks, "MAX_COLLECTED_BYTES", 0)
+    monkeypatch.setattr(partials, "FAN_IN", 3)
     names = ["merged steps", "linear"]
     for name, shuffled in zip(names, fit_all(table, [FITS[name] for name in names])):
         expected = models[name].margins(sample[0])
         np.testing.assert_allclose(shuffled.margins(sample[0]), expected, atol=1e-9)
 
 
+def test_losing_the_cached_rows_does_not_change_the_model(spark, table, monkeypatch):
+    fits = [(replace(SMALL, n_estimators=3, subsample=0.5), TRAINING)]
+    undisturbed, one_pass = fit_all(table, fits), blocks.RowBlocks.total
+
+    def forgetful(*arguments):
+        spark.catalog.clearCache()
+        return one_pass(*arguments)
+
+    monkeypatch.setattr(blocks.RowBlocks, "total", forgetful)
+    assert fit_all(table, fits) == undisturbed
+
+
 def test_saving_replaces_the_model_and_loses_nothing(spark, table, models, sample, tmp_path):
     for name in ("plain", "linear"):
         scorer = Scorer(table.names, models[name], threshold=0.35)

@@ -97,7 +97,7 @@ def test_rejected_requests_and_unreadable_batches_are_set_aside(spark, results,
 
 
 def test_scoring_names_a_feature_that_a_table_lacks(spark, tables, tmp_path):
-    tables.link_into(tmp_path, "application_train", "model_features", "model_trees")
+    tables.link_into(tmp_path, "application_train", "model_trees")
     incomplete = tables.arrow("application_test").drop_columns("amt_credit")
     add_file(tmp_path, "application_test", incomplete)
     with pytest.raises(MissingInputError, match="application_test lacks .* amt_credit"):
