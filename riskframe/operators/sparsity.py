@@ -67,10 +67,10 @@ class SparsityFilter:
         max_column_missing: float = MAX_COLUMN_MISSING,
         max_row_missing: float = MAX_ROW_MISSING,
     ) -> "SparsityFilter":
-        """Judge all columns in one scan. An empty table keeps none."""
+        """Judge all columns in one scan."""
         rows, *counts = count_missing(table)
         numbers, plain = (
-            [name for name, gaps in group.items() if rows and gaps / rows < max_column_missing]
+            [name for name, gaps in group.items() if gaps / max(rows, 1) < max_column_missing]
             for group in counts
         )
         return cls(numbers, plain, max_row_missing)
