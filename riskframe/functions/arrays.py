@@ -1,9 +1,10 @@
 """Working on a column of equally long arrays as a NumPy matrix, one batch of rows at a time."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +21,17 @@ def to_columns(arrays: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return np.ascontiguousarray(to_matrix(arrays, width).T)
 
 
+def read_columns(batches: Iterable[pa.RecordBatch]) -> Iterator[Sequence[np.ndarray]]:
+    """:func:`to_columns` for each batch of a one-column table. NULL elements are left out."""
+    for batch in batches:
+        arrays = batch.column(0)
+        width = len(arrays[0])
+        if arrays.flatten().null_count:
+            yield [pc.list_element(arrays, at).drop_null().to_numpy() for at in range(width)]
+        else:
+            yield to_columns(arrays, width)
+
+
 def from_matrix(matrix: np.ndarray) -> pa.Array:
     """One array per matrix row."""
     rows, width = matrix.shape

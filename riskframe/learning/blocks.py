@@ -26,9 +26,6 @@ BLOCK_ROWS = 30_000
 MAX_PARTITION_VALUES = 16_000_000
 MIN_TASK_WORK = 400_000
 
-# Partial sums are collected directly up to this size in all. Larger ones are added up by a shuffle.
-MAX_COLLECTED_BYTES = 16 << 20
-
 Sums = tuple[np.ndarray, ...]
 
 
@@ -75,7 +72,7 @@ class RowBlocks:
             min(2 + sum(values) // MIN_TASK_WORK, cores),
         )
 
-        def pack(batches: Iterator[pa.RecordBatch]) -> partials.States:
+        def pack(batches: partials.Batches) -> partials.States:
             for part in _regroup(batches):
                 block = Block(
                     part["id"][0].as_py() % 2**64,
@@ -107,26 +104,14 @@ class RowBlocks:
 
         ``sum_bytes`` is the size of one block's sums. ``finish`` returns a few plain values.
         """
-
-        def measure_all(batches: Iterator[pa.RecordBatch]) -> partials.States:
-            for _, block in partials.decode(batches):
-                yield from measure(Block(*block))
-
-        def finish_all(batches: Iterator[pa.RecordBatch]) -> partials.States:
-            totals = partials.fold(partials.decode(batches), _add)
-            return ((model, tuple(finish(model, sums))) for model, sums in totals.items())
-
-        sums = partials.partial_states(self._blocks, measure_all, _add, self._partitions)
-        if sum_bytes * self._partitions <= MAX_COLLECTED_BYTES:
-            return dict(finish_all(sums.toArrow().to_batches()))
-        results = partials.map_states(sums.repartition(self._partitions, "key"), finish_all)
-        return dict(partials.decode(results.toArrow().to_batches()))
+        summing = partials.Aggregation(measure, _add, lambda *end: tuple(finish(*end)), sum_bytes)
+        return partials.collect(self._blocks, _read, summing, partitions=self._partitions)[0]
 
     def update(self, change: Callable[[Block], Block]) -> None:
         """Replace every block. The result is checkpointed, so that lineage does not grow."""
 
-        def change_all(batches: Iterator[pa.RecordBatch]) -> partials.States:
-            return ((0, tuple(change(Block(*block)))) for _, block in partials.decode(batches))
+        def change_all(batches: partials.Batches) -> partials.States:
+            return ((0, tuple(change(block))) for block in _read(batches))
 
         changed = checkpoint(partials.map_states(self._blocks, change_all))
         self._blocks.unpersist()
@@ -137,11 +122,15 @@ def _memberships(row_sets: Sequence[str]) -> str:
     return array_of(map(flag, row_sets), "boolean")
 
 
+def _read(batches: partials.Batches) -> Iterator[Block]:
+    return (Block(*fields) for _, fields in partials.decode(batches))
+
+
 def _add(left: Sums, right: Sums) -> Sums:
     return tuple(a + b for a, b in zip(left, right))
 
 
-def _regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _regroup(batches: partials.Batches) -> Iterator[pa.Table]:
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
         waiting.append(batch)

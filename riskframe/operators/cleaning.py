@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from riskframe.functions.values import is_finite
 from riskframe.operators import pruning
 from riskframe.operators.clipping import CLIP_SHARE, adaptive_bounds, adaptive_ranks
-from riskframe.operators.encoding import OneHotEncoder, count_values
-from riskframe.operators.histograms import coarse_histograms, refine
+from riskframe.operators.encoding import OneHotEncoder
+from riskframe.operators.histograms import Histogram, refine
 from riskframe.operators.packed import PackedTable
 from riskframe.operators.rollups import large_groups, roll_up
 from riskframe.operators.sparsity import MAX_COLUMN_MISSING, MAX_ROW_MISSING, SparsityFilter
@@ -120,33 +120,23 @@ def clean_and_roll_up(
 
 def _fit_numbers(table: PackedTable, names: list[str], rules: CleaningRules) -> list[NumberRule]:
     # Measuring the sparse features along with the rest is cheaper than cutting them out.
-    histograms, pairs = run_together(
-        table.spark,
-        partial(coarse_histograms, table.frame, table.width),
-        partial(pruning.collinear_pairs, table, rules.max_correlation, rules.absolute_correlation),
-    )
+    limits = rules.max_correlation, rules.absolute_correlation
+    pairs, missing, first = pruning.scan_numbers(table, *limits)
     dense = table.positions(names)
-    pairs = filter(set(dense).issuperset, pairs)
-    lost_to = pruning.defeats(pairs, [seen.missing for seen in histograms])
-    # A column of nothing but infinities has no median to fill it with.
-    kept = [at for at in dense if histograms[at].size and not lost_to[at]]
+    lost_to = pruning.defeats(filter(set(dense).issuperset, pairs), missing)
+    kept = [at for at in dense if not lost_to[at]]
     wanted = partial(adaptive_ranks, share=rules.clip_share, filled=True)
-    histograms = refine(table.frame, histograms, dict.fromkeys(kept, wanted))
 
-    def rule(at: int) -> NumberRule:
-        bounds = adaptive_bounds(histograms[at].filled(), rules.clip_share)
-        median = histograms[at].quantile(0.5)
-        return NumberRule(table.names[at], median, bounds.lower_bound, bounds.upper_bound)
+    def rule(at: int, seen: Histogram) -> NumberRule:
+        _, _, lower, upper = adaptive_bounds(seen.filled(), rules.clip_share)
+        return NumberRule(table.names[at], seen.quantile(0.5), lower, upper)
 
-    return [rule(at) for at in kept]
+    histograms = refine(table.frame, first, dict.fromkeys(kept, wanted))
+    # A column of nothing but infinities has no median to fill it with.
+    return [rule(at, seen) for at, seen in zip(kept, histograms) if seen.size]
 
 
 def _fit_texts(frame: DataFrame, texts: list[str], rules: CleaningRules) -> OneHotEncoder:
-    counts, pairs = run_together(
-        frame.sparkSession,
-        partial(count_values, frame, texts),
-        partial(pruning.dependent_pairs, frame, texts, rules.significance),
-    )
-    lost_to = pruning.defeats(pairs, [counts[name].get(None, 0) for name in texts])
-    kept = [name for name, winners in zip(texts, lost_to) if not winners]
-    return OneHotEncoder.of_values({name: counts[name] for name in kept})
+    pairs, missing, values = pruning.scan_texts(frame, texts, rules.significance)
+    lost_to = pruning.defeats(pairs, missing)
+    return OneHotEncoder.of_values(values, {at: t for at, t in enumerate(texts) if not lost_to[at]})

@@ -11,48 +11,46 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskframe.functions.arrays import to_columns
+from riskframe.functions.arrays import read_columns
 from riskframe.functions.sql import NAN
 from riskframe.operators import partials
 from riskframe.operators.packed import PackedTable
+from riskframe.session import parallelism
 
 # Squared deviations this small next to the sums they were computed from are rounding noise.
 _NOISE = 1e-12
 
-# A guess at how finely a table is partitioned, which only sets the number of merge stages.
-_PARTITIONS_PER_CORE = 8
+
+def correlation_scan(width: int) -> partials.Aggregation:
+    """For each array position: its shared row counts and correlations with all later positions.
+
+    A correlation is NaN for under two shared rows, or if either column is constant on them.
+    """
+
+    def measure(columns: np.ndarray) -> partials.States:
+        moments = _moments(columns)
+        return ((a, moments[:, a, a + 1 :]) for a in range(width - 1))
+
+    def finish(_: int, moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return moments[0].astype(np.int64), _pearson(moments)
+
+    return partials.Aggregation(measure, _merge, finish, state_bytes=32 * width**2)
 
 
 def correlations(table: PackedTable) -> DataFrame:
-    """One row per pair of array positions ``a < b``, with ``pair_rows`` and ``r``.
+    """One row per pair of array positions ``a < b``, with ``pair_rows`` and ``r`` or NULL."""
 
-    ``r`` is NULL for under two shared rows, or if either column is constant on them.
-    """
-    width = table.width
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> partials.States:
-        whole = ((0, _moments(to_columns(batch.column(0), width))) for batch in batches)
-        for moments in partials.fold(whole, _merge).values():
-            yield from ((a, moments[:, a, a + 1 :]) for a in range(width - 1))
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [
-            (np.full(width - a - 1, a), np.arange(a + 1, width), moments[0], _pearson(moments))
-            for a, moments in partials.fold(partials.decode(batches), _merge).items()
-        ]
-        if pairs:
-            a, b, rows, r = (np.concatenate(field) for field in zip(*pairs))
-            fields = [a, b, rows.astype(np.int64), pa.array(r, mask=np.isnan(r))]
+    def list_pairs(batches: partials.Batches) -> Iterator[pa.RecordBatch]:
+        for a, (rows, r) in partials.decode(batches):
+            b = a + 1 + np.arange(len(r))
+            fields = [np.full(len(r), a), b, rows, pa.array(r, mask=np.isnan(r))]
             yield pa.record_batch(fields, names=["a", "b", "pair_rows", "r"])
 
     # A row without values counts for no pair, but makes an empty table report its pairs too.
-    blank = table.spark.sql(f"SELECT array_repeat({NAN}, {width}) AS numbers")
-    rows = table.frame.select("numbers").union(blank)
-    tasks = _PARTITIONS_PER_CORE * table.spark.sparkContext.defaultParallelism
-    states = partials.partial_states(rows, measure, _merge, tasks)
-    return states.repartition("key").mapInArrow(
-        finish, "a bigint, b bigint, pair_rows bigint, r double"
-    )
+    blank = table.spark.sql(f"SELECT array_repeat({NAN}, {table.width}) AS numbers")
+    rows, scan = table.frame.select("numbers").union(blank), correlation_scan(table.width)
+    results = partials.distribute(rows, read_columns, [scan], parallelism(table.spark))
+    return results.mapInArrow(list_pairs, "a bigint, b bigint, pair_rows bigint, r double")
 
 
 def _moments(columns: np.ndarray) -> np.ndarray:

@@ -14,36 +14,36 @@ from riskframe.functions.sql import aggregate, array_of, constant, quote, small_
 RARE_CELL = 5
 
 _PAIR = ["a", "b"]
+_COMPARABLE = "a < b AND value_a IS NOT NULL AND value_b IS NOT NULL"
 
 
 def cross_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``row_count`` per pair of positions ``a < b`` and occurring ``value_a`` and ``value_b``.
+    """``row_count`` per pair of positions ``a <= b`` and occurring ``value_a`` and ``value_b``.
 
-    A row counts for a pair if it has a value in both columns.
+    NULL is counted too, and a column paired with itself gives its own value counts.
     """
-    positions = [{"a": a, "b": b} for a, b in combinations(range(len(columns)), 2)]
+    positions = [{"a": a, "b": b} for b in range(len(columns)) for a in range(b + 1)]
     texts = frame.selectExpr(f"{array_of(map(quote, columns), 'string')} AS texts")
     pairs = texts.selectExpr("*", f"inline({constant(positions, 'array<struct<a int, b int>>')})")
     cells = pairs.selectExpr("a", "b", "texts[a] AS value_a", "texts[b] AS value_b")
-    counts = aggregate(cells, [*_PAIR, "value_a", "value_b"], "count(*) AS row_count")
-    return counts.where("value_a IS NOT NULL AND value_b IS NOT NULL")
+    return aggregate(cells, [*_PAIR, "value_a", "value_b"], "count(*) AS row_count")
 
 
 def contingency_tables(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """:func:`cross_counts` completed with a zero for each combination that never occurs."""
-    counts = cross_counts(frame, columns)
+    """The cross counts of different columns without NULL, with 0 for absent combinations."""
+    counts = cross_counts(frame, columns).where(_COMPARABLE)
     rows, cols = _margin(counts, "a"), _margin(counts, "b")
     grid = rows.join(cols, _PAIR).selectExpr(*_PAIR, "value_a", "value_b", "0L AS row_count")
     cells = grid.unionByName(counts)
     return aggregate(cells, [*_PAIR, "value_a", "value_b"], "sum(row_count) AS row_count")
 
 
-def chi_square_statistics(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``dof`` and ``statistic`` of the pairs whose every cell is filled well enough to test.
+def chi_square_statistics(counts: DataFrame) -> DataFrame:
+    """From :func:`cross_counts`: ``dof`` and ``statistic`` of the pairs that have no rare cell.
 
     Yates' correction applies at one degree of freedom.
     """
-    counts = cross_counts(frame, columns)
+    counts = counts.where(_COMPARABLE)
     cells = counts.join(_margin(counts, "a"), [*_PAIR, "value_a"]).join(
         _margin(counts, "b"), [*_PAIR, "value_b"]
     )
@@ -76,7 +76,8 @@ def chi_square_tests(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         tails = map(chi_square_tail, statistics.to_pylist(), dofs.to_pylist())
         return pa.array(tails, pa.float64())
 
-    results = chi_square_statistics(frame, columns).withColumn("p_value", tail("statistic", "dof"))
+    statistics = chi_square_statistics(cross_counts(frame, columns))
+    results = statistics.withColumn("p_value", tail("statistic", "dof"))
     pairs = small_table(frame.sparkSession, combinations(range(len(columns)), 2), "a int, b int")
     return pairs.join(results, _PAIR, "left").selectExpr(
         *_PAIR, "dof IS NOT NULL AS tested", "dof", "statistic", "p_value"

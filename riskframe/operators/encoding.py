@@ -1,11 +1,11 @@
 """One-hot encoding of text columns with categories learned from a training table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from riskframe.functions.sql import aggregate, array_of, constant, literal, quote
+from riskframe.functions.sql import array_of, constant, literal, quote
 from riskframe.session import collect_bounded
 
 # The category that stands for NULL. It merges with text that says the same.
@@ -20,16 +20,10 @@ def category_of(column: str) -> str:
     return f"coalesce({quote(column)}, {literal(MISSING_CATEGORY)})"
 
 
-def count_values(frame: DataFrame, columns: Sequence[str]) -> dict[str, dict[str | None, int]]:
-    """How often each value, NULL included, occurs in each text column."""
-    counts: dict[str, dict[str | None, int]] = {name: {} for name in columns}
-    if columns:
-        cells = frame.selectExpr(f"posexplode({array_of(map(quote, columns), 'string')})")
-        totals = aggregate(cells, ["pos", "col"], "count(*)")
-        what = f"categories in {', '.join(columns)}"
-        for position, value, count in collect_bounded(totals, MAX_CATEGORIES, what):
-            counts[columns[position]][value] = count
-    return counts
+def distinct_values(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each ``value``, NULL included, that occurs in the text column at each ``position``."""
+    texts = array_of(map(quote, columns), "string")
+    return frame.selectExpr(f"posexplode({texts}) AS (position, value)").distinct()
 
 
 @dataclass(frozen=True)
@@ -41,17 +35,18 @@ class OneHotEncoder:
     @classmethod
     def fit(cls, frame: DataFrame, columns: Sequence[str]) -> "OneHotEncoder":
         """Learn the categories of all columns in one scan."""
-        return cls.of_values(count_values(frame, columns))
+        return cls.of_values(distinct_values(frame, columns), dict(enumerate(columns)))
 
     @classmethod
-    def of_values(cls, counts: dict[str, dict[str | None, int]]) -> "OneHotEncoder":
-        """Take the categories from the result of :func:`count_values`."""
-        return cls(
-            {
-                column: sorted({MISSING_CATEGORY if value is None else value for value in values})
-                for column, values in counts.items()
-            }
-        )
+    def of_values(cls, values: DataFrame, columns: Mapping[int, str]) -> "OneHotEncoder":
+        """Take the categories of the columns at some positions from :func:`distinct_values`."""
+        categories: dict[str, set[str]] = {name: set() for name in columns.values()}
+        if columns:
+            wanted = values.where(f"position IN ({', '.join(map(str, columns))})")
+            what = f"categories in {', '.join(categories)}"
+            for position, value in collect_bounded(wanted, MAX_CATEGORIES, what):
+                categories[columns[position]].add(MISSING_CATEGORY if value is None else value)
+        return cls({name: sorted(found) for name, found in categories.items()})
 
     @property
     def origins(self) -> list[tuple[str, str]]:

@@ -1,28 +1,30 @@
 """Exact order statistics of many columns at once, without sorting or shuffling the rows.
 
-A first scan counts each column's values in coarse cells, given by the leading bits of the value.
-The counts tell which cell holds a wanted rank. Each further scan splits only those cells, until
-they hold a single distinct value. Two scans are usual, and since every split uses up at least 8
-of a value's 64 bits there are never more than eight. Only cell counts leave the tasks, so neither
-the number of rows nor a dominant value changes what is shuffled or collected.
+A first scan counts each column's values in a bounded number of cells, telling values apart by as
+many of their leading bits as that number allows. The counts show which cell holds a wanted rank.
+Each further scan splits only those cells, until they hold a single distinct value. One or two scans
+are usual, and as each settles at least 7 of a value's 64 bits there are never more than ten. Only
+cell counts leave the tasks, however many rows there are and however dominant one value is.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskframe.functions.sql import aggregate
+from riskframe.functions.arrays import read_columns
+from riskframe.operators import partials
 
-# A scan that splits cells returns about this many in all; one cell gives 2^8 to 2^16 parts.
-_CELLS_PER_SCAN = 1 << 20
-_MIN_SPLIT_BITS, _MAX_SPLIT_BITS = 8, 16
+# The first scan keeps this many cells per column. Later ones share a budget among the cells that
+# they split, each of which gets a number of parts within the given range.
+_FIRST_CELLS = 1024
+_SPLIT_BUDGET = 1 << 20
+_MIN_PARTS, _MAX_PARTS = 1 << 8, 1 << 15
 
+_CELL_BYTES = 24
 _SIGN_BIT = np.uint64(1 << 63)
 
 
@@ -30,7 +32,7 @@ _SIGN_BIT = np.uint64(1 << 63)
 class Histogram:
     """A column's finite values as ascending, disjoint cells with exact counts.
 
-    ``rows`` counts all rows, and ``missing`` those with NULL or NaN. Ranks count from 1.
+    ``rows`` also counts NaN and infinities, and ``missing`` only NaN. Ranks count from 1.
     """
 
     low: np.ndarray
@@ -100,134 +102,103 @@ def quantile_ranks(size: int, *shares: float) -> list[int]:
 def measure(frame: DataFrame, width: int, wanted: WantedRanks) -> list[Histogram]:
     """A histogram for each element of the column ``numbers``, exact at the wanted ranks.
 
-    ``numbers`` is an array of ``width`` doubles or bigints. ``wanted`` is asked again after each
-    scan, so it may decide by what is known so far.
+    ``numbers`` is an array of ``width`` doubles or bigints, in which NULL counts for nothing.
+    ``wanted`` is asked again after each scan, so it may decide by what is known so far.
     """
-    coarse = coarse_histograms(frame, width)
-    return refine(frame, coarse, dict.fromkeys(range(width), wanted))
-
-
-def coarse_histograms(frame: DataFrame, width: int) -> list[Histogram]:
-    """The first scan of :func:`measure`, which already knows all sizes and missing counts."""
-    if _element_type(frame) == "double":
-        # Sign, exponent and 6 bits: 64 cells for each power of two that occurs.
-        spans = [_Span(column, -math.inf, math.inf, 46) for column in range(width)]
-    else:
-        spans = [_Span(column, -(2**63), 2**63 - 1, 54) for column in range(width)]
-    rows, cells = _count_cells(frame, width, spans)
-    histograms = []
-    for low, high, counts in cells:
-        finite = np.isfinite(low)
-        missing = rows - int(counts.sum())
-        histograms.append(Histogram(low[finite], high[finite], counts[finite], rows, missing))
-    return histograms
+    (first,) = partials.collect(frame.select("numbers"), read_columns, first_scan(width))
+    return refine(frame, first, dict.fromkeys(range(width), wanted))
+
+
+def first_scan(width: int) -> partials.Aggregation:
+    """The first scan of :func:`measure`, to run along with other aggregations.
+
+    For each array position it gives the fields of a :class:`Histogram`, or nothing without rows.
+    """
+
+    def count(columns: Sequence[np.ndarray]) -> partials.States:
+        for at, values in enumerate(columns):
+            cells = _cells_of(values[np.isfinite(values)], _FIRST_CELLS)
+            yield at, (cells, len(values), int(np.isnan(values).sum()))
+
+    def merge(left: tuple, right: tuple) -> tuple:
+        return _merge(left[0], right[0], _FIRST_CELLS), left[1] + right[1], left[2] + right[2]
+
+    def finish(_: int, state: tuple) -> tuple:
+        (low, high, counts, _), rows, missing = state
+        return low, high, counts, rows, missing
+
+    return partials.Aggregation(count, merge, finish, width * _FIRST_CELLS * _CELL_BYTES)
 
 
 def refine(
-    frame: DataFrame, histograms: Sequence[Histogram], wanted: Mapping[int, WantedRanks]
+    frame: DataFrame, first: Mapping[int, tuple], wanted: Mapping[int, WantedRanks]
 ) -> list[Histogram]:
     """The further scans of :func:`measure`, for the array positions that ``wanted`` names."""
-    histograms = list(histograms)
-    while True:
-        unsettled = {
-            column: cells
-            for column, ranks in wanted.items()
-            if (cells := _unsettled_cells(histograms[column], ranks))
-        }
-        if not unsettled:
-            return histograms
-        share = _CELLS_PER_SCAN // sum(map(len, unsettled.values()))
-        bits = min(max(share.bit_length() - 1, _MIN_SPLIT_BITS), _MAX_SPLIT_BITS)
-        spans = [
-            _Span.of_cell(column, histograms[column], cell, bits)
-            for column, cells in unsettled.items()
-            for cell in cells
-        ]
-        _, parts = _count_cells(frame, len(histograms), spans)
-        for column, cells in unsettled.items():
-            histograms[column] = _splice(histograms[column], cells, parts[column])
-
-
-class _Span(NamedTuple):
-    """Values of one column to count, in cells that ignore the last ``shift`` bits."""
-
-    column: int
-    low: float
-    high: float
-    shift: int
-
-    @classmethod
-    def of_cell(cls, column: int, histogram: Histogram, cell: int, bits: int) -> "_Span":
-        ends = np.array([histogram.low[cell], histogram.high[cell]])
-        first, last = _sort_keys(ends).tolist()
-        few = histogram.counts[cell] <= 1 << bits
-        return cls(column, *ends.tolist(), 0 if few else max((last - first).bit_length() - bits, 0))
-
-
-_Cells = tuple[np.ndarray, np.ndarray, np.ndarray]
-
-
-def _element_type(frame: DataFrame) -> str:
-    return frame.schema["numbers"].dataType.elementType.simpleString()
-
-
-def _sort_keys(values: np.ndarray) -> np.ndarray:
-    """Unsigned integers that are ordered like the values."""
-    bits = values.view(np.uint64)
-    if values.dtype.kind == "i":
-        return bits ^ _SIGN_BIT
-    return np.where(bits >= _SIGN_BIT, ~bits, bits | _SIGN_BIT)
-
-
-def _unsettled_cells(histogram: Histogram, wanted: WantedRanks) -> list[int]:
-    if not histogram.size:
-        return []
-    cells = {histogram.cell_at(rank) for rank in wanted(histogram)}
+    no_rows = (np.empty(0), np.empty(0), np.empty(0, int), 0, 0)
+    histograms = {at: Histogram(*first.get(at, no_rows)) for at in wanted}
+    while unsettled := [
+        (at, cell) for at, seen in histograms.items() for cell in _unsettled(seen, wanted[at])
+    ]:
+        spans = [(at, histograms[at].low[c], histograms[at].high[c]) for at, c in unsettled]
+        rows = sum(histograms[at].counts[cell] for at, cell in unsettled)
+        (parts,) = partials.collect(frame.select("numbers"), read_columns, _split(spans, rows))
+        for span, (at, cell) in reversed(list(enumerate(unsettled))):
+            histograms[at] = _splice(histograms[at], cell, parts[span])
+    return list(histograms.values())
+
+
+# Each cell's lowest value, highest value and count, and how many trailing bits the cells ignore.
+_Cells = tuple[np.ndarray, np.ndarray, np.ndarray, int]
+
+
+def _unsettled(histogram: Histogram, wanted: WantedRanks) -> list[int]:
+    cells = {histogram.cell_at(rank) for rank in wanted(histogram)} if histogram.size else ()
     return sorted(cell for cell in cells if histogram.low[cell] != histogram.high[cell])
 
 
-def _splice(histogram: Histogram, split: list[int], parts: _Cells) -> Histogram:
-    if parts[2].sum() != histogram.counts[split].sum():
+def _split(spans: list[tuple[int, float, float]], rows: int) -> partials.Aggregation:
+    limit = min(max(_SPLIT_BUDGET // len(spans), _MIN_PARTS), _MAX_PARTS)
+
+    def count(columns: Sequence[np.ndarray]) -> partials.States:
+        for span, (at, low, high) in enumerate(spans):
+            yield span, _cells_of(columns[at][(columns[at] >= low) & (columns[at] <= high)], limit)
+
+    size = min(rows, limit * len(spans)) * _CELL_BYTES
+    return partials.Aggregation(count, lambda a, b: _merge(a, b, limit), lambda _, c: c, size)
+
+
+def _splice(histogram: Histogram, cell: int, parts: _Cells) -> Histogram:
+    if parts[2].sum() != histogram.counts[cell]:
         raise RuntimeError("the table changed between two scans; checkpoint it first")
     low, high, counts = (
-        np.concatenate([np.delete(old, split), new])
+        np.concatenate([old[:cell], new, old[cell + 1 :]])
         for old, new in zip((histogram.low, histogram.high, histogram.counts), parts)
     )
-    order = np.argsort(low)
-    return replace(histogram, low=low[order], high=high[order], counts=counts[order])
-
-
-def _count_cells(frame: DataFrame, width: int, spans: list[_Span]) -> tuple[int, list[_Cells]]:
-    """One scan: the row count, and per column the ascending cells inside its spans."""
-    plain_spans = [tuple(span) for span in spans]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            flat, shape = batch.column(0).flatten(), (batch.num_rows, width)
-            present = flat.is_valid().to_numpy(zero_copy_only=False).reshape(shape).T
-            # Adding zero turns -0.0 into 0.0, so that equal values have equal bits.
-            columns = np.add(flat.fill_null(0).to_numpy().reshape(shape).T, 0, order="C")
-            nothing = np.zeros(1, columns.dtype)
-            found = [([-1], [0], nothing, nothing, [batch.num_rows])]
-            for column, low, high, shift in plain_spans:
-                values = columns[column][present[column]] if flat.null_count else columns[column]
-                values = np.sort(values[(values >= low) & (values <= high)])
-                if len(values):
-                    cells = (_sort_keys(values) >> np.uint64(shift)).view(np.int64)
-                    last = np.append(np.flatnonzero(cells[1:] != cells[:-1]), len(values) - 1)
-                    first = np.append(0, last[:-1] + 1)
-                    owner, counts = np.full(len(last), column), last - first + 1
-                    found.append((owner, cells[last], values[first], values[last], counts))
-            fields = [np.concatenate(field) for field in zip(*found)]
-            yield pa.record_batch(fields, names=["column", "cell", "low", "high", "n"])
-
-    value = _element_type(frame)
-    counted = frame.select("numbers").mapInArrow(
-        count, f"column bigint, cell bigint, low {value}, high {value}, n bigint"
-    )
-    totals = aggregate(counted, ["column", "cell"], "min(low) low", "max(high) high", "sum(n) n")
-    table = totals.toArrow().sort_by([("column", "ascending"), ("low", "ascending")])
-    column, low, high, counts = (table[name].to_numpy() for name in ("column", "low", "high", "n"))
-    edges = np.searchsorted(column, np.arange(width + 1))
-    cells = [(low[a:b], high[a:b], counts[a:b]) for a, b in zip(edges, edges[1:])]
-    return int(counts[: edges[0]].sum()), cells
+    return replace(histogram, low=low, high=high, counts=counts)
+
+
+def _cells_of(values: np.ndarray, limit: int) -> _Cells:
+    # Adding zero turns -0.0 into 0.0, so that equal values have equal bits.
+    distinct, counts = np.unique(values + 0, return_counts=True)
+    return _coarsen((distinct, distinct, counts, 0), limit)
+
+
+def _merge(left: _Cells, right: _Cells, limit: int) -> _Cells:
+    low, high, counts = (np.concatenate(pair) for pair in zip(left[:3], right[:3]))
+    order = np.argsort(low, kind="stable")
+    return _coarsen((low[order], high[order], counts[order], max(left[3], right[3])), limit)
+
+
+def _coarsen(cells: _Cells, limit: int) -> _Cells:
+    """Join neighbouring cells by ignoring as few more trailing bits as the limit allows."""
+    low, high, counts, ignored = cells
+    if not len(low):
+        return cells
+    # Flipping these bits gives unsigned integers that are ordered like the values.
+    bits = low.view(np.uint64)
+    keys = bits ^ _SIGN_BIT if low.dtype.kind == "i" else np.where(low < 0, ~bits, bits | _SIGN_BIT)
+    differences = keys[1:] ^ keys[:-1]
+    if len(low) > limit:
+        ignored = max(ignored, int(np.partition(differences, -limit)[-limit]).bit_length())
+    starts = np.flatnonzero(np.append(True, differences >> np.uint64(ignored) > 0))
+    return low[starts], np.maximum.reduceat(high, starts), np.add.reduceat(counts, starts), ignored

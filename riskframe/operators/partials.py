@@ -1,4 +1,4 @@
-"""Aggregation of NumPy state, for statistics that are matrices rather than a few numbers.
+"""Aggregation of NumPy state, for statistics that are arrays rather than a few numbers.
 
 Each task folds its batches into one state per key, and the states of a key are then merged one
 after another. Memory depends on the size of the states, never on the number of rows or tasks.
@@ -6,8 +6,8 @@ after another. Memory depends on the size of the states, never on the number of
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
-from typing import Any
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,57 +16,103 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 SCHEMA = StructType([StructField("key", LongType()), StructField("state", BinaryType())])
 
-# How many states of one key a task merges.
-FAN_IN = 128
+# A task merges about this many states of one key at most.
+FAN_IN = 256
 
+# The tasks' states are collected directly up to this size in all, and otherwise merged by Spark.
+MAX_COLLECTED_BYTES = 16 << 20
+
+Batches = Iterable[pa.RecordBatch]
 States = Iterable[tuple[int, Any]]
-Merge = Callable[[Any, Any], Any]
+Reader = Callable[[Batches], Iterable]
+
+
+class Aggregation(NamedTuple):
+    """How a chunk of rows becomes keyed states, and how those are merged and finished.
+
+    States and results hold only plain values and arrays. ``state_bytes`` is their size per task.
+    """
+
+    measure: Callable[[Any], States]
+    merge: Callable[[Any, Any], Any]
+    finish: Callable[[int, Any], Any]
+    state_bytes: int
+
+
+def collect(
+    frame: DataFrame, read: Reader, *aggregations: Aggregation, partitions: int | None = None
+) -> list[dict[int, Any]]:
+    """Run the aggregations in one scan, in which ``read`` turns batches into chunks of rows."""
+    partitions = partitions or frame.rdd.getNumPartitions()
+    if partitions * sum(a.state_bytes for a in aggregations) <= MAX_COLLECTED_BYTES:
+        states = _per_task(frame, read, aggregations).toArrow()
+        results = _finish(states.to_batches(), aggregations)
+    else:
+        results = decode(distribute(frame, read, aggregations, partitions).toArrow().to_batches())
+    by_aggregation: list[dict[int, Any]] = [{} for _ in aggregations]
+    for tag, result in results:
+        key, owner = divmod(tag, len(aggregations))
+        by_aggregation[owner][key] = result
+    return by_aggregation
+
+
+def distribute(
+    frame: DataFrame, read: Reader, aggregations: Sequence[Aggregation], partitions: int
+) -> DataFrame:
+    """The results as a lazy table of ``SCHEMA``, for a frame of about that many partitions.
+
+    Many partitions are merged in stages, so no task has to read a state from each of them.
+    """
+    states, per_key = _per_task(frame, read, aggregations), partitions
+    while per_key > FAN_IN:
+        per_key = math.ceil(per_key / FAN_IN)
+        shared = states.repartition("key", F.spark_partition_id() % per_key)
+        states = map_states(shared, lambda batches: _fold(decode(batches), aggregations))
+    tasks = min(partitions, frame.sparkSession.sparkContext.defaultParallelism)
+    together = states.repartition(tasks, "key")
+    return map_states(together, lambda batches: _finish(batches, aggregations))
 
 
-def encode(states: States) -> Iterator[pa.RecordBatch]:
-    """Turn keyed states into rows of ``SCHEMA``."""
-    for key, state in states:
-        payload = pickle.dumps(state, pickle.HIGHEST_PROTOCOL)
-        columns = [pa.array([key], pa.int64()), pa.array([payload], pa.binary())]
-        yield pa.record_batch(columns, names=["key", "state"])
+def map_states(frame: DataFrame, function: Callable[[Batches], States]) -> DataFrame:
+    """The keyed states that ``function`` yields for each partition, as rows of ``SCHEMA``."""
 
+    def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for key, state in function(batches):
+            payload = pickle.dumps(state, pickle.HIGHEST_PROTOCOL)
+            columns = [pa.array([key], pa.int64()), pa.array([payload], pa.binary())]
+            yield pa.record_batch(columns, names=["key", "state"])
 
-def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Any]]:
+    return frame.mapInArrow(encode, SCHEMA)
+
+
+def decode(batches: Batches) -> States:
     """Turn rows of ``SCHEMA`` back into keyed states."""
     for batch in batches:
         for key, payload in zip(batch.column("key").to_pylist(), batch.column("state")):
             yield key, pickle.loads(payload.as_buffer())
 
 
-def fold(states: States, merge: Merge) -> dict[int, Any]:
-    """Merge the states that share a key."""
-    merged: dict[int, Any] = {}
-    for key, state in states:
-        merged[key] = merge(merged[key], state) if key in merged else state
-    return merged
+def _per_task(frame: DataFrame, read: Reader, aggregations: Sequence[Aggregation]) -> DataFrame:
+    """Each task's states, under tags that hold both the key and the aggregation's position."""
 
+    def measure(batches: Batches) -> States:
+        for chunk in read(batches):
+            for owner, aggregation in enumerate(aggregations):
+                for key, state in aggregation.measure(chunk):
+                    yield key * len(aggregations) + owner, state
 
-def map_states(
-    frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], States]
-) -> DataFrame:
-    """The states that ``function`` yields for each partition, as rows of ``SCHEMA``."""
-    return frame.mapInArrow(lambda batches: encode(function(batches)), SCHEMA)
+    return map_states(frame, lambda batches: _fold(measure(batches), aggregations))
 
 
-def partial_states(
-    frame: DataFrame,
-    measure: Callable[[Iterator[pa.RecordBatch]], States],
-    merge: Merge,
-    partitions: int,
-) -> DataFrame:
-    """What ``measure`` yields, merged until about ``FAN_IN`` states per key are left at most.
+def _fold(states: States, aggregations: Sequence[Aggregation]) -> States:
+    merged: dict[int, Any] = {}
+    for tag, state in states:
+        merge = aggregations[tag % len(aggregations)].merge
+        merged[tag] = merge(merged[tag], state) if tag in merged else state
+    return merged.items()
 
-    ``partitions`` is roughly the number that ``frame`` has. Many are merged in several stages, so
-    that the task which finishes a key does not have to read a state from each of them.
-    """
-    states = map_states(frame, lambda batches: fold(measure(batches), merge).items())
-    while partitions > FAN_IN:
-        partitions = math.ceil(partitions / FAN_IN)
-        shared = states.repartition("key", F.spark_partition_id() % partitions)
-        states = map_states(shared, lambda batches: fold(decode(batches), merge).items())
-    return states
+
+def _finish(batches: Batches, aggregations: Sequence[Aggregation]) -> States:
+    for tag, state in _fold(decode(batches), aggregations):
+        key, owner = divmod(tag, len(aggregations))
+        yield tag, aggregations[owner].finish(key, state)

@@ -1,18 +1,22 @@
 """Deciding which of two columns that say the same thing is redundant.
 
-Pair statistics are computed by Spark. Only the related pairs are collected, and their number is
-bounded by the schema.
+Pair statistics are computed by Spark. What is collected is bounded by the number of columns.
 """
 
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 
+from riskframe.functions.arrays import read_columns
 from riskframe.functions.distributions import chi_square_tail
-from riskframe.functions.sql import literal
-from riskframe.operators.correlation import correlations
-from riskframe.operators.dependence import chi_square_statistics
+from riskframe.operators import partials
+from riskframe.operators.correlation import correlation_scan
+from riskframe.operators.dependence import chi_square_statistics, cross_counts
+from riskframe.operators.encoding import distinct_values
+from riskframe.operators.histograms import Histogram, first_scan
 from riskframe.operators.packed import PackedTable
+from riskframe.session import checkpoint, run_together
 
 # Numeric columns are collinear above this correlation; text columns dependent below this p-value.
 MAX_CORRELATION = 0.85
@@ -21,25 +25,44 @@ SIGNIFICANCE = 0.01
 Pair = tuple[int, int]
 
 
-def collinear_pairs(
+def scan_numbers(
     table: PackedTable, max_correlation: float = MAX_CORRELATION, absolute: bool = False
-) -> list[Pair]:
-    """Positions of strongly correlated features; negative correlation counts if ``absolute``."""
-    if table.width < 2:
-        return []
-    strength = "abs(r)" if absolute else "r"
-    strong = correlations(table).where(f"{strength} > {literal(max_correlation)}")
-    return [(pair.a, pair.b) for pair in strong.collect()]
+) -> tuple[list[Pair], list[int], dict[int, tuple]]:
+    """From one scan: the collinear pairs, the missing counts and the features' first histograms.
+
+    Negative correlation only counts with ``absolute``.
+    """
+    scans = correlation_scan(table.width), first_scan(table.width)
+    correlated, first = partials.collect(table.frame.select("numbers"), read_columns, *scans)
+    pairs = [
+        (a, a + 1 + later)
+        for a, (_, r) in sorted(correlated.items())
+        for later in np.flatnonzero((np.abs(r) if absolute else r) > max_correlation).tolist()
+    ]
+    missing = [Histogram(*first[at]).missing if first else 0 for at in range(table.width)]
+    return pairs, missing, first
 
 
-def dependent_pairs(
+def scan_texts(
     frame: DataFrame, columns: Sequence[str], significance: float = SIGNIFICANCE
-) -> list[Pair]:
-    """Positions of text columns that fail the chi-square test of independence."""
+) -> tuple[list[Pair], list[int], DataFrame]:
+    """From one scan: the dependent pairs, the missing counts and the columns' distinct values.
+
+    The values come as a table of ``position`` and ``value``. A lone column has no rival, so its
+    missing values are not counted.
+    """
     if len(columns) < 2:
-        return []
-    tests = chi_square_statistics(frame, columns).collect()
-    return [(t.a, t.b) for t in tests if chi_square_tail(t.statistic, t.dof) < significance]
+        return [], [0] * len(columns), distinct_values(frame, columns)
+    counts = checkpoint(cross_counts(frame, columns))
+    own = counts.where("a = b")
+    tests, gaps = run_together(
+        frame.sparkSession,
+        lambda: chi_square_statistics(counts).collect(),
+        lambda: dict(own.where("value_a IS NULL").select("a", "row_count").collect()),
+    )
+    pairs = [(t.a, t.b) for t in tests if chi_square_tail(t.statistic, t.dof) < significance]
+    missing = [gaps.get(at, 0) for at in range(len(columns))]
+    return pairs, missing, own.selectExpr("a AS position", "value_a AS value")
 
 
 def defeats(pairs: Iterable[Pair], missing: Sequence[int]) -> list[list[int]]:

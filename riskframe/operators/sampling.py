@@ -7,13 +7,14 @@ Keys must be unique, filled integers, and labels 0 or 1.
 """
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from riskframe.functions.sql import literal, quote
-from riskframe.operators.histograms import Histogram, coarse_histograms, measure, refine
+from riskframe.operators.histograms import Histogram, measure
 
 # The held-out share, the number of folds, and the size that resampling gives the minority class
 # relative to the majority.
@@ -50,26 +51,18 @@ def random_bits(key: str, seed: int, purpose: str) -> str:
 def hold_out(frame: DataFrame, key: str, share: float = TEST_SHARE, seed: int = SEED) -> str:
     """A condition that is true for exactly ``ceil(share * rows)`` random rows."""
     draw = random_bits(key, seed, "hold out")
-
-    def count(draws: Histogram) -> int:
-        return math.ceil(draws.size * Fraction(str(share)))
-
-    (draws,) = measure(frame.selectExpr(f"array({draw}) AS numbers"), 1, lambda d: [count(d)])
-    return _among_smallest(draw, draws, count(draws))
+    return _among_smallest(frame, draw, lambda rows: math.ceil(rows * Fraction(str(share))))
 
 
 def undersample(
     frame: DataFrame, key: str, label: str, ratio: float = MINORITY_RATIO, seed: int = SEED
 ) -> str:
     """A condition that keeps the minority and ``floor(minority / ratio)`` random majority rows."""
-    draw = random_bits(key, seed, "undersample")
-    per_class = _per_class(frame, draw, label)
-    draws = coarse_histograms(per_class, 2)
-    sizes = ClassSizes(draws[0].size, draws[1].size)
-    majority = 1 - sizes.minority_label
+    sizes = ClassSizes.of(frame, label)
+    is_minority = f"{quote(label)} = {sizes.minority_label}"
     kept = min(math.floor(min(sizes) / Fraction(str(ratio))), max(sizes))
-    draws = refine(per_class, draws, {majority: lambda _: [kept]})
-    return f"({quote(label)} != {majority} OR {_among_smallest(draw, draws[majority], kept)})"
+    majority, draw = frame.where(f"NOT {is_minority}"), random_bits(key, seed, "undersample")
+    return f"({is_minority} OR {_among_smallest(majority, draw, lambda _: kept)})"
 
 
 def stratified_folds(frame: DataFrame, key: str, label: str, folds: int = FOLDS) -> str:
@@ -86,7 +79,9 @@ def stratified_folds(frame: DataFrame, key: str, label: str, folds: int = FOLDS)
         cuts = (literal(keys.value_at(rank)) for rank in last_ranks(keys))
         return " + ".join(["0", *(f"int({quote(key)} > {cut})" for cut in cuts)])
 
-    negatives, positives = measure(_per_class(frame, quote(key), label), 2, last_ranks)
+    slots = (f"IF({quote(label)} = {own}, bigint({quote(key)}), NULL)" for own in (0, 1))
+    keys_per_class = frame.selectExpr(f"array({', '.join(slots)}) AS numbers")
+    negatives, positives = measure(keys_per_class, 2, last_ranks)
     return f"IF({quote(label)} = 1, {fold(positives)}, {fold(negatives)})"
 
 
@@ -102,10 +97,9 @@ def with_balanced_weights(frame: DataFrame, label: str) -> DataFrame:
     )
 
 
-def _per_class(frame: DataFrame, value: str, label: str) -> DataFrame:
-    slots = (f"IF({quote(label)} = {own}, bigint({value}), NULL)" for own in (0, 1))
-    return frame.selectExpr(f"array({', '.join(slots)}) AS numbers")
-
-
-def _among_smallest(value: str, histogram: Histogram, count: int) -> str:
-    return f"({value} <= {literal(histogram.value_at(count))})" if count else "false"
+def _among_smallest(frame: DataFrame, draw: str, how_many: Callable[[int], int]) -> str:
+    """The condition for the rows with the smallest draws; ``how_many`` is given the row count."""
+    draws = frame.selectExpr(f"array({draw}) AS numbers")
+    (seen,) = measure(draws, 1, lambda so_far: [how_many(so_far.size)])
+    count = how_many(seen.size)
+    return f"({draw} <= {literal(seen.value_at(count))})" if count else "false"

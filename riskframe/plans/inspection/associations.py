@@ -13,7 +13,6 @@ from riskframe.operators.joins import side_by_side
 from riskframe.operators.packed import PackedTable
 from riskframe.operators.roles import Roles
 from riskframe.operators.rollups import roll_up
-from riskframe.operators.sparsity import count_missing
 from riskframe.plans import loans
 from riskframe.plans.loans import APPLICANT, APPLICATIONS, LoanTable
 from riskframe.session import run_together
@@ -59,10 +58,8 @@ def prune_collinear(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def report(_: LoanTable, rows: DataFrame) -> DataFrame:
         table = PackedTable.of_columns(rows, Roles.of(rows).numeric)
-        pairs, (_, missing, _) = run_together(
-            spark, partial(pruning.collinear_pairs, table), partial(count_missing, table)
-        )
-        return _verdicts(spark, pairs, missing)
+        pairs, missing, _ = pruning.scan_numbers(table)
+        return _verdicts(spark, table.names, pruning.defeats(pairs, missing))
 
     return loans.for_each_table(spark, data_dir, report)
 
@@ -71,12 +68,8 @@ def prune_dependent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say which text columns of the applications are redundant, and because of which others."""
     applications = APPLICATIONS.read(spark, data_dir)
     texts = Roles.of(applications).categorical
-    pairs, (_, _, missing) = run_together(
-        spark,
-        partial(pruning.dependent_pairs, applications, texts),
-        partial(count_missing, PackedTable.of_columns(applications, [], texts)),
-    )
-    return _verdicts(spark, pairs, missing)
+    pairs, missing, _ = pruning.scan_texts(applications, texts)
+    return _verdicts(spark, texts, pruning.defeats(pairs, missing))
 
 
 def find_collinear_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,10 +96,9 @@ def _with_names(pairs: DataFrame, names: Sequence[str]) -> DataFrame:
     return pairs.selectExpr(*named, "* EXCEPT (a, b)")
 
 
-def _verdicts(spark: SparkSession, pairs: list[pruning.Pair], missing: dict[str, int]) -> DataFrame:
-    names = list(missing)
+def _verdicts(spark: SparkSession, names: list[str], lost_to: list[list[int]]) -> DataFrame:
     rows = [
         (name, not winners, [names[at] for at in winners])
-        for name, winners in zip(names, pruning.defeats(pairs, list(missing.values())))
+        for name, winners in zip(names, lost_to)
     ]
     return small_table(spark, rows, "column_name string, kept boolean, lost_to array<string>")

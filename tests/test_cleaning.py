@@ -76,8 +76,8 @@ def test_correlation_is_pairwise_and_stable(spark):
 def test_only_positive_correlation_prunes_unless_asked(spark):
     rising = np.arange(10.0)
     table = PackedTable.of(frame_of(spark, a=rising, b=2 * rising, c=-rising, d=np.ones(10)))
-    assert pruning.collinear_pairs(table) == [(0, 1)]
-    assert sorted(pruning.collinear_pairs(table, absolute=True)) == [(0, 1), (0, 2), (1, 2)]
+    assert pruning.scan_numbers(table)[0] == [(0, 1)]
+    assert pruning.scan_numbers(table, absolute=True)[0] == [(0, 1), (0, 2), (1, 2)]
 
 
 def test_the_gappier_or_later_column_loses_and_still_eliminates():

@@ -119,7 +119,7 @@ def test_degenerate_training_sets_give_constant_models(models, sample):
 
 def test_models_do_not_depend_on_how_the_sums_are_gathered(table, models, sample, monkeypatch):
     monkeypatch.setattr(blocks, "MAX_PARTITION_VALUES", 4000)
-    monkeypatch.setattr(blocks, "MAX_COLLECTED_BYTES", 0)
+    monkeypatch.setattr(partials, "MAX_COLLECTED_BYTES", 0)
     monkeypatch.setattr(partials, "FAN_IN", 3)
     names = ["merged steps", "linear"]
     for name, shuffled in zip(names, fit_all(table, [FITS[name] for name in names])):

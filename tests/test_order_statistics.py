@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from riskframe.operators import histograms, partials
 from riskframe.operators.clipping import ClipBounds, fit_adaptive_bounds, fit_fixed_bounds
 from riskframe.operators.histograms import measure, quantile_ranks
 from riskframe.operators.imputing import impute
@@ -33,11 +34,20 @@ def awkward():
     )
 
 
-def test_quantiles_are_exact(spark, awkward):
+@pytest.fixture(params=["usual", "tight"])
+def cell_limits(request, monkeypatch):
+    """With tight limits, a few thousand rows take the scans and merge stages of a huge table."""
+    if request.param == "tight":
+        monkeypatch.setattr(histograms, "_FIRST_CELLS", 8)
+        monkeypatch.setattr(histograms, "_MAX_PARTS", 32)
+        monkeypatch.setattr(partials, "MAX_COLLECTED_BYTES", 0)
+
+
+def test_quantiles_are_exact(spark, awkward, cell_limits):
     shares = (0, 0.01, 0.25, 0.5, 0.9, 1)
     table = PackedTable.of(frame_of(spark, **awkward))
-    histograms = measure(table.frame, table.width, lambda seen: quantile_ranks(seen.size, *shares))
-    for name, seen in zip(table.names, histograms):
+    measured = measure(table.frame, table.width, lambda seen: quantile_ranks(seen.size, *shares))
+    for name, seen in zip(table.names, measured):
         finite = awkward[name][np.isfinite(awkward[name])]
         assert (seen.rows, seen.size) == (ROWS, len(finite))
         assert seen.missing == awkward[name].isna().sum()
@@ -51,7 +61,7 @@ def test_crowded_cells_are_split_until_the_rank_is_known(spark):
     assert len(seen.counts) < 70_000
 
 
-def test_adaptive_bounds_match_brute_force(spark, awkward):
+def test_adaptive_bounds_match_brute_force(spark, awkward, cell_limits):
     for name, bounds in fit_adaptive_bounds(PackedTable.of(frame_of(spark, **awkward))).items():
         expected = brute_force.clip_bounds(awkward[name][np.isfinite(awkward[name])])
         assert (bounds.lower_bound, bounds.upper_bound) == expected
@@ -68,7 +78,7 @@ def test_clipping_is_halved_only_where_variety_would_be_lost(spark):
     assert fit_fixed_bounds(table)["rare"] == ClipBounds(200, 0, 0, 0)
 
 
-def test_filled_scaling_matches_brute_force(spark, awkward):
+def test_filled_scaling_matches_brute_force(spark, awkward, cell_limits):
     rows = awkward.drop(columns="vast").assign(sk_id_curr=range(ROWS))
     table = PackedTable.of(frame_of(spark, **rows))
     scaled = unpacked(RobustScaler.fit(table).apply(table), "sk_id_curr")
