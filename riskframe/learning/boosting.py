@@ -186,15 +186,18 @@ class _Grower:
 
     @property
     def unstored(self) -> list[Tree]:
+        """The trees that the predictions stored in the blocks do not include yet."""
         return self.trees[self.stored :]
 
     def order(self) -> _Order:
+        """Ask for the leaf sums of the oldest tree if it is complete, and for the next splits."""
         ready = self.saplings and not self.saplings[0].open
         closing = self.saplings[0].nodes if ready else [Node()]
         growing = [sapling for sapling in self.saplings if sapling.open]
         return _Order(self.fit, self.passes, self.stored > 0, self.unstored, closing, growing)
 
     def absorb(self, report: _Report) -> None:
+        """Close the oldest tree if it was complete, deepen the others, and start a new one."""
         self.passes += 1
         if not self.saplings[0].open and not self._close(self.saplings.pop(0).nodes, report):
             self.saplings = []
@@ -210,6 +213,7 @@ class _Grower:
             self.saplings.append(_Sapling([Node()], [0]))
 
     def model(self) -> TreeEnsemble:
+        """The closed trees, with the prior added to the leaves of the first."""
         first, *rest = self.trees or [[Node(cover=max(sum(self.fit.sizes), 1))]]
         with_prior = [
             node._replace(value=node.value + self.fit.prior) if node.feature is None else node

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from riskframe.functions.sql import literal, quote
 
+MAX_BROADCAST_KEYS = 500_000
+
 
 def rows_matching(frame: DataFrame, wanted: Mapping[str, str | int | None]) -> DataFrame:
     """The rows that equal all given values exactly. None leaves a column unconstrained."""
@@ -13,6 +15,15 @@ def rows_matching(frame: DataFrame, wanted: Mapping[str, str | int | None]) -> D
     return frame.where(" AND ".join(tests)) if tests else frame
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count a table of keys, and mark it to be broadcast if it is small and shuffled if not.
+
+    Asking for a few rows of a huge table then costs one scan of it, and no shuffle.
+    """
+    few = keys.count() <= MAX_BROADCAST_KEYS
+    return keys.hint("broadcast" if few else "merge")
+
+
 def rows_named_by(frame: DataFrame, mentions: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs in ``mentions``, which is thinned to distinct keys beforehand."""
-    return frame.join(mentions.select(key).distinct(), key, "left_semi")
+    """The rows whose key occurs in ``mentions``, however often."""
+    return frame.join(broadcast_if_few(mentions.select(key).distinct()), key, "left_semi")

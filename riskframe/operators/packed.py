@@ -86,6 +86,11 @@ class PackedTable:
         """The table computed once into the shared folder."""
         return self.with_frame(checkpoint(self.frame))
 
+    def labelled(self, key: str, label: str) -> "PackedTable":
+        """Just the features with ``id`` and ``label``, as learning and resampling expect them."""
+        columns = (f"bigint({quote(key)}) AS id", f"bigint({quote(label)}) AS label", "numbers")
+        return PackedTable(self.frame.selectExpr(*columns), self.names)
+
     def positions(self, names: Sequence[str]) -> list[int]:
         """Where the named features stand in the array."""
         position = {name: place for place, name in enumerate(self.names)}

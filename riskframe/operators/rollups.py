@@ -66,6 +66,7 @@ def _for_each(count: int, body: str) -> str:
 
 
 def _gather(rows: DataFrame, width: int, categories: int, blank: str) -> DataFrame:
+    """Summarise groups of bounded size from the list of their rows."""
     # Lists do not shrink when combined early, so rows are shuffled as they are.
     groups = aggregate(
         rows.repartition("key"),
@@ -73,7 +74,10 @@ def _gather(rows: DataFrame, width: int, categories: int, blank: str) -> DataFra
         "collect_list(numbers) AS members",
         "flatten(collect_list(categories)) AS seen",
     )
-    ordered = f"sort_array(filter(transform(members, m -> m[at]), v -> {is_finite('v')}))"
+    # What is not finite sorts to either end, so most groups need no filtering.
+    all_finite = f"{is_finite('r[0]')} AND {is_finite('element_at(r, -1)')}"
+    usable = f"IF({all_finite}, r, filter(r, v -> {is_finite('v')}))"
+    ordered = let("r", "sort_array(transform(members, m -> m[at]))", usable)
     median = "(s[(size(s) - 1) div 2] + s[size(s) div 2]) / 2"
     # Adding in sorted order makes sums independent of the order in which rows arrive.
     statistics = (
@@ -90,6 +94,7 @@ def _gather(rows: DataFrame, width: int, categories: int, blank: str) -> DataFra
 
 
 def _rank(rows: DataFrame, width: int, categories: int, blank: str) -> DataFrame:
+    """The same summary for groups of any size, from the counts of their distinct values."""
     # Categories are counted as further values, and the -1 that every row gets counts the rows.
     cells = "posexplode_outer(concat(numbers, categories, array(-1))) AS (at, value)"
     values = rows.selectExpr("key", cells).where(is_finite("value"))

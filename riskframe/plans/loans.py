@@ -186,8 +186,7 @@ def all_applications(spark: SparkSession, data_dir: str, columns: Sequence[str])
 
 def as_examples(applicants: PackedTable) -> PackedTable:
     """Decided applicants under the column names that learning and resampling expect."""
-    columns = (f"bigint({APPLICANT}) AS id", f"bigint({LABEL}) AS label", "numbers")
-    return PackedTable(applicants.frame.selectExpr(*columns), applicants.names)
+    return applicants.labelled(APPLICANT, LABEL)
 
 
 def model_examples(spark: SparkSession, data_dir: str) -> PackedTable:

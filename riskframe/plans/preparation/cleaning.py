@@ -16,6 +16,7 @@ from riskframe.operators.sparsity import SparsityFilter
 from riskframe.plans import loans
 from riskframe.plans.loans import APPLICANT, APPLICATIONS, LOAN, LoanTable
 from riskframe.session import output_folder
+from riskframe.sources.folders import replace_table
 from riskframe.sources.models import load_cleaner, read_model_features, save_state
 
 
@@ -50,10 +51,17 @@ def dense_applications(applications: DataFrame) -> DataFrame:
     return SparsityFilter.fit(PackedTable.of(applications)).reduce(applications)
 
 
-def drop_sparse_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the applicants and columns that are left after dropping what is mostly empty."""
+def drop_sparse_data(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Report the applicants and columns that are left after dropping what is mostly empty.
+
+    With ``output_dir``, the reduced table is stored there.
+    """
     applications = APPLICATIONS.read(spark, data_dir)
     dense = dense_applications(applications)
+    if output_dir:
+        replace_table(dense.drop("missing_count"), f"{output_dir}/dense_applications")
     dropped = [name for name in applications.columns if name not in dense.columns]
     return dense.selectExpr(
         APPLICANT,

@@ -6,6 +6,7 @@ from riskframe.operators import sampling
 from riskframe.operators.roles import LABEL
 from riskframe.operators.sampling import SEED
 from riskframe.plans.loans import APPLICANT, APPLICATIONS
+from riskframe.sources.folders import replace_table
 
 
 def split_train_test(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -22,10 +23,17 @@ def stratified_folds(spark: SparkSession, data_dir: str, folds: int = sampling.F
     return applications.selectExpr(APPLICANT, LABEL, f"{fold} AS fold")
 
 
-def undersample_majority(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Say which applicants are kept when the majority class is thinned out at random."""
+def undersample_majority(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+) -> DataFrame:
+    """Say which applicants are kept when the majority class is thinned out at random.
+
+    With ``output_dir``, the kept applications are stored there with all their columns.
+    """
     applications = APPLICATIONS.read(spark, data_dir)
     kept = sampling.undersample(applications, APPLICANT, LABEL, seed=seed)
+    if output_dir:
+        replace_table(applications.where(kept), f"{output_dir}/undersampled_applications")
     return applications.selectExpr(APPLICANT, LABEL, f"{kept} AS kept")
 
 

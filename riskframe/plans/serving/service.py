@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.sql import literal, name_at
 from riskframe.learning.scorer import Scorer
-from riskframe.operators.lookup import rows_matching
+from riskframe.operators.lookup import broadcast_if_few, rows_matching
 from riskframe.operators.packed import PackedTable
 from riskframe.operators.requests import RequestSchema
 from riskframe.operators.roles import LABEL
@@ -91,7 +91,7 @@ class Service:
         """
 
         def explain_once(asked: DataFrame) -> DataFrame:
-            known = asked.join(self.applicants.frame.hint("merge"), APPLICANT)
+            known = self.applicants.frame.join(broadcast_if_few(asked), APPLICANT)
             explained = self.scorer.explain(self.applicants.with_frame(known))
             return explained.frame.select(*asked.columns, "numbers")
 

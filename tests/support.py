@@ -65,7 +65,12 @@ class JobResults(ThreadPoolExecutor):
         stores = "output_dir" in inspect.signature(job).parameters
         options = {"output_dir": self.output_dir(job)} if stores else {}
         result = job(self._spark, self._data_dir, **options)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        return result.toArrow(), plan_of(result)
+
+
+def plan_of(frame):
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def frame_of(spark, partitions=3, **columns):

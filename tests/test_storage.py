@@ -2,17 +2,20 @@
 
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
 from riskframe.errors import MissingInputError
 from riskframe.plans.features.storage import replace_selection, store_training_tables
 from riskframe.plans.history.refresh import loan_rollup_table, merge_delivery
+from riskframe.plans.preparation.cleaning import drop_sparse_data
+from riskframe.plans.sampling.splits import undersample_majority
 from riskframe.plans.serving import records, scoring
 from riskframe.session import CHECKPOINT_SETTING, checkpoint, output_folder
 from riskframe.sources import folders
 from riskframe.sources.keyed_table import KeyedTable
-from tests.support import add_file, frame_of
+from tests.support import add_file, assert_same_rows, frame_of, plan_of
 
 
 def files_in(folder):
@@ -96,6 +99,18 @@ def test_rejected_requests_and_unreadable_batches_are_set_aside(spark, results,
     assert sorted(unreadable) == sorted(set(batches.batch_id) - readable)
 
 
+def test_reduced_tables_are_handed_on_unchanged(spark, results, tables):
+    applications = tables.arrow("application_train")
+    dense, drawn = results(drop_sparse_data), results(undersample_majority).query("kept")
+    for job, name, kept, dropped in (
+        (drop_sparse_data, "dense_applications", dense, list(dense.dropped_columns[0])),
+        (undersample_majority, "undersampled_applications", drawn, []),
+    ):
+        rows = applications.filter(np.isin(applications["sk_id_curr"], kept.sk_id_curr))
+        stored = folders.read_current(spark, f"{results.output_dir(job)}/{name}")
+        assert_same_rows(stored.toArrow(), rows.drop_columns(dropped))
+
+
 def test_scoring_names_a_feature_that_a_table_lacks(spark, tables, tmp_path):
     tables.link_into(tmp_path, "application_train", "model_trees")
     incomplete = tables.arrow("application_test").drop_columns("amt_credit")
@@ -110,7 +125,7 @@ def test_one_applicant_or_all_can_be_fetched(spark, data_dir, tables):
     applicant = int(cohort.sk_id_curr.iloc[0])
     one = records.lookup_applicants(spark, data_dir, applicant)
     assert [row.sk_id_curr for row in one.collect()] == [applicant]
-    assert f"EqualTo(sk_id_curr,{applicant})" in one._jdf.queryExecution().executedPlan().toString()
+    assert f"EqualTo(sk_id_curr,{applicant})" in plan_of(one)
     assert records.lookup_applicants(spark, data_dir, -1).count() == len(applications)
     assert records.lookup_applicants(spark, data_dir, 0).count() == 0
     assert records.filter_cohort(spark, data_dir, applicant=applicant).count() == 1
