@@ -17,7 +17,10 @@ from riskframe.learning.blocks import Block, RowBlocks, Sums, class_sizes
 from riskframe.operators.packed import PackedTable
 
 # Each pass tries these fractions of the proposed step, so a line search costs no extra pass.
-_STEP_SIZES = 0.5 ** np.arange(24)
+_STEP_SIZES = 0.5 ** np.arange(40)
+
+# An objective this small, as when there is only one class, counts as zero.
+_NEGLIGIBLE = 1e-18
 
 
 @dataclass(frozen=True)
@@ -49,7 +52,7 @@ class ModifiedHuber:
     """
 
     alpha: float = 0.0001
-    tolerance: float = 1e-4
+    tolerance: float = 1e-12
     max_passes: int = 200
 
 
@@ -123,5 +126,5 @@ def _move(
     gradient = gradient + penalty * tried[0]
     damping = 1e-10 * (1 + np.diag(hessian))
     step = -np.linalg.solve(hessian + np.diag(penalty + damping), gradient)
-    converged = -(gradient @ step) / 2 <= settings.tolerance * objectives[0]
+    converged = -(gradient @ step) / 2 <= max(settings.tolerance * objectives[0], _NEGLIGIBLE)
     return _Progress(tried[0], step, float(objectives[0]), converged)

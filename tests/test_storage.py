@@ -24,7 +24,7 @@ def files_in(folder):
 
 def test_a_failed_write_leaves_the_earlier_table_and_no_debris(spark, tmp_path):
     folders.replace_table(spark.range(3), str(tmp_path))
-    failing = spark.range(9, numPartitions=1).selectExpr("1 / (id - 5)")
+    failing = spark.range(9, numPartitions=1).selectExpr("IF(id < 5, id, raise_error('stop'))")
     with pytest.raises(PySparkException):
         folders.replace_table(failing, str(tmp_path))
     assert [path.name for path in tmp_path.iterdir()] == ["000001"]
