@@ -19,6 +19,9 @@ from riskframe.operators.packed import PackedTable
 # Each pass tries these fractions of the proposed step, so a line search costs no extra pass.
 _STEP_SIZES = 0.5 ** np.arange(40)
 
+# A step may end slightly uphill, so that it can cross the point where an outlier starts to count.
+_LEEWAY = 1 + 1e-6
+
 # An objective this small, as when there is only one class, counts as zero.
 _NEGLIGIBLE = 1e-18
 
@@ -119,9 +122,9 @@ def _move(
     penalty = np.append(np.full(len(fit.point) - 1, settings.alpha), 0)
     tried = fit.point + _STEP_SIZES[:, None] * fit.step
     objectives = losses + np.square(tried) @ penalty / 2
-    if objectives[0] >= fit.objective:
-        shorter = fit.step * _STEP_SIZES[objectives.argmin()]
-        return fit._replace(step=shorter, done=objectives.min() >= fit.objective)
+    if objectives[0] > fit.objective * _LEEWAY:
+        longest = np.flatnonzero(objectives <= objectives.min() * _LEEWAY)[0]
+        return fit._replace(step=fit.step * _STEP_SIZES[max(longest, 1)])
 
     gradient = gradient + penalty * tried[0]
     damping = 1e-10 * (1 + np.diag(hessian))

@@ -8,16 +8,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from riskframe.functions.sql import aggregate
-from riskframe.learning.scorer import Scorer
 from riskframe.operators import metrics
 from riskframe.operators.encoding import category_of
 from riskframe.operators.metrics import Payoffs
-from riskframe.operators.packed import PackedTable
 from riskframe.operators.ranking import median_of_totals, running_totals
 from riskframe.operators.roles import LABEL
 from riskframe.operators.skew import answer_per_key, join_salted
-from riskframe.plans.loans import APPLICANT, APPLICATIONS
-from riskframe.plans.serving.service import load_model
+from riskframe.plans.loans import APPLICANT
+from riskframe.plans.serving.service import Service
 from riskframe.session import checkpoint
 
 COHORT_COLUMNS = ("code_gender", "name_family_status")
@@ -30,14 +28,14 @@ def evaluate_stored_model(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Give the model's confusion counts, gain, both curve areas and Brier score in one row."""
-    scorer = load_model(spark, data_dir, model_dir)
-    figures = metrics.evaluate(_scored(spark, data_dir, scorer), threshold=scorer.threshold)
+    service = Service.load(spark, data_dir, model_dir)
+    figures = metrics.evaluate(_scored(service), threshold=service.scorer.threshold)
     return figures.select("tn", "fp", "fn", "tp", "gain", "roc_auc", "pr_auc", "brier", "no_skill")
 
 
 def sweep_thresholds(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Try 41 decision thresholds, and mark the lowest one that earns the highest gain."""
-    scored = _scored(spark, data_dir, load_model(spark, data_dir, model_dir))
+    scored = _scored(Service.load(spark, data_dir, model_dir))
     steps = metrics.sweep_thresholds(scored).selectExpr(
         "collect_list(struct(*)) AS steps", "max_by(step_no, struct(gain, -step_no)) AS best"
     )
@@ -57,7 +55,7 @@ def segment_metric_set(
 
     A metric is an expression over the confusion counts ``tn``, ``fp``, ``fn`` and ``tp``.
     """
-    scored = _scored(spark, data_dir, load_model(spark, data_dir, model_dir), segment)
+    scored = _scored(Service.load(spark, data_dir, model_dir, [segment]))
     segmented = scored.selectExpr(f"{category_of(segment)} AS segment", "label", "score")
     return metrics.metric_set(segmented, {**metrics.STANDARD_METRICS, **extra_metrics}, ["segment"])
 
@@ -66,7 +64,7 @@ def compare_with_cohort(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Set each applicant's score beside those of the same gender and family status."""
-    scored = _scored(spark, data_dir, load_model(spark, data_dir, model_dir), *COHORT_COLUMNS)
+    scored = _scored(Service.load(spark, data_dir, model_dir, COHORT_COLUMNS))
     cohort = f"struct({', '.join(COHORT_COLUMNS)}) AS cohort"
     applicants = checkpoint(scored.selectExpr(APPLICANT, cohort, "label", "score"))
     counts = aggregate(applicants, ["cohort", "score"], "count(*) AS n", "sum(label) AS defaults")
@@ -90,7 +88,6 @@ def compare_with_cohort(
     )
 
 
-def _scored(spark: SparkSession, data_dir: str, scorer: Scorer, *carried: str) -> DataFrame:
-    applications = APPLICATIONS.read(spark, data_dir, [*scorer.features, *carried])
-    table = PackedTable.of_columns(applications, scorer.features, [APPLICANT, LABEL, *carried])
-    return scorer.score(table).withColumnsRenamed({LABEL: "label", "probability": "score"})
+def _scored(service: Service) -> DataFrame:
+    scored = service.scorer.score(service.applicants)
+    return scored.withColumnsRenamed({LABEL: "label", "probability": "score"})

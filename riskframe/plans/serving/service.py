@@ -1,5 +1,6 @@
 """What answering a request takes. The batch jobs and the streams share these steps."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,14 +62,28 @@ class Service:
     applicants: PackedTable
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str, model_dir: str | None = None) -> "Service":
-        """Load a model with the raw applications, or the built features it was trained on."""
+    def load(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        model_dir: str | None = None,
+        carried: Sequence[str] = (),
+    ) -> "Service":
+        """Load a model with the raw applications, or the built features it was trained on.
+
+        The applicants have their id and label, and any ``carried`` application columns.
+        """
         scorer = load_model(spark, data_dir, model_dir)
-        if model_dir and (feature_dir := load_feature_dir(spark, model_dir)):
-            return cls(scorer, FeatureStore(spark, feature_dir).read(scorer.features))
-        applications = APPLICATIONS.read(spark, data_dir, scorer.features)
-        carried = [APPLICANT, LABEL]
-        return cls(scorer, PackedTable.of_columns(applications, scorer.features, carried))
+        feature_dir = model_dir and load_feature_dir(spark, model_dir)
+        if not feature_dir:
+            raw = APPLICATIONS.read(spark, data_dir, [*scorer.features, *carried])
+            plain = [APPLICANT, LABEL, *carried]
+            return cls(scorer, PackedTable.of_columns(raw, scorer.features, plain))
+        built = FeatureStore(spark, feature_dir).read(scorer.features)
+        if carried:
+            raw = APPLICATIONS.read(spark, data_dir, carried).select(APPLICANT, *carried)
+            built = built.with_frame(built.frame.hint("merge").join(raw, APPLICANT))
+        return cls(scorer, built)
 
     def predict(self, requests: DataFrame) -> DataFrame:
         """Answer each ``body`` with a ``status`` and, if it is 'scored', a ``prediction``.

@@ -117,6 +117,18 @@ def test_degenerate_training_sets_give_constant_models(models, sample):
     assert (models["no rows"].margins(sample[0]) == 0).all()
 
 
+def test_the_linear_fit_reaches_its_minimum_despite_extreme_values(spark, sample):
+    columns, labels = sample[0][:, :60].copy(), sample[1][:60]
+    columns[2, :2] *= 1e6
+    rows = frame_of(spark, id=range(60), label=labels, numbers=columns.T.tolist())
+    fits = [(ModifiedHuber(), "true"), (ModifiedHuber(), "label = 0")]
+    model, one_class = fit_all(PackedTable(rows, list("abcde")), fits)
+    signs = 2 * labels - 1
+    slopes = -2 * signs * np.clip(1 - signs * model.margins(columns), 0, 2) / 60
+    np.testing.assert_allclose(columns @ slopes, -0.0001 * np.array(model.weights), atol=1e-4)
+    assert one_class.objective < 1e-12
+
+
 def test_models_do_not_depend_on_how_the_sums_are_gathered(table, models, sample, monkeypatch):
     monkeypatch.setattr(blocks, "MAX_PARTITION_VALUES", 4000)
     monkeypatch.setattr(partials, "MAX_COLLECTED_BYTES", 0)

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from riskframe.plans.evaluation.back_tests import compare_with_cohort
 from riskframe.plans.serving.scoring import score_applications
 from riskframe.plans.serving.service import Service
 from riskframe.plans.training import end_to_end, models, search
@@ -230,3 +231,6 @@ def test_the_trained_model_is_served_from_its_stored_features(spark, data_dir, r
     own_values = dict(service.applicants.where(f"sk_id_curr = {applicant}").long().collect())
     answer = service.predict(frame_of(spark, body=[json.dumps(own_values)])).first()
     assert answer.prediction == scored[applicant]
+
+    standings = compare_with_cohort(spark, data_dir, model_dir).select("sk_id_curr", "probability")
+    assert dict(standings.collect()) == scored.to_dict()
