@@ -21,10 +21,10 @@ from riskframe.operators.sampling import ClassSizes
 from riskframe.session import checkpoint
 
 # A block is closed at this many rows. A partition holds at most this many values, and is only
-# split further while each task keeps this many values, times models, to work on.
+# split further while each task keeps enough rows to outweigh the sums that it sends.
 BLOCK_ROWS = 30_000
 MAX_PARTITION_VALUES = 16_000_000
-MIN_TASK_WORK = 400_000
+MIN_TASK_ROWS = 2_500
 
 Sums = tuple[np.ndarray, ...]
 
@@ -65,11 +65,11 @@ class RowBlocks:
         ``prepare`` is applied to each block once, and may make it ``copies`` times as wide.
         """
         width, models = table.width, len(row_sets)
-        values = [sum(size) * width * copies for size in sizes]
+        rows = max(map(sum, sizes))
         cores = table.spark.sparkContext.defaultParallelism
         self._partitions = max(
-            math.ceil(max(values) / MAX_PARTITION_VALUES),
-            min(2 + sum(values) // MIN_TASK_WORK, cores),
+            math.ceil(rows * width * copies / MAX_PARTITION_VALUES),
+            min(2 + rows // MIN_TASK_ROWS, cores),
         )
 
         def pack(batches: partials.Batches) -> partials.States:

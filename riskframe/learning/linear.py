@@ -22,9 +22,6 @@ _STEP_SIZES = 0.5 ** np.arange(40)
 # A step may end slightly uphill, so that it can cross the point where an outlier starts to count.
 _LEEWAY = 1 + 1e-6
 
-# An objective this small, as when there is only one class, counts as zero.
-_NEGLIGIBLE = 1e-18
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -51,11 +48,11 @@ class LinearModel:
 class ModifiedHuber:
     """Minimises the mean loss plus ``alpha / 2`` times the squared weights, intercept excluded.
 
-    Fitting ends when a further step promises less than ``tolerance`` of the objective.
+    Fitting ends when a further step promises to lower the objective by less than ``tolerance``.
     """
 
     alpha: float = 0.0001
-    tolerance: float = 1e-12
+    tolerance: float = 1e-16
     max_passes: int = 200
 
 
@@ -129,5 +126,5 @@ def _move(
     gradient = gradient + penalty * tried[0]
     damping = 1e-10 * (1 + np.diag(hessian))
     step = -np.linalg.solve(hessian + np.diag(penalty + damping), gradient)
-    converged = -(gradient @ step) / 2 <= max(settings.tolerance * objectives[0], _NEGLIGIBLE)
+    converged = -(gradient @ step) / 2 <= settings.tolerance
     return _Progress(tried[0], step, float(objectives[0]), converged)
