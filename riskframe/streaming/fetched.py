@@ -11,7 +11,7 @@ from riskframe.sources.folders import append_batch
 from riskframe.sources.json_records import explode_records, unreadable_batches
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.tables import stream_table
-from riskframe.streaming.running import run_stream
+from riskframe.streaming.running import run_stream, spread
 
 BATCH_SCHEMA = "batch_id bigint, fetched_at timestamp_ntz, payload string"
 
@@ -37,7 +37,7 @@ def upsert_fetched_records(
         unreadable = unreadable_batches(batches, "payload")
         append_batch(unreadable, f"{root}/unreadable_payloads", batch_no)
         stored = table.read()
-        records = explode_records(batches, "payload", RECORD_FIELDS).select(*stored.columns)
+        records = explode_records(spread(batches), "payload", RECORD_FIELDS).select(*stored.columns)
         arrived = _latest(records).where(f"{APPLICANT} IS NOT NULL").persist()
         try:
             rivals = rows_named_by(stored, arrived, APPLICANT)

@@ -9,7 +9,7 @@ from riskframe.session import output_folder
 from riskframe.sources.folders import append_batch, read_batches
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.tables import stream_table
-from riskframe.streaming.running import maintain, run_stream
+from riskframe.streaming.running import maintain, run_stream, spread
 
 REQUEST_SCHEMA = (
     "request_id bigint, route string, sent_at timestamp_ntz, sk_id_curr bigint, body string"
@@ -36,7 +36,7 @@ def score_request_stream(
     Answers are appended by status, which sets the rejected ones aside with their body and reason.
     """
     folder = f"{output_folder(spark, output_dir)}/streamed_scores"
-    requests = _requests(spark, data_dir, "predict").select("request_id", "body")
+    requests = spread(_requests(spark, data_dir, "predict").select("request_id", "body"))
     answers = Service.load(spark, data_dir, model_dir).predict(requests)
     writer = answers.writeStream.format("parquet").partitionBy("status").option("path", folder)
     run_stream(writer, folder, follow)
@@ -90,7 +90,7 @@ def stream_decision_counts(
     # Hours are counted from a fixed origin on both sides, so that no time zone can shift them.
     origin = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
     hours = f"datediff(sent_at, {origin}) * 24L + hour(sent_at)"
-    requests = _requests(spark, data_dir, "predict").where("sent_at IS NOT NULL")
+    requests = spread(_requests(spark, data_dir, "predict").where("sent_at IS NOT NULL"))
     answers = service.predict(
         requests.selectExpr("request_id", f"timestamp_seconds(({hours}) * 3600) AS hour", "body")
     ).select("request_id", "hour", "status", "prediction")

@@ -1,4 +1,4 @@
-"""Starting a stream so that it can be resumed."""
+"""Spreading a stream's work, and running it so that it can be resumed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -6,6 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from riskframe.sources.keyed_table import KeyedTable
 
 
+def spread(arriving: DataFrame) -> DataFrame:
+    """Deal rows out to all cores. A batch may be a single file, and parsing JSON is slow."""
+    return arriving.repartition(arriving.sparkSession.sparkContext.defaultParallelism)
+
+
 def run_stream(writer: DataStreamWriter, output: str, follow: bool) -> None:
     """Run until the input is used up or, with ``follow``, until the stream is stopped.
 
