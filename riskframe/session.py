@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -46,7 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
                 raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that the cluster shares")
             folder = tempfile.mkdtemp(prefix="riskframe-")
             atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        if not in_use:
+        if not in_use or f"{urlparse(folder).path.rstrip('/')}/" not in f"{in_use}/":
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
