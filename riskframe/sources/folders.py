@@ -19,14 +19,15 @@ from riskframe.functions.sql import small_table
 from riskframe.session import run_together
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds a path, and the path as it names it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.exists(location)
 
 
@@ -38,7 +39,7 @@ def refuse_existing(spark: SparkSession, path: str) -> None:
 
 def numbered_entries(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder that start with a digit, in order."""
-    files, location = _locate(spark, folder)
+    files, location = locate(spark, folder)
     entries = files.listStatus(location) if files.exists(location) else []
     names = (entry.getPath().getName() for entry in entries)
     return sorted(name for name in names if name[0].isdigit())
@@ -48,9 +49,9 @@ def numbered_entries(spark: SparkSession, folder: str) -> list[str]:
 def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
     """Yield a path to write to, which becomes ``folder`` if the block ends without an error."""
     refuse_existing(spark, folder)
-    files, destination = _locate(spark, folder)
+    files, destination = locate(spark, folder)
     draft = f"{destination.getParent().toString() or '.'}/_draft-{uuid.uuid4().hex}"
-    _, draft_location = _locate(spark, draft)
+    _, draft_location = locate(spark, draft)
     try:
         yield draft
         refuse_existing(spark, folder)
@@ -118,7 +119,7 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write a small document, such as fitted statistics, to a new file."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     stream = files.create(location, False)
     try:
         stream.write(json.dumps(document).encode())
@@ -128,7 +129,7 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a document that :func:`write_json` wrote."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     stream = files.open(location)
     try:
         return json.loads(stream.readAllBytes())
