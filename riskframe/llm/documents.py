@@ -1,9 +1,11 @@
 """Reading, sampling and filtering tables of documents."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.scratch import materialize
+from riskframe.llm.scratch import materialize_alone
 from riskframe.operators.lookup import broadcast_if_few
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -50,15 +52,19 @@ def sampled_texts(docs: DataFrame, sample: DataFrame) -> DataFrame:
     return found.groupBy(*sample.columns).agg(F.min(text_or_empty()).alias("text"))
 
 
-def keep_chosen(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+def keep_chosen(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns.
 
-    ``verdicts`` has ``doc_id``, ``row_key`` and ``kept`` for every row. Of rows that agree in id
-    and text, at most one may be marked as kept; one of them then stays.
+    ``judge`` gives ``doc_id``, ``row_key`` and ``kept`` for every row. If it keeps only some of the
+    rows that agree in id and text, one of them stays.
     """
-    by_key = verdicts.groupBy(F.struct("doc_id", "row_key").alias("key"))
-    fates = by_key.agg(F.every("kept").alias("all_stay"), F.some("kept").alias("one_stays"))
-    affected = materialize(fates.where("NOT all_stay"))
+
+    def losses() -> DataFrame:
+        by_key = judge(docs).groupBy(F.struct("doc_id", "row_key").alias("key"))
+        fates = by_key.agg(F.every("kept").alias("all_stay"), F.some("kept").alias("one_stays"))
+        return fates.where("NOT all_stay")
+
+    affected = materialize_alone(docs.sparkSession, losses)
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row_key"))
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
     kept = rows.join(broadcast_if_few(affected.select("key")), "key", "anti")

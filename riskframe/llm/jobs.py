@@ -10,9 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.bpe import BytePairCodec, encode_documents
+from riskframe.llm.chat import ChatFormat
 from riskframe.llm.documents import in_fold
+from riskframe.llm.hash_index import exact_copies
 from riskframe.llm.host_rules import apply_rules
+from riskframe.llm.jaccard import JaccardJoin
 from riskframe.llm.language_id import LanguageIdentifier
+from riskframe.llm.lm_scoring import LanguageModel
 from riskframe.llm.mixing import Mixture
 from riskframe.llm.quality_ranker import classify_quality
 from riskframe.llm.toxicity import PositiveUnlabelled
@@ -22,6 +26,18 @@ PASS_MARK = 0.3
 SOURCE_WEIGHTS = (3, 1, 2)
 
 
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of six sevenths of them."""
+    docs, held_out = _documents(spark, data_dir), in_fold(7, 2)
+    scored = LanguageModel.fit(docs.where(~held_out)).score(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, which of those with the same text stays."""
+    return exact_copies(_documents(spark, data_dir)).drop("row_key")
+
+
 def rank_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document's quality, as learnt from the labels of four fifths of them."""
     held_out = in_fold(5, 0)
@@ -79,6 +95,11 @@ def tokenize_documents(
     return token_digests(encoded).drop("token_ids")
 
 
+def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the group that chains of near copies connect it with."""
+    return JaccardJoin().components(_documents(spark, data_dir)).drop("row_key")
+
+
 def check_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each document, and keep those that pass the base rules and come from a sound host."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -86,6 +107,17 @@ def check_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "host", "host_rate")
 
 
+def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as training text, with the spans that the assistant wrote."""
+    return ChatFormat().render(read_conversations(spark, data_dir))
+
+
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of all conversations."""
+    columns = ["conv_id", "turn", "role", "text"]
+    return read_table(spark, data_dir, "conversations", columns).select(*columns)
+
+
 def _documents(spark: SparkSession, data_dir: str, *needed: str) -> DataFrame:
     return read_table(spark, data_dir, "documents", ["doc_id", "text", *needed])
 

@@ -2,17 +2,21 @@
 
 import gc
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.session import shared_folder
+from riskframe.sources.folders import locate
+
+_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared one. It is removed when the application ends."""
-    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-    location = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    folder = f"{_workspace.get() or shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    files, location = locate(spark, folder)
     files.mkdirs(location)
     files.deleteOnExit(location)
     return folder
@@ -29,6 +33,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     return store(frame, f"{scratch_folder(frame.sparkSession)}/rows")
 
 
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the table that ``build`` returns, and remove the scratch tables it made on the way."""
+    result, workspace = scratch_folder(spark), scratch_folder(spark)
+    outer = _workspace.set(workspace)
+    try:
+        return store(build(), f"{result}/rows")
+    finally:
+        _workspace.reset(outer)
+        files, location = locate(spark, workspace)
+        files.delete(location, True)
+        release_shuffles(spark)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark free the shuffle files of finished steps before the next large one starts.
 

@@ -2,10 +2,10 @@
 
 No text has to be confirmed as harmless. The risk on harmless text is estimated as the risk on
 unlabelled text minus the part that its toxic share, the prior, accounts for. That estimate turns
-negative only by overfitting, so whenever it does, training steps back towards zero.
+negative only by overfitting, so it is cut off at zero, where it stops rewarding the fit.
 
-The classifier is linear in the presence of terms. Weights are never negative, so that padding an
-insult with any amount of harmless text cannot hide it.
+The classifier is linear in the presence of terms: words, and their stems, which carry what is learnt
+over to other forms. Weights are never negative, so no amount of harmless text can hide an insult.
 """
 
 from collections.abc import Iterator
@@ -27,10 +27,16 @@ from riskframe.llm.words import (
     lists,
     run_starts,
     run_sums,
+    scramble,
 )
 
+STEM_BYTES = (4, 5, 6, 7)
+
 # The log-likelihood ratio by which a term must favour the confirmed examples to become a feature.
-MIN_EVIDENCE = 3.0
+MIN_EVIDENCE = 4.0
+
+# The odds of a text without any of the terms, relative to those of the corpus.
+BLANK_ODDS = 0.25
 
 
 @dataclass(frozen=True)
@@ -47,7 +53,8 @@ class ToxicityModel:
         def predict(batches: Batches) -> Iterator[pa.RecordBatch]:
             for chunk in chunks(batches):
                 present = _terms_present(chunk["text"], self.terms)
-                score = _sigmoid(_margins(present, self.weights, self.bias))
+                weights = self.weights[present.values.to_numpy()]
+                score = _sigmoid(self.bias + run_sums(weights, present.offsets.to_numpy()))
                 yield pa.record_batch({"doc_id": chunk["doc_id"], "score": score})
 
         return texts(docs).mapInArrow(predict, "doc_id long, score double")
@@ -58,16 +65,19 @@ class PositiveUnlabelled:
     """Settings of the fit.
 
     It reads hash samples of at most ``max_confirmed`` toxic and ``max_unlabelled`` arbitrary
-    documents, and uses the ``max_terms`` words with the most evidence. ``sparsity`` scales an L1
-    penalty, which is the heavier the less evidence a term has.
+    documents, and uses the ``max_terms`` terms with the most evidence. The L2 ``penalty`` is the
+    heavier the less evidence a term has. Each step hides the share ``dropout`` of a text's terms, so
+    that insults which mostly come together are also recognised alone.
     """
 
     max_confirmed: int = 10_000
     max_unlabelled: int = 30_000
     max_terms: int = 4096
-    sparsity: float = 2.0
-    steps: int = 400
-    rate: float = 0.2
+    penalty: float = 4.0
+    dropout: float = 0.5
+    steps: int = 200
+    rate: float = 0.3
+    seed: int = 0
 
     def fit(self, docs: DataFrame, confirmed: DataFrame, prior: float) -> ToxicityModel:
         """Learn from the ``doc_id`` of toxic documents and the toxic share of the whole corpus.
@@ -78,7 +88,7 @@ class PositiveUnlabelled:
         sample = self._sample(docs, confirmed)
         toxic, unlabelled = sample.agg(F.sum("toxic"), F.sum("unlabelled")).first()
         if not toxic:
-            return ToxicityModel(pa.array([], pa.binary()), np.zeros(0), _log_odds(prior))
+            return ToxicityModel(pa.array([], pa.int64()), np.zeros(0), _log_odds(prior))
         chosen = self._choose_terms(sample, toxic / (toxic + unlabelled))
         terms = chosen["term"].combine_chunks()
 
@@ -89,35 +99,32 @@ class PositiveUnlabelled:
 
         schema = "doc_id long, toxic long, unlabelled long, terms array<int>"
         rows = sample.mapInArrow(describe, schema).toArrow().sort_by("doc_id")
-        penalties = self.sparsity * prior / toxic * (MIN_EVIDENCE / chosen["evidence"].to_numpy())
-        return ToxicityModel(terms, *self.minimise_risk(rows, prior, penalties))
+        penalties = self.penalty * prior / toxic / chosen["evidence"].to_numpy() ** 3
+        bias = _log_odds(prior) + float(np.log(BLANK_ODDS))
+        return ToxicityModel(terms, self.minimise_risk(rows, prior, bias, penalties), bias)
 
     def minimise_risk(
-        self, rows: pa.Table, prior: float, penalties: np.ndarray
-    ) -> tuple[np.ndarray, float]:
-        """The weights and the bias that Adam finds for the non-negative risk with logistic loss."""
+        self, rows: pa.Table, prior: float, bias: float, penalties: np.ndarray
+    ) -> np.ndarray:
+        """The weights that Adam finds for the non-negative risk with sigmoid loss."""
         present = rows["terms"].combine_chunks()
-        columns, sizes = present.values.to_numpy(), np.diff(present.offsets.to_numpy())
+        owners, terms = pc.list_parent_indices(present).to_numpy(), present.values.to_numpy()
         toxic, unlabelled = rows["toxic"].to_numpy(), rows["unlabelled"].to_numpy()
         as_toxic = prior * toxic / toxic.sum()
         as_harmless = unlabelled / unlabelled.sum() - as_toxic
-        point = np.append(np.zeros(len(penalties)), _log_odds(prior))
-        drift, spread = np.zeros_like(point), np.zeros_like(point)
+        weights, drift, spread = np.zeros((3, len(penalties)))
+        random = np.random.default_rng(self.seed)
         for step in range(1, self.steps + 1):
-            margins = _margins(present, point[:-1], point[-1])
-            chances = _sigmoid(margins)
-            if as_harmless @ np.logaddexp(0, margins) >= 0:
-                slopes = as_toxic * (chances - 1) + as_harmless * chances
-            else:
-                slopes = -as_harmless * chances
-            by_term = np.bincount(columns, np.repeat(slopes, sizes), len(penalties))
-            gradient = np.append(by_term + penalties, slopes.sum())
+            shown = random.random(len(terms)) >= self.dropout
+            chances = _sigmoid(bias + np.bincount(owners, shown * weights[terms], len(rows)))
+            costs = (as_harmless if as_harmless @ chances > 0 else 0) - as_toxic
+            slopes = shown * (costs * chances * (1 - chances))[owners]
+            gradient = np.bincount(terms, slopes, len(weights)) + penalties * weights
             drift += 0.1 * (gradient - drift)
             spread += 0.01 * (gradient**2 - spread)
             direction = drift / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-12)
-            point -= self.rate * (1 - (step - 1) / self.steps) * direction
-            point[:-1] = np.maximum(point[:-1], 0)
-        return point[:-1], float(point[-1])
+            weights = np.maximum(weights - self.rate * (1 - (step - 1) / self.steps) * direction, 0)
+        return weights
 
     def _sample(self, docs: DataFrame, confirmed: DataFrame) -> DataFrame:
         """Texts with 0/1 columns that say which of the two samples they are in."""
@@ -131,9 +138,9 @@ class PositiveUnlabelled:
         return materialize(sampled_texts(docs, roles))
 
     def _choose_terms(self, sample: DataFrame, toxic_share: float) -> pa.Table:
-        """The words that are most surely more common in toxic than in unlabelled text."""
+        """The terms that are most surely more common in toxic than in unlabelled text."""
         counts = (
-            sample.mapInArrow(_count_terms, "term binary, toxic double, unlabelled double")
+            sample.mapInArrow(_count_terms, "term long, toxic double, unlabelled double")
             .groupBy("term")
             .agg(F.sum("toxic").alias("toxic"), F.sum("unlabelled").alias("unlabelled"))
         )
@@ -154,8 +161,15 @@ def _log_odds(chance: float) -> float:
     return float(np.log(chance / (1 - chance)))
 
 
-def _margins(present: pa.ListArray, weights: np.ndarray, bias: float) -> np.ndarray:
-    return bias + run_sums(weights[present.values.to_numpy()], present.offsets.to_numpy())
+def _terms(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The text and the 64-bit code of every word and stem."""
+    words = Words.split(column, AT_PUNCTUATION)
+    owners, codes = [words.owners()], [words.hashes()]
+    for length in STEM_BYTES:
+        long = np.flatnonzero(words.lengths >= length)
+        owners.append(owners[0][long])
+        codes.append(scramble(words.eight_bytes(words.starts[long], np.array(length))))
+    return np.concatenate(owners), pa.array(np.concatenate(codes).view(np.int64))
 
 
 def _once_per_text(owners: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -166,17 +180,17 @@ def _once_per_text(owners: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray,
 
 def _terms_present(column: pa.Array, terms: pa.Array) -> pa.ListArray:
     """For each text, the numbers of the terms that it holds."""
-    words = Words.split(column, AT_PUNCTUATION)
-    numbers = pc.index_in(words.spellings(), terms).fill_null(-1).to_numpy()
-    owners, numbers = _once_per_text(words.owners()[numbers >= 0], numbers[numbers >= 0])
+    owners, codes = _terms(column)
+    numbers = pc.index_in(codes, terms).fill_null(-1).to_numpy()
+    owners, numbers = _once_per_text(owners[numbers >= 0], numbers[numbers >= 0])
     return lists(numbers, np.searchsorted(owners, np.arange(len(column) + 1)))
 
 
 def _count_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, 4 << 20):
-        words = Words.split(chunk["text"], AT_PUNCTUATION)
-        encoded = words.spellings().dictionary_encode()
-        owners, numbers = _once_per_text(words.owners(), encoded.indices.to_numpy())
+        owners, codes = _terms(chunk["text"])
+        encoded = codes.dictionary_encode()
+        owners, numbers = _once_per_text(owners, encoded.indices.to_numpy())
         counts = {
             role: np.bincount(numbers, chunk[role].to_numpy()[owners]).astype(float)
             for role in ("toxic", "unlabelled")

@@ -127,8 +127,8 @@ class Words:
         return pa.Array.from_buffers(pa.binary(), len(self.lengths), buffers)
 
     def eight_bytes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The one to eight bytes from each start as a number."""
-        windows = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=(1,))
+        """Up to eight bytes from each start as a number."""
+        windows = np.ndarray(len(self.data) + 1, "<u8", self.data + bytes(8), strides=(1,))
         return windows[starts] << (64 - 8 * np.minimum(lengths, 8)).astype(np.uint64)
 
     def hashes(self) -> np.ndarray:
