@@ -194,7 +194,10 @@ def _mean_change(
         state_bytes=2 * model.weights.size,
     )
     (tables,) = partials.collect(dealt, train, summing, partitions=shards)
-    return np.stack([tables[key] for key in sorted(tables)]).reshape(model.weights.shape)
+    change = np.zeros_like(model.weights)
+    for key, table in tables.items():
+        change[divmod(key, change.shape[1])] = table
+    return change
 
 
 def _score_texts(
