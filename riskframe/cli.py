@@ -13,8 +13,8 @@ from riskframe.plans.history import conduct, refresh, rollups
 from riskframe.plans.inspection import associations, profiles
 from riskframe.plans.preparation import cleaning, derivations
 from riskframe.plans.sampling import borderline, splits
-from riskframe.plans.serving import explanations, records, scoring
-from riskframe.plans.training import end_to_end, models, search
+from riskframe.plans.serving import explanations, records, scoring, trained
+from riskframe.plans.training import end_to_end, models, search, supplied
 from riskframe.session import build_session
 from riskframe.sources.folders import replace_table
 from riskframe.streaming import fetched, payments, requests
@@ -36,9 +36,11 @@ _JOB_MODULES = (
     models,
     search,
     end_to_end,
+    supplied,
     records,
     scoring,
     explanations,
+    trained,
     requests,
     payments,
     fetched,
@@ -73,7 +75,7 @@ def _is_job(function: Callable) -> bool:
     return (
         not function.__name__.startswith("_")
         and signature.return_annotation is DataFrame
-        and list(signature.parameters)[:2] in (["spark", "data_dir"], ["spark", "feature_dir"])
+        and list(signature.parameters)[:2] == ["spark", "data_dir"]
     )
 
 

@@ -11,3 +11,11 @@ class MissingTableError(MissingInputError):
 
 class TooLargeError(ValueError):
     """Something that has to fit in one process, such as a list of categories, does not."""
+
+
+class NotConvergedError(ArithmeticError):
+    """A fit has used up its passes without reaching its optimum."""
+
+
+class StaleOutputError(ValueError):
+    """Stored output that a job would reuse was made from other input."""

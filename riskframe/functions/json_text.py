@@ -1,6 +1,6 @@
 """Strict reading of JSON held in a text column."""
 
-from riskframe.functions.sql import let, literal
+from riskframe.functions.sql import INFINITY, let, literal
 
 _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
@@ -28,8 +28,9 @@ def parse_whole(text: str, data_type: str) -> str:
 
 
 def decimal_number(text: str) -> str:
-    """The double that the text spells, or NULL if it holds anything but a decimal number."""
-    return f"IF({text} RLIKE {literal(_DECIMAL_NUMBER)}, try_cast({text} AS double), NULL)"
+    """The double that the text spells, or NULL unless it is a decimal number that a double holds."""
+    number = f"try_cast({text} AS double)"
+    return f"IF({text} RLIKE {literal(_DECIMAL_NUMBER)} AND abs({number}) < {INFINITY}, {number}, NULL)"
 
 
 def typed_field(record: str, field: str, data_type: str) -> str:

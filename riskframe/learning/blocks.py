@@ -1,16 +1,22 @@
-"""Cached training rows that many models are fitted on in the same passes.
+"""Training rows in blocks of NumPy arrays, on which many models are fitted at once.
 
-Cross-validation, tuning and feature selection fit dozens of models on overlapping rows. Each
-training step needs only sums over those rows, so one Spark job computes the sums of all models.
-Rows stay on the executors, in blocks of NumPy arrays; only sums are shuffled.
+Cross-validation, tuning and feature selection fit dozens of models on overlapping rows, and each
+step of a fit needs only sums over its rows. There are two plans for that, which give the same models:
+
+- The rows stay cached across the cluster, and one Spark job per step adds up the sums of all models.
+- Rows that are counted to be under ``MAX_COPIED_BYTES`` are copied to one task per model, which then
+  takes all its steps without a job for each.
+
+How rows fall into blocks depends on the rows alone, never on the cluster.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import Any, NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from riskframe.functions.arrays import to_columns
 from riskframe.functions.sql import array_of
@@ -20,11 +26,15 @@ from riskframe.operators.packed import PackedTable
 from riskframe.operators.sampling import ClassSizes
 from riskframe.session import checkpoint
 
-# A block is closed at this many rows. A partition holds at most this many values, and is only
-# split further while each task keeps enough rows to outweigh the sums that it sends.
+# A block holds this many rows. A partition holds at most this many values, and a small table is
+# still cut into a few partitions as long as each keeps enough rows.
 BLOCK_ROWS = 30_000
 MAX_PARTITION_VALUES = 16_000_000
-MIN_TASK_ROWS = 2_500
+FEW_PARTITIONS, MIN_TASK_ROWS = 8, 2_500
+
+# The most that is copied to a model's own task, counting working space for each row.
+MAX_COPIED_BYTES = 128 << 20
+_WORKING_BYTES_PER_ROW = 64
 
 Sums = tuple[np.ndarray, ...]
 
@@ -32,90 +42,137 @@ Sums = tuple[np.ndarray, ...]
 class Block(NamedTuple):
     """Some training rows. Every array has one column per row."""
 
-    first_id: int
+    ids: np.ndarray
     columns: np.ndarray
     labels: np.ndarray
     members: np.ndarray
     margins: np.ndarray | None = None
 
 
-def class_sizes(table: PackedTable, row_sets: Sequence[str]) -> list[ClassSizes]:
-    """The class sizes under each SQL condition, from one scan."""
-    cells = table.frame.selectExpr("label", f"posexplode({_memberships(row_sets)})").where("col")
-    counts = {(at, label): n for at, label, n in cells.groupBy("pos", "label").count().collect()}
-    return [
-        ClassSizes(counts.get((at, 0), 0), counts.get((at, 1), 0)) for at in range(len(row_sets))
-    ]
+Measure = Callable[[Block], Iterator[tuple[int, Sums]]]
+
+
+class Blocks(Protocol):
+    """What a learner can do with its rows. ``update`` is worth its cost every ``update_every`` steps."""
+
+    update_every: int
+
+    def total(self, measure: Measure, sum_bytes: int) -> dict[int, Sums]:
+        """One pass: add up, per model, what ``measure`` yields; ``sum_bytes`` for each block."""
+
+    def update(self, change: Callable[[Block], Block]) -> None:
+        """Replace every block."""
+
+
+class ClusterBlocks:
+    """Blocks that are cached on the executors. A lost block is rebuilt the same."""
+
+    update_every = 8
+
+    def __init__(self, blocks: DataFrame, partitions: int):
+        self.frame, self._partitions = blocks.persist(), partitions
+
+    def total(self, measure: Measure, sum_bytes: int) -> dict[int, Sums]:
+        summing = partials.Aggregation(measure, _add, lambda _, sums: sums, sum_bytes)
+        return partials.collect(self.frame, _read, summing, partitions=self._partitions)[0]
+
+    def update(self, change: Callable[[Block], Block]) -> None:
+        def change_all(batches: partials.Batches) -> partials.States:
+            return ((0, tuple(change(block))) for block in _read(batches))
+
+        changed = checkpoint(partials.map_states(self.frame, change_all))
+        self.frame.unpersist()
+        self.frame = changed.persist()
+
+
+class TaskBlocks:
+    """The rows of one model, inside its task."""
+
+    update_every = 1
+
+    def __init__(self, blocks: Iterable[Block], row_set: int):
+        own = ([part.compress(b.members[row_set], axis=-1) for part in b[:-1]] for b in blocks)
+        self._block = Block(*map(np.hstack, zip(*own)))
 
+    def total(self, measure: Measure, sum_bytes: int) -> dict[int, Sums]:
+        return dict(measure(self._block))
 
-class RowBlocks:
-    """The blocks of one training run. Use it as a context manager, which frees the cache."""
+    def update(self, change: Callable[[Block], Block]) -> None:
+        self._block = change(self._block)
+
+
+class TrainingRows:
+    """The rows of a table that meet any of some SQL conditions, and the class sizes under each."""
 
-    def __init__(
+    def __init__(self, table: PackedTable, row_sets: Sequence[str]):
+        self.table, self._row_sets = table, row_sets
+        *self.sizes, in_any = class_sizes(table, [*row_sets, " OR ".join(map(flag, row_sets))])
+        self._count = sum(in_any)
+
+    def fit(
         self,
-        table: PackedTable,
-        row_sets: Sequence[str],
-        sizes: Sequence[ClassSizes],
+        learn: Callable[[Blocks, list], list],
+        fits: Sequence[Any],
         prepare: Callable[[Block], Block] = lambda block: block,
-        copies: int = 1,
-    ):
-        """Cache the rows that meet any of the conditions; ``members`` tells which ones they meet.
+        row_bytes: int | None = None,
+    ) -> list:
+        """What ``learn`` makes of each fit, as plain values and arrays.
 
-        Rows are dealt out by a hash of their id and sorted, so a lost block is rebuilt the same.
-        ``prepare`` is applied to each block once, and may make it ``copies`` times as wide.
+        A fit has a ``row_set``, the position of its condition. ``prepare`` is applied to each block
+        once, and leaves ``row_bytes`` in the columns of a row.
         """
-        width, models = table.width, len(row_sets)
-        rows = max(map(sum, sizes))
-        cores = table.spark.sparkContext.defaultParallelism
-        self._partitions = max(
-            math.ceil(rows * width * copies / MAX_PARTITION_VALUES),
-            min(2 + rows // MIN_TASK_ROWS, cores),
+        width, conditions = self.table.width, len(self._row_sets)
+        size = self._count * ((row_bytes or 8 * width) + conditions + _WORKING_BYTES_PER_ROW)
+        partitions = max(
+            math.ceil(self._count * (width + conditions) / MAX_PARTITION_VALUES),
+            min(1 + self._count // MIN_TASK_ROWS, FEW_PARTITIONS),
         )
 
         def pack(batches: partials.Batches) -> partials.States:
             for part in _regroup(batches):
                 block = Block(
-                    part["id"][0].as_py() % 2**64,
+                    part["id"].to_numpy().astype(np.uint64),
                     to_columns(part["numbers"], width),
                     part["label"].to_numpy(),
-                    to_columns(part["members"], models),
+                    to_columns(part["members"], conditions),
                 )
                 yield 0, tuple(prepare(block))
 
-        used = table.frame.selectExpr(
-            "id", "numbers", "tinyint(label) AS label", f"{_memberships(row_sets)} AS members"
+        used = self.table.frame.selectExpr(
+            "id", "numbers", "tinyint(label) AS label", f"{_memberships(self._row_sets)} AS members"
         ).where("array_contains(members, true)")
-        dealt = used.repartition(self._partitions, "id").sortWithinPartitions("id", "numbers")
-        self._blocks = partials.map_states(dealt, pack).persist()
-
-    def __enter__(self) -> "RowBlocks":
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self._blocks.unpersist()
+        dealt = used.repartition(partitions, "id").sortWithinPartitions("id", "members")
+        packed = partials.map_states(dealt, pack)
+        if 0 < size <= MAX_COPIED_BYTES:
+            return _fit_in_own_tasks(packed, learn, fits)
+        blocks = ClusterBlocks(packed, partitions)
+        try:
+            return learn(blocks, list(fits))
+        finally:
+            blocks.frame.unpersist()
 
-    def total(
-        self,
-        measure: Callable[[Block], Iterator[tuple[int, Sums]]],
-        finish: Callable[[int, Sums], tuple],
-        sum_bytes: int,
-    ) -> dict[int, tuple]:
-        """One pass: add up, per model, what ``measure`` yields, and ``finish`` the totals.
 
-        ``sum_bytes`` is the size of one block's sums. ``finish`` returns a few plain values.
-        """
-        summing = partials.Aggregation(measure, _add, lambda *end: tuple(finish(*end)), sum_bytes)
-        return partials.collect(self._blocks, _read, summing, partitions=self._partitions)[0]
+def class_sizes(table: PackedTable, row_sets: Sequence[str]) -> list[ClassSizes]:
+    """The class sizes under each SQL condition, from one scan."""
+    cells = table.frame.selectExpr("label", f"posexplode({_memberships(row_sets)})").where("col")
+    counts = {(at, label): n for at, label, n in cells.groupBy("pos", "label").count().collect()}
+    return [
+        ClassSizes(counts.get((at, 0), 0), counts.get((at, 1), 0)) for at in range(len(row_sets))
+    ]
 
-    def update(self, change: Callable[[Block], Block]) -> None:
-        """Replace every block. The result is checkpointed, so that lineage does not grow."""
 
-        def change_all(batches: partials.Batches) -> partials.States:
-            return ((0, tuple(change(block))) for block in _read(batches))
+def _fit_in_own_tasks(
+    packed: DataFrame, learn: Callable[[Blocks, list], list], fits: Sequence[Any]
+) -> list:
+    def fit_one(batches: partials.Batches) -> partials.States:
+        keys, fields = zip(*partials.decode(batches))
+        blocks, fit = sorted(map(Block._make, fields), key=lambda b: b.ids[0]), fits[keys[0]]
+        yield keys[0], learn(TaskBlocks(blocks, fit.row_set), [fit])[0]
 
-        changed = checkpoint(partials.map_states(self._blocks, change_all))
-        self._blocks.unpersist()
-        self._blocks = changed.persist()
+    copies = packed.selectExpr(f"explode(sequence(0, {len(fits) - 1})) AS key", "state")
+    fitted = partials.map_states(copies.repartitionById(len(fits), "key"), fit_one)
+    results = dict(partials.decode(fitted.toArrow().to_batches()))
+    return [results[at] for at in range(len(fits))]
 
 
 def _memberships(row_sets: Sequence[str]) -> str:
@@ -133,9 +190,10 @@ def _add(left: Sums, right: Sums) -> Sums:
 def _regroup(batches: partials.Batches) -> Iterator[pa.Table]:
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
-        waiting.append(batch)
-        if sum(part.num_rows for part in waiting) >= BLOCK_ROWS:
-            yield pa.Table.from_batches(waiting)
-            waiting = []
+        rows = pa.Table.from_batches([*waiting, batch])
+        while len(rows) >= BLOCK_ROWS:
+            yield rows[:BLOCK_ROWS]
+            rows = rows[BLOCK_ROWS:]
+        waiting = rows.to_batches() if len(rows) else []
     if waiting:
         yield pa.Table.from_batches(waiting)

@@ -1,10 +1,9 @@
-"""Gradient-boosted trees under logistic loss, fitted from histograms that Spark adds up.
+"""Gradient-boosted trees under logistic loss, fitted from histograms (Chen and Guestrin, 2016).
 
-MLlib's boosted trees have no L1 or L2 penalty and no leaf limit, and run one job per level of each
-tree of each model. Here one job serves all models, and the levels of successive trees overlap:
-each pass starts a tree, deepens the unfinished ones, and gives the oldest its leaf values. Leaf
-values are always a Newton step from the current predictions over all training rows (Chen and
-Guestrin, 2016); only the choice of upper splits is a few trees old.
+MLlib's boosted trees have no L1 or L2 penalty and no leaf limit, and fit one model at a time. Here
+each pass over the rows deepens the current tree of every model by one level. Only the lighter child
+of a split is measured, and the other is what remains of its parent. Gradients are rounded to a grid
+on which sums are exact, so a model does not depend on how its rows are partitioned or ordered.
 """
 
 import math
@@ -15,63 +14,48 @@ from typing import NamedTuple
 
 import numpy as np
 
-from riskframe.learning.blocks import Block, RowBlocks, Sums, class_sizes
+from riskframe.functions.hashing import scramble
+from riskframe.learning.blocks import Block, Blocks, Sums, TrainingRows
 from riskframe.learning.trees import Node, Tree, TreeEnsemble, leaves_reached, sum_of_leaves
 from riskframe.operators.histograms import Histogram, measure
 from riskframe.operators.packed import PackedTable
 from riskframe.operators.sampling import SEED, ClassSizes
 from riskframe.session import run_together
 
-# Features are cut at their quantiles into this many bins, which are the candidate splits.
-BINS = 64
+# Sums of multiples of this are exact in double precision for billions of rows.
+_GRID = 2.0**-20
 
-# Stored predictions are brought up to date whenever this many trees have been added.
-TREES_PER_CHECKPOINT = 32
+# A gain below this is rounding noise.
+_MIN_GAIN = 1e-9
+
+# Histograms are filled and searched in pieces of about this many cells, which stay in the CPU cache.
+_PIECE = 1 << 15
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Settings of one fit. The numbers of trees, levels and leaves are upper limits.
-
-    A split must gain ``noise_guard`` times what the best of all candidates would gain on pure
-    noise. Fitting ends when no split does, or when a whole tree, before shrinking, would lower the
-    loss by less than ``tolerance`` of it. With both at 0, the limits are used up. The first
-    ``min_trees`` trees get at least one split regardless, since on a small table many weak splits
-    together still rank better than none.
+    """Settings of one fit. It has ``n_estimators`` trees, or fewer only if no split remains.
 
-    Very small steps hardly change the next tree. ``steps_per_tree`` takes that many successive
-    steps with one tree shape, all counted against ``n_estimators``, for the price of one pass.
+    Trees grow by level, the most gainful splits first, until they reach a limit. Candidate splits lie
+    between ``bins`` quantile ranges of each feature, 256 at most. ``subsample`` is the share of rows
+    that choose a tree's splits; its leaf values are a Newton step over all rows.
     """
 
     n_estimators: int = 100
-    learning_rate: float = 0.2
-    max_depth: int = 4
+    learning_rate: float = 0.1
+    max_depth: int = 30
     num_leaves: int = 31
     min_leaf_rows: int = 20
     subsample: float = 1.0
     reg_alpha: float = 0.0
     reg_lambda: float = 0.0
     balanced: bool = False
-    min_trees: int = 15
-    noise_guard: float = 1.0
-    tolerance: float = 0.01
-    steps_per_tree: int = 1
+    bins: int = 64
     seed: int = SEED
 
-
-def fit_trees(
-    table: PackedTable, learners: Sequence[BoostedTrees], row_sets: Sequence[str]
-) -> list[TreeEnsemble]:
-    """Fit each learner on the rows that meet its SQL condition, all in the same passes."""
-    edges, sizes = run_together(
-        table.spark, partial(bin_edges, table), partial(class_sizes, table, row_sets)
-    )
-    fits = [
-        Fit(learner, size, row_set=at, columns=list(range(table.width)))
-        for at, (learner, size) in enumerate(zip(learners, sizes))
-    ]
-    with RowBlocks(table, row_sets, sizes, partial(to_bins, edges=edges)) as blocks:
-        return [_with_thresholds(model, edges) for model in boost(blocks, fits)]
+    def __post_init__(self) -> None:
+        if not 2 <= self.bins <= 256:
+            raise ValueError("the number of bins must lie between 2 and 256")
 
 
 class Fit(NamedTuple):
@@ -96,16 +80,36 @@ class Fit(NamedTuple):
         return math.log(positives / negatives)
 
 
-def bin_edges(table: PackedTable) -> list[np.ndarray]:
+def fit_trees(
+    table: PackedTable, learners: Sequence[BoostedTrees], row_sets: Sequence[str]
+) -> list[TreeEnsemble]:
+    """Fit learners with the same number of bins, each on the rows that meet its SQL condition.
+
+    Rows marked as ``synthetic`` were made with the help of labels, so they do not shape the bins.
+    """
+    (bins,) = {learner.bins for learner in learners}
+    real = table.where("NOT synthetic") if "synthetic" in table.plain_columns else table
+    edges, rows = run_together(
+        table.spark, partial(bin_edges, real, bins), partial(TrainingRows, table, row_sets)
+    )
+    fits = [
+        Fit(learner, size, row_set=at, columns=list(range(table.width)))
+        for at, (learner, size) in enumerate(zip(learners, rows.sizes))
+    ]
+    models = rows.fit(partial(boost, edges=edges), fits, partial(to_bins, edges=edges), table.width)
+    return [TreeEnsemble(trees) for trees in models]
+
+
+def bin_edges(table: PackedTable, bins: int) -> list[np.ndarray]:
     """Per feature, the inclusive upper ends of all bins but the last."""
 
     def crowded(seen: Histogram) -> np.ndarray:
-        return seen.last_ranks[seen.counts > 4 * seen.size / BINS]
+        return seen.last_ranks[seen.counts > 4 * seen.size / bins]
 
     def edges(seen: Histogram) -> np.ndarray:
-        if len(seen.counts) <= BINS:
+        if len(seen.counts) <= bins:
             return seen.high[:-1]
-        ranks = np.arange(1, BINS) * seen.size / BINS
+        ranks = np.arange(1, bins) * seen.size / bins
         return np.unique(seen.high[np.searchsorted(seen.last_ranks, ranks)])
 
     return [edges(seen) for seen in measure(table.frame, table.width, crowded)]
@@ -119,243 +123,191 @@ def to_bins(block: Block, edges: Sequence[np.ndarray]) -> Block:
     return block._replace(columns=bins)
 
 
-def boost(blocks: RowBlocks, fits: Sequence[Fit]) -> list[TreeEnsemble]:
-    """Run all fits to their end. Thresholds of the resulting trees are bin numbers."""
-    growers = [_Grower(fit) for fit in fits]
-    while orders := {at: grower.order() for at, grower in enumerate(growers) if not grower.done}:
-        open_cells = sum(order.open_count * len(order.fit.columns) for order in orders.values())
-        reports = blocks.total(
-            partial(_measure, orders), partial(_find_splits, orders), open_cells * BINS * 8
-        )
-        for at, report in reports.items():
-            growers[at].absorb(_Report(*report))
-        if any(len(g.unstored) >= TREES_PER_CHECKPOINT and not g.done for g in growers):
-            blocks.update(partial(_store_margins, [grower.order() for grower in growers]))
-            for grower in growers:
-                grower.stored = len(grower.trees)
-    return [grower.model() for grower in growers]
-
-
-# A split's gain, its feature, and the last bin that goes left.
-Split = tuple[float, int, int]
-
-
-class _Sapling(NamedTuple):
-    """An unfinished tree, and the positions of its leaves that may still split."""
-
-    nodes: list[Node]
-    open: list[int]
+def boost(blocks: Blocks, fits: list[Fit], edges: Sequence[np.ndarray]) -> list[list[np.ndarray]]:
+    """Run all fits to their end, and give the node tables of each one's trees."""
+    growers = dict(enumerate(map(_Grower, fits)))
+    while running := {at: grower for at, grower in growers.items() if grower.start_tree()}:
+        while orders := {at: grower.order() for at, grower in running.items() if grower.wanted}:
+            cells = sum(len(o.wanted) * len(o.fit.columns) * o.fit.settings.bins for o in orders.values())
+            for at, sums in blocks.total(partial(_histograms, orders), 16 * cells).items():
+                running[at].split(*sums)
+        orders = {at: grower.order() for at, grower in running.items()}
+        nodes = sum(len(order.nodes) for order in orders.values())
+        for at, sums in blocks.total(partial(_leaf_sums, orders), 40 * nodes).items():
+            running[at].close_tree(*sums)
+        if any(len(grower.unstored) >= blocks.update_every for grower in running.values()):
+            blocks.update(partial(_store_margins, [grower.order() for grower in growers.values()]))
+            for grower in growers.values():
+                grower.unstored = []
+    return [grower.model(edges).tables for grower in growers.values()]
 
 
 class _Order(NamedTuple):
-    """What one model needs from the next pass."""
+    """What one model needs from the next pass: sums for some leaves of its unfinished tree."""
 
     fit: Fit
-    pass_no: int
-    has_margins: bool
+    tree_no: int
     unstored: list[Tree]
-    closing: Tree
-    growing: list[_Sapling]
-
-    @property
-    def open_count(self) -> int:
-        return sum(len(sapling.open) for sapling in self.growing)
-
-
-class _Report(NamedTuple):
-    """What it gets back: sums for the closing tree, and each open leaf's best split."""
-
-    loss: float
-    noise: float
-    leaf_sums: np.ndarray
-    splits: list[Split]
+    nodes: Tree
+    wanted: list[int]
 
 
 class _Grower:
-    """The progress of one fit."""
+    """The progress of one fit. ``unstored`` trees are not yet in the margins of the blocks."""
 
     def __init__(self, fit: Fit):
         self.fit, self.settings = fit, fit.settings
         self.trees: list[Tree] = []
-        self.saplings = [_Sapling([Node()], [0])] if min(fit.sizes) and fit.columns else []
-        self.stored = self.passes = 0
-
-    @property
-    def done(self) -> bool:
-        return not self.saplings
-
-    @property
-    def unstored(self) -> list[Tree]:
-        """The trees that the predictions stored in the blocks do not include yet."""
-        return self.trees[self.stored :]
+        self.unstored: list[Tree] = []
+        self.nodes: list[Node] = []
+        self.wanted: list[int] = []
+        self._siblings: list[int] = []
+        self._parents: Sums = ()
+        self._depth = 0
+        self._exhausted = not (min(fit.sizes) and fit.columns)
 
     def order(self) -> _Order:
-        """Ask for the leaf sums of the oldest tree if it is complete, and for the next splits."""
-        ready = self.saplings and not self.saplings[0].open
-        closing = self.saplings[0].nodes if ready else [Node()]
-        growing = [sapling for sapling in self.saplings if sapling.open]
-        return _Order(self.fit, self.passes, self.stored > 0, self.unstored, closing, growing)
-
-    def absorb(self, report: _Report) -> None:
-        """Close the oldest tree if it was complete, deepen the others, and start a new one."""
-        self.passes += 1
-        if not self.saplings[0].open and not self._close(self.saplings.pop(0).nodes, report):
-            self.saplings = []
+        return _Order(self.fit, len(self.trees), self.unstored, self.nodes, self.wanted)
+
+    def start_tree(self) -> bool:
+        """Begin with a bare root, and say whether a further tree is due."""
+        self.nodes, self.wanted, self._siblings, self._depth = [Node()], [0], [], 0
+        return not self._exhausted and len(self.trees) < self.settings.n_estimators
+
+    def split(self, rows: np.ndarray, sums: np.ndarray) -> None:
+        """Split the newest leaves, the most gainful first, as far as the limits allow."""
+        leaves = self.wanted + self._siblings
+        if self._siblings:
+            rows = np.concatenate([rows, self._parents[0] - rows])
+            sums = np.concatenate([sums, self._parents[1] - sums])
+        gains, features, cuts, left_lighter = _best_splits(rows, sums, self.settings)
+        spare = self.settings.num_leaves - (len(self.nodes) + 1) // 2
+        chosen = np.argsort(-gains, kind="stable")[: min(spare, (gains > _MIN_GAIN).sum())]
+        self.wanted, self._siblings, self._parents = [], [], (rows[chosen], sums[chosen])
+        for slot in chosen.tolist():
+            left, right = len(self.nodes), len(self.nodes) + 1
+            column, cut, gain = self.fit.columns[features[slot]], int(cuts[slot]), float(gains[slot])
+            self.nodes[leaves[slot]] = Node(0, 0.0, column, cut, False, left, right, gain)
+            self.nodes += [Node()] * 2
+            self.wanted.append(left if left_lighter[slot] else right)
+            self._siblings.append(right if left_lighter[slot] else left)
+        self._depth += 1
+        if len(chosen) == spare or self._depth >= self.settings.max_depth:
+            self.wanted = []
+
+    def close_tree(self, rows: np.ndarray, coarse: np.ndarray, fine: np.ndarray) -> None:
+        """Give the tree its leaf values and covers. A tree without a split ends the fit."""
+        nodes, sums, covers = self.nodes, coarse + fine, rows.tolist()
+        if len(nodes) == 1:
+            self._exhausted = True
             return
-        splits, deeper = iter(report.splits), []
-        for number, sapling in enumerate(self.saplings, len(self.trees)):
-            exempt = number < self.settings.min_trees and len(sapling.nodes) == 1
-            min_gain = 1e-6 if exempt else self.settings.noise_guard * report.noise
-            deeper.append(self._deepen(sapling, [next(splits) for _ in sapling.open], min_gain))
-        self.saplings = [sapling for sapling in deeper if len(sapling.nodes) > 1]
-        planned = (len(self.trees) + len(self.saplings)) * self.settings.steps_per_tree
-        if self.saplings and planned < self.settings.n_estimators:
-            self.saplings.append(_Sapling([Node()], [0]))
-
-    def model(self) -> TreeEnsemble:
-        """The closed trees, with the prior added to the leaves of the first."""
-        first, *rest = self.trees or [[Node(cover=max(sum(self.fit.sizes), 1))]]
-        with_prior = [
-            node._replace(value=node.value + self.fit.prior) if node.feature is None else node
-            for node in first
-        ]
-        return TreeEnsemble([with_prior, *rest])
-
-    def _deepen(self, sapling: _Sapling, splits: list[Split], min_gain: float) -> _Sapling:
-        """Split the open leaves, the most gainful first, as far as the limits allow."""
-        nodes, children = list(sapling.nodes), []
-        spare_leaves = self.settings.num_leaves - (len(nodes) + 1) // 2
-        ranked = sorted(zip(splits, sapling.open), reverse=True)[:spare_leaves]
-        for (gain, feature, cut), position in ranked:
-            if gain > min_gain:
-                left, right = len(nodes), len(nodes) + 1
-                nodes[position] = Node(0, 0.0, feature, cut, False, left, right, gain)
-                nodes += [Node(), Node()]
-                children += [left, right]
-        full = len(children) == 2 * spare_leaves or _depth(nodes) >= self.settings.max_depth
-        return _Sapling(nodes, [] if full else children)
-
-    def _close(self, nodes: list[Node], report: _Report) -> bool:
-        """Give a tree its leaf values and covers. Returns whether further trees are worthwhile."""
-        settings, (gradient, hessian, rows) = self.settings, report.leaf_sums
-        steps_left = settings.n_estimators - len(self.trees) * settings.steps_per_tree
-        values = np.zeros(len(nodes))
-        for _ in range(min(settings.steps_per_tree, steps_left)):
-            pull = _soft_threshold(gradient + hessian * values, settings.reg_alpha)
-            values -= settings.learning_rate * pull / _curvature(hessian, settings)
-        for at in reversed(range(len(nodes))):
-            node = nodes[at]
-            if node.feature is None:
-                nodes[at] = Node(int(rows[at]), float(values[at]))
-            else:
-                nodes[at] = node._replace(cover=nodes[node.left].cover + nodes[node.right].cover)
+        steps = _soft_threshold(sums.real, self.settings) / _curvature(sums.imag, self.settings)
+        values = (-self.settings.learning_rate * steps).tolist()
+        for at, node in reversed(list(enumerate(nodes))):
+            if node.feature is not None:
+                covers[at], values[at] = covers[node.left] + covers[node.right], 0.0
+            nodes[at] = Node(covers[at], values[at], *node[2:])
         self.trees.append(nodes)
-        drop = _loss_drop(gradient, hessian, settings).sum()
-        return len(self.trees) < settings.min_trees or drop >= settings.tolerance * report.loss
+        self.unstored = [*self.unstored, nodes]
+
+    def model(self, edges: Sequence[np.ndarray]) -> TreeEnsemble:
+        """The trees with values as thresholds, and the prior added to the leaves of the first."""
 
+        def finished(node: Node, offset: float) -> Node:
+            if node.feature is None:
+                return Node(node.cover, node.value + offset)
+            return node._replace(threshold=edges[node.feature][node.threshold])
 
-def _depth(tree: Tree, position: int = 0) -> int:
-    node = tree[position]
-    return 0 if node.feature is None else 1 + max(_depth(tree, node.left), _depth(tree, node.right))
+        trees = self.trees or [[Node(cover=max(sum(self.fit.sizes), 1))]]
+        offsets = [self.fit.prior, *[0.0] * len(trees)]
+        return TreeEnsemble([finished(n, offset) for n in tree] for tree, offset in zip(trees, offsets))
 
 
-def _soft_threshold(gradient: np.ndarray, penalty: float) -> np.ndarray:
-    return gradient - np.clip(gradient, -penalty, penalty) if penalty else gradient
+def _soft_threshold(gradient: np.ndarray, settings: BoostedTrees) -> np.ndarray:
+    penalty = settings.reg_alpha
+    return gradient - gradient.clip(-penalty, penalty) if penalty else gradient
 
 
 def _curvature(hessian: np.ndarray, settings: BoostedTrees) -> np.ndarray:
     return np.maximum(hessian + settings.reg_lambda, 1e-3)
 
 
-def _loss_drop(gradient: np.ndarray, hessian: np.ndarray, settings: BoostedTrees) -> np.ndarray:
-    """How much the penalised loss falls if rows with these sums take their best common step."""
-    pull = _soft_threshold(gradient, settings.reg_alpha)
-    return np.square(pull) / (2 * _curvature(hessian, settings))
+def _loss_drop(sums: np.ndarray, settings: BoostedTrees) -> np.ndarray:
+    """Twice the fall of the penalised loss if rows with these sums take their best common step."""
+    return np.square(_soft_threshold(sums.real, settings)) / _curvature(sums.imag, settings)
 
 
-def _own_rows(at: int, order: _Order, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A model's rows within a block, their bins, and their current log-odds."""
-    rows = np.flatnonzero(block.members[order.fit.row_set])
-    bins = block.columns[order.fit.columns].take(rows, axis=1)
-    start = block.margins[at, rows] if order.has_margins else order.fit.prior
-    return rows, bins, start + sum_of_leaves(order.unstored, bins)
+def _best_splits(rows: np.ndarray, sums: np.ndarray, settings: BoostedTrees) -> Sums:
+    """Per leaf: the best gain, its feature, the last bin that goes left, and if that side is lighter."""
+    found, step = [], max(_PIECE // sums[0].size, 1)
+    for start in range(0, len(rows), step):
+        left = sums[start : start + step].cumsum(axis=2)
+        whole = left[:, :1, -1:]
+        right, slots = whole - left, np.arange(len(left))
+        gain = _loss_drop(left, settings) + _loss_drop(right, settings) - _loss_drop(whole, settings)
+        # Rows are not counted per bin; a side's share of the curvature stands in for its rows.
+        least = whole.imag * settings.min_leaf_rows / rows[start : start + step, None, None]
+        gain *= np.minimum(left.imag, right.imag) >= np.maximum(least, _GRID)
+        best = (slots, *np.divmod(gain.reshape(len(left), -1).argmax(axis=1), settings.bins))
+        found.append((gain[best] / 2, *best[1:], left.imag[best] <= right.imag[best]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _margins(at: int, order: _Order, block: Block) -> np.ndarray:
+    """The current log-odds of all rows of a block under one model."""
+    stored = np.full(len(block.ids), order.fit.prior) if block.margins is None else block.margins[at]
+    return sum_of_leaves(order.unstored, block.columns, stored)
 
 
 def _store_margins(orders: list[_Order], block: Block) -> Block:
-    margins = np.zeros((len(orders), len(block.labels)))
-    for at, order in enumerate(orders):
-        rows, _, margins_now = _own_rows(at, order, block)
-        margins[at, rows] = margins_now
-    return block._replace(margins=margins)
+    margins = [_margins(at, order, block) for at, order in enumerate(orders)]
+    return block._replace(margins=np.stack(margins))
 
 
-def _measure(orders: dict[int, _Order], block: Block) -> Iterator[tuple[int, Sums]]:
-    """Runs in a task: one block's gradient sums for every model."""
-    for at, order in orders.items():
-        rows, bins, margins = _own_rows(at, order, block)
-        labels, settings = block.labels[rows], order.fit.settings
-        weights, chance = order.fit.class_weights[labels], (1 + np.tanh(margins / 2)) / 2
-        gradient, hessian = weights * (chance - labels), weights * chance * (1 - chance)
-        loss = weights @ (np.logaddexp(0, margins) - labels * margins)
-        overall = np.array([loss, gradient @ gradient, hessian.sum()])
-
-        leaf = leaves_reached(order.closing, bins)
-        leaf_sums = [np.bincount(leaf, w, len(order.closing)) for w in (gradient, hessian, None)]
-        if settings.subsample < 1:
-            random = np.random.default_rng([settings.seed, order.pass_no, block.first_id])
-            drawn = np.flatnonzero(random.random(len(rows)) < settings.subsample)
-            bins, gradient, hessian = bins.take(drawn, axis=1), gradient[drawn], hessian[drawn]
-        yield at, (overall, np.stack(leaf_sums), *_histograms(order, bins, gradient, hessian))
-
-
-def _histograms(
-    order: _Order, bins: np.ndarray, gradient: np.ndarray, hessian: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per open leaf: its row count, and both sums for every feature and bin."""
-    slots, rows, first_slot = [np.empty(0, int)], [np.empty(0, int)], 0
-    for nodes, leaves in order.growing:
-        slot_of = np.full(len(nodes), -1)
-        slot_of[leaves] = first_slot + np.arange(len(leaves))
-        first_slot += len(leaves)
-        reached = slot_of.take(leaves_reached(nodes, bins))
-        rows.append(np.flatnonzero(reached >= 0))
-        slots.append(reached[rows[-1]])
-    slot, row = np.concatenate(slots), np.concatenate(rows)
-    offset, weights = slot * BINS, (gradient[row], hessian[row])
-
-    sums = np.empty((2, len(bins), first_slot * BINS), np.float32)
-    for feature, values in enumerate(bins):
-        cell = offset + values.take(row)
-        sums[:, feature] = [np.bincount(cell, w, first_slot * BINS) for w in weights]
-    return np.bincount(slot, minlength=first_slot), sums.reshape(2, len(bins), first_slot, BINS)
-
-
-def _find_splits(orders: dict[int, _Order], at: int, sums: Sums) -> _Report:
-    """Reduce a model's histograms to the best split of each open leaf."""
-    (loss, squared_gradients, all_hessians), leaf_sums, leaf_rows, histograms = sums
-    settings, width = orders[at].fit.settings, histograms.shape[1]
-    # On noise, twice the gain is chi-square distributed, and the best of n is about 2 ln n.
-    noise = math.log(BINS * width) * squared_gradients / max(all_hessians, 1e-12)
-
-    splits = []
-    for slot, rows in enumerate(leaf_rows):
-        left = np.cumsum(histograms[:, :, slot], axis=-1, dtype=np.float64)
-        whole = left[..., -1:]
-        right = whole - left
-        gain = _loss_drop(*left, settings) + _loss_drop(*right, settings)
-        gain -= _loss_drop(*whole, settings)
-        # Rows are not counted per bin; a side's share of the curvature stands in for its rows.
-        smaller = np.minimum(left[1], right[1])
-        gain[(smaller <= 0) | (smaller * rows < settings.min_leaf_rows * whole[1])] = 0
-        feature, cut = divmod(int(gain.argmax()), BINS)
-        splits.append((float(gain[feature, cut]), feature, cut))
-    return _Report(float(loss), float(noise), leaf_sums, splits)
+def _derivatives(at: int, order: _Order, block: Block, rows: np.ndarray) -> np.ndarray:
+    """Gradient and curvature of some rows as one complex number, so that both add up in one go."""
+    labels, chance = block.labels[rows], (1 + np.tanh(_margins(at, order, block)[rows] / 2)) / 2
+    both, weights = np.empty(len(rows), complex), order.fit.class_weights.take(labels)
+    both.real, both.imag = weights * (chance - labels), weights * chance * (1 - chance)
+    return both
 
 
-def _with_thresholds(model: TreeEnsemble, edges: Sequence[np.ndarray]) -> TreeEnsemble:
-    def unbinned(node: Node) -> Node:
-        if node.feature is None:
-            return node
-        return node._replace(threshold=float(edges[node.feature][node.threshold]))
+def _on_grid(values: np.ndarray, grid: float) -> np.ndarray:
+    return (np.rint(values.view(float) / grid) * grid).view(complex)
 
-    return TreeEnsemble([[unbinned(node) for node in tree] for tree in model.trees])
+
+def _leaf_sums(orders: dict[int, _Order], block: Block) -> Iterator[tuple[int, Sums]]:
+    """Per leaf: its rows, their derivatives on the grid, and what is left of those on a finer one."""
+    for at, order in orders.items():
+        rows = np.flatnonzero(block.members[order.fit.row_set])
+        leaves = leaves_reached(order.nodes, block.columns)[rows].astype(np.intp)
+        exact = _derivatives(at, order, block, rows)
+        rounded, sums = _on_grid(exact, _GRID), np.zeros((2, len(order.nodes)), complex)
+        np.add.at(sums[0], leaves, rounded)
+        np.add.at(sums[1], leaves, _on_grid(exact - rounded, _GRID**2))
+        yield at, (np.bincount(leaves, minlength=len(order.nodes)), *sums)
+
+
+def _histograms(orders: dict[int, _Order], block: Block) -> Iterator[tuple[int, Sums]]:
+    """Per wanted leaf: its drawn rows, and their derivatives by feature and bin."""
+    for at, order in orders.items():
+        fit, settings, count = order.fit, order.fit.settings, len(order.wanted)
+        slot_of = np.full(len(order.nodes), -1)
+        slot_of[order.wanted] = range(count)
+        slots = slot_of.take(leaves_reached(order.nodes, block.columns))
+        rows = np.flatnonzero(block.members[fit.row_set] & (slots >= 0))
+        if settings.subsample < 1:
+            salt = scramble(np.array([(settings.seed << 32 | order.tree_no) % 2**64], np.uint64))
+            rows = rows[scramble(block.ids[rows] ^ salt) < int(settings.subsample * 2**64)]
+
+        slots, size = slots[rows], count * settings.bins
+        step = min(max(_PIECE // max(len(rows), 1), 1), len(fit.columns))
+        derivatives = np.tile(_on_grid(_derivatives(at, order, block, rows), _GRID), step)
+        first_cells = slots * settings.bins + np.arange(step)[:, None] * size
+        sums = np.zeros(len(fit.columns) * size, complex)
+        for start in range(0, len(fit.columns), step):
+            bins = block.columns[fit.columns[start : start + step]].take(rows, axis=1)
+            cells = (first_cells[: len(bins)] + bins).ravel()
+            np.add.at(sums[start * size :], cells, derivatives[: len(cells)])
+        by_leaf = sums.reshape(-1, count, settings.bins).swapaxes(0, 1)
+        yield at, (np.bincount(slots, minlength=count), np.ascontiguousarray(by_leaf))

@@ -13,7 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from riskframe.learning.blocks import Block, RowBlocks, Sums, class_sizes
+from riskframe.errors import NotConvergedError
+from riskframe.learning.blocks import Block, Blocks, Sums, TrainingRows
 from riskframe.operators.packed import PackedTable
 
 # Each pass tries these fractions of the proposed step, so a line search costs no extra pass.
@@ -49,11 +50,12 @@ class ModifiedHuber:
     """Minimises the mean loss plus ``alpha / 2`` times the squared weights, intercept excluded.
 
     Fitting ends when a further step promises to lower the objective by less than ``tolerance``.
+    Not getting there in ``max_passes`` is an error.
     """
 
     alpha: float = 0.0001
     tolerance: float = 1e-16
-    max_passes: int = 200
+    max_passes: int = 5000
 
 
 class _Progress(NamedTuple):
@@ -65,29 +67,38 @@ class _Progress(NamedTuple):
     done: bool = False
 
 
+class _Fit(NamedTuple):
+    settings: ModifiedHuber
+    rows: int
+    row_set: int
+
+
 def fit_linear(
     table: PackedTable, learners: Sequence[ModifiedHuber], row_sets: Sequence[str]
 ) -> list[LinearModel]:
-    """Fit each learner on the rows that meet its SQL condition, all in the same passes."""
-    sizes, origin = class_sizes(table, row_sets), np.zeros(table.width + 1)
-    rows = [sum(size) for size in sizes]
-    fits = [_Progress(origin, origin, done=not count) for count in rows]
-    with RowBlocks(table, row_sets, sizes) as blocks:
-        for passes in itertools.count():
-            running = {
-                at: fit
-                for at, fit in enumerate(fits)
-                if not fit.done and passes < learners[at].max_passes
-            }
-            if not running:
-                break
-            moved = blocks.total(
-                partial(_measure, running),
-                lambda at, sums: _move(learners[at], fits[at], *(part / rows[at] for part in sums)),
-                sum_bytes=len(running) * len(origin) ** 2 * 8,
-            )
-            fits = [_Progress(*moved.get(at, fit)) for at, fit in enumerate(fits)]
-    return [LinearModel(f.point[:-1].tolist(), float(f.point[-1]), f.objective) for f in fits]
+    """Fit each learner on the rows that meet its SQL condition."""
+    rows = TrainingRows(table, row_sets)
+    fits = [_Fit(learners[at], sum(size), at) for at, size in enumerate(rows.sizes)]
+    ends = [_Progress(*end) for end in rows.fit(partial(_descend, table.width), fits)]
+    if not all(end.done for end in ends):
+        raise NotConvergedError("a linear fit needs more than its max_passes")
+    return [LinearModel(e.point[:-1].tolist(), float(e.point[-1]), e.objective) for e in ends]
+
+
+def _descend(width: int, blocks: Blocks, fits: list[_Fit]) -> list[tuple]:
+    origin = np.zeros(width + 1)
+    states = [_Progress(origin, origin, done=not fit.rows) for fit in fits]
+    for passes in itertools.count():
+        running = {
+            at: (fit.row_set, states[at])
+            for at, fit in enumerate(fits)
+            if not states[at].done and passes < fit.settings.max_passes
+        }
+        if not running:
+            return [tuple(state) for state in states]
+        totals = blocks.total(partial(_measure, running), len(running) * len(origin) ** 2 * 8)
+        for at, sums in totals.items():
+            states[at] = _move(fits[at].settings, states[at], *(s / fits[at].rows for s in sums))
 
 
 def _loss(z: np.ndarray) -> float:
@@ -96,11 +107,12 @@ def _loss(z: np.ndarray) -> float:
     return curved @ (2 * shortfall - curved)
 
 
-def _measure(fits: dict[int, _Progress], block: Block) -> Iterator[tuple[int, Sums]]:
+def _measure(fits: dict[int, tuple[int, _Progress]], block: Block) -> Iterator[tuple[int, Sums]]:
     """Runs in a task: the loss along each model's step, and both derivatives at its end."""
     signed = np.vstack([block.columns, np.ones(len(block.labels))]) * (2.0 * block.labels - 1)
-    for at, fit in fits.items():
-        rows = signed.take(np.flatnonzero(block.members[at]), axis=1)
+    for at, (row_set, fit) in fits.items():
+        members = block.members[row_set]
+        rows = signed if members.all() else signed.compress(members, axis=1)
         start, change = fit.point @ rows, fit.step @ rows
         losses = np.array([_loss(start + size * change) for size in _STEP_SIZES])
         z = start + change

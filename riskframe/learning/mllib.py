@@ -1,10 +1,11 @@
 """Putting any probabilistic MLlib classifier through the same experiment as the built-in ones."""
 
+from dataclasses import asdict
 from functools import partial, reduce
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.learning.blocks import class_sizes
 from riskframe.learning.experiment import (
@@ -16,7 +17,10 @@ from riskframe.learning.experiment import (
     training_rows,
 )
 from riskframe.operators.metrics import THRESHOLD
+from riskframe.operators.packed import PackedTable
+from riskframe.operators.scaling import RobustScaler
 from riskframe.session import checkpoint, run_together
+from riskframe.sources.folders import replacing, write_json
 
 
 def evaluate_estimator(
@@ -24,20 +28,18 @@ def evaluate_estimator(
     estimator: Estimator,
     sampling: Sampling = "none",
     threshold: float = THRESHOLD,
+    pool: PackedTable | None = None,
 ) -> tuple[Model, Evaluation]:
     """Cross-validate, fit and test an estimator or pipeline that uses MLlib's default columns.
 
-    The returned model expects features that went through ``experiment.scaler``.
+    The returned model expects features that went through ``experiment.scaler``. Several
+    estimators can share one ``pool`` of the experiment.
     """
-    pool = experiment.pool([sampling])
-
-    def vectors(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("features", array_to_vector("numbers"))
+    pool = pool or experiment.pool([sampling])
 
     def fit_and_predict(fold: int) -> tuple[Model, DataFrame]:
-        model = estimator.copy().fit(vectors(pool.frame.where(training_rows(sampling, fold))))
-        predicted = model.transform(vectors(experiment.rows.frame.where(f"fold = {fold}")))
-        scored = predicted.withColumn("score", vector_to_array("probability")[1])
+        model = estimator.copy().fit(_vectors(pool.frame.where(training_rows(sampling, fold))))
+        scored = probabilities(model, experiment.rows.frame.where(f"fold = {fold}"))
         return model, scored.selectExpr("id", "label", "fold", "0 AS candidate", "score")
 
     folds = (partial(fit_and_predict, fold) for fold in range(TEST_FOLD + 1))
@@ -46,3 +48,20 @@ def evaluate_estimator(
     recipe = describe(pool.spark, [(type(estimator).__name__, sampling)], sizes)
     scores = checkpoint(reduce(DataFrame.union, predictions))
     return models[TEST_FOLD], Evaluation(recipe, scores, threshold)
+
+
+def probabilities(model: Model, rows: DataFrame) -> DataFrame:
+    """Scaled rows with the model's probability of label 1 as ``score``."""
+    predicted = model.transform(_vectors(rows))
+    return predicted.select(*rows.columns, vector_to_array("probability")[1].alias("score"))
+
+
+def save_fitted(spark: SparkSession, folder: str, model: Model, scaler: RobustScaler) -> None:
+    """Save a model in MLlib's format with its scaling, in place of what was saved there before."""
+    with replacing(spark, folder) as draft:
+        model.save(f"{draft}/estimator")
+        write_json(spark, f"{draft}/scaler.json", asdict(scaler))
+
+
+def _vectors(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector("numbers"))

@@ -1,6 +1,6 @@
 """A classifier together with everything that is needed to apply it to raw rows."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from riskframe.functions.arrays import from_matrix, of_numbers
 from riskframe.learning.linear import LinearModel
 from riskframe.learning.shapley import Explainer
-from riskframe.learning.trees import Node, TreeEnsemble
+from riskframe.learning.trees import TreeEnsemble
 from riskframe.operators.metrics import THRESHOLD, predicts
 from riskframe.operators.packed import PackedTable
 from riskframe.operators.scaling import RobustScaler
@@ -50,22 +50,34 @@ class Scorer:
         inputs = self._inputs(raw.with_frame(raw.frame.selectExpr("*", "numbers AS raw")))
         return PackedTable(inputs.withColumn("numbers", explained), self.features)
 
+    def score_and_explain(self, table: PackedTable) -> PackedTable:
+        """:meth:`explain`, with the columns of :meth:`score` beside the contributions."""
+        explained = self.explain(table)
+        parts = explained.frame.selectExpr("* EXCEPT (numbers)", "numbers AS _parts", "raw AS numbers")
+        scored = self.score(explained.with_frame(parts))
+        return explained.with_frame(scored.withColumnRenamed("_parts", "numbers"))
+
+    def renamed(self, features: list[str]) -> "Scorer":
+        """The same model under other names for its features."""
+        return replace(self, features=features, scaler=self.scaler and replace(self.scaler, names=features))
+
     @property
     def explainer(self) -> Explainer:
         """The Shapley explainer, which exists for tree models only."""
         if not isinstance(self.model, TreeEnsemble):
             raise TypeError("only tree models can be explained")
-        return Explainer.of(self.model)
+        return Explainer(self.model)
 
     def to_dict(self) -> dict:
         """The whole state as plain JSON values."""
-        return asdict(self)
+        model = {"trees": self.model.trees} if isinstance(self.model, TreeEnsemble) else None
+        return {**asdict(replace(self, model=None)), "model": model or asdict(self.model)}
 
     @classmethod
     def from_dict(cls, state: dict) -> "Scorer":
         """The inverse of :meth:`to_dict`."""
         if "trees" in state["model"]:
-            model = TreeEnsemble([[Node(*n) for n in tree] for tree in state["model"]["trees"]])
+            model = TreeEnsemble(state["model"]["trees"])
         else:
             model = LinearModel(**state["model"])
         scaler = RobustScaler(**state["scaler"]) if state["scaler"] else None

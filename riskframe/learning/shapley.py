@@ -10,6 +10,7 @@ polynomial, which Gauss-Legendre quadrature gives exactly.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -37,28 +38,25 @@ class _Path(NamedTuple):
 
 @dataclass(frozen=True)
 class Explainer:
-    """The root-to-leaf paths of an ensemble."""
+    """Explains an ensemble path by path, from root to leaf."""
 
-    paths: list[_Path]
-
-    @classmethod
-    def of(cls, model: TreeEnsemble) -> "Explainer":
-        """Take an ensemble apart."""
-        return cls([path for tree in model.trees for path in _paths(tree, 0, {})])
+    model: TreeEnsemble
 
     @property
     def base_value(self) -> float:
         """The worth of no features. With a row's contributions it adds up to the log-odds."""
         return math.fsum(
-            value * math.prod(condition.share for condition in conditions.values())
-            for value, conditions in self.paths
+            node.value * node.cover / tree[0].cover
+            for tree in self.model
+            for node in tree
+            if node.feature is None
         )
 
     def contributions(self, columns: np.ndarray) -> np.ndarray:
         """The contribution of every feature and row, shaped like ``columns``."""
         result, missing, rows = np.zeros(columns.shape), np.isnan(columns), columns.shape[1]
-        rules = {size: _quadrature(size) for size in {len(path.conditions) for path in self.paths}}
-        for value, conditions in self.paths:
+        rule = cache(_quadrature)
+        for value, conditions in (path for tree in self.model for path in _paths(tree, 0, {})):
             if not conditions:
                 continue
             size, shares = len(conditions), np.array([c.share for c in conditions.values()])
@@ -67,9 +65,9 @@ class Explainer:
                 # Rows differ only in which conditions they meet: solve each pattern once.
                 patterns = (np.arange(2**size) >> np.arange(size)[:, None]) & 1
                 pattern = sum(met.astype(np.int32) << bit for bit, met in enumerate(agrees))
-                effects = (value * _weights(patterns, shares, rules[size])).take(pattern, axis=1)
+                effects = (value * _weights(patterns, shares, rule(size))).take(pattern, axis=1)
             else:
-                effects = value * _weights(np.array(agrees), shares, rules[size])
+                effects = value * _weights(np.array(agrees), shares, rule(size))
             for feature, effect in zip(conditions, effects):
                 result[feature] += effect
         return result

@@ -1,7 +1,6 @@
 """A boosted tree ensemble: the log-odds of label 1 is the sum of the leaves that a row reaches."""
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -46,23 +45,45 @@ def leaves_reached(tree: Tree, columns: np.ndarray) -> np.ndarray:
     return np.broadcast_to(below(0), columns.shape[1:])
 
 
-def sum_of_leaves(trees: Iterable[Tree], columns: np.ndarray) -> np.ndarray:
-    """The total value of the leaves that each row reaches."""
-    total = np.zeros(columns.shape[1])
+def sum_of_leaves(
+    trees: Iterable[Tree], columns: np.ndarray, start: np.ndarray | None = None
+) -> np.ndarray:
+    """The values of the leaves that each row reaches, added to ``start`` one tree after another."""
+    total = np.zeros(columns.shape[1]) if start is None else start
     for tree in trees:
-        total += np.array([node.value for node in tree]).take(leaves_reached(tree, columns))
+        total = total + np.array([node.value for node in tree]).take(leaves_reached(tree, columns))
     return total
 
 
-@dataclass(frozen=True)
 class TreeEnsemble:
-    """Trees over features that are known by their position."""
+    """Trees over features that are known by their position.
 
-    trees: list[Tree]
+    Each tree is kept as a table with one row per node, which is quick to send to a task.
+    """
+
+    def __init__(self, trees: Iterable[Tree | np.ndarray]):
+        self.tables = [np.asarray(tree, float) for tree in trees]
+
+    def __iter__(self) -> Iterator[Tree]:
+        for table in self.tables:
+            cover, _, feature, _, _, left, right, _ = np.nan_to_num(table, nan=-1).T
+            _, value, _, threshold, missing_left, _, _, gain = table.T.tolist()
+            cover, feature, left, right = np.array([cover, feature, left, right], int).tolist()
+            feature = [None if position < 0 else position for position in feature]
+            fields = cover, value, feature, threshold, map(bool, missing_left), left, right, gain
+            yield list(map(Node, *fields))
+
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, TreeEnsemble) and self.trees == other.trees
+
+    @property
+    def trees(self) -> list[Tree]:
+        """The nodes of every tree."""
+        return list(self)
 
     def margins(self, columns: np.ndarray) -> np.ndarray:
         """The log-odds of each row."""
-        return sum_of_leaves(self.trees, columns)
+        return sum_of_leaves(self if columns.shape[1] else [], columns)
 
     @staticmethod
     def probability(margin: str) -> str:
@@ -71,9 +92,6 @@ class TreeEnsemble:
 
     def importances(self, width: int) -> np.ndarray:
         """How much the splits on each feature lowered the training loss."""
-        gains = np.zeros(width)
-        for tree in self.trees:
-            for node in tree:
-                if node.feature is not None:
-                    gains[node.feature] += node.gain
-        return gains
+        nodes = Node(*np.vstack(self.tables).T)
+        splits = ~np.isnan(nodes.feature)
+        return np.bincount(nodes.feature[splits].astype(int), nodes.gain[splits], width)

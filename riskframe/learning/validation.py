@@ -1,13 +1,13 @@
 """Fitting many learners at once, and predicting each fold from a model that never saw it."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskframe.functions.arrays import from_matrix, of_numbers
+from riskframe.functions.arrays import of_numbers
 from riskframe.functions.sql import aggregate
 from riskframe.learning.boosting import BoostedTrees, fit_trees
 from riskframe.learning.linear import ModifiedHuber, fit_linear
@@ -23,13 +23,13 @@ _FITTERS = {BoostedTrees: fit_trees, ModifiedHuber: fit_linear}
 
 
 def fit_all(table: PackedTable, fits: Sequence[tuple[Learner, str]]) -> list[Model]:
-    """Fit each learner on its rows. Learners of one class share their passes over the data."""
-    by_class: dict[type, list[int]] = {}
+    """Fit each learner on its rows. Learners that prepare their rows alike are fitted together."""
+    by_class: dict[tuple, list[int]] = {}
     for at, (learner, _) in enumerate(fits):
-        by_class.setdefault(type(learner), []).append(at)
+        by_class.setdefault((type(learner), getattr(learner, "bins", None)), []).append(at)
     runs = (
         partial(_FITTERS[kind], table, *zip(*(fits[at] for at in members)))
-        for kind, members in by_class.items()
+        for (kind, _), members in by_class.items()
     )
     fitted = {}
     for members, models in zip(by_class.values(), run_together(table.spark, *runs)):
@@ -49,20 +49,18 @@ def predict_by_fold(table: PackedTable, candidates: Sequence[Sequence[Model]]) -
     Returns ``id``, ``label``, ``fold``, ``candidate`` (its position) and ``score``.
     """
 
-    def margins(rows: np.ndarray, folds: np.ndarray) -> pa.Array:
-        result = np.empty((len(rows), len(candidates)))
-        for fold, models in enumerate(zip(*candidates)):
-            columns = rows[folds == fold].T.copy()
-            result[folds == fold] = np.column_stack([model.margins(columns) for model in models])
-        return from_matrix(result)
+    def predictions(candidate: int, models: Sequence[Model]) -> DataFrame:
+        def margins(rows: np.ndarray, folds: np.ndarray) -> pa.Array:
+            result = np.empty(len(rows))
+            for fold, model in enumerate(models):
+                result[folds == fold] = model.margins(rows[folds == fold].T.copy())
+            return pa.array(result)
 
-    predicted = table.frame.withColumn("margins", of_numbers(margins, "array<double>", "fold"))
-    predicted = predicted.selectExpr(
-        "id", "label", "fold", "posexplode(margins) AS (candidate, margin)"
-    )
-    cases = (f"WHEN {at} THEN {m[0].probability('margin')}" for at, m in enumerate(candidates))
-    score = f"CASE candidate {' '.join(cases)} END AS score"
-    return predicted.selectExpr("* EXCEPT (margin)", score)
+        predicted = table.frame.withColumn("margin", of_numbers(margins, "double", "fold"))
+        score = f"{models[0].probability('margin')} AS score"
+        return predicted.selectExpr("id", "label", "fold", f"{candidate} AS candidate", score)
+
+    return reduce(DataFrame.union, (predictions(*entry) for entry in enumerate(candidates)))
 
 
 def cross_predict(table: PackedTable, learners: Sequence[Learner]) -> DataFrame:

@@ -15,7 +15,6 @@ from riskframe.functions.arrays import read_columns
 from riskframe.functions.sql import NAN
 from riskframe.operators import partials
 from riskframe.operators.packed import PackedTable
-from riskframe.session import parallelism
 
 # Squared deviations this small next to the sums they were computed from are rounding noise.
 _NOISE = 1e-12
@@ -49,7 +48,7 @@ def correlations(table: PackedTable) -> DataFrame:
     # A row without values counts for no pair, but makes an empty table report its pairs too.
     blank = table.spark.sql(f"SELECT array_repeat({NAN}, {table.width}) AS numbers")
     rows, scan = table.frame.select("numbers").union(blank), correlation_scan(table.width)
-    results = partials.distribute(rows, read_columns, [scan], parallelism(table.spark))
+    results = partials.distribute(rows, read_columns, [scan], rows.rdd.getNumPartitions())
     return results.mapInArrow(list_pairs, "a bigint, b bigint, pair_rows bigint, r double")
 
 

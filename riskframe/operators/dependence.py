@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.distributions import chi_square_tail
 from riskframe.functions.sql import aggregate, array_of, constant, quote, small_table
+from riskframe.session import parallelism
 
 # A pair is only tested if every cell of its table holds more rows than this.
 RARE_CELL = 5
@@ -32,8 +33,11 @@ def cross_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 def contingency_tables(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The cross counts of different columns without NULL, with 0 for absent combinations."""
     counts = cross_counts(frame, columns).where(_COMPARABLE)
-    rows, cols = _margin(counts, "a"), _margin(counts, "b")
-    grid = rows.join(cols, _PAIR).selectExpr(*_PAIR, "value_a", "value_b", "0L AS row_count")
+    # Each task fills one band of a table's rows, so that no task builds a whole large grid.
+    bands = parallelism(frame.sparkSession)
+    rows = _margin(counts, "a").selectExpr("*", f"pmod(hash(value_a), {bands}) AS band")
+    cols = _margin(counts, "b").selectExpr("*", f"explode(sequence(0, {bands - 1})) AS band")
+    grid = rows.join(cols, [*_PAIR, "band"]).selectExpr(*_PAIR, "value_a", "value_b", "0L AS row_count")
     cells = grid.unionByName(counts)
     return aggregate(cells, [*_PAIR, "value_a", "value_b"], "sum(row_count) AS row_count")
 

@@ -3,8 +3,10 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType, FractionalType, IntegralType, NumericType, StructField
 
-from riskframe.functions.sql import literal, quote
+from riskframe.functions.sql import array_of, constant, literal, quote
+from riskframe.session import checkpoint
 
 MAX_BROADCAST_KEYS = 500_000
 
@@ -24,6 +26,31 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return keys.hint("broadcast" if few else "merge")
 
 
-def rows_named_by(frame: DataFrame, mentions: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs in ``mentions``, however often."""
-    return frame.join(broadcast_if_few(mentions.select(key).distinct()), key, "left_semi")
+def distinct_keys(mentions: DataFrame, key: str) -> DataFrame:
+    """The keys that occur in ``mentions``, computed once and ready to be joined."""
+    return broadcast_if_few(checkpoint(mentions.select(key).distinct()))
+
+
+def typed_cells(table: DataFrame, *carried: str) -> DataFrame:
+    """One row per cell, with its column's name and place and the value in the column for its type."""
+
+    def values(kind: type[DataType] | None, sql_type: str) -> str:
+        def fits(field: StructField) -> bool:
+            return isinstance(field.dataType, kind) if kind else not isinstance(field.dataType, NumericType)
+
+        own = (f"CAST({quote(f.name) if fits(f) else 'NULL'} AS {sql_type})" for f in table.schema)
+        return array_of(own, sql_type)
+
+    columns = {
+        "integer_value": values(IntegralType, "bigint"),
+        "double_value": values(FractionalType, "double"),
+        "text_value": values(None, "string"),
+    }
+    rows = table.selectExpr(*carried, *(f"{cells} AS {name}" for name, cells in columns.items()))
+    names = f"posexplode({constant(table.columns, 'array<string>')}) AS (column_no, column_name)"
+    return rows.selectExpr("*", names).selectExpr(
+        *rows.columns[: len(carried)],
+        "column_name",
+        "column_no",
+        *(f"{name}[column_no] AS {name}" for name in columns),
+    )

@@ -23,6 +23,8 @@ CATEGORY_STATISTICS = ("count", "sum", "mean")
 MAX_GROUP_ROWS = 50_000
 MAX_GROUP_VALUES = 500_000
 
+_BY_POSITION = "map_from_entries(collect_list(struct(at, entry)))"
+
 
 def large_groups(table: PackedTable, key: str) -> LargeGroups:
     """The groups that :func:`roll_up` must not gather."""
@@ -44,13 +46,16 @@ def roll_up(
     row count, how many of the rows have the category, and their share.
     """
     encoder = encoder or OneHotEncoder({})
-    ordinary, crowded = (large or large_groups(table, key)).split(table.frame)
     columns = (f"{quote(key)} AS key", "numbers", f"{encoder.set_positions()} AS categories")
     blank = f"array({NAN}, {NAN}, {NAN}, {NAN}, {literal(empty_sum)})"
     layout = (table.width, len(encoder.names), blank)
-    summary = _gather(ordinary.selectExpr(*columns), *layout)
-    if crowded is not None:
-        summary = summary.union(_rank(crowded.selectExpr(*columns), *layout))
+    if table.width:
+        ordinary, crowded = (large or large_groups(table, key)).split(table.frame)
+        summary = _gather(ordinary.selectExpr(*columns), *layout)
+        if crowded is not None:
+            summary = summary.union(_rank(crowded.selectExpr(*columns), *layout))
+    else:
+        summary = _count(table.frame.selectExpr(*columns), len(encoder.names))
 
     shares = "transform(occurrences, n -> array(double(size), double(n), n / size))"
     frame = summary.selectExpr(
@@ -65,6 +70,18 @@ def _for_each(count: int, body: str) -> str:
     return f"transform({constant(list(range(count)), 'array<int>')}, at -> {body})"
 
 
+def _count(rows: DataFrame, categories: int) -> DataFrame:
+    """Without numbers there is no median, and counts suffice. The -1 of every row counts the rows."""
+    cells = rows.selectExpr("key", "explode(concat(categories, array(-1))) AS at").dropna()
+    counts = aggregate(cells, ["key", "at"], "count(*) AS entry")
+    return aggregate(counts, ["key"], f"{_BY_POSITION} AS seen").selectExpr(
+        "key",
+        "seen[-1] AS size",
+        "CAST(array() AS array<array<double>>) AS statistics",
+        f"{_for_each(categories, 'coalesce(seen[at], 0)')} AS occurrences",
+    )
+
+
 def _gather(rows: DataFrame, width: int, categories: int, blank: str) -> DataFrame:
     """Summarise groups of bounded size from the list of their rows."""
     # Lists do not shrink when combined early, so rows are shuffled as they are.
@@ -107,9 +124,8 @@ def _rank(rows: DataFrame, width: int, categories: int, blank: str) -> DataFrame
     )
     occurring = counts.where(f"at >= {width}").selectExpr("key", "int(value) AS at", "n AS entry")
 
-    by_position = "map_from_entries(collect_list(struct(at, entry)))"
-    groups = aggregate(occurring, ["key"], f"{by_position} AS seen").join(
-        aggregate(described, ["key"], f"{by_position} AS described").hint("merge"), "key", "left"
+    groups = aggregate(occurring, ["key"], f"{_BY_POSITION} AS seen").join(
+        aggregate(described, ["key"], f"{_BY_POSITION} AS described").hint("merge"), "key", "left"
     )
     return groups.selectExpr(
         "key",

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.errors import StaleOutputError
 from riskframe.functions.names import stored_names
 from riskframe.functions.sql import name_at, quote
 from riskframe.functions.values import known
@@ -14,18 +15,21 @@ from riskframe.operators.packed import PackedTable
 from riskframe.operators.ranking import number_rows
 from riskframe.operators.roles import LABEL
 from riskframe.plans.loans import APPLICANT, APPLICATIONS
-from riskframe.session import output_folder
+from riskframe.session import checkpoint, output_folder, run_together
 from riskframe.sources import folders
 from riskframe.sources.models import read_model_features
+from riskframe.sources.tables import require_columns
 from riskframe.sources.training_tables import ROW_INDEX, TrainingTables
 
+FEATURE_TABLE = "applicant_features"
+
 # No feature is stored under one of these names.
 RESERVED_COLUMNS = (ROW_INDEX, APPLICANT, LABEL)
 
 
 @dataclass(frozen=True)
 class FeatureStore:
-    """The stored result of a feature build: three wide tables and the cleaning that made them."""
+    """The stored result of a feature build: three wide tables, and what they were made from."""
 
     spark: SparkSession
     folder: str
@@ -33,15 +37,38 @@ class FeatureStore:
     @classmethod
     def within(cls, spark: SparkSession, output_dir: str) -> "FeatureStore":
         """The store at its usual place in a job's output folder."""
-        return cls(spark, f"{output_dir}/applicant_features")
+        return cls(spark, f"{output_dir}/{FEATURE_TABLE}")
 
-    def write(self, training: PackedTable, cleaner: Cleaner) -> None:
+    def write(
+        self, training: PackedTable, cleaner: Cleaner, histories: Sequence[PackedTable], source: str
+    ) -> None:
         """Store everything, or nothing if the run stops. Fails if the store exists."""
         with folders.publishing(self.spark, self.folder) as draft:
-            numbered = training.with_frame(number_rows(training.frame, APPLICANT, ROW_INDEX))
-            TrainingTables(self.spark, draft).write(numbered.wide(RESERVED_COLUMNS), LABEL)
+
+            def write_tables() -> None:
+                numbered = training.with_frame(number_rows(training.frame, APPLICANT, ROW_INDEX))
+                TrainingTables(self.spark, draft).write(numbered.wide(RESERVED_COLUMNS), LABEL)
+
+            writes = (partial(h.frame.write.parquet, f"{draft}/history{i}") for i, h in enumerate(histories))
+            run_together(self.spark, write_tables, *writes)
+            inputs = {"source": source, "histories": [history.names for history in histories]}
+            folders.write_json(self.spark, f"{draft}/inputs.json", inputs)
             folders.write_json(self.spark, f"{draft}/cleaner.json", cleaner.to_dict())
 
+    def is_built_from(self, source: str) -> bool:
+        """Whether the store exists. One that was built from tables with another fingerprint is an error."""
+        if not folders.exists(self.spark, self.folder):
+            return False
+        if folders.read_json(self.spark, f"{self.folder}/inputs.json")["source"] != source:
+            raise StaleOutputError(f"the features in {self.folder} were built from other tables")
+        return True
+
+    def histories(self) -> list[PackedTable]:
+        """The history summaries of all applicants, decided or not, before the last cleaning."""
+        names = folders.read_json(self.spark, f"{self.folder}/inputs.json")["histories"]
+        read = self.spark.read.parquet
+        return [PackedTable(read(f"{self.folder}/history{i}"), own) for i, own in enumerate(names)]
+
     @cached_property
     def cleaner(self) -> Cleaner:
         """The last cleaning of the build."""
@@ -65,14 +92,28 @@ class FeatureStore:
         return PackedTable(packed.frame, names)
 
 
+def stored_features(table: DataFrame) -> PackedTable:
+    """The applicants of any wide feature table, with their label and all its features."""
+    require_columns(table.columns, [APPLICANT, LABEL], "the feature table")
+    features = [name for name in table.columns if name.lower() not in RESERVED_COLUMNS]
+    return PackedTable.of_columns(table, features, [APPLICANT, LABEL])
+
+
+def selected_tables(spark: SparkSession, output_dir: str) -> TrainingTables:
+    """The tables of selected features, at their fixed place in a job's output folder."""
+    return TrainingTables(spark, f"{output_dir}/selected_features")
+
+
 def replace_selection(table: DataFrame, columns: Sequence[str], output_dir: str) -> TrainingTables:
-    """Store the chosen columns with id and label, and both companions, in place of earlier ones."""
-    spark, folder = table.sparkSession, f"{output_dir}/selected_features"
+    """Overwrite the selected table with the chosen columns, id and label, and both companions too.
+
+    The new rows are computed in full first, so a failing input leaves the old tables as they are.
+    """
+    stored = selected_tables(table.sparkSession, output_dir)
     selected = table.selectExpr(*map(quote, columns), APPLICANT, LABEL)
-    with folders.replacing(spark, folder) as draft:
-        numbered = number_rows(selected, APPLICANT, ROW_INDEX)
-        TrainingTables(spark, draft).write(numbered, LABEL, hidden=[APPLICANT])
-    return TrainingTables(spark, folders.current_version(spark, folder))
+    numbered = checkpoint(number_rows(selected, APPLICANT, ROW_INDEX))
+    stored.write(numbered, LABEL, hidden=[APPLICANT], mode="overwrite")
+    return stored
 
 
 def store_training_tables(
@@ -97,11 +138,10 @@ def replace_selected_tables(
     features = read_model_features(spark, data_dir)
     applications = APPLICATIONS.read(spark, data_dir, features)
     stored = replace_selection(applications, features, output_folder(spark, output_dir)).whole()
-    columns = [name for name in stored.columns if name not in RESERVED_COLUMNS]
-    table = PackedTable.of_columns(stored, columns, [APPLICANT, LABEL])
+    table = stored_features(stored)
     return table.frame.selectExpr("*", "posexplode(numbers) AS (column_no, stored)").selectExpr(
         APPLICANT,
-        f"{name_at(columns, 'column_no')} AS feature",
+        f"{name_at(table.names, 'column_no')} AS feature",
         "column_no",
         f"{known('stored')} AS value",
         LABEL,

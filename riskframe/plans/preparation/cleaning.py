@@ -54,14 +54,11 @@ def dense_applications(applications: DataFrame) -> DataFrame:
 def drop_sparse_data(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Report the applicants and columns that are left after dropping what is mostly empty.
-
-    With ``output_dir``, the reduced table is stored there.
-    """
+    """Drop what is mostly empty, store the reduced table, and report what is left."""
     applications = APPLICATIONS.read(spark, data_dir)
     dense = dense_applications(applications)
-    if output_dir:
-        replace_table(dense.drop("missing_count"), f"{output_dir}/dense_applications")
+    folder = f"{output_folder(spark, output_dir)}/dense_applications"
+    replace_table(dense.drop("missing_count"), folder)
     dropped = [name for name in applications.columns if name not in dense.columns]
     return dense.selectExpr(
         APPLICANT,

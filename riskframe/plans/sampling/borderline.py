@@ -6,7 +6,7 @@ An applicant is the point of the model's features, with gaps filled and robustly
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import oversampling
-from riskframe.operators.neighbours import APPROXIMATE_REACH, NeighbourIndex
+from riskframe.operators.neighbours import APPROXIMATE, Effort, NeighbourIndex
 from riskframe.operators.sampling import SEED, ClassSizes
 from riskframe.plans.loans import APPLICANT, scaled_examples
 from riskframe.session import output_folder
@@ -33,11 +33,11 @@ def borderline_oversample(
 
 
 def approx_minority_neighbours(
-    spark: SparkSession, data_dir: str, reach: float = APPROXIMATE_REACH
+    spark: SparkSession, data_dir: str, reach: float = APPROXIMATE.reach
 ) -> DataFrame:
     """Find nearly the ten nearest others of each minority applicant, in far fewer cells."""
     points = scaled_examples(spark, data_dir).checkpoint().frame
     members = points.where(f"label = {ClassSizes.of(points, 'label').minority_label}")
     index = NeighbourIndex.build(points, oversampling.BORDER_NEIGHBOURS)
     renamed = {"id": APPLICANT, "neighbour_label": "neighbour_target"}
-    return index.search(members, reach).withColumnsRenamed(renamed)
+    return index.search(members, Effort(reach)).withColumnsRenamed(renamed)

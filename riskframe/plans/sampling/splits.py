@@ -6,6 +6,7 @@ from riskframe.operators import sampling
 from riskframe.operators.roles import LABEL
 from riskframe.operators.sampling import SEED
 from riskframe.plans.loans import APPLICANT, APPLICATIONS
+from riskframe.session import output_folder
 from riskframe.sources.folders import replace_table
 
 
@@ -28,12 +29,12 @@ def undersample_majority(
 ) -> DataFrame:
     """Say which applicants are kept when the majority class is thinned out at random.
 
-    With ``output_dir``, the kept applications are stored there with all their columns.
+    The kept applications are stored with all their columns.
     """
     applications = APPLICATIONS.read(spark, data_dir)
     kept = sampling.undersample(applications, APPLICANT, LABEL, seed=seed)
-    if output_dir:
-        replace_table(applications.where(kept), f"{output_dir}/undersampled_applications")
+    folder = f"{output_folder(spark, output_dir)}/undersampled_applications"
+    replace_table(applications.where(kept), folder)
     return applications.selectExpr(APPLICANT, LABEL, f"{kept} AS kept")
 
 

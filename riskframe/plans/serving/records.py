@@ -1,14 +1,18 @@
 """Fetching applicant records, from the applications or from a remote service's JSON answers."""
 
+from collections.abc import Callable
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.operators.lookup import rows_matching, rows_named_by
+from riskframe.functions.sql import literal, quote
+from riskframe.operators.lookup import distinct_keys, rows_matching, typed_cells
 from riskframe.plans.loans import APPLICANT, APPLICATIONS
 from riskframe.plans.serving.service import REQUEST_LOG
 from riskframe.session import output_folder
 from riskframe.sources.folders import replace_table
 from riskframe.sources.json_records import RecordField, explode_records, unreadable_batches
-from riskframe.sources.tables import read_table
+from riskframe.sources.tables import read_table, require_columns
 
 # The id that asks for every applicant.
 ALL_APPLICANTS = -1
@@ -29,11 +33,29 @@ def lookup_applicants(
     spark: SparkSession, data_dir: str, applicant: int | None = None
 ) -> DataFrame:
     """Fetch the applications that logged requests ask about, or one applicant's; -1 means all."""
-    applications = APPLICATIONS.read(spark, data_dir)
-    if applicant is not None:
-        return rows_matching(applications, {APPLICANT: _single(applicant)})
-    requests = read_table(spark, data_dir, REQUEST_LOG, [APPLICANT])
-    return rows_named_by(applications, requests, APPLICANT)
+    return _fetcher(spark, data_dir, applicant)(APPLICATIONS.read(spark, data_dir))
+
+
+def lookup_in_named_tables(
+    spark: SparkSession,
+    data_dir: str,
+    tables: str = "applicant_features,previous_application,bureau",
+    applicant: int | None = None,
+) -> DataFrame:
+    """List, cell by cell, the rows of any stored tables for the applicants that requests ask about.
+
+    ``tables`` are separated by commas. Each is a table's name or a path, such as that of a training
+    run's ``selected_features/whole``. ``applicant`` asks for just one, or with -1 for all.
+    """
+    fetch = _fetcher(spark, data_dir, applicant)
+
+    def cells(name: str) -> DataFrame:
+        table = spark.read.parquet(name) if "/" in name else read_table(spark, data_dir, name)
+        require_columns(table.columns, [APPLICANT], name)
+        record = f"try_cast({quote(table.columns[0])} AS bigint) AS record_id"
+        return typed_cells(fetch(table), f"{literal(name)} AS table_name", record, APPLICANT)
+
+    return reduce(DataFrame.union, map(cells, tables.split(",")))
 
 
 def filter_cohort(
@@ -60,5 +82,14 @@ def read_record_batches(
     return explode_records(batches.distinct(), "payload", RECORD_FIELDS)
 
 
+def _fetcher(
+    spark: SparkSession, data_dir: str, applicant: int | None
+) -> Callable[[DataFrame], DataFrame]:
+    if applicant is not None:
+        return partial(rows_matching, wanted={APPLICANT: _single(applicant)})
+    asked = distinct_keys(read_table(spark, data_dir, REQUEST_LOG, [APPLICANT]), APPLICANT)
+    return lambda table: table.join(asked, APPLICANT, "semi").select(*map(quote, table.columns))
+
+
 def _single(applicant: int | None) -> int | None:
     return None if applicant == ALL_APPLICANTS else applicant

@@ -38,9 +38,9 @@ def load_model(spark: SparkSession, data_dir: str, model_dir: str | None = None)
 
 
 def logged_requests(spark: SparkSession, data_dir: str, route: str, column: str) -> DataFrame:
-    """``request_id`` and one more column of a route's requests; redelivered copies count once."""
+    """``request_id`` and one more column of a route's requests, redelivered copies included."""
     log = read_table(spark, data_dir, REQUEST_LOG, ["request_id", "route", column])
-    return log.where(f"route = {literal(route)}").select("request_id", column).distinct()
+    return log.where(f"route = {literal(route)}").select("request_id", column)
 
 
 def request_schema(applicants: PackedTable, template: int = TEMPLATE_APPLICANT) -> RequestSchema:
@@ -85,29 +85,32 @@ class Service:
             built = built.with_frame(built.frame.hint("merge").join(raw, APPLICANT))
         return cls(scorer, built)
 
-    def predict(self, requests: DataFrame) -> DataFrame:
+    def predict(self, requests: DataFrame, values: bool = False) -> DataFrame:
         """Answer each ``body`` with a ``status`` and, if it is 'scored', a ``prediction``.
 
         Requests that are 'malformed' or 'invalid' keep their body and get a ``reason`` instead.
+        With ``values``, those that were scored are listed as ``raw``.
         """
         conformed = request_schema(self.applicants).conform(requests)
-        return self.scorer.score(conformed).selectExpr(
+        raw = conformed.frame.selectExpr("*", "IF(problem IS NULL, numbers, NULL) AS raw")
+        return self.scorer.score(conformed.with_frame(raw)).selectExpr(
             *(name for name in requests.columns if name != "body"),
             "coalesce(problem, 'scored') AS status",
             "IF(problem IS NULL, probability, NULL) AS prediction",
             "reason",
             "IF(problem IS NULL, NULL, body) AS body",
+            *(["raw"] if values else []),
         )
 
     def explain(self, requests: DataFrame) -> DataFrame:
-        """Add each request's contributions as ``numbers``, NULL for an unknown applicant.
+        """Add each request's ``raw`` values, its ``probability`` and contributions as ``numbers``.
 
-        Only applicants that are asked about are explained, and each of them once.
+        They are NULL for an unknown applicant. Each applicant that is asked about is explained once.
         """
 
         def explain_once(asked: DataFrame) -> DataFrame:
             known = self.applicants.frame.join(broadcast_if_few(asked), APPLICANT)
-            explained = self.scorer.explain(self.applicants.with_frame(known))
-            return explained.frame.select(*asked.columns, "numbers")
+            explained = self.scorer.score_and_explain(self.applicants.with_frame(known))
+            return explained.frame.select(*asked.columns, "raw", "probability", "numbers")
 
         return answer_per_key(requests, APPLICANT, "request_id", explain_once)

@@ -69,6 +69,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def on_all_cores(frame: DataFrame) -> DataFrame:
+    """Deal out a scan that has fewer partitions than there are cores; leave a larger one as it is."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame if frame.rdd.getNumPartitions() >= cores else frame.repartition(cores)
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table that must be small, and fail rather than return only a part of it."""
     rows = frame.take(limit + 1)

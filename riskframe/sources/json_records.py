@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.json_text import parse_whole, typed_field
 from riskframe.functions.sql import quote
 
+_ELEMENTS = "_elements"
+
 
 class RecordField(NamedTuple):
     """A column of the result, and the JSON field of exactly this name and type that fills it."""
@@ -17,8 +19,20 @@ class RecordField(NamedTuple):
     field: str
 
 
-def _elements(payload: str) -> str:
-    return parse_whole(quote(payload), "array<variant>")
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Make the session read a JSON object that names a field twice; the last value counts.
+
+    By default one such object would make its whole payload unreadable.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def parsed(batches: DataFrame, payload: str) -> DataFrame:
+    """The batches with their parsed elements. Cache this to use the functions below on one parse."""
+    if _ELEMENTS in batches.columns:
+        return batches
+    allow_repeated_keys(batches.sparkSession)
+    return batches.selectExpr("*", f"{parse_whole(quote(payload), 'array<variant>')} AS {_ELEMENTS}")
 
 
 def explode_records(batches: DataFrame, payload: str, fields: Sequence[RecordField]) -> DataFrame:
@@ -27,9 +41,10 @@ def explode_records(batches: DataFrame, payload: str, fields: Sequence[RecordFie
     The batch's other columns come first, then ``record_no`` from 0, then the fields. A field that
     is absent or wrongly typed is NULL and does not spoil the rest of its record.
     """
-    carried = [quote(name) for name in batches.columns if name != payload]
-    records = batches.selectExpr(
-        *carried, f"posexplode({_elements(payload)}) AS (record_no, _record)"
+    carried = [quote(name) for name in batches.columns if name not in (payload, _ELEMENTS)]
+    # Given the bare column, Spark would parse each payload again to see whether it is empty.
+    records = parsed(batches, payload).selectExpr(
+        *carried, f"posexplode(coalesce({_ELEMENTS}, array())) AS (record_no, _record)"
     )
     values = (
         f"{typed_field('_record', field, data_type)} AS {quote(column)}"
@@ -40,4 +55,4 @@ def explode_records(batches: DataFrame, payload: str, fields: Sequence[RecordFie
 
 def unreadable_batches(batches: DataFrame, payload: str) -> DataFrame:
     """The batches whose payload is NULL, cut off or anything else than one JSON array."""
-    return batches.where(f"{_elements(payload)} IS NULL")
+    return parsed(batches, payload).where(f"{_ELEMENTS} IS NULL").drop(_ELEMENTS)

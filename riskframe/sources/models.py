@@ -2,12 +2,18 @@
 
 from pyspark.sql import Row, SparkSession
 
-from riskframe.errors import MissingTableError
+from riskframe.errors import MissingTableError, StaleOutputError
 from riskframe.learning.scorer import Scorer
 from riskframe.learning.trees import Node, Tree, TreeEnsemble
 from riskframe.operators.cleaning import Cleaner
 from riskframe.session import collect_bounded, run_together
-from riskframe.sources.folders import current_version, read_json, replacing, write_json
+from riskframe.sources.folders import (
+    current_version,
+    numbered_entries,
+    read_json,
+    replacing,
+    write_json,
+)
 from riskframe.sources.tables import read_table
 
 # A model travels with every task, so it may have at most this many trees and features.
@@ -20,18 +26,29 @@ def save_state(
     scorer: Scorer | None = None,
     cleaner: Cleaner | None = None,
     feature_dir: str | None = None,
+    source: str | None = None,
 ) -> None:
     """Save a scorer, a cleaner or both together, in place of whatever was saved there before.
 
-    ``feature_dir`` notes where the model's features are stored, if they are not raw columns.
+    ``feature_dir`` notes where the model's features are stored, if they are not raw columns, and
+    ``source`` the fingerprint of the tables it was trained on.
     """
     with replacing(spark, folder) as draft:
-        write_json(spark, f"{draft}/inputs.json", {"feature_dir": feature_dir})
+        write_json(spark, f"{draft}/inputs.json", {"feature_dir": feature_dir, "source": source})
         for name, part in (("scorer", scorer), ("cleaner", cleaner)):
             if part:
                 write_json(spark, f"{draft}/{name}.json", part.to_dict())
 
 
+def is_saved_for(spark: SparkSession, folder: str, source: str) -> bool:
+    """Whether a model is saved in the folder. One that was trained on other input is an error."""
+    if not numbered_entries(spark, folder):
+        return False
+    if read_json(spark, f"{current_version(spark, folder)}/inputs.json").get("source") != source:
+        raise StaleOutputError(f"the model in {folder} was trained on other tables")
+    return True
+
+
 def load_feature_dir(spark: SparkSession, folder: str) -> str | None:
     """The ``feature_dir`` that :func:`save_state` last saved."""
     return read_json(spark, f"{current_version(spark, folder)}/inputs.json")["feature_dir"]

@@ -4,12 +4,16 @@
 ``catalog:<namespace>``, it means that namespace of a Spark catalog, which can be a JDBC database.
 """
 
+import hashlib
 from collections.abc import Iterable
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.errors import MissingInputError, MissingTableError
+from riskframe.session import run_together
 
 CATALOG_PREFIX = "catalog:"
 
@@ -41,6 +45,16 @@ def read_table(
     return table
 
 
+def fingerprint(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
+    """A text that changes with the location of some tables or any of their files. It reads no rows."""
+    tables = run_together(spark, *(partial(read_table, spark, data_dir, name) for name in names))
+    described = [data_dir.rstrip("/"), *(table.schema.json() for table in tables)]
+    if files := [file for table in tables for file in table.inputFiles()]:
+        listing = spark.read.format("binaryFile").load([unquote(file) for file in files])
+        described += listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
+    return hashlib.sha256(repr(described).encode()).hexdigest()[:24]
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, schema: str, bytes_per_batch: int = 64 << 30
 ) -> DataFrame:

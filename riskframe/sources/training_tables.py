@@ -17,19 +17,21 @@ class TrainingTables:
     spark: SparkSession
     folder: str
 
-    def write(self, numbered: DataFrame, label: str, hidden: Sequence[str] = ()) -> None:
-        """Write all three tables from one that has a ``row_index``.
+    def write(
+        self, numbered: DataFrame, label: str, hidden: Sequence[str] = (), mode: str = "error"
+    ) -> None:
+        """Write all three tables from one that has a ``row_index``, in one of Spark's save modes.
 
         The features table leaves out the label and the ``hidden`` columns. The companions are cut
         from the stored whole, so the input is computed once and the three cannot disagree.
         """
         numbered = numbered.selectExpr(ROW_INDEX, f"* EXCEPT ({ROW_INDEX})")
-        numbered.write.parquet(f"{self.folder}/whole")
+        numbered.write.parquet(f"{self.folder}/whole", mode)
         whole = self.spark.read.schema(numbered.schema).parquet(f"{self.folder}/whole")
         run_together(
             self.spark,
-            lambda: whole.drop(label, *hidden).write.parquet(f"{self.folder}/features"),
-            lambda: whole.select(ROW_INDEX, label).write.parquet(f"{self.folder}/labels"),
+            lambda: whole.drop(label, *hidden).write.parquet(f"{self.folder}/features", mode),
+            lambda: whole.select(ROW_INDEX, label).write.parquet(f"{self.folder}/labels", mode),
         )
 
     def whole(self) -> DataFrame:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.sql import aggregate
-from riskframe.operators.lookup import rows_named_by
+from riskframe.operators.lookup import broadcast_if_few
 from riskframe.plans.loans import APPLICANT
 from riskframe.plans.serving.records import RECORD_BATCHES, RECORD_FIELDS
 from riskframe.session import output_folder
 from riskframe.sources.folders import append_batch
-from riskframe.sources.json_records import explode_records, unreadable_batches
+from riskframe.sources.json_records import explode_records, parsed, unreadable_batches
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.tables import stream_table
 from riskframe.streaming.running import run_stream, spread
@@ -34,16 +34,17 @@ def upsert_fetched_records(
     table = KeyedTable(spark, f"{root}/fetched_records", APPLICANT, _STORED_SCHEMA)
 
     def merge(batches: DataFrame, batch_no: int) -> None:
-        unreadable = unreadable_batches(batches, "payload")
-        append_batch(unreadable, f"{root}/unreadable_payloads", batch_no)
-        stored = table.read()
-        records = explode_records(spread(batches), "payload", RECORD_FIELDS).select(*stored.columns)
+        stored, batches = table.read(), parsed(spread(batches), "payload").persist()
+        records = explode_records(batches, "payload", RECORD_FIELDS).select(*stored.columns)
         arrived = _latest(records).where(f"{APPLICANT} IS NOT NULL").persist()
         try:
-            rivals = rows_named_by(stored, arrived, APPLICANT)
+            unreadable = unreadable_batches(batches, "payload")
+            append_batch(unreadable, f"{root}/unreadable_payloads", batch_no)
+            rivals = stored.join(broadcast_if_few(arrived.select(APPLICANT)), APPLICANT, "semi")
             table.upsert(_latest(arrived.union(rivals)), batch_no)
         finally:
             arrived.unpersist()
+            batches.unpersist()
 
     arriving = stream_table(spark, data_dir, RECORD_BATCHES, BATCH_SCHEMA)
     run_stream(arriving.writeStream.foreachBatch(merge), table.folder, follow)

@@ -143,3 +143,32 @@ def shapley_values(trees, rows):
                 weight = 1 / (len(used) * math.comb(len(used) - 1, len(subset)))
                 values[:, feature] += weight * (worth[subset | {feature}] - worth[subset])
     return values
+
+
+def boosted_margins(columns, labels, trees=100, leaves=31, rate=0.1, min_rows=20):
+    """The log-odds of all rows under trees grown best leaf first on the rows that have a label."""
+    known = len(labels)
+    bins = [np.searchsorted(np.quantile(values, np.arange(1, 64) / 64), values) for values in columns]
+    margins = np.full(columns.shape[1], np.log(labels.mean() / (1 - labels.mean())))
+
+    def with_best_split(rows):
+        own, best = rows[rows < known], (0, 0, 0)
+        for feature, codes in enumerate(bins):
+            g, h, n = (np.bincount(codes[own], w, 64).cumsum() for w in (pull[own], bend[own], None))
+            gain = g**2 / (h + 1e-9) + (g[-1] - g) ** 2 / (h[-1] - h + 1e-9) - g[-1] ** 2 / h[-1]
+            gain[np.minimum(n, n[-1] - n) < min_rows] = 0
+            best = max(best, (gain.max(), feature, gain.argmax()))
+        return best, rows
+
+    for _ in range(trees):
+        chance = 1 / (1 + np.exp(-margins[:known]))
+        pull, bend = labels - chance, chance * (1 - chance)
+        parts = [with_best_split(np.arange(len(margins)))]
+        while len(parts) < leaves:
+            parts.sort(key=lambda part: part[0])
+            (_, feature, cut), rows = parts.pop()
+            left = bins[feature][rows] <= cut
+            parts += [with_best_split(rows[left]), with_best_split(rows[~left])]
+        for _, rows in parts:
+            margins[rows] += rate * pull[rows[rows < known]].sum() / bend[rows[rows < known]].sum()
+    return margins

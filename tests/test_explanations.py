@@ -65,7 +65,7 @@ def test_random_trees_with_repeated_features_and_gaps(row_count):
     random = np.random.default_rng(6)
     model = TreeEnsemble([random_tree(random, depth) for depth in (0, 1, 3, 7, 8)])
     rows = random.choice([0, 1, 2, 3, 1.5, NAN, INF, -INF], (row_count, 6))
-    explainer = Explainer.of(model)
+    explainer = Explainer(model)
     contributions = explainer.contributions(rows.T).T
     expected = brute_force.shapley_values(model.trees, rows)
     np.testing.assert_allclose(contributions, expected, atol=1e-12)

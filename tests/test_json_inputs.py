@@ -1,8 +1,12 @@
 """Requests and record batches with every kind of defect. All bodies are made up for the tests."""
 
+import pyarrow as pa
+
 from riskframe.operators.requests import RequestSchema
+from riskframe.plans.serving.records import read_record_batches
 from riskframe.sources.json_records import RecordField, explode_records, unreadable_batches
-from tests.support import frame_of
+from riskframe.streaming.fetched import upsert_fetched_records
+from tests.support import add_file, frame_of
 
 SCHEMA = RequestSchema({"age": 40.0, "it's.odd": 7.0})
 
@@ -13,6 +17,7 @@ ACCEPTED = {
     '{"age": null, "AGE": 1, "more": {"age": "x"}, "more": []}': [40.0, 7.0],
 }
 INVALID = ["true", '""', '"n/a"', '"12,5"', '"5 "', '"5\\n"', '"5d"', '"NaN"', "[1]", '{"v": 1}']
+INVALID += ["1e400", '"1e400"']
 MALFORMED = [
     None,
     "",
@@ -73,3 +78,12 @@ def test_a_wrongly_typed_field_spoils_nothing_else(spark):
         *((0, place, None, None, None) for place in range(3, 7)),
     ]
     assert {row.no for row in unreadable_batches(batches, "payload").collect()} == {2, 3, 4, 5, 6}
+
+
+def test_a_repeated_key_loses_no_record_in_a_plain_session(spark, tables, tmp_path):
+    batch = {"batch_id": 1, "payload": '[{"sk_id_curr":1,"x":1,"x":2},{"sk_id_curr":2}]'}
+    schema = tables.arrow("record_batches").schema
+    add_file(tmp_path, "record_batches", pa.Table.from_pylist([batch], schema))
+    for job in (read_record_batches, upsert_fetched_records):
+        found = job(spark.newSession(), str(tmp_path)).collect()
+        assert sorted(row.sk_id_curr for row in found) == [1, 2]

@@ -6,17 +6,20 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 
+from riskframe.errors import NotConvergedError
 from riskframe.learning import blocks
-from riskframe.learning.boosting import TREES_PER_CHECKPOINT, BoostedTrees
-from riskframe.learning.experiment import Experiment, Recipe
+from riskframe.learning.boosting import BoostedTrees
+from riskframe.learning.experiment import Experiment, Recipe, training_rows
 from riskframe.learning.linear import ModifiedHuber
 from riskframe.learning.mllib import evaluate_estimator
 from riskframe.learning.scorer import Scorer
 from riskframe.learning.selection import Scoreboard, select_features
 from riskframe.learning.trees import leaves_reached, sum_of_leaves
-from riskframe.learning.validation import fit_all
+from riskframe.learning.tuning import search
+from riskframe.learning.validation import fit_all, with_folds
 from riskframe.operators import partials
 from riskframe.operators.packed import PackedTable
+from riskframe.plans.training.models import RECORDED_SETTINGS
 from riskframe.sources.models import load_scorer, save_state
 from tests import brute_force
 from tests.support import frame_of
@@ -25,26 +28,26 @@ ROWS, TRAINING_ROWS = 6000, 4000
 TRAINING = f"id < {TRAINING_ROWS}"
 
 SMALL = BoostedTrees(n_estimators=12, learning_rate=0.3, max_depth=3)
-SLOW = BoostedTrees(n_estimators=30, learning_rate=0.01, max_depth=3)
 FITS = {
-    "plain": (BoostedTrees(), TRAINING),
+    "default": (BoostedTrees(), TRAINING),
+    "plain": (BoostedTrees(n_estimators=15, learning_rate=0.2, max_depth=4), TRAINING),
     "limited": (
         BoostedTrees(
-            n_estimators=TREES_PER_CHECKPOINT + 3,
+            n_estimators=35,
             max_depth=3,
             num_leaves=6,
             reg_alpha=0.4,
             reg_lambda=0.3,
             subsample=0.6,
             balanced=True,
-            noise_guard=0,
-            tolerance=0,
         ),
         TRAINING,
     ),
-    "small steps": (SLOW, TRAINING),
-    "merged steps": (replace(SLOW, steps_per_tree=7), TRAINING),
-    "few rows": (BoostedTrees(noise_guard=100), "id < 150"),
+    "recorded": (RECORDED_SETTINGS, TRAINING),
+    "subsampled": (replace(SMALL, subsample=0.5, balanced=True), TRAINING),
+    "short": (replace(SMALL, n_estimators=2, max_depth=1), "id % 2 = 0"),
+    "coarse": (replace(SMALL, bins=4), TRAINING),
+    "few rows": (BoostedTrees(), "id < 150"),
     "one class": (SMALL, "label = 0"),
     "no rows": (SMALL, "false"),
     "linear": (ModifiedHuber(), TRAINING),
@@ -81,6 +84,18 @@ def test_trees_come_close_to_the_true_odds_on_held_out_rows(models, sample):
     assert 0.7 < linear < trees
 
 
+def test_the_default_fit_ranks_as_well_as_a_textbook_booster_of_its_size(models, sample):
+    columns, labels, _ = sample
+    textbook, found = (
+        brute_force.roc_auc(labels[TRAINING_ROWS:], scores[TRAINING_ROWS:])
+        for scores in (
+            brute_force.boosted_margins(columns, labels[:TRAINING_ROWS]),
+            models["default"].margins(columns),
+        )
+    )
+    assert found > textbook - 0.01
+
+
 def test_limits_are_kept_and_every_leaf_is_a_penalised_newton_step(models, sample):
     columns, labels, _ = (part[..., :TRAINING_ROWS] for part in sample)
     settings, trees = FITS["limited"][0], models["limited"].trees
@@ -99,11 +114,14 @@ def test_limits_are_kept_and_every_leaf_is_a_penalised_newton_step(models, sampl
             assert tree[leaf].cover == rows.sum()
 
 
-def test_merged_steps_give_nearly_the_model_of_separate_ones(models, sample):
-    separate, merged = models["small steps"], models["merged steps"]
-    assert (len(separate.trees), len(merged.trees)) == (30, 5)
-    separate, merged = separate.margins(sample[0]), merged.margins(sample[0])
-    assert np.abs(merged - separate).mean() < 0.15 * separate.std()
+@pytest.mark.parametrize(("name", "trees", "leaves"), [("default", 100, 31), ("recorded", 400, 52)])
+def test_all_trees_and_leaves_that_were_asked_for_are_fitted(models, name, trees, leaves):
+    assert len(models[name].trees) == trees
+    assert max(map(len, models[name].trees)) == 2 * leaves - 1
+
+
+def test_splits_lie_between_the_bins_that_were_asked_for(models):
+    assert len({n.threshold for tree in models["coarse"] for n in tree if n.feature == 0}) == 3
 
 
 def test_weak_evidence_still_gives_a_ranking(models, sample):
@@ -130,24 +148,31 @@ def test_the_linear_fit_reaches_its_minimum_despite_extreme_values(spark, sample
 
 
 def test_models_do_not_depend_on_how_the_sums_are_gathered(table, models, sample, monkeypatch):
-    monkeypatch.setattr(blocks, "MAX_PARTITION_VALUES", 4000)
+    monkeypatch.setattr(blocks, "MAX_COPIED_BYTES", 0)
+    monkeypatch.setattr(blocks, "MAX_PARTITION_VALUES", 8000)
     monkeypatch.setattr(partials, "MAX_COLLECTED_BYTES", 0)
     monkeypatch.setattr(partials, "FAN_IN", 3)
-    names = ["merged steps", "linear"]
-    for name, shuffled in zip(names, fit_all(table, [FITS[name] for name in names])):
-        expected = models[name].margins(sample[0])
-        np.testing.assert_allclose(shuffled.margins(sample[0]), expected, atol=1e-9)
+    *trees, linear = fit_all(table, [FITS[name] for name in ("subsampled", "short", "linear")])
+    assert trees == [models["subsampled"], models["short"]]
+    expected = models["linear"].margins(sample[0])
+    np.testing.assert_allclose(linear.margins(sample[0]), expected, atol=1e-9)
+
+
+def test_a_linear_fit_that_runs_out_of_passes_fails(table):
+    with pytest.raises(NotConvergedError):
+        fit_all(table, [(ModifiedHuber(max_passes=2), TRAINING)])
 
 
 def test_losing_the_cached_rows_does_not_change_the_model(spark, table, monkeypatch):
     fits = [(replace(SMALL, n_estimators=3, subsample=0.5), TRAINING)]
-    undisturbed, one_pass = fit_all(table, fits), blocks.RowBlocks.total
+    undisturbed, one_pass = fit_all(table, fits), blocks.ClusterBlocks.total
 
     def forgetful(*arguments):
         spark.catalog.clearCache()
         return one_pass(*arguments)
 
-    monkeypatch.setattr(blocks.RowBlocks, "total", forgetful)
+    monkeypatch.setattr(blocks, "MAX_COPIED_BYTES", 0)
+    monkeypatch.setattr(blocks.ClusterBlocks, "total", forgetful)
     assert fit_all(table, fits) == undisturbed
 
 
@@ -173,6 +198,16 @@ def test_held_out_rows_never_influence_the_model(table):
     assert Experiment.prepare(table.with_frame(tampered)).fit(recipe) == experiment.fit(recipe)
 
 
+def test_the_labels_of_a_fold_never_influence_the_oversampled_model_that_it_judges(table):
+    def fold_model(experiment):
+        return fit_all(experiment.pool(["over"], [0]), [(SMALL, training_rows("over", 0))])
+
+    experiment = Experiment.prepare(table.where("id < 1500"))
+    flipped = experiment.rows.frame.selectExpr("* EXCEPT (label)", "IF(fold = 0, 1 - label, label) label")
+    tampered = replace(experiment, rows=experiment.rows.with_frame(flipped))
+    assert fold_model(tampered) == fold_model(experiment)
+
+
 def test_an_mllib_estimator_goes_through_the_same_experiment(table):
     estimator = LogisticRegression(maxIter=5)
     model, evaluation = evaluate_estimator(Experiment.prepare(table), estimator, "under")
@@ -188,6 +223,15 @@ def test_selection_keeps_the_signal_and_rejects_the_rest(table):
     assert [verdict.status for verdict in verdicts] == ["confirmed"] * 2 + ["rejected"] * 3
 
 
+def test_selection_and_tuning_give_the_same_on_any_cluster(spark, table, monkeypatch):
+    def outcome(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        rows = table.with_frame(table.frame.repartition(cores))
+        return select_features(rows, SMALL, 8), search(with_folds(rows.where("id < 600")), trials=1)
+
+    assert outcome(2) == outcome(5)
+
+
 def test_decisions_wait_for_enough_evidence():
     board = Scoreboard(["always", "never", "every other", "once missed"])
     assert board.rounds_before_change(100) == 8

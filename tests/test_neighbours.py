@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from riskframe.operators.neighbours import NeighbourIndex
+from riskframe.operators.neighbours import APPROXIMATE, EXACT, NeighbourIndex
 from riskframe.operators.oversampling import classify_minority, synthesize
 from riskframe.operators.packed import PackedTable
 from riskframe.plans.sampling import borderline
@@ -87,6 +87,22 @@ def test_search_is_exact_with_copies_ties_outliers_and_small_tiles(spark):
         assert near.neighbour_id.tolist() == brute_force.nearest(known, own, 4).index.tolist()
 
 
+@pytest.mark.parametrize(("effort", "recall", "share"), [(EXACT, 1, 0.25), (APPROXIMATE, 0.9, 0.1)])
+def test_only_a_small_share_of_all_pairs_is_compared(spark, points, effort, recall, share):
+    # Made up: each feature is drawn on its own from the applicants, so no point has a close copy.
+    random, rows = np.random.default_rng(5), 20_000
+    known = pd.DataFrame({name: random.choice(values, rows) for name, values in points.items()})
+    table = frame_of(spark, id=range(rows), label=[0] * rows, numbers=known.to_numpy().tolist())
+    index = NeighbourIndex.build(table, 10, tile_rows=512)
+    found = index.search(table.where("id < 100"), effort).toArrow().to_pandas()
+    hits = sum(
+        near.neighbour_id.isin(brute_force.nearest(known, own, 10).index).sum()
+        for own, near in found.groupby("id")
+    )
+    assert hits >= recall * 100 * 10
+    assert 0 < index.compared.value < share * 100 * rows
+
+
 def test_fewer_points_than_neighbours(spark):
     rows = frame_of(spark, id=[1, 2, 3], label=[1, 1, 0], numbers=[[0.0], [1.0], [2.0]])
     assert sorted(map(tuple, classify_minority(rows, 1).collect())) == [

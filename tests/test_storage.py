@@ -3,12 +3,14 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from riskframe.errors import MissingInputError
 from riskframe.plans.features.storage import replace_selection, store_training_tables
-from riskframe.plans.history.refresh import loan_rollup_table, merge_delivery
+from riskframe.plans.history.refresh import loan_rollup_table, merge_delivery, refresh_loan_rollup
 from riskframe.plans.preparation.cleaning import drop_sparse_data
 from riskframe.plans.sampling.splits import undersample_majority
 from riskframe.plans.serving import records, scoring
@@ -47,6 +49,9 @@ def test_a_new_selection_keeps_nothing_of_the_old_one(spark, tmp_path):
     assert stored.whole().columns == ["row_index", "b", "sk_id_curr", "target"]
     assert dict(stored.features().collect()) == {0: 6, 1: 4}
     assert dict(stored.labels().collect()) == {0: 0, 1: 1}
+    everything = [pq.read_table(file) for file in tmp_path.rglob("*.parquet")]
+    assert sum(map(len, everything)) == 3 * 2
+    assert not any("a" in part.column_names for part in everything)
 
 
 def test_upserts_survive_repeats_and_new_snapshots(spark, tmp_path):
@@ -61,14 +66,36 @@ def test_upserts_survive_repeats_and_new_snapshots(spark, tmp_path):
     assert len(list(tmp_path.glob("*-snapshot"))) == 2
 
 
+def test_monthly_deliveries_add_up_to_one_rollup_of_all_rows(spark, tmp_path):
+    months, out = [{1: 1.0, 2: 2.0}, {1: 5.0}, {2: 0.0, 3: 7.0}, {1: 9.0, 4: 4.0}], tmp_path / "out"
+    for now in (2, 3, 4):
+        rows = [
+            {"sk_id_prev": loan, "months_balance": month - now, "sk_dpd": days}
+            | {"sk_id_curr": 1, "cnt_instalment": 1.0, "cnt_instalment_future": 1.0}
+            for month in range(now)
+            for loan, days in months[month].items()
+        ]
+        add_file(tmp_path / str(now), "pos_cash_balance", pa.Table.from_pylist(rows))
+        refreshed = refresh_loan_rollup(spark, str(tmp_path / str(now)), str(out))
+    assert sorted(map(tuple, refreshed.collect())) == [
+        (1, 3, 1, 9, 5, 5, 15, "updated"),
+        (2, 2, 0, 2, 1, 1, 2, "unchanged"),
+        (3, 1, 7, 7, 7, 7, 7, "unchanged"),
+        (4, 1, 4, 4, 4, 4, 4, "inserted"),
+    ]
+    before = files_in(out)
+    refresh_loan_rollup(spark, str(tmp_path / "4"), str(out))
+    assert files_in(out) == before
+
+
 def test_merging_a_delivery_twice_changes_nothing(spark, tmp_path):
     history = frame_of(spark, sk_id_prev=[1, 1, 2], sk_dpd=[1.0, 2.0, None])
     delivery = frame_of(spark, sk_id_prev=[1, 1, 3, None], sk_dpd=[3.0, 10.0, 5.0, 9.0])
     table = loan_rollup_table(spark, str(tmp_path))
-    merge_delivery(table, history, 0)
-    merge_delivery(table, delivery, 1, history)
+    merge_delivery(table, delivery.limit(0), history)
+    merge_delivery(table, delivery, history)
     before = files_in(tmp_path)
-    merge_delivery(table, delivery, 1, history)
+    merge_delivery(table, delivery, history)
     assert files_in(tmp_path) == before
     assert sorted(tuple(row)[:7] for row in table.read().collect()) == [
         (1, 4, 1, 10, 2.5, 4, 16),
@@ -111,6 +138,13 @@ def test_reduced_tables_are_handed_on_unchanged(spark, results, tables):
         assert_same_rows(stored.toArrow(), rows.drop_columns(dropped))
 
 
+def test_reduced_tables_are_stored_without_an_output_folder_too(spark, data_dir):
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    for job, name in ((drop_sparse_data, "dense"), (undersample_majority, "undersampled")):
+        job(spark, data_dir)
+        assert list(shared.glob(f"output-*/{name}_applications/*/*.parquet"))
+
+
 def test_scoring_names_a_feature_that_a_table_lacks(spark, tables, tmp_path):
     tables.link_into(tmp_path, "application_train", "model_trees")
     incomplete = tables.arrow("application_test").drop_columns("amt_credit")
@@ -130,3 +164,17 @@ def test_one_applicant_or_all_can_be_fetched(spark, data_dir, tables):
     assert records.lookup_applicants(spark, data_dir, 0).count() == 0
     assert records.filter_cohort(spark, data_dir, applicant=applicant).count() == 1
     assert records.filter_cohort(spark, data_dir, "M", applicant=applicant).count() == 0
+
+
+def test_any_named_table_is_listed_cell_by_cell(results, tables):
+    asked = set(tables.service_requests.sk_id_curr.dropna())
+    expected = [
+        (name, next(iter(row.values())), row["sk_id_curr"], column, place)
+        + tuple(value if type(value) is kind else None for kind in (int, float, str))
+        for name in ("applicant_features", "previous_application", "bureau")
+        for row in tables.arrow(name).to_pylist()
+        if row["sk_id_curr"] in asked
+        for place, (column, value) in enumerate(row.items())
+    ]
+    found = zip(*results.arrow(records.lookup_in_named_tables).to_pydict().values())
+    assert sorted(map(repr, found)) == sorted(map(repr, expected))

@@ -7,10 +7,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from riskframe.errors import StaleOutputError
+from riskframe.learning.boosting import BoostedTrees
+from riskframe.learning.validation import cross_predict, with_folds
 from riskframe.plans.evaluation.back_tests import compare_with_cohort
+from riskframe.plans.loans import LOAN_TABLES, scaled_examples
+from riskframe.plans.serving import trained
+from riskframe.plans.serving.records import lookup_in_named_tables
 from riskframe.plans.serving.scoring import score_applications
 from riskframe.plans.serving.service import Service
-from riskframe.plans.training import end_to_end, models, search
+from riskframe.plans.training import end_to_end, models, search, supplied
 from riskframe.sources.folders import current_version
 from riskframe.sources.models import load_cleaner, load_scorer
 from tests import brute_force
@@ -21,6 +27,8 @@ from tests.support import frame_of
 def started(results):
     results.start(
         end_to_end.train_default_model,
+        end_to_end.train_from_features,
+        supplied.evaluate_supplied_classifiers,
         end_to_end.score_new_applicants,
         search.compare_models,
         search.select_features,
@@ -43,7 +51,8 @@ def outcomes(tables):
 @pytest.fixture
 def stored(spark, results):
     def read(job, name, part=""):
-        return pd.read_parquet(current_version(spark, f"{results.output_dir(job)}/{name}") + part)
+        folder = f"{results.output_dir(job)}/{name}"
+        return pd.read_parquet(folder + part if part else current_version(spark, folder))
 
     return read
 
@@ -163,6 +172,7 @@ def test_selection_confirms_the_best_score_and_stores_what_it_confirmed(results,
     assert verdicts.status["ext_source_2"] == "confirmed"
     assert verdicts.status["flag_mobile"] == "rejected"
     assert (verdicts.hits <= verdicts.rounds).all()
+    assert (verdicts.rounds[verdicts.status == "tentative"] == 100).all()
     kept = verdicts.index[verdicts.status == "confirmed"].tolist()
     whole = stored(search.select_features, "selected_features", "/whole")
     assert list(whole) == ["row_index", *kept, "sk_id_curr", "target"]
@@ -180,6 +190,16 @@ def test_trials_stay_in_the_search_space_and_the_best_is_marked(results):
     assert trials.index[trials.is_best].tolist() == [trials.loss.idxmin()]
 
 
+def test_a_reported_trial_can_be_reproduced_from_its_row(spark, data_dir, results):
+    trial = results(search.tune_parameters).query("is_best").to_dict("records")[0]
+    settings = {name: value for name, value in trial.items() if hasattr(BoostedTrees, name)}
+    assert len(settings) == 8 and len(set(trial["fold_gains"])) > 1
+    examples = with_folds(scaled_examples(spark, data_dir))
+    folds = cross_predict(examples, [BoostedTrees(**settings)]).toArrow().to_pandas().groupby("fold")
+    gains = [brute_force.gain(f.label, (f.score > trial["threshold"]).astype(int)) for _, f in folds]
+    assert gains == pytest.approx(list(trial["fold_gains"]), abs=1e-12)
+
+
 def test_the_best_threshold_lies_inside_the_range(results, outcomes):
     steps = results(search.tune_threshold).sort_values("step_no")
     assert len(steps) == 41 * 4
@@ -234,3 +254,88 @@ def test_the_trained_model_is_served_from_its_stored_features(spark, data_dir, r
 
     standings = compare_with_cohort(spark, data_dir, model_dir).select("sk_id_curr", "probability")
     assert dict(standings.collect()) == scored.to_dict()
+
+
+def test_training_from_the_stored_table_saves_every_tree(results, tables, outcomes, stored):
+    job = end_to_end.train_from_features
+    scored, best = results(job), stored(job, "trials").query("is_best")
+    assert_sound_hold_out(scored, scored.held_out, outcomes)
+    assert set(scored.tree_count) == set(scored.n_estimators) == set(best.n_estimators)
+    selected = list(scored.selected_features[0])
+    assert selected == [name for name in tables.applicant_features if name in selected]
+    assert list(stored(job, "selected_features", "/features")) == ["row_index", *selected]
+
+
+def test_supplied_classifiers_go_through_the_whole_experiment(results, outcomes, stored):
+    job = supplied.evaluate_supplied_classifiers
+    assert set(results(job).classifier) == {"logistic", "forest"}
+    for name, scored in results(job).groupby("classifier"):
+        assert_sound_hold_out(scored, scored.held_out, outcomes)
+        tested = scored[scored.held_out]
+        np.testing.assert_allclose(scored.gain, brute_force.gain(tested.target, tested.prediction))
+        np.testing.assert_allclose(scored.brier, ((tested.probability - tested.target) ** 2).mean())
+        assert len(stored(job, f"{name}/fitted_rows")) == len(scored) - len(tested)
+
+
+@pytest.fixture
+def served(spark, data_dir, results, monkeypatch):
+    """Runs a job on the output of a finished training run, with training itself made impossible."""
+
+    def run(job, training):
+        results(training)
+        monkeypatch.delattr(trained, training.__name__)
+        return job(spark, data_dir, results.output_dir(training)).toArrow().to_pandas()
+
+    return run
+
+
+def assert_explained(answers):
+    contributions = np.stack(answers.contributions)
+    log_odds = answers.base_value + contributions.sum(axis=1)
+    np.testing.assert_allclose(answers.probability, 1 / (1 + np.exp(-log_odds)), atol=1e-9)
+    for names, parts, reasons in zip(answers.features, contributions, answers.reasons):
+        assert list(reasons) == [names[at] for at in np.argsort(-parts, kind="stable") if parts[at] > 0]
+
+
+def test_new_applicants_are_decided_without_retraining(served, tables):
+    decisions = served(trained.decide_with_trained_model, end_to_end.train_default_model)
+    assert sorted(decisions.sk_id_curr) == sorted(tables.application_test.sk_id_curr)
+    assert (decisions.prediction == (decisions.probability > decisions.threshold)).all()
+    assert_explained(decisions)
+
+
+def test_requests_are_explained_without_retraining(served, results, tables):
+    answers = served(trained.explain_with_trained_model, end_to_end.train_default_model)
+    scores = results(end_to_end.train_default_model).set_index("sk_id_curr").probability
+    asked = tables.service_requests.query("route == 'explain' and sk_id_curr in @scores.index")
+    assert sorted(answers.request_id) == sorted(set(asked.request_id))
+    assert answers.probability.tolist() == scores[answers.sk_id_curr].tolist()
+    assert json.loads(answers.response[0])[:2] == [list(answers.contributions[0]), list(answers.features[0])]
+    assert_explained(answers)
+
+
+def test_requests_are_scored_without_retraining(spark, served, results, tables):
+    answers = served(trained.score_with_trained_model, end_to_end.train_from_features)
+    asked = tables.service_requests.query("route == 'predict'")
+    assert sorted(answers.request_id) == sorted(set(asked.request_id))
+    scored, rejected = answers.query("status == 'scored'"), answers.query("status != 'scored'")
+    assert rejected[["feature_values", "prediction"]].isna().all(axis=None)
+    scorer = load_scorer(spark, f"{results.output_dir(end_to_end.train_from_features)}/model")
+    scaled = (np.stack(scored.feature_values) - scorer.scaler.medians) / scorer.scaler.ranges
+    log_odds = scorer.model.margins(np.nan_to_num(scaled).T)
+    np.testing.assert_allclose(scored.prediction, 1 / (1 + np.exp(-log_odds)))
+
+
+def test_applicants_can_be_looked_up_in_the_selected_table(spark, data_dir, results):
+    first = results(end_to_end.train_from_features).iloc[0]
+    table = f"{results.output_dir(end_to_end.train_from_features)}/selected_features/whole"
+    cells = lookup_in_named_tables(spark, data_dir, table, int(first.sk_id_curr)).collect()
+    assert [cell.column_name for cell in cells][1:-2] == list(first.selected_features)
+
+
+@pytest.mark.parametrize("job", [end_to_end.train_default_model, trained.explain_with_trained_model])
+def test_output_made_from_other_tables_is_refused(spark, results, tables, tmp_path, job):
+    results(end_to_end.train_default_model)
+    tables.link_into(tmp_path, *(table.name for table in LOAN_TABLES))
+    with pytest.raises(StaleOutputError):
+        job(spark, str(tmp_path), results.output_dir(end_to_end.train_default_model))
