@@ -59,8 +59,9 @@ class Vocabulary:
     def look_up(self, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
         """Each token's symbol, and its place among the frequent tokens or else -1."""
         places = pc.index_in(tokens.spellings(), self.frequent).fill_null(-1).to_numpy()
-        own = (places >= 0) & (places < OWN_SYMBOLS)
-        return np.where(own, places, _shared_symbols(tokens)), places
+        symbols, sharing = places.astype(int), np.flatnonzero((places < 0) | (places >= OWN_SYMBOLS))
+        symbols[sharing] = _shared_symbols(tokens, sharing)
+        return symbols, places
 
 
 @dataclass(frozen=True)
@@ -144,11 +145,12 @@ def _tokens(column: pa.Array) -> Words:
     return Words(words.data, starts, lengths, offsets_of(words.counts + 1))
 
 
-def _shared_symbols(tokens: Words) -> np.ndarray:
-    """A class by each token's first two bytes, and a member of it by the last two."""
-    edge = np.minimum(tokens.lengths, 2)
-    first = scramble(tokens.eight_bytes(tokens.starts, edge)) % ((SYMBOLS - OWN_SYMBOLS) // FAN_OUT)
-    last = scramble(tokens.eight_bytes(tokens.starts + tokens.lengths - edge, edge)) % FAN_OUT
+def _shared_symbols(tokens: Words, chosen: np.ndarray) -> np.ndarray:
+    """A class by each chosen token's first two bytes, and a member of it by the last two."""
+    starts, lengths = tokens.starts[chosen], tokens.lengths[chosen]
+    edge = np.minimum(lengths, 2)
+    first = scramble(tokens.eight_bytes(starts, edge)) % ((SYMBOLS - OWN_SYMBOLS) // FAN_OUT)
+    last = scramble(tokens.eight_bytes(starts + lengths - edge, edge)) % FAN_OUT
     return (OWN_SYMBOLS + first * FAN_OUT + last).astype(np.int64)
 
 
@@ -156,9 +158,9 @@ def _count_tokens(batches: Batches) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, 8 << 20):
         tokens = _tokens(chunk["text"])
         encoded = tokens.spellings().dictionary_encode()
-        numbers, symbols = encoded.indices.to_numpy(), np.zeros(len(encoded.dictionary), np.int64)
-        symbols[numbers] = _shared_symbols(tokens)
-        seen = np.bincount(numbers)
+        numbers, examples = encoded.indices.to_numpy(), np.zeros(len(encoded.dictionary), int)
+        examples[numbers] = np.arange(len(numbers))
+        symbols, seen = _shared_symbols(tokens, examples), np.bincount(numbers)
         yield pa.record_batch({"token": encoded.dictionary, "symbol": symbols, "seen": seen})
 
 

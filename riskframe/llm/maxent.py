@@ -64,23 +64,29 @@ class MaxEntropy:
             while start < len(symbols):
                 part = slice(start, start + batch)
                 gradient = model.gradient(symbols[part], contexts[:, part])
-                squares += gradient * gradient
-                model.weights[...] += rate * gradient / np.sqrt(squares)
+                for table in np.ndindex(gradient.shape[:2]):
+                    squares[table] += np.square(gradient[table])
+                    gradient[table] /= np.sqrt(squares[table])
+                    model.weights[table] -= rate * gradient[table]
                 start, batch = part.stop, min(batch + batch // 8, MAX_BATCH)
         return model.weights - self.weights
 
     def gradient(self, symbols: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-        """Observed minus expected feature counts: the gradient of the log-likelihood."""
-        gradient = np.zeros((2, len(TEMPLATES), FAN_OUT, self.weights.shape[2]), np.float32)
-        for start in range(0, len(symbols), 4 * MIN_BATCH):
-            part = slice(start, start + 4 * MIN_BATCH)
+        """Expected minus observed feature counts: the gradient of the negative log-likelihood."""
+        # Two outcomes are added at a time, as one complex number.
+        pairs, within_row = FAN_OUT // 2, np.tile(np.arange(FAN_OUT // 2), MIN_BATCH)
+        sums = np.zeros((2, len(TEMPLATES), self.weights.shape[2] * pairs), np.complex64)
+        for start in range(0, len(symbols), MIN_BATCH):
+            part = slice(start, start + MIN_BATCH)
             factors = self._factors(symbols[part], contexts[:, part])
-            for tables, (rows, chances, seen) in zip(gradient, factors):
+            for tables, (rows, chances, seen) in zip(sums, factors):
                 chances[np.arange(len(seen)), seen] -= 1
-                for outcome, surplus in enumerate(chances.T.copy()):
-                    for table, row in zip(tables, rows):
-                        np.subtract.at(table[outcome], row, surplus)
-        return gradient.swapaxes(2, 3).copy()
+                surplus = chances.view(np.complex64).ravel()
+                for table, row in zip(tables, rows):
+                    cells = (row * pairs).repeat(pairs)
+                    cells += within_row[: len(cells)]
+                    np.add.at(table, cells, surplus)
+        return sums.view(np.float32).reshape(self.weights.shape)
 
     def _factors(
         self, symbols: np.ndarray, contexts: np.ndarray
