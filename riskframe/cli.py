@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -47,21 +48,23 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """All public functions of the job modules that turn a session and a folder into a table."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and _is_job(function)
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES
+) -> None:
     """Run one job and print its first rows. With ``--output-dir``, store its whole result too."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs(modules)).parse_args(arguments))
     name, data_dir, output_dir = (options.pop(key) for key in ("job", "data_dir", "output_dir"))
-    job = jobs()[name]
+    job = jobs(modules)[name]
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = output_dir
     result = job(build_session(), data_dir, **options)
@@ -79,10 +82,10 @@ def _is_job(function: Callable) -> bool:
     )
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("riskframe", description="Credit-risk jobs on Spark.")
+def _parser(offered: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("riskframe", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         _, source, *parameters = inspect.signature(job).parameters.values()

@@ -28,9 +28,10 @@ def parse_whole(text: str, data_type: str) -> str:
 
 
 def decimal_number(text: str) -> str:
-    """The double that the text spells, or NULL unless it is a decimal number that a double holds."""
+    """The finite double that the text spells, or NULL if it is no such decimal number."""
     number = f"try_cast({text} AS double)"
-    return f"IF({text} RLIKE {literal(_DECIMAL_NUMBER)} AND abs({number}) < {INFINITY}, {number}, NULL)"
+    usable = f"{text} RLIKE {literal(_DECIMAL_NUMBER)} AND abs({number}) < {INFINITY}"
+    return f"IF({usable}, {number}, NULL)"
 
 
 def typed_field(record: str, field: str, data_type: str) -> str:

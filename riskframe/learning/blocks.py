@@ -1,11 +1,13 @@
 """Training rows in blocks of NumPy arrays, on which many models are fitted at once.
 
 Cross-validation, tuning and feature selection fit dozens of models on overlapping rows, and each
-step of a fit needs only sums over its rows. There are two plans for that, which give the same models:
+step of a fit needs only sums over its rows. There are two plans for that, which give the same
+models:
 
-- The rows stay cached across the cluster, and one Spark job per step adds up the sums of all models.
-- Rows that are counted to be under ``MAX_COPIED_BYTES`` are copied to one task per model, which then
-  takes all its steps without a job for each.
+- The rows stay cached across the cluster, and one Spark job per step adds up the sums of all
+  models.
+- Rows that are counted to be under ``MAX_COPIED_BYTES`` are copied to one task per model, which
+  then takes all its steps without a job for each.
 
 How rows fall into blocks depends on the rows alone, never on the cluster.
 """
@@ -53,7 +55,7 @@ Measure = Callable[[Block], Iterator[tuple[int, Sums]]]
 
 
 class Blocks(Protocol):
-    """What a learner can do with its rows. ``update`` is worth its cost every ``update_every`` steps."""
+    """What a learner can do with its rows. An update pays off every ``update_every`` steps."""
 
     update_every: int
 

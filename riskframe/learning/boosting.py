@@ -28,7 +28,7 @@ _GRID = 2.0**-20
 # A gain below this is rounding noise.
 _MIN_GAIN = 1e-9
 
-# Histograms are filled and searched in pieces of about this many cells, which stay in the CPU cache.
+# Histograms are filled and searched in pieces of about this many cells, which fit the CPU cache.
 _PIECE = 1 << 15
 
 
@@ -36,9 +36,9 @@ _PIECE = 1 << 15
 class BoostedTrees:
     """Settings of one fit. It has ``n_estimators`` trees, or fewer only if no split remains.
 
-    Trees grow by level, the most gainful splits first, until they reach a limit. Candidate splits lie
-    between ``bins`` quantile ranges of each feature, 256 at most. ``subsample`` is the share of rows
-    that choose a tree's splits; its leaf values are a Newton step over all rows.
+    Trees grow by level, the most gainful splits first, until they reach a limit. Candidate splits
+    lie between ``bins`` quantile ranges of each feature, 256 at most. ``subsample`` is the share of
+    rows that choose a tree's splits; its leaf values are a Newton step over all rows.
     """
 
     n_estimators: int = 100
@@ -128,7 +128,7 @@ def boost(blocks: Blocks, fits: list[Fit], edges: Sequence[np.ndarray]) -> list[
     growers = dict(enumerate(map(_Grower, fits)))
     while running := {at: grower for at, grower in growers.items() if grower.start_tree()}:
         while orders := {at: grower.order() for at, grower in running.items() if grower.wanted}:
-            cells = sum(len(o.wanted) * len(o.fit.columns) * o.fit.settings.bins for o in orders.values())
+            cells = sum(order.cells for order in orders.values())
             for at, sums in blocks.total(partial(_histograms, orders), 16 * cells).items():
                 running[at].split(*sums)
         orders = {at: grower.order() for at, grower in running.items()}
@@ -151,6 +151,10 @@ class _Order(NamedTuple):
     nodes: Tree
     wanted: list[int]
 
+    @property
+    def cells(self) -> int:
+        return len(self.wanted) * len(self.fit.columns) * self.fit.settings.bins
+
 
 class _Grower:
     """The progress of one fit. ``unstored`` trees are not yet in the margins of the blocks."""
@@ -186,7 +190,8 @@ class _Grower:
         self.wanted, self._siblings, self._parents = [], [], (rows[chosen], sums[chosen])
         for slot in chosen.tolist():
             left, right = len(self.nodes), len(self.nodes) + 1
-            column, cut, gain = self.fit.columns[features[slot]], int(cuts[slot]), float(gains[slot])
+            column = self.fit.columns[features[slot]]
+            cut, gain = int(cuts[slot]), float(gains[slot])
             self.nodes[leaves[slot]] = Node(0, 0.0, column, cut, False, left, right, gain)
             self.nodes += [Node()] * 2
             self.wanted.append(left if left_lighter[slot] else right)
@@ -220,7 +225,9 @@ class _Grower:
 
         trees = self.trees or [[Node(cover=max(sum(self.fit.sizes), 1))]]
         offsets = [self.fit.prior, *[0.0] * len(trees)]
-        return TreeEnsemble([finished(n, offset) for n in tree] for tree, offset in zip(trees, offsets))
+        return TreeEnsemble(
+            [finished(node, offset) for node in tree] for tree, offset in zip(trees, offsets)
+        )
 
 
 def _soft_threshold(gradient: np.ndarray, settings: BoostedTrees) -> np.ndarray:
@@ -238,13 +245,14 @@ def _loss_drop(sums: np.ndarray, settings: BoostedTrees) -> np.ndarray:
 
 
 def _best_splits(rows: np.ndarray, sums: np.ndarray, settings: BoostedTrees) -> Sums:
-    """Per leaf: the best gain, its feature, the last bin that goes left, and if that side is lighter."""
+    """Per leaf: the best gain, its feature, its last left bin, and whether the left is lighter."""
     found, step = [], max(_PIECE // sums[0].size, 1)
     for start in range(0, len(rows), step):
         left = sums[start : start + step].cumsum(axis=2)
         whole = left[:, :1, -1:]
         right, slots = whole - left, np.arange(len(left))
-        gain = _loss_drop(left, settings) + _loss_drop(right, settings) - _loss_drop(whole, settings)
+        gain = _loss_drop(left, settings) + _loss_drop(right, settings)
+        gain -= _loss_drop(whole, settings)
         # Rows are not counted per bin; a side's share of the curvature stands in for its rows.
         least = whole.imag * settings.min_leaf_rows / rows[start : start + step, None, None]
         gain *= np.minimum(left.imag, right.imag) >= np.maximum(least, _GRID)
@@ -255,7 +263,8 @@ def _best_splits(rows: np.ndarray, sums: np.ndarray, settings: BoostedTrees) ->
 
 def _margins(at: int, order: _Order, block: Block) -> np.ndarray:
     """The current log-odds of all rows of a block under one model."""
-    stored = np.full(len(block.ids), order.fit.prior) if block.margins is None else block.margins[at]
+    fresh = block.margins is None
+    stored = np.full(len(block.ids), order.fit.prior) if fresh else block.margins[at]
     return sum_of_leaves(order.unstored, block.columns, stored)
 
 
@@ -277,7 +286,7 @@ def _on_grid(values: np.ndarray, grid: float) -> np.ndarray:
 
 
 def _leaf_sums(orders: dict[int, _Order], block: Block) -> Iterator[tuple[int, Sums]]:
-    """Per leaf: its rows, their derivatives on the grid, and what is left of those on a finer one."""
+    """Per leaf: its rows, their derivatives on the grid, and the remainders on a finer one."""
     for at, order in orders.items():
         rows = np.flatnonzero(block.members[order.fit.row_set])
         leaves = leaves_reached(order.nodes, block.columns)[rows].astype(np.intp)

@@ -53,13 +53,14 @@ class Scorer:
     def score_and_explain(self, table: PackedTable) -> PackedTable:
         """:meth:`explain`, with the columns of :meth:`score` beside the contributions."""
         explained = self.explain(table)
-        parts = explained.frame.selectExpr("* EXCEPT (numbers)", "numbers AS _parts", "raw AS numbers")
+        parts = explained.frame.selectExpr("* EXCEPT (numbers)", "numbers _parts", "raw numbers")
         scored = self.score(explained.with_frame(parts))
         return explained.with_frame(scored.withColumnRenamed("_parts", "numbers"))
 
     def renamed(self, features: list[str]) -> "Scorer":
         """The same model under other names for its features."""
-        return replace(self, features=features, scaler=self.scaler and replace(self.scaler, names=features))
+        scaler = self.scaler and replace(self.scaler, names=features)
+        return replace(self, features=features, scaler=scaler)
 
     @property
     def explainer(self) -> Explainer:

@@ -37,7 +37,8 @@ def contingency_tables(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     bands = parallelism(frame.sparkSession)
     rows = _margin(counts, "a").selectExpr("*", f"pmod(hash(value_a), {bands}) AS band")
     cols = _margin(counts, "b").selectExpr("*", f"explode(sequence(0, {bands - 1})) AS band")
-    grid = rows.join(cols, [*_PAIR, "band"]).selectExpr(*_PAIR, "value_a", "value_b", "0L AS row_count")
+    grid = rows.join(cols, [*_PAIR, "band"])
+    grid = grid.selectExpr(*_PAIR, "value_a", "value_b", "0L AS row_count")
     cells = grid.unionByName(counts)
     return aggregate(cells, [*_PAIR, "value_a", "value_b"], "sum(row_count) AS row_count")
 

@@ -32,11 +32,13 @@ def distinct_keys(mentions: DataFrame, key: str) -> DataFrame:
 
 
 def typed_cells(table: DataFrame, *carried: str) -> DataFrame:
-    """One row per cell, with its column's name and place and the value in the column for its type."""
+    """One row per cell: its column's name and place, and its value in the column for its type."""
 
     def values(kind: type[DataType] | None, sql_type: str) -> str:
         def fits(field: StructField) -> bool:
-            return isinstance(field.dataType, kind) if kind else not isinstance(field.dataType, NumericType)
+            if kind is None:
+                return not isinstance(field.dataType, NumericType)
+            return isinstance(field.dataType, kind)
 
         own = (f"CAST({quote(f.name) if fits(f) else 'NULL'} AS {sql_type})" for f in table.schema)
         return array_of(own, sql_type)

@@ -71,7 +71,7 @@ def _for_each(count: int, body: str) -> str:
 
 
 def _count(rows: DataFrame, categories: int) -> DataFrame:
-    """Without numbers there is no median, and counts suffice. The -1 of every row counts the rows."""
+    """Without numbers there is no median, so counts suffice. Every row's -1 counts the rows."""
     cells = rows.selectExpr("key", "explode(concat(categories, array(-1))) AS at").dropna()
     counts = aggregate(cells, ["key", "at"], "count(*) AS entry")
     return aggregate(counts, ["key"], f"{_BY_POSITION} AS seen").selectExpr(

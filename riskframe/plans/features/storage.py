@@ -49,14 +49,17 @@ class FeatureStore:
                 numbered = training.with_frame(number_rows(training.frame, APPLICANT, ROW_INDEX))
                 TrainingTables(self.spark, draft).write(numbered.wide(RESERVED_COLUMNS), LABEL)
 
-            writes = (partial(h.frame.write.parquet, f"{draft}/history{i}") for i, h in enumerate(histories))
+            writes = (
+                partial(history.frame.write.parquet, f"{draft}/history{i}")
+                for i, history in enumerate(histories)
+            )
             run_together(self.spark, write_tables, *writes)
             inputs = {"source": source, "histories": [history.names for history in histories]}
             folders.write_json(self.spark, f"{draft}/inputs.json", inputs)
             folders.write_json(self.spark, f"{draft}/cleaner.json", cleaner.to_dict())
 
     def is_built_from(self, source: str) -> bool:
-        """Whether the store exists. One that was built from tables with another fingerprint is an error."""
+        """Whether the store exists. One that was built from other tables is an error."""
         if not folders.exists(self.spark, self.folder):
             return False
         if folders.read_json(self.spark, f"{self.folder}/inputs.json")["source"] != source:

@@ -12,8 +12,9 @@ from riskframe.operators.packed import PackedTable
 from riskframe.operators.requests import RequestSchema
 from riskframe.operators.roles import LABEL
 from riskframe.operators.skew import answer_per_key
+from riskframe.plans.features.build import raw_features
 from riskframe.plans.features.storage import FeatureStore
-from riskframe.plans.loans import APPLICANT, APPLICATIONS
+from riskframe.plans.loans import APPLICANT, APPLICATIONS, LoanTable
 from riskframe.sources.models import load_feature_dir, load_scorer, read_model_tables
 from riskframe.sources.tables import read_table
 
@@ -37,6 +38,19 @@ def load_model(spark: SparkSession, data_dir: str, model_dir: str | None = None)
     return read_model_tables(spark, data_dir, SERVICE_THRESHOLD)
 
 
+def model_inputs(
+    spark: SparkSession, data_dir: str, table: LoanTable, scorer: Scorer, model_dir: str | None
+) -> PackedTable:
+    """Every applicant of a table with a model's features: raw, or built as in training."""
+    feature_dir = model_dir and load_feature_dir(spark, model_dir)
+    if not feature_dir:
+        raw = table.read(spark, data_dir, scorer.features)
+        return PackedTable.of_columns(raw, scorer.features, [APPLICANT])
+    store = FeatureStore(spark, feature_dir)
+    built = store.cleaner.clean(raw_features(table.read(spark, data_dir), store.histories()))
+    return built.with_frame(built.frame.select(APPLICANT, "numbers")).select(scorer.features)
+
+
 def logged_requests(spark: SparkSession, data_dir: str, route: str, column: str) -> DataFrame:
     """``request_id`` and one more column of a route's requests, redelivered copies included."""
     log = read_table(spark, data_dir, REQUEST_LOG, ["request_id", "route", column])
@@ -105,7 +119,8 @@ class Service:
     def explain(self, requests: DataFrame) -> DataFrame:
         """Add each request's ``raw`` values, its ``probability`` and contributions as ``numbers``.
 
-        They are NULL for an unknown applicant. Each applicant that is asked about is explained once.
+        They are NULL for an unknown applicant. Each applicant that is asked about is explained
+        once.
         """
 
         def explain_once(asked: DataFrame) -> DataFrame:

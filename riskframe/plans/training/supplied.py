@@ -37,8 +37,8 @@ def evaluate_supplied_classifiers(
 ) -> DataFrame:
     """Split, scale, cross-validate, fit and test any MLlib classifiers that give probabilities.
 
-    ``sampling`` is 'none', 'under' or 'over'. Each classifier's folder gets its model with the scaling,
-    its reports and the rows it was fitted on. Returns every applicant's score under each.
+    ``sampling`` is 'none', 'under' or 'over'. Each classifier's folder gets its model with the
+    scaling, its reports and the rows it was fitted on. Returns every applicant's score under each.
     """
     folder = output_folder(spark, output_dir)
     features = stored_features(read_table(spark, data_dir, FEATURE_TABLE))

@@ -70,7 +70,7 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def on_all_cores(frame: DataFrame) -> DataFrame:
-    """Deal out a scan that has fewer partitions than there are cores; leave a larger one as it is."""
+    """Deal out a scan that has fewer partitions than there are cores, and no other."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
     return frame if frame.rdd.getNumPartitions() >= cores else frame.repartition(cores)
 

@@ -28,11 +28,12 @@ def allow_repeated_keys(spark: SparkSession) -> None:
 
 
 def parsed(batches: DataFrame, payload: str) -> DataFrame:
-    """The batches with their parsed elements. Cache this to use the functions below on one parse."""
+    """The batches with their elements. Cache this to share one parse among the functions below."""
     if _ELEMENTS in batches.columns:
         return batches
     allow_repeated_keys(batches.sparkSession)
-    return batches.selectExpr("*", f"{parse_whole(quote(payload), 'array<variant>')} AS {_ELEMENTS}")
+    elements = parse_whole(quote(payload), "array<variant>")
+    return batches.selectExpr("*", f"{elements} AS {_ELEMENTS}")
 
 
 def explode_records(batches: DataFrame, payload: str, fields: Sequence[RecordField]) -> DataFrame:

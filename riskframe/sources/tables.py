@@ -46,7 +46,7 @@ def read_table(
 
 
 def fingerprint(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
-    """A text that changes with the location of some tables or any of their files. It reads no rows."""
+    """A text that changes with the tables' location or any of their files. It reads no rows."""
     tables = run_together(spark, *(partial(read_table, spark, data_dir, name) for name in names))
     described = [data_dir.rstrip("/"), *(table.schema.json() for table in tables)]
     if files := [file for table in tables for file in table.inputFiles()]:

@@ -148,13 +148,14 @@ def shapley_values(trees, rows):
 def boosted_margins(columns, labels, trees=100, leaves=31, rate=0.1, min_rows=20):
     """The log-odds of all rows under trees grown best leaf first on the rows that have a label."""
     known = len(labels)
-    bins = [np.searchsorted(np.quantile(values, np.arange(1, 64) / 64), values) for values in columns]
+    bins = [np.searchsorted(np.quantile(own, np.arange(1, 64) / 64), own) for own in columns]
     margins = np.full(columns.shape[1], np.log(labels.mean() / (1 - labels.mean())))
 
     def with_best_split(rows):
         own, best = rows[rows < known], (0, 0, 0)
         for feature, codes in enumerate(bins):
-            g, h, n = (np.bincount(codes[own], w, 64).cumsum() for w in (pull[own], bend[own], None))
+            weights = pull[own], bend[own], None
+            g, h, n = (np.bincount(codes[own], w, 64).cumsum() for w in weights)
             gain = g**2 / (h + 1e-9) + (g[-1] - g) ** 2 / (h[-1] - h + 1e-9) - g[-1] ** 2 / h[-1]
             gain[np.minimum(n, n[-1] - n) < min_rows] = 0
             best = max(best, (gain.max(), feature, gain.argmax()))

@@ -203,7 +203,8 @@ def test_the_labels_of_a_fold_never_influence_the_oversampled_model_that_it_judg
         return fit_all(experiment.pool(["over"], [0]), [(SMALL, training_rows("over", 0))])
 
     experiment = Experiment.prepare(table.where("id < 1500"))
-    flipped = experiment.rows.frame.selectExpr("* EXCEPT (label)", "IF(fold = 0, 1 - label, label) label")
+    label = "IF(fold = 0, 1 - label, label) AS label"
+    flipped = experiment.rows.frame.selectExpr("* EXCEPT (label)", label)
     tampered = replace(experiment, rows=experiment.rows.with_frame(flipped))
     assert fold_model(tampered) == fold_model(experiment)
 

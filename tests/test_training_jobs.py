@@ -195,8 +195,9 @@ def test_a_reported_trial_can_be_reproduced_from_its_row(spark, data_dir, result
     settings = {name: value for name, value in trial.items() if hasattr(BoostedTrees, name)}
     assert len(settings) == 8 and len(set(trial["fold_gains"])) > 1
     examples = with_folds(scaled_examples(spark, data_dir))
-    folds = cross_predict(examples, [BoostedTrees(**settings)]).toArrow().to_pandas().groupby("fold")
-    gains = [brute_force.gain(f.label, (f.score > trial["threshold"]).astype(int)) for _, f in folds]
+    scored = cross_predict(examples, [BoostedTrees(**settings)]).toArrow().to_pandas()
+    scored["decision"] = (scored.score > trial["threshold"]).astype(int)
+    gains = [brute_force.gain(fold.label, fold.decision) for _, fold in scored.groupby("fold")]
     assert gains == pytest.approx(list(trial["fold_gains"]), abs=1e-12)
 
 
@@ -294,7 +295,8 @@ def assert_explained(answers):
     log_odds = answers.base_value + contributions.sum(axis=1)
     np.testing.assert_allclose(answers.probability, 1 / (1 + np.exp(-log_odds)), atol=1e-9)
     for names, parts, reasons in zip(answers.features, contributions, answers.reasons):
-        assert list(reasons) == [names[at] for at in np.argsort(-parts, kind="stable") if parts[at] > 0]
+        ranked = np.argsort(-parts, kind="stable")
+        assert list(reasons) == [names[at] for at in ranked if parts[at] > 0]
 
 
 def test_new_applicants_are_decided_without_retraining(served, tables):
@@ -310,7 +312,8 @@ def test_requests_are_explained_without_retraining(served, results, tables):
     asked = tables.service_requests.query("route == 'explain' and sk_id_curr in @scores.index")
     assert sorted(answers.request_id) == sorted(set(asked.request_id))
     assert answers.probability.tolist() == scores[answers.sk_id_curr].tolist()
-    assert json.loads(answers.response[0])[:2] == [list(answers.contributions[0]), list(answers.features[0])]
+    first = answers.iloc[0]
+    assert json.loads(first.response)[:2] == [list(first.contributions), list(first.features)]
     assert_explained(answers)
 
 
@@ -333,7 +336,9 @@ def test_applicants_can_be_looked_up_in_the_selected_table(spark, data_dir, resu
     assert [cell.column_name for cell in cells][1:-2] == list(first.selected_features)
 
 
-@pytest.mark.parametrize("job", [end_to_end.train_default_model, trained.explain_with_trained_model])
+@pytest.mark.parametrize(
+    "job", [end_to_end.train_default_model, trained.explain_with_trained_model]
+)
 def test_output_made_from_other_tables_is_refused(spark, results, tables, tmp_path, job):
     results(end_to_end.train_default_model)
     tables.link_into(tmp_path, *(table.name for table in LOAN_TABLES))
