@@ -1,7 +1,7 @@
 """From raw documents to the token ids of a training mix.
 
-Each stage takes the session, the documents that the stage before it kept and the data folder. All but
-the last return those documents' own columns, whatever they are. An empty table stays empty.
+Each stage takes the session, the documents that the stage before it kept and the data folder. All
+but the last return those documents' own columns, whatever they are. An empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from riskframe.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages in ``lang``; drop texts that have no letter or fit none more than the rest."""
+    """Learn the languages in ``lang``; drop texts without a letter or a likely language."""
     return LanguageIdentifier.fit(docs).keep_identified(docs)
 
 
