@@ -52,7 +52,9 @@ class BytePairCodec:
     pattern: str
 
     @classmethod
-    def from_ranks(cls, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> "BytePairCodec":
+    def from_ranks(
+        cls, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN
+    ) -> "BytePairCodec":
         """Build from the rank of each token, among which must be all single bytes."""
         merges = {
             (ranks[token[:cut]] << 32) + ranks[token[cut:]]: rank

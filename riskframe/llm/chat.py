@@ -65,7 +65,7 @@ class ChatFormat:
             raise ValueError("a control string needs two characters or more, and no backslash")
 
     def escape(self, text: str) -> str:
-        """Double each backslash, and break each control string with one after its first character."""
+        """Double each backslash, and put one after the first character of each control string."""
         text = text.replace("\\", "\\\\")
         for control in self.controls:
             while control in text:
@@ -116,7 +116,7 @@ def audit(rendered: DataFrame) -> DataFrame:
 
 
 def _parts(conversations: DataFrame, part_turns: int) -> DataFrame:
-    """Lists of consecutive turns. Rows are numbered within ranges of turns, never all in one task."""
+    """Lists of consecutive turns. Rows are numbered within ranges of turns, not in one task."""
     turn = F.col("turn").cast("long")
     band = F.floor(turn / part_turns).alias("band")
     rows = conversations.select(
@@ -127,7 +127,9 @@ def _parts(conversations: DataFrame, part_turns: int) -> DataFrame:
     conversation = Window.partitionBy("span.conv_id")
     so_far = F.sum("count").over(conversation.orderBy(F.asc_nulls_last("span.band")))
     spans = rows.groupBy("span").count().select(
-        "span", (so_far - F.col("count")).alias("before"), F.sum("count").over(conversation).alias("total")
+        "span",
+        (so_far - F.col("count")).alias("before"),
+        F.sum("count").over(conversation).alias("total"),
     )
     order = Window.partitionBy("span").orderBy(F.asc_nulls_last("turn"), "role", "text")
     return (

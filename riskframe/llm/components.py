@@ -15,15 +15,16 @@ from riskframe.operators.skew import answer_per_key
 def connected_components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
     """``node`` and ``component``, the smallest node it can reach, for a stored table of pairs.
 
-    The smallest node of a component has no row. Each task contracts its share of the links to stars,
-    and then every node skips over its parent, until only stars are left. Links are dealt out by
-    their larger end, so the centre of a huge star burdens no single task.
+    The smallest node of a component has no row. Each task contracts its share of the links to
+    stars, and then every node skips over its parent, until only stars are left. Links are dealt out
+    by their larger end, so the centre of a huge star burdens no single task.
     """
     links = links.toDF("node", "component")
     tasks = links.count() // links_per_task + 1
     forest = materialize(_contract(links.repartitionById(tasks, F.hash("node", "component"))))
     while tasks > 1 and not _only_stars(forest):
-        forest = materialize(_contract(_skip_parents(forest).repartitionById(tasks, F.hash("node"))))
+        dealt = _skip_parents(forest).repartitionById(tasks, F.hash("node"))
+        forest = materialize(_contract(dealt))
     return forest
 
 
@@ -35,7 +36,9 @@ def _only_stars(forest: DataFrame) -> bool:
 
 def _skip_parents(forest: DataFrame) -> DataFrame:
     above = forest.groupBy("node").agg(F.min("component")).toDF("component", "above")
-    linked = answer_per_key(forest, "component", "node", lambda p: p.join(above, "component", "left"))
+    linked = answer_per_key(
+        forest, "component", "node", lambda parents: parents.join(above, "component", "left")
+    )
     return linked.select("node", F.coalesce("above", "component").alias("component"))
 
 
@@ -44,7 +47,7 @@ def _contract(links: DataFrame) -> DataFrame:
 
 
 def _stars(batches: Batches) -> Iterator[pa.RecordBatch]:
-    ends = [np.array([batch["node"].to_numpy(), batch["component"].to_numpy()]) for batch in batches]
+    ends = [np.array([column.to_numpy() for column in batch.columns]) for batch in batches]
     if not ends:
         return
     nodes, pairs = np.unique(np.hstack(ends), return_inverse=True)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.scratch import materialize_alone
 from riskframe.operators.lookup import broadcast_if_few
+from riskframe.session import on_all_cores
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -32,10 +33,9 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def texts(docs: DataFrame, *others: Column | str) -> DataFrame:
-    """``doc_id``, a ``text`` that is never NULL and the other columns, in a task per core or more."""
+    """``doc_id``, a ``text`` that is never NULL and the other columns, spread over all cores."""
     rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), *others)
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+    return on_all_cores(rows)
 
 
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:

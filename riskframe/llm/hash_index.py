@@ -96,7 +96,7 @@ class HashIndex:
         return Directory(**read_json(self.spark, stored[-1])) if stored else Directory([0], [0])
 
     def add(self, docs: DataFrame) -> "HashIndex":
-        """Index more documents. Earlier texts are compared again only where a new key meets them."""
+        """Index more documents. Earlier texts are compared only where a new key meets them."""
         generation, key_bits = len(self._paths("records")) + 1, self.key_bits
         rows = texts(docs, row_key().alias("row_key"))
         described = rows.mapInArrow(lambda batches: _records(batches, key_bits), _RECORD)

@@ -100,7 +100,7 @@ def _words_in_repeated_windows() -> str:
 
 
 def _tied(items: str, key: str) -> str:
-    """The items that share their key with another. ``key`` is a format, and leads the sort order."""
+    """The items that share their key with another. ``key`` is a format and leads their order."""
     own, before, after = map(key.format, ("item", "get(ranked, i - 1)", "get(ranked, i + 1)"))
     tied = f"filter(ranked, (item, i) -> {own} = {before} OR {own} = {after})"
     return let("ranked", f"sort_array({items})", tied)

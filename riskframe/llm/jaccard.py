@@ -1,15 +1,16 @@
 """An exact Jaccard self-join on word shingles, filtered under several global orders.
 
 Two similar sets share tokens among their first few under any one order of all tokens. Candidates
-come from the prefixes under the rarest-first order, and must also pass the prefix filters of further,
-unrelated orders before their whole sets are compared (Rong et al., 2013).
+come from the prefixes under the rarest-first order, and must also pass the prefix filters of
+further, unrelated orders before their whole sets are compared (Rong et al., 2013).
 
-Equal sets are one node. In a long list of nodes that share a prefix token, only the most typical one
-is compared with the others at first. Nodes that are connected by then are never compared again, so a
-large group of near copies costs about as many comparisons as it has members. Every other candidate is
-compared in the end, and so the components are exactly those of all links.
+Equal sets are one node. In a long list of nodes that share a prefix token, only the most typical
+one is compared with the others at first. Nodes that are connected by then are never compared again,
+so a large group of near copies costs about as many comparisons as it has members. Every other
+candidate is compared in the end, and so the components are exactly those of all links.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ from riskframe.llm.shingles import Shingler, shingle_sets
 from riskframe.operators.lookup import broadcast_if_few
 from riskframe.session import parallelism
 
-# A list is finished once it has at most this many unconnected pairs per node. Each pass allows more.
+# A list is finished once it has at most this many open pairs per node. Each pass allows more.
 _FIRST_ALLOWANCE, _ALLOWANCE_GROWTH = 2, 128
 _NODES_PER_TILE = 250
 
@@ -42,16 +43,9 @@ class JaccardJoin:
         A component is named by its smallest ``doc_id``, and just one row with that id is kept; NULL
         counts as the largest id. A text without words links with nothing, not even with a copy.
         """
-        described = shingle_sets(docs, Shingler(self.width, self.percent))
-        rows = materialize(described.withColumn("row", F.monotonically_increasing_id()))
+        rows, classes, sets = self._prepare(docs)
         linkable = rows.where("digest IS NOT NULL")
-        classes = materialize(
-            linkable.groupBy("digest").agg(F.min("row").alias("node"), F.count("*").alias("copies"))
-        )
-        nodes = linkable.selectExpr("row AS node", "n_shingles AS size", "shingles")
-        sets = self._ordered_sets(nodes.join(broadcast_if_few(classes.select("node")), "node", "semi"))
         classes = materialize(_with_component(classes, self._connect(sets)))
-
         members = join_groups(linkable.drop("shingles"), classes, "digest", "copies", F.col("row"))
         members = materialize(members)
         standing = F.struct(F.isnull("doc_id"), "doc_id", "row_key", "row")
@@ -60,12 +54,48 @@ class JaccardJoin:
             F.count("*").alias("component_size"),
             F.min_by("row", standing).alias("keeper"),
         )
-        grouped = join_groups(members, materialize(groups), "component", "component_size", F.col("row"))
+        groups = materialize(groups)
+        grouped = join_groups(members, groups, "component", "component_size", F.col("row"))
         own = ("doc_id", "row_key", "n_shingles")
-        return grouped.selectExpr(*own, "component_id", "component_size", "row = keeper AS kept").union(
+        verdict = ("component_id", "component_size", "row = keeper AS kept")
+        return grouped.selectExpr(*own, *verdict).union(
             rows.where("digest IS NULL").selectExpr(*own, "doc_id", "1L", "true")
         )
 
+    def links(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The class of every row, and every link between two classes with its ``similarity``.
+
+        A class holds the rows with one shingle set, and is named by the ``doc_id`` and ``row_key``
+        of one of them. A group of near copies has quadratically many links; if only the groups
+        matter, use :meth:`components`.
+        """
+        rows, classes, sets = self._prepare(docs)
+        own = F.struct("doc_id", "row_key")
+        linkable = rows.where("digest IS NOT NULL").drop("shingles")
+        members = join_groups(linkable, classes, "digest", "copies", F.col("row"))
+        alone = rows.where("digest IS NULL").select("doc_id", "n_shingles", own)
+        pairs, _ = self._one_pass(self._postings(sets), sets, allowance=math.inf)
+        for end, name in (("probe", "class_a"), ("target", "class_b")):
+            pairs = pairs.join(classes.selectExpr(f"node AS {end}", f"class AS {name}"), end)
+        membership = members.select("doc_id", "n_shingles", "class").union(alone)
+        return membership, pairs.select("class_a", "class_b", "similarity")
+
+    def _prepare(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """All rows, the classes of equal sets among those that may link, and one set per class."""
+        described = shingle_sets(docs, Shingler(self.width, self.percent))
+        rows = materialize(described.withColumn("row", F.monotonically_increasing_id()))
+        linkable = rows.where("digest IS NOT NULL")
+        classes = materialize(
+            linkable.groupBy("digest").agg(
+                F.min("row").alias("node"),
+                F.min(F.struct("doc_id", "row_key")).alias("class"),
+                F.count("*").alias("copies"),
+            )
+        )
+        nodes = linkable.selectExpr("row AS node", "n_shingles AS size", "shingles")
+        distinct = nodes.join(broadcast_if_few(classes.select("node")), "node", "semi")
+        return rows, classes, self._ordered_sets(distinct)
+
     def _ordered_sets(self, nodes: DataFrame) -> DataFrame:
         """Each node's shared ``tokens`` and its prefix under every order, rarest-first in front.
 
@@ -74,7 +104,10 @@ class JaccardJoin:
         occurrences = nodes.select("node", "size", F.explode("shingles").alias("token"))
         shared = materialize(occurrences.groupBy("token").count().where("count > 1"))
         release_shuffles(nodes.sparkSession)
-        others = [f"sort_array(transform(tokens, t -> xxhash64({k}, t)))" for k in range(1, self.orders)]
+        others = [
+            f"sort_array(transform(tokens, token -> xxhash64({order}, token)))"
+            for order in range(1, self.orders)
+        ]
         prefixes = (f"slice({order}, 1, size(tokens) - suffix)" for order in ["tokens", *others])
         return materialize(
             join_groups(occurrences, shared, "token", "count", F.col("node"))
@@ -85,37 +118,46 @@ class JaccardJoin:
             )
             .withColumn("suffix", F.expr(f"int(({self.percent} * size - 1) div 100)"))
             .where("size(tokens) > suffix")
-            .selectExpr("*", "size - size(tokens) AS alone", f"array({', '.join(prefixes)}) AS prefixes")
+            .withColumn("alone", F.expr("size - size(tokens)"))
+            .withColumn("prefixes", F.array(*map(F.expr, prefixes)))
         )
 
-    def _connect(self, sets: DataFrame) -> DataFrame:
-        """The components of all nodes. ``reach`` is the largest partner that a position allows."""
-        spark = sets.sparkSession
+    def _postings(self, sets: DataFrame) -> DataFrame:
+        """The rarest-first prefix tokens. ``reach`` is the largest partner a position allows."""
         overlap = "size - alone - position"
-        postings = sets.selectExpr("*", "posexplode(prefixes[0]) AS (position, token)").selectExpr(
+        return sets.selectExpr("*", "posexplode(prefixes[0]) AS (position, token)").selectExpr(
             *("token", "node", "size", "alone", "parities", "node AS component"),
             f"({overlap}) * {100 + self.percent} div {self.percent} - size AS reach",
         )
-        labels, allowance = small_table(spark, [], "node long, component long"), _FIRST_ALLOWANCE
+
+    def _connect(self, sets: DataFrame) -> DataFrame:
+        """The components of all nodes."""
+        postings, allowance = self._postings(sets), _FIRST_ALLOWANCE
+        labels = small_table(sets.sparkSession, [], "node long, component long")
         while True:
-            release_shuffles(spark)
-            lists = materialize(_open_lists(postings, allowance))
-            if lists.isEmpty():
-                return labels
-            listed = join_groups(postings, lists, "token", "nodes", F.col("node"))
-            listed = materialize(listed.where("reach >= smallest"))
-            links = materialize(self._verified(self._candidates(listed), sets))
-            labels = connected_components(links.union(labels))
-            if lists.where("NOT finish").isEmpty():
+            links, waiting = self._one_pass(postings, sets, allowance)
+            labels = connected_components(materialize(links.drop("similarity")).union(labels))
+            if waiting.isEmpty():
                 return labels
-            waiting = listed.where("NOT finish AND node != pivot").select(*postings.columns)
             postings = materialize(_with_component(waiting.drop("component"), labels))
             allowance *= _ALLOWANCE_GROWTH
 
+    def _one_pass(
+        self, postings: DataFrame, sets: DataFrame, allowance: float
+    ) -> tuple[DataFrame, DataFrame]:
+        """The links that a pass finds, and the postings of the lists that it leaves unfinished."""
+        release_shuffles(sets.sparkSession)
+        lists = materialize(_open_lists(postings, allowance))
+        listed = join_groups(postings, lists, "token", "nodes", F.col("node"))
+        listed = materialize(listed.where("reach >= smallest"))
+        waiting = listed.where("NOT finish AND node != pivot").select(*postings.columns)
+        return self._verified(self._candidates(listed), sets), waiting
+
     def _candidates(self, listed: DataFrame) -> DataFrame:
-        """Unconnected pairs of a list that their sizes, positions and token parities leave possible."""
+        """Unconnected pairs of a list that sizes, positions and token parities leave possible."""
         most = parallelism(listed.sparkSession)
-        tiled = listed.selectExpr("*", f"int(least(ceil(nodes / {_NODES_PER_TILE}), {most})) AS tiles")
+        tiles = F.least(F.ceil(F.col("nodes") / _NODES_PER_TILE), F.lit(most)).cast("int")
+        tiled = listed.withColumn("tiles", tiles)
         probing = "IF(finish, component != largest, node = pivot)"
         posting = f"struct(node, component, size, reach, alone, parities, {probing} AS probes)"
         probes = tiled.where(probing).selectExpr(
@@ -127,7 +169,7 @@ class JaccardJoin:
             probes.join(targets, ["token", "tile"])
             .where("a.component != b.component AND (a.node < b.node OR NOT b.probes)")
             .where("a.size <= b.reach AND b.size <= a.reach")
-            .where(f"({differences}) * {100 + self.percent} <= (a.size + b.size) * {100 - self.percent}")
+            .where(self._enough(f"(a.size + b.size - ({differences})) div 2"))
             .selectExpr("a.node AS probe", "b.node AS target")
             .distinct()
         )
@@ -138,26 +180,31 @@ class JaccardJoin:
         A common token lies in both prefixes or in the suffix of the set whose prefix ends first.
         """
 
-        def enough(overlap: str) -> str:
-            return f"({overlap}) * {100 + self.percent}L >= (a.size + b.size) * {self.percent}"
-
         def side(key: str, name: str) -> DataFrame:
             return sets.select(
-                F.col("node").alias(key), F.struct("size", "suffix", "prefixes", "tokens").alias(name)
+                F.col("node").alias(key),
+                F.struct("size", "suffix", "prefixes", "tokens").alias(name),
             )
 
         pairs = candidates.join(side("target", "b"), "target").join(side("probe", "a"), "probe")
         for order in range(self.orders):
             in_both = f"size(array_intersect(a.prefixes[{order}], b.prefixes[{order}]))"
-            pairs = pairs.where(enough(f"{in_both} + greatest(a.suffix, b.suffix)"))
-        return pairs.where(enough("size(array_intersect(a.tokens, b.tokens))")).select("probe", "target")
+            pairs = pairs.where(self._enough(f"{in_both} + greatest(a.suffix, b.suffix)"))
+        overlap = "size(array_intersect(a.tokens, b.tokens))"
+        similarity = f"{overlap} / (a.size + b.size - {overlap}) AS similarity"
+        return pairs.where(self._enough(overlap)).selectExpr("probe", "target", similarity)
+
+    def _enough(self, overlap: str) -> str:
+        """SQL for whether the sets ``a`` and ``b`` link if they have so many tokens in common."""
+        return f"({overlap}) * {100 + self.percent}L >= (a.size + b.size) * {self.percent}"
 
 
 def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    return rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = rows.join(labels, "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def _open_lists(postings: DataFrame, allowance: int) -> DataFrame:
+def _open_lists(postings: DataFrame, allowance: float) -> DataFrame:
     """The tokens whose nodes are not all connected, and whether to ``finish`` them in this pass."""
     parts = postings.groupBy("token", "component").agg(
         F.count("*").alias("n"),

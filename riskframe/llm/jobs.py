@@ -47,7 +47,7 @@ def rank_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_training_mix(docs: DataFrame) -> Mixture:
-    """One and a half times the corpus, with sources weighted 3, 1, 2 in turn and used twice at most."""
+    """150% of the corpus, with sources weighted 3, 1, 2 in turn and used twice at most."""
 
     def weigh(sources: list[str | None]) -> list[int]:
         return list(islice(cycle(SOURCE_WEIGHTS), len(sources)))

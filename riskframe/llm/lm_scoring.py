@@ -19,10 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.hashing import scramble
 from riskframe.llm.documents import row_key, text_or_empty, texts
 from riskframe.llm.maxent import FAN_OUT, SYMBOLS, MaxEntropy, Sequences
 from riskframe.llm.scratch import materialize, release_shuffles
-from riskframe.llm.words import Batches, Words, chunks, lists, offsets_of, run_sums, scramble
+from riskframe.llm.words import Batches, Words, chunks, lists, offsets_of, run_sums
 from riskframe.operators import partials
 
 OWN_SYMBOLS = SYMBOLS // 2
@@ -59,7 +60,8 @@ class Vocabulary:
     def look_up(self, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
         """Each token's symbol, and its place among the frequent tokens or else -1."""
         places = pc.index_in(tokens.spellings(), self.frequent).fill_null(-1).to_numpy()
-        symbols, sharing = places.astype(int), np.flatnonzero((places < 0) | (places >= OWN_SYMBOLS))
+        symbols = places.astype(int)
+        sharing = np.flatnonzero((places < 0) | (places >= OWN_SYMBOLS))
         symbols[sharing] = _shared_symbols(tokens, sharing)
         return symbols, places
 

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from riskframe.llm.words import GOLDEN_RATIO, places_in_runs, scramble
+from riskframe.functions.hashing import GOLDEN_RATIO, scramble
+from riskframe.llm.words import places_in_runs
 
 FAN_OUT = 32
 SYMBOLS = FAN_OUT * FAN_OUT

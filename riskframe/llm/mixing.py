@@ -73,7 +73,7 @@ class Mixture:
         block_words: int = 8192,
         seed: int = 0,
     ) -> "Mixture":
-        """Plan a mix of ``volume`` times the corpus's words, using no text over ``max_passes`` times."""
+        """Plan ``volume`` times the corpus's words, using no text over ``max_passes`` times."""
         spark = docs.sparkSession
         size = F.regexp_count("text", F.lit(WORD_PATTERN)).cast("long").alias("size")
         sized = materialize(texts(docs, _source()).select("doc_id", "source", size, _ticket(seed)))
@@ -96,7 +96,7 @@ class Mixture:
         return cls(sized, small_table(spark, sources, fields), blocks, shards, seed)
 
     def usage(self) -> DataFrame:
-        """For every row: ``size``, ``source_size``, ``target``, its ``shards`` and words ``taken``."""
+        """Each row's ``size``, ``source_size``, ``target``, ``shards`` and words ``taken``."""
         tickets = self.sized.where("size > 0").select("source", "ticket").distinct()
         shards = F.sort_array(F.collect_list("shard")).alias("shards")
         drawn = self._draw(tickets).groupBy("source_no", "ticket").agg(shards)

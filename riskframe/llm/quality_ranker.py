@@ -15,19 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.errors import NotConvergedError
+from riskframe.functions.hashing import GOLDEN_RATIO, scramble
 from riskframe.llm.documents import bounded_sample, sampled_texts, texts
 from riskframe.llm.scratch import materialize
-from riskframe.llm.words import (
-    GOLDEN_RATIO,
-    Batches,
-    Words,
-    chunks,
-    lists,
-    run_starts,
-    run_sums,
-    scramble,
-    text_bytes,
-)
+from riskframe.llm.words import Batches, Words, chunks, lists, run_starts, run_sums, text_bytes
 
 # Bytes whose share of a text is a feature. All other bytes form one further class.
 BYTE_CLASSES = (
@@ -109,7 +101,7 @@ def fit_differences(differences: np.ndarray, penalty: float) -> np.ndarray:
         weights += step
         if np.abs(step).max() < 1e-9:
             return weights
-    raise ArithmeticError("the ranking did not converge; raise the penalty")
+    raise NotConvergedError("the ranking did not converge; raise the penalty")
 
 
 @dataclass(frozen=True)
@@ -156,7 +148,7 @@ class Ranker:
 
 @dataclass(frozen=True)
 class Quantiles:
-    """All cuts between occupied cells, the corpus's share below each, and the labels it misjudges."""
+    """The cuts between occupied cells, the share below each, and the labels it misjudges."""
 
     cuts: np.ndarray
     shares: np.ndarray

@@ -34,7 +34,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize the table that ``build`` returns, and remove the scratch tables it made on the way."""
+    """Materialize what ``build`` returns, and remove the scratch tables it made on the way."""
     result, workspace = scratch_folder(spark), scratch_folder(spark)
     outer = _workspace.set(workspace)
     try:

@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.hashing import GOLDEN_RATIO, scramble
 from riskframe.llm.documents import row_key, texts
 from riskframe.llm.scratch import materialize, release_shuffles
 from riskframe.llm.words import (
-    GOLDEN_RATIO,
     Batches,
     Words,
     chunks,
@@ -28,7 +28,6 @@ from riskframe.llm.words import (
     places_in_runs,
     run_starts,
     run_sums,
-    scramble,
 )
 from riskframe.operators.lookup import broadcast_if_few
 from riskframe.session import parallelism
@@ -84,7 +83,8 @@ class Shingler:
             order = keys.argsort()
             keys, owners = keys[order], owners[order]
             bounds = np.r_[run_starts(keys >> 32), len(keys)]
-            packed = {"prints": lists(keys.astype(np.int32), bounds), "owners": lists(owners, bounds)}
+            prints = keys.astype(np.int32)
+            packed = {"prints": lists(prints, bounds), "owners": lists(owners, bounds)}
             yield pa.record_batch({"range": keys[bounds[:-1]] >> 32, **packed})
 
     def describe(self, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -111,7 +111,7 @@ class Shingler:
 
 
 def shingle_sets(docs: DataFrame, shingler: Shingler) -> DataFrame:
-    """Every row's ``n_shingles`` and, if it may have a partner, ``shingles`` and their ``digest``."""
+    """Every row's ``n_shingles`` and, if it may have a partner, ``shingles`` and a ``digest``."""
     rows = texts(docs, row_key().alias("row_key"))
     shared = materialize(_count_shared(rows, shingler))
     release_shuffles(docs.sparkSession)
@@ -144,5 +144,6 @@ def _recurring(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _owners_of_shared(postings: pa.Table) -> pa.Table:
-    prints, owners = (postings[c].combine_chunks().flatten().to_numpy() for c in ("prints", "owners"))
+    prints = postings["prints"].combine_chunks().flatten().to_numpy()
+    owners = postings["owners"].combine_chunks().flatten().to_numpy()
     return pa.table({"row_key": owners[_recurring(prints)[0] | (prints == _SHARED)]})

@@ -51,7 +51,9 @@ def deal_quotas(spark: SparkSession, quotas: Sequence[int], shards: int, seed: i
 
     drawn = hypergeometric("run.blocks", "urn.pool", "urn.draws", f"{seed}L, low, high, run")
     after_draw = """named_struct(
-        'pool', urn.pool - run.blocks, 'draws', urn.draws - n, 'picks', array_append(urn.picks, n))"""
+        'pool', urn.pool - run.blocks,
+        'draws', urn.draws - n,
+        'picks', array_append(urn.picks, n))"""
     picks = f"""aggregate(
         runs,
         named_struct('pool', {room("low", "high")}, 'draws', {room("low", "middle")},
@@ -61,7 +63,7 @@ def deal_quotas(spark: SparkSession, quotas: Sequence[int], shards: int, seed: i
     left = _child("low", "middle", "run.first", "n")
     right = _child("middle", "high", "run.first + n", "run.blocks - n")
 
-    runs = [{"source_no": i, "first": 0, "blocks": quota} for i, quota in enumerate(quotas) if quota]
+    runs = [{"source_no": i, "first": 0, "blocks": n} for i, n in enumerate(quotas) if n]
     nodes = small_table(spark, [(0, shards, runs)], f"low bigint, high bigint, runs {_RUNS}")
     for level in range(1, (shards - 1).bit_length() + 1):
         nodes = (

@@ -4,8 +4,8 @@ A template is text around one ``{% for message in messages %}`` loop. It may use
 ``{% if %}`` with ``elif`` and ``else``, and ``{% generation %}`` to mark what a model should learn.
 A ``-`` just inside a tag strips the white space beside it. Values are literals, named constants and
 the fields in ``FIELDS``, combined with comparisons, ``in``, ``and``, ``or``, ``not``, ``%`` and the
-filters in ``FILTERS``. Nothing else parses and nothing is handed to ``eval``, so a template can reach
-no object and runs in time linear in the turns. Any value that depends on a turn is escaped.
+filters in ``FILTERS``. Nothing else parses and nothing is handed to ``eval``, so a template can
+reach no object and runs in time linear in the turns. Any value that depends on a turn is escaped.
 """
 
 import ast
@@ -53,7 +53,9 @@ _OPERATORS = {
     ast.And: lambda *values: next((value for value in values if not value), values[-1]),
     ast.Or: lambda *values: next((value for value in values if value), values[-1]),
 }
-_TAG = re.compile(r"(?:\s*\{\{-|\{\{)(.*?)(?:-\}\}\s*|\}\})|(?:\s*\{%-|\{%)(.*?)(?:-%\}\s*|%\})", re.S)
+_TAG = re.compile(
+    r"(?:\s*\{\{-|\{\{)(.*?)(?:-\}\}\s*|\}\})|(?:\s*\{%-|\{%)(.*?)(?:-%\}\s*|%\})", re.S
+)
 
 
 class Constant(NamedTuple):
@@ -120,7 +122,7 @@ def fold(statements: list) -> list:
 def compile_template(
     source: str, constants: Mapping[str, Any], escape: Callable[[str], str]
 ) -> Callable[[Turn, Rendering], None]:
-    """A function that renders one turn: the first with what precedes the loop, the last with the rest."""
+    """A function that renders a turn; the first and last also get the text around the loop."""
     statements = fold(parse(source, constants))
     loops = [i for i, statement in enumerate(statements) if isinstance(statement, Loop)]
     if len(loops) != 1:
@@ -184,7 +186,8 @@ def _expression(source: str, constants: Mapping) -> Constant | Field | Call:
             case ast.Name(name) if name in constants:
                 return Constant(constants[name])
             case (
-                ast.Attribute(ast.Name(owner), name) | ast.Subscript(ast.Name(owner), ast.Constant(name))
+                ast.Attribute(ast.Name(owner), name)
+                | ast.Subscript(ast.Name(owner), ast.Constant(name))
             ) if f"{owner}.{name}" in FIELDS:
                 return Field(f"{owner}.{name}")
             case ast.List(items) | ast.Tuple(items):

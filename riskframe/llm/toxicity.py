@@ -4,8 +4,9 @@ No text has to be confirmed as harmless. The risk on harmless text is estimated
 unlabelled text minus the part that its toxic share, the prior, accounts for. That estimate turns
 negative only by overfitting, so it is cut off at zero, where it stops rewarding the fit.
 
-The classifier is linear in the presence of terms: words, and their stems, which carry what is learnt
-over to other forms. Weights are never negative, so no amount of harmless text can hide an insult.
+The classifier is linear in the presence of terms: words, and their stems, which carry what is
+learnt over to other forms. Weights are never negative, so no amount of harmless text can hide an
+insult.
 """
 
 from collections.abc import Iterator
@@ -17,18 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.hashing import scramble
 from riskframe.llm.documents import bounded_sample, sampled_texts, texts
 from riskframe.llm.scratch import materialize
-from riskframe.llm.words import (
-    AT_PUNCTUATION,
-    Batches,
-    Words,
-    chunks,
-    lists,
-    run_starts,
-    run_sums,
-    scramble,
-)
+from riskframe.llm.words import AT_PUNCTUATION, Batches, Words, chunks, lists, run_starts, run_sums
 
 STEM_BYTES = (4, 5, 6, 7)
 
@@ -66,8 +59,8 @@ class PositiveUnlabelled:
 
     It reads hash samples of at most ``max_confirmed`` toxic and ``max_unlabelled`` arbitrary
     documents, and uses the ``max_terms`` terms with the most evidence. The L2 ``penalty`` is the
-    heavier the less evidence a term has. Each step hides the share ``dropout`` of a text's terms, so
-    that insults which mostly come together are also recognised alone.
+    heavier the less evidence a term has. Each step hides the share ``dropout`` of a text's terms,
+    so that insults which mostly come together are also recognised alone.
     """
 
     max_confirmed: int = 10_000
@@ -149,7 +142,7 @@ class PositiveUnlabelled:
         evidence = toxic * F.log(share / toxic_share)
         evidence += unlabelled * F.log((1 - share) / (1 - toxic_share))
         telling = counts.where(share > toxic_share).select("term", evidence.alias("evidence"))
-        ranked = telling.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "term")
+        ranked = telling.where(f"evidence >= {MIN_EVIDENCE}").orderBy(F.desc("evidence"), "term")
         return ranked.limit(self.max_terms).toArrow()
 
 

@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from riskframe.functions.hashing import GOLDEN_RATIO, scramble
+
 SPACE = ord(" ")
-GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -79,16 +80,6 @@ def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser: a one-to-one mapping of 64-bit numbers that looks random."""
-    values = values ^ (values >> 30)
-    values *= np.uint64(0xBF58476D1CE4E5B9)
-    values ^= values >> 27
-    values *= np.uint64(0x94D049BB133111EB)
-    values ^= values >> 31
-    return values
-
-
 @dataclass(frozen=True)
 class Words:
     """The words of some texts, with A-Z lower-cased. Text i has ``offsets[i]:offsets[i + 1]``."""

@@ -9,13 +9,14 @@ import pyarrow as pa
 SCHEMA = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "source": "string"})
 
 # Names that the operators use for their own columns.
-CLASHING = """row key row_key score size count token node host shard kept label toxic name ticket pass
-    block place rate shared _salt""".split()
+CLASHING = """row key row_key score size count token node host shard kept label toxic name
+    ticket pass block place rate shared _salt""".split()
 
 
 def prose(seed, length, syllables=("ka", "lo", "mi", "ne", "su", "ra", "te", "vo", "pi")):
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(length))
+    words = ("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(length))
+    return " ".join(words)
 
 
 ODD_ROWS = [

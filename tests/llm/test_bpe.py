@@ -27,8 +27,11 @@ TRICKY = " \t\n\r\x1c\x85\xa0\u2003\u200b'sltdAaé1²½.=-_😀中\u0301"
 @cache
 def codecs(name=DEFAULT_RANKS):
     path = Path(os.environ["TOKENIZER_DIR"]) / name
-    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, path.read_bytes().splitlines())}
-    library = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    entries = map(bytes.split, path.read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+    library = tiktoken.Encoding(
+        name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return BytePairCodec.load(str(path)), library
 
 
@@ -62,7 +65,8 @@ def test_the_job_digests_the_ids_and_the_decoded_bytes(spark, data_dir, duck):
 def test_odd_rows_make_the_round_trip(spark, rows):
     codec = codecs()[0]
     encoded = encode_documents(corpus(spark, rows, clashing=True), codec, block_bytes=100)
-    found = Counter((r.doc_id, r.decoded.decode()) for r in decode_documents(encoded, codec).collect())
+    decoded = decode_documents(encoded, codec).collect()
+    found = Counter((row.doc_id, row.decoded.decode()) for row in decoded)
     assert found == Counter((row[0], row[1] or "") for row in rows)
 
 

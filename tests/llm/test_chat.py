@@ -54,12 +54,13 @@ def looped(body):
 
 def test_stored_conversations_can_be_read_back(spark, data_dir, duck):
     found = audit(jobs.format_conversations(spark, data_dir)).collect()
-    assert Counter(row[:5] for row in found) == plain_audit(duck.sql("FROM conversations").fetchall())
+    turns = duck.sql("FROM conversations").fetchall()
+    assert Counter(row[:5] for row in found) == plain_audit(turns)
 
 
 @pytest.mark.parametrize("rows", [ODD_TURNS, []], ids=["odd", "empty"])
 def test_odd_rows_give_the_same_text_whole_and_in_parts(spark, rows):
-    table = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS span", "2 AS place", "3 AS count")
+    table = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 span", "2 place", "3 count")
     whole, cut = ChatFormat().render(table), ChatFormat().render(table, part_turns=4)
     texts = [defaultdict(str), defaultdict(str)]
     for parts, joined in zip((whole, cut), texts):
@@ -81,19 +82,22 @@ def test_escaping_leaves_no_control_string_and_can_be_undone(text):
 
 def test_a_template_with_branches_filters_and_generation_marks():
     body = """
-        {%- if message['role'] in ['system', 'tool'] and loop.first %}({{ message.content | upper }})
+        {%- if message['role'] in ['system', 'tool'] and loop.first -%}
+            ({{ message.content | upper }})
         {%- elif loop.index0 % 2 == 1 %}Q:{{ message.content | trim }}
         {%- else %}A:{% generation %}{{ message.content }}{{ end }}{% endgeneration %}
         {%- endif %}{% if not loop.last %};{% endif %}"""
-    render = compile_template(f"^{looped(body)}$", {"end": "#"}, lambda text: text.replace("#", "##"))
+    render = compile_template(f"^{looped(body)}$", {"end": "#"}, lambda t: t.replace("#", "##"))
     out = Rendering()
-    for place, (role, text) in enumerate([("system", "hi"), ("user", " why "), ("assistant", "a#")]):
+    turns = [("system", "hi"), ("user", " why "), ("assistant", "a#")]
+    for place, (role, text) in enumerate(turns):
         render(Turn(role, text, place, 3), out)
     assert ("".join(out.pieces), out.spans) == ("^(HI);Q:why;A:a###$", [(14, 18)])
 
 
 def test_constants_are_folded_into_one_text():
-    source = "a{{ mark | upper }}{% if size > 2 %}b{% else %}{{ message.role }}{% endif %}{{ 7 % 4 }}"
+    source = """a{{ mark | upper }}
+        {%- if size > 2 %}b{% else %}{{ message.role }}{% endif %}{{ 7 % 4 }}"""
     assert fold(parse(source, {"mark": "x", "size": 3})) == [Output(Constant("aXb3"))]
 
 

@@ -8,7 +8,7 @@ from riskframe.llm.quality_ranker import Ranker, classify_quality, fit_differenc
 from riskframe.llm.toxicity import PositiveUnlabelled
 from tests.llm.samples import ODD_ROWS, bag, corpus, prose
 
-# Made up for the tests: every fifth text is spoilt with symbols, and every tenth holds a mock insult.
+# Made up for the tests: every fifth text is spoilt with symbols; every tenth has a mock insult.
 GRADED = [(i, prose(i, 80).replace(" ", " " if i % 5 else "$$ ")) for i in range(100, 300)]
 RUDE = [(i, prose(i, 80) + ("" if i % 10 else " Grumpkin!")) for i in range(100, 500)]
 
@@ -68,7 +68,7 @@ def test_quality_of_odd_rows(spark):
     assert scored.where("doc_id >= 100 AND (score >= 0.5) = (doc_id % 5 > 0)").count() == 200
 
 
-@pytest.mark.parametrize(("rows", "label", "passed"), [(9, None, 9), (9, 1, 9), (9, 0, 0), (0, 1, 0)])
+@pytest.mark.parametrize("rows,label,passed", [(9, None, 9), (9, 1, 9), (9, 0, 0), (0, 1, 0)])
 def test_quality_without_any_preference(spark, rows, label, passed):
     scored = classify_quality(corpus(spark, GRADED[:rows]), labels(spark, [(100, label)]))
     assert (scored.count(), scored.where("score >= 0.5").count()) == (rows, passed)
@@ -80,7 +80,8 @@ def test_unconfirmed_toxic_texts_are_found_and_padding_hides_nothing(spark):
     confirmed = labels(spark, [(i, 1) for i in (*range(100, 250, 10), 100, None, 9999)])
     scored = PositiveUnlabelled().fit(docs, confirmed, prior=0.1).score(docs)
     assert bag(scored.where("score BETWEEN 0 AND 1"), "doc_id") == bag(docs, "doc_id")
-    assert {row.doc_id for row in scored.where("score > 0.3").collect()} == {*range(100, 500, 10), 1000}
+    flagged = {row.doc_id for row in scored.where("score > 0.3").collect()}
+    assert flagged == {*range(100, 500, 10), 1000}
 
 
 @pytest.mark.parametrize("rows", [RUDE[:5], []], ids=["some", "empty"])

@@ -61,4 +61,5 @@ def test_filtering_keeps_one_row_of_each_text_with_its_columns(spark):
     docs = corpus(spark, ODD_ROWS, clashing=True)
     kept = keep_chosen(docs, exact_copies)
     assert kept.columns == docs.columns
-    assert sorted(lower(row.text) for row in kept.collect()) == sorted({lower(r[1]) for r in ODD_ROWS})
+    texts = {lower(row[1]) for row in ODD_ROWS}
+    assert sorted(lower(row.text) for row in kept.collect()) == sorted(texts)

@@ -18,9 +18,13 @@ def groups_of(nodes, links):
     return group
 
 
+def shingles_of(text, width=5):
+    words = words_of(lower(text))
+    return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))}
+
+
 def all_pairs(rows, width=5, percent=75):
-    texts = [words_of(lower(row[1])) for row in rows]
-    sets = [{tuple(w[i : i + width]) for i in range(max(len(w) - width + 1, bool(w)))} for w in texts]
+    sets = [shingles_of(row[1], width) for row in rows]
     links = (
         (i, j)
         for (i, a), (j, b) in combinations(enumerate(sets), 2)
@@ -34,7 +38,8 @@ def all_pairs(rows, width=5, percent=75):
 
 
 def found(spark, rows, **settings):
-    return bag(JaccardJoin(**settings).components(corpus(spark, rows, clashing=True)).drop("row_key"))
+    docs = corpus(spark, rows, clashing=True)
+    return bag(JaccardJoin(**settings).components(docs).drop("row_key"))
 
 
 def edited(text, chance, edits):
@@ -68,6 +73,21 @@ def test_chains_and_borderline_pairs_equal_a_comparison_of_all_pairs(spark, sett
     assert found(spark, rows, **settings) == all_pairs(rows, **settings)
 
 
+def test_every_link_between_different_sets_is_listed_once(spark):
+    chance = random.Random(3)
+    texts = [edited(prose(i % 4, 100), chance, chance.randint(0, 3)) for i in range(200)]
+    sets = [shingles_of(text) for text in texts]
+    membership, links = JaccardJoin().links(corpus(spark, enumerate(texts)))
+    classes = [sets.index(own) for own in sets]
+    assert bag(membership, "doc_id", "class.doc_id") == Counter(enumerate(classes))
+    expected = (
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations(sorted(set(classes)), 2)
+    )
+    listed = [(*sorted([a.doc_id, b.doc_id]), similarity) for a, b, similarity in links.collect()]
+    assert sorted(listed) == [link for link in expected if link[2] >= 0.75]
+
+
 def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
     chance, original, compared = random.Random(1), prose("original", 150), []
     rows = [(i, edited(original, chance, i % 5)) for i in range(900)]
@@ -87,6 +107,7 @@ def test_components_over_several_tasks(spark):
     path = chance.sample(range(100), 100)
     links = [*zip(path, path[1:]), *((399, leaf) for leaf in range(300, 399))]
     links += [(chance.randrange(100, 300), chance.randrange(100, 300)) for _ in range(90)]
-    labels = connected_components(spark.createDataFrame(links, "a long, b long"), links_per_task=100)
+    table = spark.createDataFrame(links, "a long, b long")
+    labels = connected_components(table, links_per_task=100)
     smallest = {node: min(group) for node, group in groups_of(range(400), links).items()}
     assert bag(labels) == Counter((node, root) for node, root in smallest.items() if node != root)

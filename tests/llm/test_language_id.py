@@ -61,11 +61,13 @@ def test_odd_rows(spark):
 
 def test_a_tie_goes_to_the_first_language(spark):
     docs = corpus(spark, [(1, "same words", "zz"), (2, "Same, words!", "aa")])
-    assert bag(LanguageIdentifier.fit(docs).identify(docs), "lang_pred", "score") == {("aa", 0.5): 2}
+    found = LanguageIdentifier.fit(docs).identify(docs)
+    assert bag(found, "lang_pred", "score") == {("aa", 0.5): 2}
 
 
 def test_without_examples_no_language_is_named(spark):
-    identifier, docs = LanguageIdentifier.fit(corpus(spark, [])), corpus(spark, [(1, "word"), (2, "1")])
+    identifier = LanguageIdentifier.fit(corpus(spark, []))
+    docs = corpus(spark, [(1, "word"), (2, "1")])
     assert identifier.identify(corpus(spark, [])).count() == 0
     assert bag(identifier.identify(docs), "lang_pred", "score") == {("und", 0.0): 2}
     assert bag(identifier.keep_identified(docs), "doc_id") == {(1,): 1}

@@ -34,7 +34,8 @@ def test_counts_and_base_scores_equal_a_plain_count(spark):
         return doc_id, len(counts), sum(map(bool, counts)), seen.total(), round(base, 4)
 
     found = model.score(corpus(spark, rows, clashing=True)).collect()
-    assert Counter((*r[:4], round(r.base_score, 4)) for r in found) == Counter(expected(*r) for r in rows)
+    figures = Counter((*row[:4], round(row.base_score, 4)) for row in found)
+    assert figures == Counter(expected(*row) for row in rows)
     assert all(-math.inf < row.score < 0 for row in found)
 
 
@@ -54,10 +55,12 @@ def test_a_small_step_along_the_gradient_raises_the_likelihood(random_model):
 def test_word_order_and_skipped_words_are_learnt(spark):
     def text(seed, closers):
         gaps = prose(seed, 100).split()
-        return " ".join(f"{'xy'[len(gap) % 4 // 2]} {gap} {closers[len(gap) % 4 // 2]}" for gap in gaps)
+        kinds = (len(gap) % 4 // 2 for gap in gaps)
+        return " ".join(f"{'xy'[kind]} {gap} {closers[kind]}" for kind, gap in zip(kinds, gaps))
 
     model = LanguageModel.fit(corpus(spark, [(i, text(i, "pq")) for i in range(150)]))
-    right, wrong = sorted(model.score(corpus(spark, [(0, text(-1, "pq")), (1, text(-1, "qp"))])).collect())
+    unseen = corpus(spark, [(0, text(-1, "pq")), (1, text(-1, "qp"))])
+    right, wrong = sorted(model.score(unseen).collect())
     assert right.score > wrong.score + 50
     assert right.score > right.base_score + 50
 

@@ -63,4 +63,5 @@ def test_odd_rows(spark, rows):
     usage, mixed = mix.usage(), mix.apply(docs)
     assert bag(usage, "doc_id", "size") == Counter((row[0], len(words_of(row[1]))) for row in rows)
     assert mixed.columns == docs.columns
-    assert sum(len(words_of(r.text)) for r in mixed.collect()) == sum(r.taken for r in usage.collect())
+    taken = sum(row.taken for row in usage.collect())
+    assert sum(len(words_of(row.text)) for row in mixed.collect()) == taken
