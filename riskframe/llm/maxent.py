@@ -7,11 +7,12 @@ of a table of weights; for the member, the class is hashed in as well.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
-from riskframe.functions.hashing import GOLDEN_RATIO, scramble
-from riskframe.llm.words import places_in_runs
+from riskframe.llm.words import offsets_of
 
 FAN_OUT = 32
 SYMBOLS = FAN_OUT * FAN_OUT
@@ -24,6 +25,14 @@ MIN_BATCH, MAX_BATCH = 1 << 11, 1 << 15
 # AdaGrad starts from this sum of squared gradients, which keeps rare features from leaping.
 _INITIAL_SQUARES = 8.0
 
+# Within this limit, the weights of a position cannot overflow a single-precision exponential.
+_MAX_WEIGHT = 12.0
+
+_STRETCH = 64
+
+# The multiplier of 32-bit Fibonacci hashing.
+_FIBONACCI = 0x9E3779B1
+
 # The symbols of some texts back to back, and how many each text has.
 Sequences = tuple[np.ndarray, np.ndarray]
 
@@ -49,11 +58,11 @@ class MaxEntropy:
 
     def log_chances(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The log10 probability of each symbol, given those before it in its text."""
-        contexts, logs = _contexts(symbols, sizes), np.zeros(len(symbols))
-        for start in range(0, len(symbols), MIN_BATCH):
-            part = slice(start, start + MIN_BATCH)
-            for _, chances, seen in self._factors(symbols[part], contexts[:, part]):
-                logs[part] += np.log10(chances[np.arange(len(seen)), seen])
+        logs = np.zeros(len(symbols))
+        for factor in self._factors(symbols, _contexts(symbols, sizes)):
+            for part, odds, totals in factor.softmax():
+                logs[part] += np.log10(odds[np.arange(len(odds)), factor.seen[part]])
+                logs[part] -= np.log10(totals)
         return logs
 
     def descend(self, corpus: Iterable[Sequences], rate: float) -> np.ndarray:
@@ -64,53 +73,80 @@ class MaxEntropy:
             contexts, start = _contexts(symbols, sizes), 0
             while start < len(symbols):
                 part = slice(start, start + batch)
-                gradient = model.gradient(symbols[part], contexts[:, part])
-                for table in np.ndindex(gradient.shape[:2]):
-                    squares[table] += np.square(gradient[table])
-                    gradient[table] /= np.sqrt(squares[table])
-                    model.weights[table] -= rate * gradient[table]
+                for factor, own in zip(model._factors(symbols[part], contexts[:, part]), squares):
+                    for table, square, gradient in zip(factor.tables, own, factor.gradients()):
+                        square += np.square(gradient)
+                        gradient /= np.sqrt(square)
+                        gradient *= rate
+                        table -= gradient
                 start, batch = part.stop, min(batch + batch // 8, MAX_BATCH)
+            model.weights.clip(-_MAX_WEIGHT, _MAX_WEIGHT, out=model.weights)
         return model.weights - self.weights
 
-    def gradient(self, symbols: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-        """Expected minus observed feature counts: the gradient of the negative log-likelihood."""
-        # Two outcomes are added at a time, as one complex number.
-        pairs, within_row = FAN_OUT // 2, np.tile(np.arange(FAN_OUT // 2), MIN_BATCH)
-        sums = np.zeros((2, len(TEMPLATES), self.weights.shape[2] * pairs), np.complex64)
-        for start in range(0, len(symbols), MIN_BATCH):
+    def _factors(self, symbols: np.ndarray, contexts: np.ndarray) -> Iterator["_Factor"]:
+        """The choice of a class, and then of a member given the class."""
+        classes, members = np.divmod(symbols.astype(np.uint32), FAN_OUT)
+        spare_bits = 33 - self.weights.shape[2].bit_length()
+        rows = contexts * _FIBONACCI >> spare_bits
+        yield _Factor(self.weights[0], rows, self.class_bias, np.zeros_like(classes), classes)
+        rows = (contexts * FAN_OUT + classes) * _FIBONACCI >> spare_bits
+        yield _Factor(self.weights[1], rows, self.member_bias, classes, members)
+
+
+class _Factor(NamedTuple):
+    """One softmax at some positions: their rows of each table and of the bias, and the outcomes."""
+
+    tables: np.ndarray
+    rows: np.ndarray
+    bias: np.ndarray
+    bias_rows: np.ndarray
+    seen: np.ndarray
+
+    def softmax(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """The odds of all outcomes and their sum, in parts that fit the CPU cache."""
+        for start in range(0, len(self.seen), MIN_BATCH):
             part = slice(start, start + MIN_BATCH)
-            factors = self._factors(symbols[part], contexts[:, part])
-            for tables, (rows, chances, seen) in zip(sums, factors):
-                chances[np.arange(len(seen)), seen] -= 1
-                surplus = chances.view(np.complex64).ravel()
-                for table, row in zip(tables, rows):
-                    cells = (row * pairs).repeat(pairs)
-                    cells += within_row[: len(cells)]
-                    np.add.at(table, cells, surplus)
-        return sums.view(np.float32).reshape(self.weights.shape)
-
-    def _factors(
-        self, symbols: np.ndarray, contexts: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For the class and then the member: the active rows, the softmax and the true outcome."""
-        classes, members = np.divmod(symbols, FAN_OUT)
-        salts = (0, (classes + 1).astype(np.uint64) * GOLDEN_RATIO)
-        biases = (self.class_bias.repeat(len(symbols), 0), self.member_bias.take(classes, 0))
-        for tables, salt, logits, seen in zip(self.weights, salts, biases, (classes, members)):
-            rows = ((contexts + salt) & (tables.shape[1] - 1)).astype(np.intp)
-            for table, row in zip(tables, rows):
-                logits += table.take(row, 0)
-            chances = np.exp(np.clip(logits, -40, 40, out=logits), out=logits)
-            chances /= np.einsum("ij->i", chances)[:, None]
-            yield rows, chances, seen
+            logits = self.bias.take(self.bias_rows[part], 0)
+            for table, rows in zip(self.tables, self.rows):
+                logits += table.take(rows[part], 0)
+            odds = np.exp(logits, out=logits)
+            yield part, odds, np.einsum("ij->i", odds)
+
+    def gradients(self) -> Iterator[np.ndarray]:
+        """Per table, expected minus observed counts: the slope of the negative log-likelihood."""
+        surplus = np.empty((len(self.seen), FAN_OUT), np.float32)
+        for part, odds, totals in self.softmax():
+            np.einsum("ij,i->ij", odds, 1 / totals, out=surplus[part])
+        surplus[np.arange(len(surplus)), self.seen] -= 1
+        return (sum_by_row(surplus, rows, self.tables.shape[1]) for rows in self.rows)
+
+
+def sum_by_row(values: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+    """Add each vector of ``values`` to its row of a table, as differences of running sums.
+
+    The running sums advance in many stretches side by side, which makes them whole-array additions.
+    """
+    stretches = len(rows) // _STRETCH + 1
+    order = np.zeros(stretches * _STRETCH, np.intp)
+    order[1 : len(rows) + 1] = rows.astype(np.min_scalar_type(count - 1)).argsort(kind="stable")
+    running = values.take(order.reshape(stretches, _STRETCH).T, 0)
+    for before, current in pairwise(running):
+        current += before
+    stretch, place = np.divmod(offsets_of(np.bincount(rows, minlength=count)), _STRETCH)
+    totals = running.reshape(-1, values.shape[1]).take(place * stretches + stretch, 0)
+    totals += (running[-1].cumsum(axis=0) - running[-1]).take(stretch, 0)
+    return np.diff(totals, axis=0)
 
 
 def _contexts(symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The hash of each template (rows) at each position. A start symbol precedes every text."""
-    places = places_in_runs(sizes)
-    hashes = np.zeros((len(TEMPLATES), len(symbols)), np.int64)
-    for row, distances in zip(hashes, TEMPLATES):
+    """The symbols of each template (rows) as one number. A start symbol precedes each text."""
+    earlier, starts = [symbols.astype(np.uint32)], offsets_of(sizes)[:-1]
+    for _ in range(max(map(max, TEMPLATES))):
+        earlier.append(np.roll(earlier[-1], 1))
+        earlier[-1][starts] = SYMBOLS
+    codes = np.zeros((len(TEMPLATES), len(symbols)), np.uint32)
+    for row, distances in zip(codes, TEMPLATES):
         for distance in distances:
             row *= SYMBOLS + 1
-            row += np.where(places < distance, SYMBOLS, np.roll(symbols, distance))
-    return scramble(hashes.view(np.uint64))
+            row += earlier[distance]
+    return codes

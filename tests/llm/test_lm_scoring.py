@@ -52,6 +52,14 @@ def test_a_small_step_along_the_gradient_raises_the_likelihood(random_model):
     assert moved.log_chances(symbols, sizes).sum() > random_model.log_chances(symbols, sizes).sum()
 
 
+@pytest.mark.parametrize("size", [1, 63, 64, 1000])
+def test_sums_by_row_equal_plain_additions(size):
+    random, expected = np.random.default_rng(size), np.zeros((16, 3))
+    values, rows = random.normal(size=(size, 3)), random.integers(0, 16, size)
+    np.add.at(expected, rows, values)
+    np.testing.assert_allclose(maxent.sum_by_row(values, rows, 16), expected, atol=1e-12)
+
+
 def test_word_order_and_skipped_words_are_learnt(spark):
     def text(seed, closers):
         gaps = prose(seed, 100).split()
