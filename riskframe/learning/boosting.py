@@ -201,9 +201,12 @@ class _Grower:
             self.wanted = []
 
     def close_tree(self, rows: np.ndarray, coarse: np.ndarray, fine: np.ndarray) -> None:
-        """Give the tree its leaf values and covers. A tree without a split ends the fit."""
+        """Give the tree its leaf values and covers.
+
+        Finding no split among all rows ends the fit. Another subsample may still find one.
+        """
         nodes, sums, covers = self.nodes, coarse + fine, rows.tolist()
-        if len(nodes) == 1:
+        if len(nodes) == 1 and self.settings.subsample >= 1:
             self._exhausted = True
             return
         steps = _soft_threshold(sums.real, self.settings) / _curvature(sums.imag, self.settings)
@@ -247,6 +250,7 @@ def _loss_drop(sums: np.ndarray, settings: BoostedTrees) -> np.ndarray:
 def _best_splits(rows: np.ndarray, sums: np.ndarray, settings: BoostedTrees) -> Sums:
     """Per leaf: the best gain, its feature, its last left bin, and whether the left is lighter."""
     found, step = [], max(_PIECE // sums[0].size, 1)
+    min_shares = settings.min_leaf_rows / np.maximum(rows, 1)
     for start in range(0, len(rows), step):
         left = sums[start : start + step].cumsum(axis=2)
         whole = left[:, :1, -1:]
@@ -254,7 +258,7 @@ def _best_splits(rows: np.ndarray, sums: np.ndarray, settings: BoostedTrees) ->
         gain = _loss_drop(left, settings) + _loss_drop(right, settings)
         gain -= _loss_drop(whole, settings)
         # Rows are not counted per bin; a side's share of the curvature stands in for its rows.
-        least = whole.imag * settings.min_leaf_rows / rows[start : start + step, None, None]
+        least = whole.imag * min_shares[start : start + step, None, None]
         gain *= np.minimum(left.imag, right.imag) >= np.maximum(least, _GRID)
         best = (slots, *np.divmod(gain.reshape(len(left), -1).argmax(axis=1), settings.bins))
         found.append((gain[best] / 2, *best[1:], left.imag[best] <= right.imag[best]))

@@ -48,6 +48,7 @@ FITS = {
     "short": (replace(SMALL, n_estimators=2, max_depth=1), "id % 2 = 0"),
     "coarse": (replace(SMALL, bins=4), TRAINING),
     "few rows": (BoostedTrees(), "id < 150"),
+    "thin draws": (BoostedTrees(subsample=0.3), "id < 140"),
     "one class": (SMALL, "label = 0"),
     "no rows": (SMALL, "false"),
     "linear": (ModifiedHuber(), TRAINING),
@@ -120,6 +121,11 @@ def test_all_trees_and_leaves_that_were_asked_for_are_fitted(models, name, trees
     assert max(map(len, models[name].trees)) == 2 * leaves - 1
 
 
+def test_a_subsample_without_a_split_does_not_end_the_fit(models):
+    sizes = [len(tree) for tree in models["thin draws"]]
+    assert len(sizes) == 100 and max(sizes[sizes.index(1) :]) > 1
+
+
 def test_splits_lie_between_the_bins_that_were_asked_for(models):
     assert len({n.threshold for tree in models["coarse"] for n in tree if n.feature == 0}) == 3
 
