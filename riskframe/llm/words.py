@@ -35,9 +35,14 @@ def slices(batch: pa.RecordBatch, sizes: np.ndarray, budget: int) -> Iterator[pa
 
 
 def chunks(batches: Batches, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """The rows in parts of about that much ``text``, so that memory ignores the batch size."""
+    """The rows in parts of about that much ``text``, so that memory ignores the batch size.
+
+    At the end, freed memory goes back to the system, since Spark keeps idle workers alive.
+    """
     for batch in batches:
         yield from slices(batch, pc.binary_length(batch["text"]).to_numpy() + 64, max_bytes)
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
