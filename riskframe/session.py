@@ -23,6 +23,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_SMALLEST_SPLIT = 4 << 20
+
 _folder_lock = threading.Lock()
 
 
@@ -70,9 +72,10 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def on_all_cores(frame: DataFrame) -> DataFrame:
-    """Deal out a scan that has fewer partitions than there are cores, and no other."""
+    """Deal out a table that is too small for Spark to split its scan among all cores."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if frame.rdd.getNumPartitions() >= cores else frame.repartition(cores)
+    estimate = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return frame.repartition(cores) if estimate < cores * _SMALLEST_SPLIT else frame
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
