@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.documents import texts
+from riskframe.llm.documents import batched_texts
 from riskframe.llm.words import (
     Batches,
     chunks,
@@ -180,7 +180,8 @@ def encode_documents(
             yield from _with_decoded(encoded, codec) if decode else encoded
 
     schema = "doc_id long, token_ids array<int>" + (", decoded binary" if decode else "")
-    return texts(docs).withColumn("text", F.make_valid_utf8("text")).mapInArrow(encode, schema)
+    valid = batched_texts(docs).withColumn("text", F.make_valid_utf8("text"))
+    return valid.mapInArrow(encode, schema)
 
 
 def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.scratch import materialize_alone
@@ -35,20 +35,21 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def limit_arrow_batches(spark: SparkSession) -> None:
-    """Hand texts to Python in small batches, unless the session has chosen a size.
+def texts(docs: DataFrame, *others: Column | str) -> DataFrame:
+    """``doc_id``, a ``text`` that is never NULL and the other columns, spread over all cores."""
+    columns = F.col("doc_id").cast("long"), text_or_empty().alias("text")
+    return on_all_cores(docs).select(*columns, *others)
 
-    Executors hold several copies of a batch outside their heap, and keep that memory afterwards.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
+def batched_texts(docs: DataFrame, *others: Column | str) -> DataFrame:
+    """:func:`texts` for Python tasks: in small batches, unless the session has chosen a size.
 
-def texts(docs: DataFrame, *others: Column | str) -> DataFrame:
-    """``doc_id``, a ``text`` that is never NULL and the other columns, spread over all cores."""
-    limit_arrow_batches(docs.sparkSession)
-    rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), *others)
-    return on_all_cores(rows)
+    Executors hold several copies of a batch outside their heap, and keep that memory afterwards.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
+    return texts(docs, *others)
 
 
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from riskframe.errors import MissingInputError
 from riskframe.functions.sql import constant
-from riskframe.llm.documents import row_key, texts
+from riskframe.llm.documents import batched_texts, row_key
 from riskframe.llm.scratch import materialize, scratch_folder, store
 from riskframe.llm.words import Batches, chunks, offsets_of, run_starts
 from riskframe.operators.lookup import broadcast_if_few
@@ -98,7 +98,7 @@ class HashIndex:
     def add(self, docs: DataFrame) -> "HashIndex":
         """Index more documents. Earlier texts are compared only where a new key meets them."""
         generation, key_bits = len(self._paths("records")) + 1, self.key_bits
-        rows = texts(docs, row_key().alias("row_key"))
+        rows = batched_texts(docs, row_key().alias("row_key"))
         described = rows.mapInArrow(lambda batches: _records(batches, key_bits), _RECORD)
         with publishing(self.spark, f"{self.folder}/{generation:06d}") as draft:
             added = store(described.withColumn("generation", F.lit(generation)), f"{draft}/records")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.sql import small_table
-from riskframe.llm.documents import texts, unit_hash
+from riskframe.llm.documents import batched_texts, unit_hash
 from riskframe.llm.words import (
     AT_NON_LETTERS,
     SPACE,
@@ -97,7 +97,7 @@ class LanguageIdentifier:
 
         A language with more than ``examples`` rows is learnt from a hash sample of about that many
         whole texts. The languages share ``max_grams`` equally, and each keeps its most frequent
-        grams, which bounds the model.
+        grams, which bounds the model. More than ``MAX_LANGUAGES`` languages are an error.
         """
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"the order must lie between 0 and {MAX_ORDER}")
@@ -173,7 +173,7 @@ class LanguageIdentifier:
 
 
 def _valid_texts(docs: DataFrame, *others: str) -> DataFrame:
-    return texts(docs, *others).withColumn("text", F.make_valid_utf8("text"))
+    return batched_texts(docs, *others).withColumn("text", F.make_valid_utf8("text"))
 
 
 def _has_letter(column: pa.Array) -> np.ndarray:

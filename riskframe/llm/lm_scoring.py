@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.hashing import scramble
-from riskframe.llm.documents import row_key, text_or_empty, texts
+from riskframe.llm.documents import batched_texts, row_key, text_or_empty
 from riskframe.llm.maxent import FAN_OUT, SYMBOLS, MaxEntropy, Sequences
 from riskframe.llm.scratch import materialize, release_shuffles
 from riskframe.llm.words import Batches, Words, chunks, lists, offsets_of, run_sums
@@ -90,7 +90,7 @@ class LanguageModel:
         are joined. That number changes the plan, but not the scores.
         """
         counts = materialize(
-            texts(docs)
+            batched_texts(docs)
             .mapInArrow(_count_tokens, "token binary, symbol long, seen long")
             .groupBy("token", "symbol")
             .agg(F.sum("seen").alias("seen"))
@@ -120,7 +120,9 @@ class LanguageModel:
         vocabulary, model = self.vocabulary, self.model
         schema = """doc_id long, n_tokens long, log_counts double, log_rest double,
             rare array<binary>"""
-        scanned = texts(docs).mapInArrow(lambda b: _score_texts(b, vocabulary, model), schema)
+        scanned = batched_texts(docs).mapInArrow(
+            lambda batches: _score_texts(batches, vocabulary, model), schema
+        )
         scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
         rare = (
             scanned.select("row", F.explode("rare").alias("token"))

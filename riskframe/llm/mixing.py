@@ -53,7 +53,7 @@ class Mixture:
 
     NULL is a source like any other. A document without words is never drawn. Rows that agree in id
     and text share a ticket, so they are drawn together. A source misses its target by no more than
-    half the words on one ticket.
+    half the words on one ticket. More than ``MAX_SOURCES`` sources are an error.
     """
 
     sized: DataFrame

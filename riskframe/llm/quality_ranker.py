@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from riskframe.errors import NotConvergedError
 from riskframe.functions.hashing import GOLDEN_RATIO, scramble
-from riskframe.llm.documents import bounded_sample, sampled_texts, texts
+from riskframe.llm.documents import batched_texts, bounded_sample, sampled_texts
 from riskframe.llm.scratch import materialize
 from riskframe.llm.words import Batches, Words, chunks, lists, run_starts, run_sums, text_bytes
 
@@ -143,7 +143,7 @@ class Ranker:
                 strength = (text_features(chunk["text"]) * self.weights).sum(axis=1)
                 yield pa.record_batch({"doc_id": chunk["doc_id"], "strength": strength})
 
-        return texts(docs).mapInArrow(weigh, "doc_id long, strength double")
+        return batched_texts(docs).mapInArrow(weigh, "doc_id long, strength double")
 
 
 @dataclass(frozen=True)

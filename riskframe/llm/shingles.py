@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.hashing import GOLDEN_RATIO, scramble
-from riskframe.llm.documents import row_key, texts
+from riskframe.llm.documents import batched_texts, row_key
 from riskframe.llm.scratch import materialize, release_shuffles
 from riskframe.llm.words import (
     Batches,
@@ -112,7 +112,7 @@ class Shingler:
 
 def shingle_sets(docs: DataFrame, shingler: Shingler) -> DataFrame:
     """Every row's ``n_shingles`` and, if it may have a partner, ``shingles`` and a ``digest``."""
-    rows = texts(docs, row_key().alias("row_key"))
+    rows = batched_texts(docs, row_key().alias("row_key"))
     shared = materialize(_count_shared(rows, shingler))
     release_shuffles(docs.sparkSession)
     counted = rows.join(broadcast_if_few(shared), "row_key", "left").fillna(0, "shared")

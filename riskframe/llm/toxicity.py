@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.hashing import scramble
-from riskframe.llm.documents import bounded_sample, sampled_texts, texts
+from riskframe.llm.documents import batched_texts, bounded_sample, sampled_texts
 from riskframe.llm.scratch import materialize
 from riskframe.llm.words import AT_PUNCTUATION, Batches, Words, chunks, lists, run_starts, run_sums
 
@@ -50,7 +50,7 @@ class ToxicityModel:
                 score = _sigmoid(self.bias + run_sums(weights, present.offsets.to_numpy()))
                 yield pa.record_batch({"doc_id": chunk["doc_id"], "score": score})
 
-        return texts(docs).mapInArrow(predict, "doc_id long, score double")
+        return batched_texts(docs).mapInArrow(predict, "doc_id long, score double")
 
 
 @dataclass(frozen=True)
