@@ -154,7 +154,12 @@ class JaccardJoin:
         return self._verified(self._candidates(listed), sets), waiting
 
     def _candidates(self, listed: DataFrame) -> DataFrame:
-        """Unconnected pairs of a list that sizes, positions and token parities leave possible."""
+        """Unconnected pairs of a list that sizes, positions and token parities leave possible.
+
+        A long list is cut into tiles, and each probing node is copied to all of them. A bit of
+        ``parities`` can differ between two sets only if one of them has a token that the other
+        lacks.
+        """
         most = parallelism(listed.sparkSession)
         tiles = F.least(F.ceil(F.col("nodes") / _NODES_PER_TILE), F.lit(most)).cast("int")
         tiled = listed.withColumn("tiles", tiles)
@@ -170,14 +175,15 @@ class JaccardJoin:
             .where("a.component != b.component AND (a.node < b.node OR NOT b.probes)")
             .where("a.size <= b.reach AND b.size <= a.reach")
             .where(self._enough(f"(a.size + b.size - ({differences})) div 2"))
-            .selectExpr("a.node AS probe", "b.node AS target")
-            .distinct()
+            .groupBy(F.col("a.node").alias("probe"), F.col("b.node").alias("target"))
+            .agg(F.max("tile").alias("tile"))
         )
 
     def _verified(self, candidates: DataFrame, sets: DataFrame) -> DataFrame:
         """The pairs that pass every order's filter and then the exact test.
 
         A common token lies in both prefixes or in the suffix of the set whose prefix ends first.
+        A probe's set is copied for each tile, so the partners of one node never meet in one task.
         """
 
         def side(key: str, name: str) -> DataFrame:
@@ -186,7 +192,8 @@ class JaccardJoin:
                 F.struct("size", "suffix", "prefixes", "tokens").alias(name),
             )
 
-        pairs = candidates.join(side("target", "b"), "target").join(side("probe", "a"), "probe")
+        probes = candidates.select("probe", "tile").distinct().join(side("probe", "a"), "probe")
+        pairs = candidates.join(side("target", "b"), "target").join(probes, ["probe", "tile"])
         for order in range(self.orders):
             in_both = f"size(array_intersect(a.prefixes[{order}], b.prefixes[{order}]))"
             pairs = pairs.where(self._enough(f"{in_both} + greatest(a.suffix, b.suffix)"))
