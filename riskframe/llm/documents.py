@@ -54,9 +54,9 @@ def batched_texts(docs: DataFrame, *others: Column | str) -> DataFrame:
 
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` distinct rows of a narrow table, the same ones on any cluster."""
-    rows = rows.distinct()
     ticket = unit_hash(*rows.columns)
-    likely = rows.where(ticket < (2 * limit + 100) / max(rows.count(), 1))
+    (about,) = rows.agg(F.approx_count_distinct(ticket)).first()
+    likely = rows.where(ticket < (2 * limit + 100) / max(about, 1)).distinct()
     return likely.orderBy(ticket, *rows.columns).limit(limit)
 
 
