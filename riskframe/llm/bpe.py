@@ -29,6 +29,7 @@ from riskframe.llm.words import (
     lists,
     offsets_of,
     places_in_runs,
+    release_memory,
     run_starts,
     slices,
     text_bytes,
@@ -79,7 +80,10 @@ class BytePairCodec:
     def encode(self, column: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         words, occurrences, sizes = self._distinct_words(column)
-        placed = _Replay(self, words).run().take(occurrences)
+        release_memory()
+        tokens = _Replay(self, words).run()
+        release_memory()
+        placed = tokens.take(occurrences)
         return lists(placed.values, placed.offsets.to_numpy()[offsets_of(sizes)])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:

@@ -34,15 +34,17 @@ def slices(batch: pa.RecordBatch, sizes: np.ndarray, budget: int) -> Iterator[pa
     return (batch.slice(start, stop - start) for start, stop in pairwise(cuts))
 
 
-def chunks(batches: Batches, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """The rows in parts of about that much ``text``, so that memory ignores the batch size.
+def release_memory() -> None:
+    """Give freed memory back to the system; the allocators would keep it for the worker's life."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
 
-    At the end, freed memory goes back to the system, since Spark keeps idle workers alive.
-    """
+def chunks(batches: Batches, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows in parts of about that much ``text``, so that memory ignores the batch size."""
     for batch in batches:
         yield from slices(batch, pc.binary_length(batch["text"]).to_numpy() + 64, max_bytes)
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    release_memory()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
