@@ -256,6 +256,9 @@ def test_the_trained_model_is_served_from_its_stored_features(spark, data_dir, r
     standings = compare_with_cohort(spark, data_dir, model_dir).select("sk_id_curr", "probability")
     assert dict(standings.collect()) == scored.to_dict()
 
+    everyone = score_applications(spark, data_dir, model_dir=model_dir).where("source = 'train'")
+    assert set(everyone.select("sk_id_curr", "probability").collect()) >= set(scored.items())
+
 
 def test_training_from_the_stored_table_saves_every_tree(results, tables, outcomes, stored):
     job = end_to_end.train_from_features
