@@ -3,7 +3,9 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from riskframe.llm import mixing
 from riskframe.llm.scratch import materialize
+from riskframe.operators import lookup
 from tests.llm.samples import ODD_ROWS, corpus, prose
 
 
@@ -16,7 +18,10 @@ def ids_after_each_stage(spark, docs):
     return found
 
 
-def test_each_stage_removes_just_what_it_should(spark):
+@pytest.mark.parametrize("broadcast_keys", [lookup.MAX_BROADCAST_KEYS, 0])
+def test_each_stage_removes_just_what_it_should(spark, monkeypatch, broadcast_keys):
+    for module in (lookup, mixing):
+        monkeypatch.setattr(module, "MAX_BROADCAST_KEYS", broadcast_keys)
     clean = [(i, prose(i, 100), "en", "ab"[i % 2]) for i in range(100, 140)]
     planted = [(200, clean[0][1].upper(), "en", "a"), (201, clean[1][1] + " more", "en", "a")]
     rows = [*ODD_ROWS, *clean, *planted]
