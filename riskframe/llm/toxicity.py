@@ -5,8 +5,9 @@ unlabelled text minus the part that its toxic share, the prior, accounts for. Th
 negative only by overfitting, so it is cut off at zero, where it stops rewarding the fit.
 
 The classifier is linear in the presence of terms: words, and their stems, which carry what is
-learnt over to other forms. Weights are never negative, so no amount of harmless text can hide an
-insult.
+learnt over to other forms. A second and a third mention are terms of their own, so a word that
+harmless texts also use in passing can still tell when it is repeated. Weights are never negative,
+so no amount of harmless text can hide an insult.
 """
 
 from collections.abc import Iterator
@@ -21,9 +22,22 @@ from pyspark.sql import functions as F
 from riskframe.functions.hashing import scramble
 from riskframe.llm.documents import batched_texts, bounded_sample, sampled_texts
 from riskframe.llm.scratch import materialize
-from riskframe.llm.words import AT_PUNCTUATION, Batches, Words, chunks, lists, run_starts, run_sums
+from riskframe.llm.words import (
+    AT_PUNCTUATION,
+    Batches,
+    Words,
+    chunks,
+    lists,
+    places_in_runs,
+    run_starts,
+    run_sums,
+)
 
 STEM_BYTES = (4, 5, 6, 7)
+MAX_MENTIONS = 3
+
+# A term is a hash of a word or stem, with the number of its earlier mentions in these bits.
+_MENTION_BITS = 0b11
 
 # The log-likelihood ratio by which a term must favour the confirmed examples to become a feature.
 MIN_EVIDENCE = 4.0
@@ -154,36 +168,42 @@ def _log_odds(chance: float) -> float:
     return float(np.log(chance / (1 - chance)))
 
 
-def _terms(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """The text and the 64-bit code of every word and stem."""
+def _words_and_stems(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the code of every word and stem."""
     words = Words.split(column, AT_PUNCTUATION)
     owners, codes = [words.owners()], [words.hashes()]
     for length in STEM_BYTES:
         long = np.flatnonzero(words.lengths >= length)
         owners.append(owners[0][long])
         codes.append(scramble(words.eight_bytes(words.starts[long], np.array(length))))
-    return np.concatenate(owners), pa.array(np.concatenate(codes).view(np.int64))
+    return np.concatenate(owners), np.concatenate(codes).view(np.int64) & ~_MENTION_BITS
 
 
-def _once_per_text(owners: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(owners << 32 | numbers)
-    pairs = pairs[run_starts(pairs)]
-    return pairs >> 32, pairs.astype(np.int32)
+def _mentions(owners: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The text and the term of each code's first mentions, in the order of the texts."""
+    encoded = pa.array(codes).dictionary_encode()
+    pairs = np.sort(owners << 32 | encoded.indices.to_numpy())
+    earlier = places_in_runs(np.diff(np.r_[run_starts(pairs), len(pairs)]))
+    counted = earlier < MAX_MENTIONS
+    pairs, earlier = pairs[counted], earlier[counted]
+    return pairs >> 32, pa.array(encoded.dictionary.to_numpy()[pairs.astype(np.int32)] | earlier)
 
 
 def _terms_present(column: pa.Array, terms: pa.Array) -> pa.ListArray:
     """For each text, the numbers of the terms that it holds."""
-    owners, codes = _terms(column)
-    numbers = pc.index_in(codes, terms).fill_null(-1).to_numpy()
-    owners, numbers = _once_per_text(owners[numbers >= 0], numbers[numbers >= 0])
-    return lists(numbers, np.searchsorted(owners, np.arange(len(column) + 1)))
+    owners, codes = _words_and_stems(column)
+    wanted = np.flatnonzero(pc.is_in(codes, pa.array(terms.to_numpy() & ~_MENTION_BITS)))
+    owners, found = _mentions(owners[wanted], codes[wanted])
+    numbers = pc.index_in(found, terms).fill_null(-1).to_numpy()
+    pairs = np.sort(owners[numbers >= 0] << 32 | numbers[numbers >= 0])
+    return lists(pairs.astype(np.int32), np.searchsorted(pairs >> 32, np.arange(len(column) + 1)))
 
 
 def _count_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, 4 << 20):
-        owners, codes = _terms(chunk["text"])
-        encoded = codes.dictionary_encode()
-        owners, numbers = _once_per_text(owners, encoded.indices.to_numpy())
+    for chunk in chunks(batches, 2 << 20):
+        owners, terms = _mentions(*_words_and_stems(chunk["text"]))
+        encoded = terms.dictionary_encode()
+        numbers = encoded.indices.to_numpy()
         counts = {
             role: np.bincount(numbers, chunk[role].to_numpy()[owners]).astype(float)
             for role in ("toxic", "unlabelled")

@@ -84,6 +84,17 @@ def test_unconfirmed_toxic_texts_are_found_and_padding_hides_nothing(spark):
     assert flagged == {*range(100, 500, 10), 1000}
 
 
+def test_a_word_that_is_harmless_in_passing_tells_when_it_is_repeated(spark):
+    # Made up for the test: every tenth text harps on a word that half of all texts use once.
+    mentions = {i: i % 2 if i % 10 else 3 for i in range(100, 500)}
+    docs = corpus(spark, [(i, prose(i, 80) + " turnip" * n) for i, n in mentions.items()])
+    confirmed = labels(spark, [(i, 1) for i in range(100, 300, 10)])
+    one, other = (PositiveUnlabelled().fit(docs.repartition(n), confirmed, 0.1) for n in (1, 5))
+    flagged = {row.doc_id for row in one.score(docs).where("score > 0.3").collect()}
+    assert flagged == set(range(100, 500, 10))
+    assert np.array_equal(one.weights, other.weights)
+
+
 @pytest.mark.parametrize("rows", [RUDE[:5], []], ids=["some", "empty"])
 def test_without_examples_every_text_scores_the_prior(spark, rows):
     docs = corpus(spark, rows)
