@@ -9,6 +9,7 @@ import hashlib
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
 from typing import Any
@@ -19,8 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskframe.llm.scratch import materialize
 from riskframe.llm.templates import Rendering, Turn, compile_template
 from riskframe.llm.words import Batches
+from riskframe.operators.skew import LargeGroups
+from riskframe.session import parallelism
 
 STANDARD_TEMPLATE = r"""
 {{- bos_token }}
@@ -44,9 +48,20 @@ _STANDARD_TURN = re.compile(r"<\|turn\|>(.*?)<\|text\|>(.*?)</s>", re.S)
 _ESCAPED = re.compile(r"\\(.)", re.S)
 _ROWS_PER_BATCH = 64
 
+# A band of turn numbers is crowded if its rows would fill more than this many parts.
+_PARTS_PER_BAND = 16
+
 Rows = Iterable[dict[str, Any]]
 
 
+def _escape(controls: tuple[str, ...], text: str) -> str:
+    text = text.replace("\\", "\\\\")
+    for control in controls:
+        while control in text:
+            text = text.replace(control, f"{control[0]}\\{control[1:]}")
+    return text
+
+
 def unescape(text: str) -> str:
     """The inverse of :meth:`ChatFormat.escape`."""
     return _ESCAPED.sub(r"\1", text)
@@ -66,11 +81,7 @@ class ChatFormat:
 
     def escape(self, text: str) -> str:
         """Double each backslash, and put one after the first character of each control string."""
-        text = text.replace("\\", "\\\\")
-        for control in self.controls:
-            while control in text:
-                text = text.replace(control, f"{control[0]}\\{control[1:]}")
-        return text
+        return _escape(self.controls, text)
 
     def render(self, conversations: DataFrame, part_turns: int = 512) -> DataFrame:
         """``conv_id``, ``first_turn``, ``whole``, ``text`` and its ``loss_spans`` in code points.
@@ -78,7 +89,8 @@ class ChatFormat:
         A conversation comes in parts of at most ``part_turns`` turns, which different tasks render.
         Ordered by ``first_turn``, their texts add up to all of it. ``whole`` marks an only part.
         """
-        render_turn = compile_template(self.template, self.constants, self.escape)
+        escape = partial(_escape, self.controls)
+        render_turn = compile_template(self.template, self.constants, escape)
 
         def render_parts(parts: Rows) -> Rows:
             for part in parts:
@@ -118,14 +130,17 @@ def audit(rendered: DataFrame) -> DataFrame:
 def _parts(conversations: DataFrame, part_turns: int) -> DataFrame:
     """Lists of consecutive turns. Rows are numbered within ranges of turns, not in one task."""
     turn = F.col("turn").cast("long")
-    band = F.floor(turn / part_turns).alias("band")
-    rows = conversations.select(
-        F.struct(F.col("conv_id").cast("long").alias("conv_id"), band).alias("span"),
+    banded = conversations.select(
+        F.col("conv_id").cast("long"),
+        F.floor(turn / part_turns).alias("band"),
         turn,
         *(F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")),
     )
+    rows = _cut_crowded_bands(banded, _PARTS_PER_BAND * part_turns).select(
+        F.struct("conv_id", "band", "piece").alias("span"), "turn", "role", "text"
+    )
     conversation = Window.partitionBy("span.conv_id")
-    so_far = F.sum("count").over(conversation.orderBy(F.asc_nulls_last("span.band")))
+    so_far = F.sum("count").over(conversation.orderBy(F.asc_nulls_last("span.band"), "span.piece"))
     spans = rows.groupBy("span").count().select(
         "span",
         (so_far - F.col("count")).alias("before"),
@@ -141,6 +156,23 @@ def _parts(conversations: DataFrame, part_turns: int) -> DataFrame:
     )
 
 
+def _cut_crowded_bands(rows: DataFrame, max_rows: int) -> DataFrame:
+    """Add ``piece``, which rises with the order of the turns within a band of over ``max_rows``.
+
+    Only repeated or missing turn numbers crowd a band. Even equal rows are spread, by the partition
+    that they come from. The pieces are stored, since their bounds are drawn anew in every run.
+    """
+    keyed = rows.withColumn("crowd", F.xxhash64("conv_id", "band"))
+    ordinary, crowded = LargeGroups.find(keyed, "crowd", max_rows).split(keyed)
+    ordinary = ordinary.withColumn("piece", F.lit(0))
+    if crowded is None:
+        return ordinary
+    order = ("conv_id", F.asc_nulls_last("turn"), "role", "text", "origin")
+    marked = crowded.withColumn("origin", F.spark_partition_id())
+    ranged = marked.repartitionByRange(parallelism(rows.sparkSession), *order).drop("origin")
+    return ordinary.unionByName(materialize(ranged.withColumn("piece", F.spark_partition_id())))
+
+
 def _map_rows(frame: DataFrame, function: Callable[[Rows], Rows], fields: str) -> DataFrame:
     """Stream each partition through a function of rows, a few at a time."""
     schema = StructType.fromDDL(fields)

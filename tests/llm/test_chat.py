@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from riskframe.llm import jobs
+from riskframe.llm import chat, jobs
 from riskframe.llm.chat import STANDARD_CONTROLS, ChatFormat, audit, unescape
 from riskframe.llm.templates import (
     Constant,
@@ -73,6 +73,24 @@ def test_odd_rows_give_the_same_text_whole_and_in_parts(spark, rows):
     assert all(part.text.count("<|turn|>") <= 4 for part in cut.collect())
 
 
+def test_conversations_without_useful_turn_numbers_are_spread_over_tasks(spark, monkeypatch):
+    kinds = [(1, None, "assistant"), (None, 0, "user"), (2, 7, "assistant")]
+    rows = [(*kinds[i % 3], "same" if i % 3 == 2 else f"text {i}") for i in range(3000)]
+    rows += [(1, 0, "user", "first"), (2, 6, "user", "before"), (2, 900, "user", "after")]
+    cut, largest = chat._cut_crowded_bands, []
+
+    def measuring(banded, max_rows):
+        pieces = cut(banded, max_rows)
+        largest.append(pieces.groupBy("conv_id", "band", "piece").count().groupBy().max("count"))
+        return pieces
+
+    monkeypatch.setattr(chat, "_cut_crowded_bands", measuring)
+    table = spark.createDataFrame(rows, SCHEMA).repartition(8)
+    found = audit(ChatFormat().render(table, part_turns=8)).collect()
+    assert Counter(row[:5] for row in found) == plain_audit(rows)
+    assert largest[0].first()[0] < 700
+
+
 @given(st.lists(st.sampled_from([*STANDARD_CONTROLS, *"\\<>[]/s|\n"])).map("".join))
 def test_escaping_leaves_no_control_string_and_can_be_undone(text):
     escaped = ChatFormat().escape(text)
