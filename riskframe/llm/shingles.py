@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.hashing import GOLDEN_RATIO, scramble
-from riskframe.llm.documents import batched_texts, row_key
+from riskframe.llm.documents import batched_texts, row_key, text_or_empty
 from riskframe.llm.scratch import materialize, release_shuffles
 from riskframe.llm.words import (
     Batches,
@@ -34,6 +34,9 @@ from riskframe.session import parallelism
 
 _RANGES_PER_TASK, _MIN_RANGES = 16, 1024
 
+# A task holds one hash range at a time, which gets the fingerprints of at most this much text.
+TEXT_BYTES_PER_RANGE = 64 << 20
+
 # The fingerprint of a shingle that is already known to be shared, and the owner of its stand-in.
 _SHARED = _NOBODY = 0
 
@@ -113,16 +116,22 @@ class Shingler:
 def shingle_sets(docs: DataFrame, shingler: Shingler) -> DataFrame:
     """Every row's ``n_shingles`` and, if it may have a partner, ``shingles`` and a ``digest``."""
     rows = batched_texts(docs, row_key().alias("row_key"))
-    shared = materialize(_count_shared(rows, shingler))
+    shared = materialize(_count_shared(rows, shingler, hash_ranges(docs)))
     release_shuffles(docs.sparkSession)
     counted = rows.join(broadcast_if_few(shared), "row_key", "left").fillna(0, "shared")
     schema = "doc_id long, row_key long, n_shingles long, digest binary, shingles array<long>"
     return counted.mapInArrow(shingler.describe, schema)
 
 
-def _count_shared(rows: DataFrame, shingler: Shingler) -> DataFrame:
+def hash_ranges(docs: DataFrame) -> int:
+    """Enough ranges to keep all tasks busy, and to bound their memory at any size of corpus."""
+    (text_bytes,) = docs.agg(F.zeroifnull(F.sum(F.octet_length(text_or_empty())))).first()
+    for_tasks = _RANGES_PER_TASK * parallelism(docs.sparkSession)
+    return max(_MIN_RANGES, for_tasks, -(-text_bytes // TEXT_BYTES_PER_RANGE))
+
+
+def _count_shared(rows: DataFrame, shingler: Shingler, ranges: int) -> DataFrame:
     """At least as many as a row's counted shingles that another row holds as well."""
-    ranges = max(_MIN_RANGES, _RANGES_PER_TASK * parallelism(rows.sparkSession))
     schema = "range long, prints array<int>, owners array<long>"
     return (
         rows.mapInArrow(lambda batches: shingler.postings(batches, ranges), schema)

@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from riskframe.llm import duckdb_sql, jobs
+from riskframe.llm import duckdb_sql, jobs, shingles
 from riskframe.llm.components import connected_components
 from riskframe.llm.jaccard import JaccardJoin
 from tests.llm.samples import ODD_ROWS, bag, corpus, lower, prose, words_of
@@ -102,6 +102,14 @@ def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
     assert sum(compared) < 10 * len(rows)
 
 
+def test_hash_ranges_grow_with_the_corpus_and_change_no_result(spark, monkeypatch):
+    chance = random.Random(4)
+    rows = [(i, edited(prose(i % 20, 80), chance, i % 3)) for i in range(50)]
+    monkeypatch.setattr(shingles, "TEXT_BYTES_PER_RANGE", 10)
+    assert 10 * shingles.hash_ranges(corpus(spark, rows)) >= sum(len(text) for _, text in rows)
+    assert found(spark, rows) == all_pairs(rows)
+
+
 def test_components_over_several_tasks(spark):
     chance = random.Random(2)
     path = chance.sample(range(100), 100)
