@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.sql import aggregate
-from riskframe.operators.lookup import broadcast_if_few
 from riskframe.plans.loans import APPLICANT
 from riskframe.plans.serving.records import RECORD_BATCHES, RECORD_FIELDS
 from riskframe.session import output_folder
@@ -21,6 +20,13 @@ _STORED_SCHEMA = (
     "code_gender string, name_family_status string, "
     "amt_income_total double, amt_credit double, amt_annuity double"
 )
+_RECENCY = ("fetched_at", "batch_id", "record_no")
+
+
+def fetched_records_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The stored records, of which each applicant's latest counts."""
+    folder = f"{output_dir}/fetched_records"
+    return KeyedTable(spark, folder, APPLICANT, _STORED_SCHEMA, precedence=_RECENCY)
 
 
 def upsert_fetched_records(
@@ -28,22 +34,21 @@ def upsert_fetched_records(
 ) -> DataFrame:
     """Keep the latest fetched record of each applicant, and set unreadable payloads aside.
 
-    Arriving records compete with the stored one, so a late batch never overwrites a newer record.
+    Records rank by when they were fetched, so a late batch never overwrites a newer record. Storing
+    a batch does not read the table, unless a new snapshot is due.
     """
     root = output_folder(spark, output_dir)
-    table = KeyedTable(spark, f"{root}/fetched_records", APPLICANT, _STORED_SCHEMA)
+    table = fetched_records_table(spark, root)
+    columns = table.read().columns
 
     def merge(batches: DataFrame, batch_no: int) -> None:
-        stored, batches = table.read(), parsed(spread(batches), "payload").persist()
-        records = explode_records(batches, "payload", RECORD_FIELDS).select(*stored.columns)
-        arrived = _latest(records).where(f"{APPLICANT} IS NOT NULL").persist()
+        batches = parsed(spread(batches), "payload").persist()
+        records = explode_records(batches, "payload", RECORD_FIELDS).select(*columns)
         try:
             unreadable = unreadable_batches(batches, "payload")
             append_batch(unreadable, f"{root}/unreadable_payloads", batch_no)
-            rivals = stored.join(broadcast_if_few(arrived.select(APPLICANT)), APPLICANT, "semi")
-            table.upsert(_latest(arrived.union(rivals)), batch_no)
+            table.upsert(_latest(records).where(f"{APPLICANT} IS NOT NULL"), batch_no)
         finally:
-            arrived.unpersist()
             batches.unpersist()
 
     arriving = stream_table(spark, data_dir, RECORD_BATCHES, BATCH_SCHEMA)

@@ -66,6 +66,20 @@ def test_upserts_survive_repeats_and_new_snapshots(spark, tmp_path):
     assert len(list(tmp_path.glob("*-snapshot"))) == 2
 
 
+def test_a_late_upsert_loses_to_a_row_of_higher_precedence(spark, tmp_path):
+    schema = "k bigint, v bigint, version bigint"
+    table = KeyedTable(spark, str(tmp_path), "k", schema, max_batches=2, precedence=("version",))
+    batches = [{0: 5, 1: None}, {0: 4, 1: 1, 2: 7}, {0: None, 2: 6}, {1: 1, 2: 3}, {0: 6, 2: 2}]
+    best = {}
+    for batch_no, versions in enumerate(batches):
+        rows = [(k, batch_no, version) for k, version in versions.items()]
+        table.upsert(spark.createDataFrame(rows, schema), batch_no)
+        for k, version in versions.items():
+            best[k] = max(best.get(k, ()), (version or 0, batch_no))
+        stored = sorted((row.k, row.v) for row in table.read().collect())
+        assert stored == sorted((k, winner) for k, (_, winner) in best.items())
+
+
 def test_monthly_deliveries_add_up_to_one_rollup_of_all_rows(spark, tmp_path):
     months, out = [{1: 1.0, 2: 2.0}, {1: 5.0}, {2: 0.0, 3: 7.0}, {1: 9.0, 4: 4.0}], tmp_path / "out"
     for now in (2, 3, 4):
