@@ -7,7 +7,7 @@ count beforehand and never meet in one task: their values are counted and ranked
 
 from pyspark.sql import DataFrame
 
-from riskframe.functions.sql import NAN, aggregate, constant, let, literal, quote
+from riskframe.functions.sql import NAN, aggregate, array_of, constant, let, literal, quote
 from riskframe.functions.values import is_finite
 from riskframe.operators.encoding import OneHotEncoder
 from riskframe.operators.packed import PackedTable
@@ -102,14 +102,24 @@ def _gather(rows: DataFrame, width: int, categories: int, blank: str) -> DataFra
         f"total -> array(s[0], s[size(s) - 1], {median}, total / size(s), total))"
     )
     described = let("s", ordered, f"IF(size(s) = 0, {blank}, {statistics})")
+    occurrences = let("tally", _tally("seen"), _for_each(categories, "coalesce(tally[at], 0)"))
     return groups.selectExpr(
         "key",
         "size(members) AS size",
         f"{_for_each(width, described)} AS statistics",
-        f"{_for_each(categories, 'size(seen) - size(array_remove(seen, at))')} AS occurrences",
+        f"{occurrences if categories else array_of([], 'int')} AS occurrences",
     )
 
 
+def _tally(items: str) -> str:
+    """SQL for a map from each item of an array to how often it occurs. NULLs are not counted."""
+    stop = "IF(item IS NULL OR item = get(runs, i + 1), NULL, i + 1)"
+    stops = f"array_compact(transform(runs, (item, i) -> {stop}))"
+    entry = "struct(runs[stop - 1], stop - coalesce(get(stops, i - 1), 0))"
+    entries = let("stops", stops, f"transform(stops, (stop, i) -> {entry})")
+    return f"map_from_entries({let('runs', f'sort_array({items}, false)', entries)})"
+
+
 def _rank(rows: DataFrame, width: int, categories: int, blank: str) -> DataFrame:
     """The same summary for groups of any size, from the counts of their distinct values."""
     # Categories are counted as further values, and the -1 that every row gets counts the rows.
