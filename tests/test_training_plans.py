@@ -31,3 +31,24 @@ def test_only_models_whose_own_rows_are_too_many_take_a_job_per_step(spark, monk
     monkeypatch.setattr(blocks.ClusterBlocks, "total", counted)
     assert fit_trees(table, [STUMP] * 3, row_sets) == expected
     assert set(rows_on_cluster) == {1000}
+
+
+def test_histograms_do_not_reach_the_process_that_starts_the_fit(spark, monkeypatch):
+    table, received = examples(spark, 40), []
+    frame_type, start = type(table.frame), blocks.ClusterBlocks.__init__
+    to_arrow = frame_type.toArrow
+
+    def counted(frame):
+        rows = to_arrow(frame)
+        received.append(rows.nbytes)
+        return rows
+
+    def count_from_here(*arguments):
+        monkeypatch.setattr(frame_type, "toArrow", counted)
+        start(*arguments)
+
+    monkeypatch.setattr(blocks, "MAX_COPIED_BYTES", 0)
+    monkeypatch.setattr(blocks.ClusterBlocks, "__init__", count_from_here)
+    (model,) = fit_trees(table, [STUMP], ["true"])
+    assert model.trees[0][0].feature == 0
+    assert 0 < sum(received) < 2000
