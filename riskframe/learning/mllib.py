@@ -1,6 +1,6 @@
 """Putting any probabilistic MLlib classifier through the same experiment as the built-in ones."""
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import partial, reduce
 
 from pyspark.ml import Estimator, Model
@@ -23,6 +23,18 @@ from riskframe.session import checkpoint, run_together
 from riskframe.sources.folders import replacing, write_json
 
 
+def vectorised(experiment: Experiment, sampling: Sampling) -> tuple[Experiment, PackedTable]:
+    """The experiment and its pool, with the rows scaled and made into ``features`` only once.
+
+    MLlib reads its input several times for every fit, and would repeat both steps each time.
+    """
+    experiment = replace(experiment, rows=_stored_as_vectors(experiment.rows))
+    if sampling != "none":
+        return experiment, _stored_as_vectors(experiment.pool([sampling]))
+    real = experiment.training.frame.selectExpr("* EXCEPT (held_out)", "false AS synthetic")
+    return experiment, experiment.rows.with_frame(real)
+
+
 def evaluate_estimator(
     experiment: Experiment,
     estimator: Estimator,
@@ -33,9 +45,10 @@ def evaluate_estimator(
     """Cross-validate, fit and test an estimator or pipeline that uses MLlib's default columns.
 
     The returned model expects features that went through ``experiment.scaler``. Several
-    estimators can share one ``pool`` of the experiment.
+    estimators can share one ``pool`` of the experiment, as :func:`vectorised` gives them.
     """
-    pool = pool or experiment.pool([sampling])
+    if pool is None:
+        experiment, pool = vectorised(experiment, sampling)
 
     def fit_and_predict(fold: int) -> tuple[Model, DataFrame]:
         model = estimator.copy().fit(_vectors(pool.frame.where(training_rows(sampling, fold))))
@@ -63,5 +76,12 @@ def save_fitted(spark: SparkSession, folder: str, model: Model, scaler: RobustSc
         write_json(spark, f"{draft}/scaler.json", asdict(scaler))
 
 
+def _stored_as_vectors(table: PackedTable) -> PackedTable:
+    stored = checkpoint(_vectors(table.frame).drop("numbers"))
+    return table.with_frame(stored.withColumn("numbers", vector_to_array("features")))
+
+
 def _vectors(rows: DataFrame) -> DataFrame:
+    if "features" in rows.columns:
+        return rows
     return rows.withColumn("features", array_to_vector("numbers"))

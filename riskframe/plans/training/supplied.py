@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.sql import literal
 from riskframe.learning.experiment import Experiment, training_rows
-from riskframe.learning.mllib import evaluate_estimator, probabilities, save_fitted
+from riskframe.learning.mllib import evaluate_estimator, probabilities, save_fitted, vectorised
 from riskframe.operators.metrics import THRESHOLD, predicts
 from riskframe.plans.features.storage import FEATURE_TABLE, stored_features
 from riskframe.plans.loans import as_examples
@@ -43,8 +43,9 @@ def evaluate_supplied_classifiers(
     folder = output_folder(spark, output_dir)
     features = stored_features(read_table(spark, data_dir, FEATURE_TABLE))
     experiment = Experiment.prepare(as_examples(features).checkpoint())
-    pool = experiment.pool([sampling])
-    fitted = pool.with_frame(pool.frame.where(training_rows(sampling)).drop("fold", "drawn")).wide()
+    experiment, pool = vectorised(experiment, sampling)
+    used = pool.frame.where(training_rows(sampling))
+    fitted = pool.with_frame(used.drop("fold", "drawn", "features")).wide()
 
     def run(name: str, estimator: Estimator) -> DataFrame:
         model, evaluation = evaluate_estimator(experiment, estimator, sampling, threshold, pool)
