@@ -1,7 +1,9 @@
 """Putting any probabilistic MLlib classifier through the same experiment as the built-in ones."""
 
+import math
 from dataclasses import asdict, replace
 from functools import partial, reduce
+from threading import Semaphore
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -22,6 +24,9 @@ from riskframe.operators.scaling import RobustScaler
 from riskframe.session import checkpoint, run_together
 from riskframe.sources.folders import replacing, write_json
 
+# No further fit starts while the running ones hold this many bytes of vectors for each core.
+CACHED_BYTES_PER_CORE = 512 << 20
+
 
 def vectorised(experiment: Experiment, sampling: Sampling) -> tuple[Experiment, PackedTable]:
     """The experiment and its pool, with the rows scaled and made into ``features`` only once.
@@ -35,23 +40,38 @@ def vectorised(experiment: Experiment, sampling: Sampling) -> tuple[Experiment,
     return experiment, experiment.rows.with_frame(real)
 
 
+def fit_slots(pool: PackedTable, sampling: Sampling) -> Semaphore:
+    """Admits as many fits at once as the cluster can cache, and at least one.
+
+    Every MLlib fit caches its own copy of its rows and passes over it many times. Small fits must
+    overlap to keep the cores busy, but large ones would only push each other's copies to disk.
+    """
+    room = CACHED_BYTES_PER_CORE * pool.spark.sparkContext.defaultParallelism
+    fit_bytes = 8 * pool.width * pool.frame.where(training_rows(sampling)).count()
+    return Semaphore(math.ceil(room / max(fit_bytes, 1)))
+
+
 def evaluate_estimator(
     experiment: Experiment,
     estimator: Estimator,
     sampling: Sampling = "none",
     threshold: float = THRESHOLD,
     pool: PackedTable | None = None,
+    slots: Semaphore | None = None,
 ) -> tuple[Model, Evaluation]:
     """Cross-validate, fit and test an estimator or pipeline that uses MLlib's default columns.
 
     The returned model expects features that went through ``experiment.scaler``. Several
-    estimators can share one ``pool`` of the experiment, as :func:`vectorised` gives them.
+    estimators can share one ``pool`` of the experiment, as :func:`vectorised` gives them, and its
+    :func:`fit_slots`.
     """
     if pool is None:
         experiment, pool = vectorised(experiment, sampling)
+    slots = slots or fit_slots(pool, sampling)
 
     def fit_and_predict(fold: int) -> tuple[Model, DataFrame]:
-        model = estimator.copy().fit(_vectors(pool.frame.where(training_rows(sampling, fold))))
+        with slots:
+            model = estimator.copy().fit(_vectors(pool.frame.where(training_rows(sampling, fold))))
         scored = probabilities(model, experiment.rows.frame.where(f"fold = {fold}"))
         return model, scored.selectExpr("id", "label", "fold", "0 AS candidate", "score")
 

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.sql import literal
 from riskframe.learning.experiment import Experiment, training_rows
-from riskframe.learning.mllib import evaluate_estimator, probabilities, save_fitted, vectorised
+from riskframe.learning.mllib import (
+    evaluate_estimator,
+    fit_slots,
+    probabilities,
+    save_fitted,
+    vectorised,
+)
 from riskframe.operators.metrics import THRESHOLD, predicts
 from riskframe.plans.features.storage import FEATURE_TABLE, stored_features
 from riskframe.plans.loans import as_examples
@@ -44,11 +50,12 @@ def evaluate_supplied_classifiers(
     features = stored_features(read_table(spark, data_dir, FEATURE_TABLE))
     experiment = Experiment.prepare(as_examples(features).checkpoint())
     experiment, pool = vectorised(experiment, sampling)
+    evaluate = partial(evaluate_estimator, pool=pool, slots=fit_slots(pool, sampling))
     used = pool.frame.where(training_rows(sampling))
     fitted = pool.with_frame(used.drop("fold", "drawn", "features")).wide()
 
     def run(name: str, estimator: Estimator) -> DataFrame:
-        model, evaluation = evaluate_estimator(experiment, estimator, sampling, threshold, pool)
+        model, evaluation = evaluate(experiment, estimator, sampling, threshold)
         save_fitted(spark, f"{folder}/{name}/model", model, experiment.scaler)
         reports = {**evaluation.reports(), "fitted_rows": fitted}
         figures = replace_tables(spark, reports, f"{folder}/{name}")["summary"].first()
